@@ -34,6 +34,15 @@ def rows_of(rows: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def computed_once(**columns: Column) -> Column:
+    """Select costly columns so that a later filter on them cannot make Spark compute them again.
+
+    Spark pushes a filter through a projection by pasting in the definition of every column that it
+    mentions, once per mention. It never does that through a generator, even one of a single row.
+    """
+    return rows_of([columns])
+
+
 def or_zero(name: str) -> Column:
     """The column with zero in place of null, under its own name."""
     return F.coalesce(name, F.lit(0)).alias(name)

@@ -22,7 +22,7 @@ from tillcast.models.features import TARGET
 
 SEED = 42
 DEFAULT_BINS = 4096
-CELL_PARTITIONS = 4
+BINS_PER_PARTITION = 1024
 
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
@@ -124,10 +124,13 @@ def _cells(
         else:
             codes.append(value.alias(name))
             unbinned |= {f"low_{name}": F.col(name), f"high_{name}": F.col(name)}
+    # One amount gives few cells, but every further one multiplies them.
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    partitions = min(math.ceil(bins ** len(ranges) / BINS_PER_PARTITION), cores)
     return (
         training.groupBy(*codes)
         .agg(F.count("*").alias("days"), F.sum(TARGET).alias("orders"), *extremes)
-        .repartition(CELL_PARTITIONS, *inputs)
+        .repartition(partitions, *inputs)
         .sortWithinPartitions(*inputs)
         .withColumns({"mean": F.col("orders") / F.col("days"), **unbinned})
     )

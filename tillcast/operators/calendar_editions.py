@@ -4,8 +4,6 @@ Nearly every edition has exactly one sound row for nearly every date. The audits
 only to the *irregular* entries, and never form the product of days and editions.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +17,16 @@ MAX_EDITIONS = 10_000
 SUM_TOLERANCE = 1e-5
 
 
-def typed_editions(raw_calendar: DataFrame) -> DataFrame:
+def typed_calendar(raw_calendar: DataFrame) -> DataFrame:
     """The delivered rows with typed values, and null for any value outside its column's domain."""
-
-    def one_of(name: str, allowed: Sequence[int]) -> Column:
-        return F.when(F.col(name).isin(*allowed), F.col(name).cast("int")).alias(name)
-
-    numbers = {name: cells.as_number(F.col(name)) for name in ("day_of_week", "is_weekend")}
-    return raw_calendar.withColumns(numbers).select(
-        "edition",
-        cells.as_day(F.col("calendar_date")).alias("calendar_date"),
-        one_of("day_of_week", WEEKDAYS),
-        one_of("is_weekend", (0, 1)),
-    )
+    domains = {"day_of_week": WEEKDAYS, "is_weekend": (0, 1)}
+    numbers = {name: cells.as_number(F.col(name)) for name in domains}
+    checked = {
+        name: F.when(F.col(name).isin(*allowed), F.col(name).cast("int"))
+        for name, allowed in domains.items()
+    }
+    dated = raw_calendar.withColumn("calendar_date", cells.as_day(F.col("calendar_date")))
+    return dated.withColumns(numbers).withColumns(checked)
 
 
 def join_verdicts(days: DataFrame, raw_calendar: DataFrame, key: str = "merchant_id") -> DataFrame:

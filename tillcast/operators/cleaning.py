@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import cells
 from tillcast.functions.measures import sums
 from tillcast.functions.shaping import first_that_applies
-from tillcast.operators.ranking import examples_per_group
+from tillcast.operators.ranking import EXAMPLES, first_per_group
 from tillcast.schemas import BUDGET, CELLS, DATASET_KEY, NUMERIC_CELLS
 
 ACCEPTED = "ok"
@@ -257,17 +257,21 @@ def rejected_datasets(
     rules: CleaningRules = STRICT,
 ) -> DataFrame:
     """Every rejected dataset with its first ``fault`` and up to five offending ``examples``."""
-    offending = faulty_cells(read_cells(raw, rules), keys, rules)
-    for name in _faults_in(days):
-        if name not in FAULT_CELLS:
-            dates = days.where(F.col(name) > 0).select(
-                *keys, F.lit(name), F.col("order_date").cast("string")
-            )
-            offending = offending.union(dates)
-    verdicts = summarise_datasets(days, keys=keys).where(F.col("verdict") != ACCEPTED)
-    rejected = verdicts.select(*keys, F.col("verdict").alias("fault"))
-    examples = examples_per_group(offending, [*keys, "fault"], "cell_text")
-    return rejected.join(examples, [*keys, "fault"], "left")
+    day_faults = {name: F.col(name) > 0 for name in _faults_in(days) if name not in FAULT_CELLS}
+    dates = days.select(*keys, first_that_applies(day_faults), F.col("order_date").cast("string"))
+    offending = (
+        faulty_cells(read_cells(raw, rules), keys, rules)
+        .union(dates)
+        .where(F.col("fault").isNotNull())
+        .distinct()
+        .withColumn("rank", F.array_position(F.lit(list(FAULTS)), F.col("fault")))
+    )
+    first = first_per_group(offending, keys, ["rank", "cell_text"], EXAMPLES)
+    hits = F.sort_array(F.collect_list(F.struct("place", "fault", "cell_text")))
+    fault = F.col("hits")[0]["fault"]
+    examples = F.filter("hits", lambda hit: hit["fault"] == fault)["cell_text"]
+    datasets = first.groupBy(*keys).agg(hits.alias("hits"))
+    return datasets.select(*keys, fault.alias("fault"), examples.alias("examples"))
 
 
 def _faults_in(days: DataFrame) -> list[str]:

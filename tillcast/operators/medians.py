@@ -42,7 +42,11 @@ def running_counts(
     group's values: each runs over the parts of one band and starts from that band's offset.
     ``keep`` is applied to bands and values alike, so that unwanted bands are never opened.
     """
-    bands = {f"band_{size}": _band(F.col("value"), size) for size in BAND_RESOLUTIONS}
+    # With join keys that cannot be null, Spark infers no filters that would make the levels read
+    # different inputs, and so computes ``counts`` only once.
+    for key in keys:
+        counts = counts.where(F.col(key).isNotNull())
+    bands = {f"band_{n}": F.coalesce(_band(F.col("value"), n), F.lit(0)) for n in BAND_RESOLUTIONS}
     offsets = [f"{weight}_{part}" for weight in weights for part in ("before", "total")]
     banded = counts.withColumns(bands)
     scope, parents = list(keys), None

@@ -18,11 +18,3 @@ def first_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def examples_per_group(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Up to five of each group's smallest distinct values, as the array ``examples``."""
-    first = first_per_group(rows.select(*keys, column).distinct(), keys, [column], EXAMPLES)
-    # The struct keeps a null value, which collect_list would skip.
-    values = F.sort_array(F.collect_list(F.struct(column)))[column]
-    return first.groupBy(*keys).agg(values.alias("examples"))

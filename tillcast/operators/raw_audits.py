@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import cells
+from tillcast.functions.day_sets import day_block, day_mask
 from tillcast.functions.measures import sums
 from tillcast.functions.shaping import first_that_applies, rows_of
 from tillcast.operators import cleaning
@@ -94,18 +95,18 @@ def cell_classes(raw: DataFrame, key: str = "merchant_id") -> DataFrame:
 
 def key_counts(rows: DataFrame, scope: str, date_cell: str, *other_keys: str) -> DataFrame:
     """Rows against distinct keys in each ``scope``. Only a row with a readable date has a key."""
-    keys = rows.groupBy(
-        F.col(scope).alias("scope_name"), *other_keys, cells.as_day(F.col(date_cell)).alias("day")
-    ).count()
-    keyed_rows = F.sum(F.when(F.col("day").isNotNull(), F.col("count")).otherwise(0))
-    surplus = keyed_rows - F.count("day")
-    return keys.groupBy("scope_name").agg(
-        F.sum("count").alias("total_rows"),
-        keyed_rows.alias("keyed_rows"),
-        F.count("day").alias("distinct_keys"),
-        surplus.alias("surplus_rows"),
-        (surplus == 0).alias("is_unique"),
+    blocks = (
+        rows.withColumn("day", cells.as_day(F.col(date_cell)))
+        .groupBy(F.col(scope).alias("scope_name"), *other_keys, day_block("day"))
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count("day").alias("keyed_rows"),
+            F.bit_count(day_mask("day")).alias("distinct_keys"),
+        )
     )
+    surplus = F.col("keyed_rows") - F.col("distinct_keys")
+    scopes = blocks.groupBy("scope_name").agg(*sums("total_rows", "keyed_rows", "distinct_keys"))
+    return scopes.withColumns({"surplus_rows": surplus, "is_unique": surplus == 0})
 
 
 def before_and_after(days: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import IntegrityError
 from tillcast.functions import cells
+from tillcast.functions.day_sets import day_block, day_mask, days_in
 from tillcast.functions.measures import order_totals
 from tillcast.functions.periods import DEFAULT_PERIODS, SPLITS, Periods
 from tillcast.functions.shaping import first_that_applies, or_zero, rows_of
@@ -18,15 +19,6 @@ def filed_days(raw: DataFrame) -> DataFrame:
     return raw.select(*DATASET_KEY, cells.as_day(F.col("order_date")).alias("order_date"))
 
 
-def split_ranges(days: DataFrame) -> DataFrame:
-    """One row per shop with ``<split>_start`` and ``<split>_end`` for the three splits."""
-    ends = []
-    for split in SPLITS:
-        day = F.when(F.col("split") == split, F.col("order_date"))
-        ends += [F.min(day).alias(f"{split}_start"), F.max(day).alias(f"{split}_end")]
-    return days.groupBy("shop_id").agg(*ends)
-
-
 def split_gaps(days: DataFrame) -> DataFrame:
     """For each shop, whether validation follows training and test follows validation."""
     boundaries = rows_of(
@@ -39,39 +31,40 @@ def split_gaps(days: DataFrame) -> DataFrame:
     )
     gap = F.datediff("first_date", "previous_end")
     status = first_that_applies({"missing_split": gap.isNull(), "ok": gap >= 1}, "out_of_order")
-    rows = split_ranges(days).select("shop_id", boundaries)
+    rows = days.groupBy("shop_id").agg(*_date_ranges()).select("shop_id", boundaries)
     return rows.withColumns({"gap_days": gap, "status": status})
 
 
 def shared_days(days: DataFrame) -> DataFrame:
     """The days that a shop filed under several splits, which leak holdout data into training."""
-    flags = {f"in_{split}": F.bool_or(F.col("split") == split) for split in SPLITS}
-    splits_seen = sum(F.col(name).cast("int") for name in flags)
+    def days_of(mask: str) -> Column:
+        return days_in(F.col("block"), F.col(mask))
+
+    flags = [F.array_contains(days_of(s), F.col("order_date")).alias(f"in_{s}") for s in SPLITS]
     return (
-        days.groupBy(*DAY_KEY)
-        .agg(F.count("order_date").alias("dated"), *[flag.alias(n) for n, flag in flags.items()])
-        .where((F.col("dated") > 0) & (splits_seen > 1))
-        .drop("dated")
+        _day_masks(days)
+        .where(F.col("shared") != 0)
+        .withColumn("order_date", F.explode(days_of("shared")))
+        .select(*DAY_KEY, *flags)
     )
 
 
 def disordered_shops(days: DataFrame) -> DataFrame:
     """Shops in which a split starts on or before the last day of an earlier one.
 
-    Each comes with its splits' date ranges and the number of ``shared_days``. Splits that share a
-    day are always out of order, so only these shops' days have to be compared.
+    Each comes with its splits' date ranges and the number of ``shared_days``.
     """
+    ranges = [
+        extreme(f"{split}_{end}").alias(f"{split}_{end}")
+        for split in SPLITS
+        for end, extreme in (("start", F.min), ("end", F.max))
+    ]
     too_early = [
         F.col(f"{later}_start") <= F.col(f"{earlier}_end")
         for earlier, later in combinations(SPLITS, 2)
     ]
-    shops = split_ranges(days).where(F.greatest(*too_early))
-    shared = (
-        shared_days(days.join(shops, "shop_id", "left_semi"))
-        .groupBy("shop_id")
-        .agg(F.count("*").alias("shared_days"))
-    )
-    return shops.join(shared, "shop_id", "left").fillna(0, ["shared_days"])
+    shared = F.sum(F.bit_count("shared")).alias("shared_days")
+    return _day_masks(days).groupBy("shop_id").agg(*ranges, shared).where(F.greatest(*too_early))
 
 
 def profile_splits(
@@ -141,3 +134,22 @@ def holdout_fitness(days: DataFrame, periods: Periods = DEFAULT_PERIODS) -> Data
     }
     rows = days.groupBy("shop_id").agg(rows_of(holdouts))
     return rows.withColumn("status", first_that_applies(faults, "ok"))
+
+
+def _day_in(split: str) -> Column:
+    return F.when(F.col("split") == split, F.col("order_date"))
+
+
+def _date_ranges() -> list[Column]:
+    """The aggregates ``<split>_start`` and ``<split>_end`` for the three splits."""
+    starts = [F.min(_day_in(split)).alias(f"{split}_start") for split in SPLITS]
+    return starts + [F.max(_day_in(split)).alias(f"{split}_end") for split in SPLITS]
+
+
+def _day_masks(days: DataFrame) -> DataFrame:
+    """Per shop and block of days: each split's date range and mask, and the ``shared`` mask."""
+    masks = [day_mask(_day_in(split)).alias(split) for split in SPLITS]
+    train, validation, test = map(F.col, SPLITS)
+    shared = train.bitwiseAND(validation).bitwiseOR(train.bitwiseOR(validation).bitwiseAND(test))
+    blocks = days.groupBy("shop_id", day_block("order_date")).agg(*masks, *_date_ranges())
+    return blocks.withColumn("shared", shared)

@@ -9,10 +9,10 @@ from tillcast import schemas
 from tillcast.execution import cached, run_together
 from tillcast.functions.shaping import first_that_applies
 from tillcast.operators import cleaning
-from tillcast.operators.calendar_editions import typed_editions
+from tillcast.operators.calendar_editions import typed_calendar
 from tillcast.operators.constraints import broken_rules
-from tillcast.plans.prepare import read_calendar
 from tillcast.schemas import DATASET_KEY, DAY_KEY
+from tillcast.sources.inputs import read_calendar, read_deliveries
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import read_parquet
 from tillcast.sources.versions import Version, current, publish
@@ -38,7 +38,7 @@ def load_training_table(spark: SparkSession, raw: str, calendar: str, output: st
 
     Publishes ``orders_train``, which is also registered under that name, and ``refused``.
     """
-    rows = read_parquet(spark, raw, schemas.RAW_DATASETS).where(F.col("split") == "train")
+    rows = read_deliveries(spark, raw).where(F.col("split") == "train")
     days = cleaning.assess_days(rows, read_calendar(spark, calendar), ["shop_id"])
     cleaned = cleaning.accepted_days(days, ["shop_id"])
     return _load(cleaned, output, TRAINING_TABLE, DAY_KEY, REQUIRED_DAY_VALUES)
@@ -49,7 +49,7 @@ def load_calendar_editions(spark: SparkSession, raw_calendar: str, output: str)
 
     Publishes ``calendar_editions``, which is also registered under that name, and ``refused``.
     """
-    rows = typed_editions(read_parquet(spark, raw_calendar, schemas.RAW_CALENDAR))
+    rows = typed_calendar(read_parquet(spark, raw_calendar, schemas.RAW_CALENDAR))
     key, required = ("edition", "calendar_date"), ("day_of_week", "is_weekend")
     return _load(rows, output, EDITIONS_TABLE, key, required)
 

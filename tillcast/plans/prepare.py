@@ -11,19 +11,13 @@ from tillcast.operators.splits import disordered_shops
 from tillcast.schemas import DATASET_KEY
 from tillcast.sources import csv_uploads
 from tillcast.sources.csv_export import write_csv
+from tillcast.sources.inputs import read_calendar, read_deliveries, read_uploads
 from tillcast.sources.tables import read_parquet, require_rows
 from tillcast.sources.versions import Version, publish
 
 FILE_KEY = ("file_id", "shop_id", "split")
 
 
-def read_calendar(spark: SparkSession, location: str) -> DataFrame:
-    """The stored calendar, refused if it is absent or could not be joined safely."""
-    calendar = read_parquet(spark, location, schemas.CALENDAR_DAYS)
-    calendar_joins.require_sound_calendar(calendar)
-    return calendar
-
-
 def prepared_rows(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rows that :func:`prepare_datasets` would write, as a lazy plan without reports."""
     cleaned = cleaning.accepted_days(cleaning.assess_days(raw, calendar))
@@ -36,20 +30,23 @@ def prepare_datasets(spark: SparkSession, raw: str, calendar: str, output: str)
     Publishes ``prepared`` (by split), ``rejected_datasets``, ``cleaning_counts`` and
     ``disordered_shops``. Shops whose splits overlap or are out of order are reported, not removed.
     """
-    rows = read_parquet(spark, raw, schemas.RAW_DATASETS)
+    rows = read_deliveries(spark, raw)
     _, dates = run_together(
         spark, lambda: require_rows(rows, raw), lambda: read_calendar(spark, calendar)
     )
     with publish(spark, output) as run, cached(cleaning.assess_days(rows, dates)) as days:
         cleaned = cleaning.accepted_days(days)
-        run.write("prepared", calendar_joins.with_weekday(cleaned, dates), "split")
-        prepared = run.read("prepared", schemas.PREPARED_DAYS)
+
+        def write_prepared() -> None:
+            prepared = run.write("prepared", calendar_joins.with_weekday(cleaned, dates), "split")
+            calendar_joins.require_same_totals(cleaned, prepared, "adding the weekday")
+
         run_together(
             spark,
+            write_prepared,
             lambda: run.write("rejected_datasets", cleaning.rejected_datasets(rows, days)),
-            lambda: run.write("disordered_shops", disordered_shops(prepared)),
+            lambda: run.write("disordered_shops", disordered_shops(cleaned)),
             lambda: run.write("cleaning_counts", cleaning.cleaning_counts(days)),
-            lambda: calendar_joins.require_same_totals(cleaned, prepared, "adding the weekday"),
         )
     return run
 
@@ -60,7 +57,7 @@ def scan_uploads(spark: SparkSession, uploads: str, output: str) -> Version:
     ``uploads`` is a Parquet table of files or a folder of CSV files. Publishes ``records`` and
     ``files_without_rows``.
     """
-    files = csv_uploads.read_uploads(spark, uploads)
+    files = read_uploads(spark, uploads)
     unusable = csv_uploads.check_structure(files).where(F.col("status") != "ok")
     with publish(spark, output) as run:
         run_together(
@@ -77,7 +74,7 @@ def prepare_uploads(spark: SparkSession, uploads: str, calendar: str, output: st
     ``uploads`` is a Parquet table of files or a folder of CSV files. Publishes ``prepared`` (CSV by
     split) and ``rejected_files``.
     """
-    files = csv_uploads.read_uploads(spark, uploads)
+    files = read_uploads(spark, uploads)
     dates = read_calendar(spark, calendar)
     rows = csv_uploads.read_records(files, FILE_KEY)
     with publish(spark, output) as run, cached(cleaning.assess_days(rows, dates, FILE_KEY)) as days:
@@ -105,7 +102,7 @@ def clean_training_leniently(spark: SparkSession, raw: str, output: str) -> Vers
     Any integer is a promo, junk in numeric cells becomes null, and only negative counts are flagged.
     Publishes ``cleaned`` (CSV), ``rejected_shops`` and ``cleaning_counts``.
     """
-    rows = read_parquet(spark, raw, schemas.RAW_DATASETS).where(F.col("split") == "train")
+    rows = read_deliveries(spark, raw).where(F.col("split") == "train")
     keys, rules = ["shop_id"], cleaning.LENIENT
     with publish(spark, output) as run, cached(cleaning.assess_days(rows, None, keys, rules)) as days:
         run_together(

@@ -17,9 +17,9 @@ from tillcast.operators.history_audits import report_blockers
 from tillcast.operators.raw_audits import before_and_after
 from tillcast.operators.summaries import Grouping, month_grouping
 from tillcast.plans.load import TRAINING_TABLE
-from tillcast.plans.prepare import read_calendar
 from tillcast.schemas import DOUBLE, LONG, TEXT
 from tillcast.sources.csv_export import read_csv, write_csv
+from tillcast.sources.inputs import read_calendar, read_deliveries
 from tillcast.sources.tables import read_parquet, require_columns
 from tillcast.sources.versions import Version, publish
 
@@ -90,7 +90,7 @@ def explore_training_data(spark: SparkSession, raw: str, calendar: str, output:
 
     Publishes ``prepared``, ``quality`` (counts before and after cleaning) and ``tables``.
     """
-    rows = read_parquet(spark, raw, schemas.RAW_DATASETS).where(F.col("split") == "train")
+    rows = read_deliveries(spark, raw).where(F.col("split") == "train")
     dates = read_calendar(spark, calendar)
     complete = {
         "weekday": Grouping(F.col("day_of_week")),

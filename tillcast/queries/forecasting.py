@@ -30,8 +30,6 @@ from tillcast.schemas import BUDGET, DAY_KEY, DOUBLE, LONG, TEXT, schema_of
 from tillcast.sources.files import checkpointed, work_folder
 from tillcast.sources.tables import load_table, table_paths
 
-# With two binned amounts the cells multiply, so each gets fewer bins than the budget alone.
-TWO_AMOUNT_BINS = 256
 _REPRODUCTION = schema_of(
     model=TEXT,
     split=TEXT,
@@ -108,7 +106,7 @@ def recent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = _days(spark, data_dir).select(*DAY_KEY, "promo", BUDGET, TARGET)
     days = checkpointed(with_recent_average(needed))
     training = training_rows(days, features)
-    model = fit_forecaster(training, features, bins=TWO_AMOUNT_BINS, fill_from={"recent_avg": TARGET})
+    model = fit_forecaster(training, features, fill_from={"recent_avg": TARGET})
     return model.score(days).select(*DAY_KEY, TARGET, "recent_avg", "tree_pred")
 
 

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.execution import small_table
 from tillcast.functions.periods import SPLITS
-from tillcast.functions.shaping import comma_list, first_that_applies
-from tillcast.schemas import CELLS, ORDER_FILES
+from tillcast.functions.shaping import comma_list, computed_once, first_that_applies
+from tillcast.schemas import CELLS
 from tillcast.sources.files import require_present
-from tillcast.sources.tables import read_parquet
 
 # The header names that every upload must have, in the order of the cells they are stored as.
 REQUIRED_HEADERS = ("date", "promo", "planned_ad_spend_pln", "orders", "visits", "revenue_pln")
@@ -31,13 +31,6 @@ _CLOSED_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 _QUOTED_CELL = rf'(?s)\A"({_IN_QUOTES})"(.*)'
 
 
-def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """One row per uploaded file, from a table whose name ends in ``.parquet`` or from a folder."""
-    if location.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, location, ORDER_FILES)
-    return read_upload_folder(spark, location)
-
-
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.csv`` file anywhere under ``folder``, shaped like the table of uploads.
 
@@ -46,20 +39,17 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``file_id`` is a hash of ``file_path``.
     """
     require_present(spark, folder)
-    texts = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
-    )
-    path = F.col("_metadata.file_path")
+    path = F.col("file_path")
     split_word = f"({'|'.join(SPLITS)})"
     in_name = F.regexp_extract(path, rf".*(?<![a-z]){split_word}(?![a-z])[^/]*\z", 1)
     in_folder = F.regexp_extract(path, rf".*/split={split_word}/", 1)
     shop = F.regexp_extract(path, r".*/shop_id=([0-9]+)/", 1).try_cast("long")
-    return texts.select(
+    return _file_texts(spark, folder).select(
         F.xxhash64(path).alias("file_id"),
         F.coalesce(shop, F.lit(0)).alias("shop_id"),
         F.coalesce(_null_if_empty(in_name), _null_if_empty(in_folder)).alias("split"),
-        path.alias("file_path"),
-        F.col("value").alias("csv_text"),
+        path,
+        "csv_text",
     )
 
 
@@ -81,13 +71,13 @@ def check_structure(uploads: DataFrame) -> DataFrame:
         otherwise="ok",
     )
     extra_headers = F.filter("header", lambda name: ~name.isin(*REQUIRED_HEADERS))
-    return _cut_up(uploads).select(
-        *[name for name in uploads.columns if name != "csv_text"],
-        status.alias("status"),
-        F.when(readable, data_rows).alias("data_rows"),
-        F.when(readable, comma_list(F.col("absent_headers"))).alias("missing_columns"),
-        F.when(readable, F.size(extra_headers)).alias("extra_columns"),
+    findings = computed_once(
+        status=status,
+        data_rows=F.when(readable, data_rows),
+        missing_columns=F.when(readable, comma_list(F.col("absent_headers"))),
+        extra_columns=F.when(readable, F.size(extra_headers)),
     )
+    return _cut_up(uploads).select(*uploads.drop("csv_text").columns, findings)
 
 
 def read_records(uploads: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -96,19 +86,27 @@ def read_records(uploads: DataFrame, keep: Sequence[str] = ("file_id",)) -> Data
     Cells are unquoted and otherwise unchanged. Empty cells and those a short record lacks are null.
     """
     usable = F.col("readable") & (F.size("absent_headers") == 0)
+    data = F.when(usable, F.slice("records", 2, F.size("records") - 1))
     positions = [F.array_position("header", name).cast("int") - 1 for name in REQUIRED_HEADERS]
-    files = _cut_up(uploads).select(
-        *keep,
-        F.array(*positions).alias("positions"),
-        F.when(usable, F.slice("records", 2, F.size("records") - 1)).alias("data"),
-    )
-    # The outer explode keeps Spark from deriving a filter that would cut every file up twice.
-    records = files.select(*keep, "positions", F.explode_outer("data").alias("record"))
-    picked = records.where(F.col("record").isNotNull()).select(
-        *keep,
-        *[F.get("record", F.col("positions")[at]).alias(name) for at, name in enumerate(CELLS)],
+    cells = [F.get("record", F.col("positions")[at]).alias(name) for at, name in enumerate(CELLS)]
+    return (
+        _cut_up(uploads)
+        .withColumn("positions", F.array(*positions))
+        .select(*keep, "positions", F.explode(data).alias("record"))
+        .select(*keep, *cells)
+        .withColumns({name: _null_if_empty(_unquoted(F.col(name))) for name in CELLS})
     )
-    return picked.withColumns({name: _null_if_empty(_unquoted(F.col(name))) for name in CELLS})
+
+
+def _file_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` and ``csv_text`` of all CSV files, even the zero-length ones that scans skip."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+    texts = spark.read.text(folder, wholetext=True, **options)
+    scanned = spark.read.load(folder, "binaryFile", **options).select("_metadata.file_path")
+    paths = [{"file_path": path.replace(":///", ":/", 1)} for path in texts.inputFiles()]
+    skipped = small_table(spark, paths, scanned.schema).join(scanned, "file_path", "left_anti")
+    read = texts.select("_metadata.file_path", F.col("value").alias("csv_text"))
+    return read.union(skipped.withColumn("csv_text", F.lit("")))
 
 
 def _cut_up(uploads: DataFrame) -> DataFrame:

@@ -28,6 +28,18 @@ def require_present(spark: SparkSession, location: str) -> None:
         raise FileNotFoundError(f"no data at {location}")
 
 
+def holds_csv(spark: SparkSession, location: str) -> bool:
+    """Whether the first data file at or under the location is CSV rather than Parquet."""
+    file_system, path = _locate(spark, location)
+    for root in file_system.globStatus(path) or []:
+        listing = file_system.listFiles(root.getPath(), True)
+        while listing.hasNext():
+            name = listing.next().getPath().getName().lower()
+            if name.endswith((".csv", ".parquet")):
+                return name.endswith(".csv")
+    return False
+
+
 def create_marker(spark: SparkSession, location: str) -> bool:
     """Create an empty file, and say whether this call was the one that created it."""
     file_system, path = _locate(spark, location)

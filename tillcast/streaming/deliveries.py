@@ -7,7 +7,7 @@ from tillcast import schemas
 from tillcast.execution import cached
 from tillcast.functions.measures import sums
 from tillcast.functions.periods import month_number
-from tillcast.functions.shaping import first_that_applies
+from tillcast.functions.shaping import computed_once, first_that_applies
 from tillcast.operators import cleaning
 from tillcast.operators.raw_audits import arrival_defects
 from tillcast.schemas import BUDGET, CELLS, DATE, DOUBLE, INT, LONG, RAW_DAILY_ORDERS, TEXT
@@ -51,7 +51,7 @@ def ingest_days(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_U
     """
     table = KeyedTable(spark, f"{output}/days", _INGESTED_DAYS, _DAY_KEY, ["month"])
     rows = cleaning.read_cells(runner.read_stream(spark, raw, RAW_DAILY_ORDERS, pace))
-    rows = rows.withColumn("reason", first_that_applies(cleaning.STRICT.faults()))
+    rows = rows.select("*", computed_once(reason=first_that_applies(cleaning.STRICT.faults())))
     faulty = rows.where(F.col("reason").isNotNull()).withColumns(
         {name: cleaning.sent(name) for name in CELLS}
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.measures import mean_orders
 from tillcast.operators.calendar_joins import with_weekday
 from tillcast.operators.summaries import Grouping, month_grouping, summarise_sections
-from tillcast.plans.prepare import read_calendar
 from tillcast.schemas import DAILY_ORDERS, DOUBLE, LONG, TEXT, schema_of
+from tillcast.sources.inputs import read_calendar
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.streaming import runner
 from tillcast.streaming.runner import CATCH_UP, Pace

@@ -26,6 +26,11 @@ _FORECASTS = schema_of(
 _QUARANTINE = StructType([*DAY_PLANS, *schema_of(status=TEXT)])
 
 
+def quarantined_plans(spark: SparkSession, output: str) -> KeyedTable:
+    """The invalid plans that :func:`answer_plans` has set aside, with the reason as ``status``."""
+    return KeyedTable(spark, f"{output}/quarantine", _QUARANTINE, ("plan_id",))
+
+
 def answer_plans(
     spark: SparkSession, plans: str, model: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -37,7 +42,7 @@ def answer_plans(
     """
     frozen = load_frozen(spark, model)
     forecasts = KeyedTable(spark, f"{output}/forecasts", _FORECASTS, ("plan_id", "month"), ["month"])
-    quarantine = KeyedTable(spark, f"{output}/quarantine", _QUARANTINE, ("plan_id",))
+    quarantine = quarantined_plans(spark, output)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         requests = batch.distinct().withColumn("month", month_number("submitted_at"))
