@@ -12,7 +12,7 @@ from tillcast.functions.shaping import first_that_applies
 from tillcast.models.forecaster import Forecaster
 from tillcast.operators.lookups import attach
 from tillcast.operators.ranking import first_per_group
-from tillcast.schemas import BUDGET, DAY_PLANS
+from tillcast.schemas import BUDGET, DAY_KEY, DAY_PLANS
 
 VALID = "ok"
 
@@ -70,17 +70,21 @@ def forecast_day(
     return answer
 
 
-def flag_budgets(plans: DataFrame, encodings: DataFrame) -> DataFrame:
-    """Compare each valid plan's budget with the training budgets of its own shop.
+def budget_flag() -> Column:
+    """How a budget compares with ``budget_max``, the shop's largest in training.
 
-    ``flag`` is ``no_history``, ``imputed``, ``extrapolated`` or ``in_range``. Only high budgets are
-    warned about.
+    It is ``no_history``, ``imputed``, ``extrapolated`` or ``in_range``. Low budgets get no warning.
     """
     flags = {
         "no_history": F.col("budget_max").isNull(),
         "imputed": F.col(BUDGET).isNull(),
         "extrapolated": F.col(BUDGET) > F.col("budget_max"),
     }
+    return first_that_applies(flags, "in_range").alias("flag")
+
+
+def flag_budgets(plans: DataFrame, encodings: DataFrame) -> DataFrame:
+    """Compare each valid plan's budget with the training budgets of its own shop."""
     valid = check_plans(plans).where(is_valid()).select("plan_id", "shop_id", BUDGET).distinct()
     budgets = encodings.select("shop_id", "budget_median", "budget_max")
     return attach(valid, budgets, "shop_id", spread_by="plan_id").select(
@@ -88,17 +92,48 @@ def flag_budgets(plans: DataFrame, encodings: DataFrame) -> DataFrame:
         "shop_id",
         F.coalesce(BUDGET, "budget_median").alias("budget_used"),
         F.col("budget_max").alias("train_max"),
-        first_that_applies(flags, "in_range").alias("flag"),
+        budget_flag(),
     )
 
 
-def expected_workload(plans: DataFrame, model: Forecaster) -> DataFrame:
-    """The orders that each merchant should expect per day, from each shop's last valid plan."""
+def latest_plans(plans: DataFrame) -> DataFrame:
+    """The valid plan that was submitted last for each shop and day; ties go to the larger id."""
     valid = check_plans(plans).where(is_valid())
     newest_first = [F.desc("submitted_at"), F.desc("plan_id")]
-    latest = first_per_group(valid, ["shop_id", "forecast_date"], newest_first, 1)
+    return first_per_group(valid, ["shop_id", "forecast_date"], newest_first, 1).drop("place")
+
+
+def plan_adherence(plans: DataFrame, days: DataFrame) -> DataFrame:
+    """Per merchant, how often a day ran with another promo or budget than its last plan said.
+
+    Models learn from the stored features but are asked about planned ones. Where the two differ,
+    the features were not really known in advance, and measured errors flatter the forecast.
+    """
+    planned = latest_plans(plans).select(
+        "shop_id",
+        F.col("forecast_date").alias("order_date"),
+        F.col("promo").alias("plan_promo"),
+        F.col(BUDGET).alias("plan_budget"),
+    )
+    change = F.abs(F.col(BUDGET) - F.col("plan_budget"))
+    return (
+        days.join(planned, list(DAY_KEY))
+        .groupBy("merchant_id")
+        .agg(
+            F.count("*").alias("planned_days"),
+            F.count_if(F.col("promo") != F.col("plan_promo")).alias("promo_changed_days"),
+            F.count(change).alias("budgeted_days"),
+            F.count_if(change > 0).alias("budget_changed_days"),
+            F.avg(change).alias("mean_budget_change"),
+        )
+    )
+
+
+def expected_workload(plans: DataFrame, model: Forecaster) -> DataFrame:
+    """The orders that each merchant should expect per day, from each shop's last valid plan."""
     return (
-        latest.withColumn("day_of_week", F.weekday("forecast_date"))
+        latest_plans(plans)
+        .withColumn("day_of_week", F.weekday("forecast_date"))
         .groupBy("merchant_id", "forecast_date")
         .agg(
             F.count("*").alias("shops"),

@@ -4,12 +4,12 @@ The operators take *scored days*: rows with a known ``order_count`` beside ``bas
 ``tree_pred``. These may come from a log of issued forecasts or straight from a model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.measures import abs_error, half_even, sums
+from tillcast.functions.measures import abs_error, half_even, percent, sums
 from tillcast.functions.shaping import rows_of
 from tillcast.operators.ranking import first_per_group
 from tillcast.operators.series import shop_days_between
@@ -136,19 +136,7 @@ def compare_runs(days: DataFrame, forecast_log: DataFrame) -> DataFrame:
         for run in runs
         for model in MODELS
     }
-    # Stacking the actuals under the log lines all three up in one shuffle instead of two joins.
-    actuals = days.where(F.col("order_count").isNotNull()).select(*DAY_KEY, "order_count")
-    pairs = (
-        forecast_log.where(F.col("run_name").isin(*runs))
-        .unionByName(actuals, allowMissingColumns=True)
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.count("run_name").alias("runs"),
-            F.max("order_count").alias("order_count"),
-            *[F.max(value).alias(name) for name, value in side_by_side.items()],
-        )
-        .where(F.col("runs") > 0)
-    )
+    pairs = _beside_actuals(days, forecast_log, runs, side_by_side).where(F.col("runs") > 0)
     distance = F.greatest(
         *[F.abs(F.col(f"{ISSUED_RUN}_{m}") - F.col(f"{REPEATED_RUN}_{m}")) for m in MODELS]
     )
@@ -162,3 +150,43 @@ def compare_runs(days: DataFrame, forecast_log: DataFrame) -> DataFrame:
     )
     differences = F.col("only_original") + F.col("only_rerun") + F.col("changed_days")
     return shops.withColumn("reproduced", differences == 0)
+
+
+def coverage(days: DataFrame, forecast_log: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """How many days each group's errors rest on, and how many lack a forecast or a count.
+
+    Errors are measured only where both exist, so a model that skips hard days looks better than it
+    is. ``coverage_pct`` is the share of the days with a count that were forecast.
+    """
+    forecast, counted = F.col("runs") > 0, F.col("order_count").isNotNull()
+    scored = F.count_if(forecast & counted)
+    return (
+        _beside_actuals(days, forecast_log, [ISSUED_RUN], {})
+        .groupBy(*keys)
+        .agg(
+            scored.alias("evaluated_days"),
+            F.count_if(~forecast).alias("days_without_forecast"),
+            F.count_if(~counted).alias("forecasts_without_count"),
+            percent(scored, F.count_if(counted)).alias("coverage_pct"),
+        )
+    )
+
+
+def _beside_actuals(
+    days: DataFrame, forecast_log: DataFrame, runs: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
+    """One row per day with a count or a forecast, and the number of ``runs`` that forecast it.
+
+    Stacking the actuals under the log lines any number of runs up in one shuffle.
+    """
+    actuals = days.where(F.col("order_count").isNotNull()).select(*DAY_KEY, "order_count")
+    return (
+        forecast_log.where(F.col("run_name").isin(*runs))
+        .unionByName(actuals, allowMissingColumns=True)
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.count("run_name").alias("runs"),
+            F.max("order_count").alias("order_count"),
+            *[F.max(value).alias(name) for name, value in values.items()],
+        )
+    )

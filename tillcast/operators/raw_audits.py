@@ -50,6 +50,35 @@ def fatal_values(raw: DataFrame) -> DataFrame:
     )
 
 
+def repaired_values(raw: DataFrame) -> DataFrame:
+    """Every cell value that cleaning rewrites, what it becomes, and how many rows and shops send it.
+
+    Cleaning does this silently, so this is where a sender's habits, or a wrong rule, show.
+    """
+    date_text, promo_text = (F.col(name).cast("string") for name in ("order_date", "promo"))
+    unknown = F.lit(None).cast("string")
+    repairs = {
+        "respelled_date": ("order_date", cleaning.sent("order_date") != date_text, date_text),
+        "respelled_promo": ("promo", cleaning.sent("promo") != promo_text, promo_text),
+        "missing_budget": (BUDGET, cleaning.is_absent(BUDGET), unknown),
+        "missing_count": ("order_count", cleaning.is_absent("order_count"), unknown),
+        "impossible_count": ("order_count", cleaning.STRICT.count_is_invalid(), unknown),
+    }
+    hits = {
+        rule: F.when(applies, F.struct(cleaning.sent(cell).alias("old"), result.alias("new")))
+        for rule, (cell, applies, result) in repairs.items()
+    }
+    old, new = F.col("hit.old"), F.col("hit.new")
+    return (
+        cleaning.read_cells(raw)
+        .withColumns(hits)
+        .unpivot("shop_id", list(hits), "rule_name", "hit")
+        .where(old.isNotNull())
+        .groupBy("rule_name", old.alias("cell_text"), new.alias("cleaned_text"))
+        .agg(F.count("*").alias("repaired_rows"), F.count_distinct("shop_id").alias("shops"))
+    )
+
+
 def repairable_defects(raw: DataFrame) -> DataFrame:
     """How often each defect that cleaning repairs occurs, per dataset and date text."""
     copies = F.col("copies")

@@ -54,6 +54,11 @@ def fatal_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audits.fatal_values(_raw(spark, data_dir))
 
 
+def repaired_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell value that cleaning rewrites, what it becomes, and who sends it."""
+    return raw_audits.repaired_values(_raw(spark, data_dir))
+
+
 def defect_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the five repairable defects occur."""
     return raw_audits.repairable_defects(_raw(spark, data_dir))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.functions.periods import SPLITS
+from tillcast.functions.periods import DEFAULT_PERIODS, SPLITS
+from tillcast.models import planning
 from tillcast.models.features import in_splits
+from tillcast.models.group_statistics import learn_shop_encodings
 from tillcast.operators import drift, forecast_errors, ledger
 from tillcast.plans.evaluate import record_test_scores
 from tillcast.sources.files import work_folder
@@ -50,6 +52,30 @@ def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_errors.compare_runs(*load_tables(spark, data_dir, "daily_orders", "forecast_log"))
 
 
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop and holdout split, the days that errors rest on and those that drop out."""
+    tables = load_tables(spark, data_dir, "daily_orders", "forecast_log")
+    days, log = (rows.where(~DEFAULT_PERIODS.in_train()) for rows in tables)
+    return forecast_errors.coverage(days, log, ["shop_id", DEFAULT_PERIODS.split()])
+
+
+def mae_by_budget_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the budget warnings deserve attention: both models' errors per split and warning."""
+    encodings = learn_shop_encodings(load_table(spark, data_dir, "daily_orders"))
+    return (
+        _scored(spark, data_dir, "validation", "test")
+        .join(encodings, "shop_id", "left")
+        .groupBy("split", planning.budget_flag())
+        .agg(*forecast_errors.error_totals())
+        .select("split", "flag", "evaluated_days", *forecast_errors.mean_errors())
+    )
+
+
+def plan_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each merchant's days ran with another promo or budget than was planned."""
+    return planning.plan_adherence(*load_tables(spark, data_dir, "day_plans", "daily_orders"))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each merchant's budgets and promo share have moved since training."""
     return drift.feature_drift(load_table(spark, data_dir, "daily_orders"))

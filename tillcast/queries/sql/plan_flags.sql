@@ -1,14 +1,5 @@
-WITH valid AS (
-    SELECT DISTINCT plan_id, shop_id, planned_ad_spend_pln AS budget
-    FROM day_plans
-    WHERE regexp_full_match(plan_date, '[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}')
-      AND try_cast(replace(plan_date, '/', '-') AS DATE) >= DATE '0001-01-01'
-      AND promo IN (0, 1) AND coalesce(planned_ad_spend_pln, 0) >= 0
-), learned AS (
-    SELECT shop_id, median(budget) AS fill, max(budget) AS train_max FROM training_days GROUP BY ALL
-)
 SELECT plan_id, shop_id, coalesce(budget, fill) AS budget_used, train_max,
        CASE WHEN train_max IS NULL THEN 'no_history' WHEN budget IS NULL THEN 'imputed'
             WHEN budget > train_max THEN 'extrapolated' ELSE 'in_range' END AS flag
-FROM valid
-LEFT JOIN learned USING (shop_id)
+FROM valid_plans
+LEFT JOIN shop_budgets USING (shop_id)
