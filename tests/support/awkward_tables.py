@@ -6,7 +6,15 @@ Everything here, including the corrupted cells and files, is made up for the tes
 import random
 from datetime import datetime, time, timedelta
 
-from tests.support.rows import HEADER, calendar_rows, days_from, plan, raw_row, stored_day, write_table
+from tests.support.rows import (
+    HEADER,
+    calendar_rows,
+    days_from,
+    plan,
+    raw_row,
+    stored_day,
+    write_table,
+)
 from tillcast.schemas import BUDGET, CELLS
 
 SPLIT_STARTS = {"train": "2024-08-20", "validation": "2024-09-09", "test": "2024-12-02"}
@@ -99,7 +107,8 @@ def _raw_rows(chance):
         for split, start in SPLIT_STARTS.items():
             for day in days_from(start, 15):
                 arrival = datetime.combine(day, time(23, 30)) + timedelta(chance.choice([0, 1, 9]))
-                row = raw_row(day, shop=shop, split=split, merchant_id=shop % 3, received_at=arrival)
+                row = raw_row(day, shop=shop, split=split, received_at=arrival)
+                row["merchant_id"] = shop % 3
                 row[BUDGET] = f"{chance.uniform(100, 900):.2f}"
                 row["order_count"] = str(chance.randint(20, 150))
                 for name, texts in HARMLESS_CELLS.items():
@@ -110,7 +119,8 @@ def _raw_rows(chance):
         rows += [raw_row("2024-08-01", shop=shop) | {name: text}] * 2
     return rows + [
         *[raw_row("2024-08-02", shop=2)] * 1500,
-        *[raw_row("2024-08-03", shop=2, orders=n, budget=b) for n, b in (("85", ""), ("85.0", "NA"))],
+        raw_row("2024-08-03", shop=2, orders="85", budget=""),
+        raw_row("2024-08-03", shop=2, orders="85.0", budget="NA"),
         *[raw_row(day, shop=11) for day in ("2024-08-03", "2024-8-3")],
         *[raw_row("2024-08-03", shop=12, promo=promo) for promo in ("1", "yes")],
         *[raw_row("2024-08-03", shop=13, visits=visits) for visits in ("a", "b", None)],

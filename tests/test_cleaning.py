@@ -19,6 +19,10 @@ SPOILED = {
 }
 
 
+def rejections(raw, days):
+    return cleaning.rejected_datasets(cleaning.faulty_cells(raw), days)
+
+
 @pytest.fixture
 def assess(spark):
     def run(rows, rules=cleaning.STRICT):
@@ -44,8 +48,9 @@ def test_one_faulty_row_rejects_its_dataset_and_no_other(assess):
     rows += [raw_row("2024-01-02", shop=n) | cells for n, (cells, _) in enumerate(SPOILED.values())]
     raw, days = assess(rows)
     assert values(cleaning.accepted_days(days), "split") == [("test",)] * 7
-    assert values(cleaning.rejected_datasets(raw, days)) == [
-        (shop, "train", fault, [example]) for shop, (fault, (_, example)) in enumerate(SPOILED.items())
+    assert values(rejections(raw, days)) == [
+        (shop, "train", fault, [example])
+        for shop, (fault, (_, example)) in enumerate(SPOILED.items())
     ]
 
 
@@ -57,13 +62,13 @@ def test_the_first_fault_in_a_fixed_order_is_reported(spark, assess):
     calendar = table(spark, "calendar_days", calendar_rows())
     expected = list(enumerate(SPOILED))
     assert values(cleaning.dataset_verdicts(raw, calendar), "shop_id", "verdict") == expected
-    assert values(cleaning.rejected_datasets(raw, days), "shop_id", "fault") == expected
+    assert values(rejections(raw, days), "shop_id", "fault") == expected
 
 
 def test_examples_are_distinct_and_at_most_five(assess):
     promos = [None, "a", "a", "b", "c", "d", "e", "f"]
     raw, days = assess([raw_row(f"2024-01-1{n}", promo=text) for n, text in enumerate(promos)])
-    assert cleaning.rejected_datasets(raw, days).first().examples == [None, "a", "b", "c", "d"]
+    assert rejections(raw, days).first().examples == [None, "a", "b", "c", "d"]
 
 
 def test_equal_numbers_are_duplicates_but_other_promo_spellings_conflict(assess):

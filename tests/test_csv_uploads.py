@@ -60,7 +60,8 @@ def expected_records(files):
 
 
 def assert_reads_like_the_plain_reader(files, structure, records):
-    assert values(structure) == sorted(expected_structure(f["file_id"], f["csv_text"]) for f in files)
+    statuses = [expected_structure(file["file_id"], file["csv_text"]) for file in files]
+    assert values(structure) == sorted(statuses)
     expected = [(file["file_id"], *cells) for file, cells in expected_records(files)]
     assert sorted(values(records), key=repr) == sorted(expected, key=repr)
 

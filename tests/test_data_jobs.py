@@ -39,7 +39,8 @@ def output(tmp_path):
 
 
 def csv_lines(folder):
-    return [line for part in sorted(Path(folder).glob("*.csv")) for line in part.open(encoding="utf-8")]
+    text = "".join(part.read_text("utf-8") for part in sorted(Path(folder).glob("*.csv")))
+    return text.splitlines(keepends=True)
 
 
 def test_preparation_reports_and_a_rerun_replaces(spark, tmp_path, calendar, output):
@@ -87,7 +88,8 @@ def test_a_calendar_that_repeats_a_date_stops_the_job(spark, tmp_path, calendar,
 def test_a_single_shop_can_be_prepared_from_plain_csv_files(spark, tmp_path, output):
     (tmp_path / "orders_train.csv").write_text(f"{HEADER}\n2024-01-01, yes ,,-5,900,10.5\n")
     (tmp_path / "orders_test.csv").write_text(f"{HEADER}\n2024-01-02,0,250,85.0,900,10.5\n")
-    (tmp_path / "days.csv").write_text("date,day_of_week,is_weekend\n2024-01-01,0,0\n2024-01-02,1,0")
+    calendar = "date,day_of_week,is_weekend\n2024-01-01,0,0\n2024-01-02,1,0"
+    (tmp_path / "days.csv").write_text(calendar)
     inputs = str(tmp_path), str(tmp_path / "days.csv")
     run = prepare.prepare_datasets(spark, *inputs, output)
     assert values(run.read("prepared", schemas.PREPARED_DAYS)) == [
@@ -115,7 +117,11 @@ def test_rejected_uploads_are_listed_with_their_first_fault(spark, tmp_path, cal
 
 
 def test_lenient_cleaning_lists_rejections_and_counts(spark, tmp_path, output):
-    rows = [raw_row(orders="-1.5"), raw_row("2024-01-02", orders="2.5"), raw_row(shop=2, promo="1.0")]
+    rows = [
+        raw_row(orders="-1.5"),
+        raw_row("2024-01-02", orders="2.5"),
+        raw_row(shop=2, promo="1.0"),
+    ]
     raw = write_table(tmp_path, "raw_daily_orders", [*rows, raw_row("junk", split="test")])
     run = prepare.clean_training_leniently(spark, raw, output)
     assert values(run.read("rejected_shops")) == [(2, "bad_promo", ["1.0"])]
@@ -131,7 +137,7 @@ def test_shops_outside_the_calendar_are_listed_with_examples(spark, tmp_path, ca
     assert "is_weekend" not in run.read("enriched").columns
 
 
-def test_a_loaded_table_is_queryable_and_refusals_name_their_rule(spark, tmp_path, calendar, output):
+def test_a_load_is_queryable_and_refusals_name_their_rule(spark, tmp_path, calendar, output):
     rows = [raw_row(orders="NULL"), raw_row(shop=2), raw_row("2024-01-02", shop=2, visits="1.5")]
     raw = write_table(tmp_path, "raw_daily_orders", rows)
     for _ in range(2):
@@ -156,7 +162,11 @@ def test_a_stopped_merge_leaves_the_table_readable_and_a_rerun_completes_it(
     spark, tmp_path, calendar, output, monkeypatch
 ):
     stored = [stored_day("2024-01-01", 1, merchant=9), stored_day("2024-01-02", 2, merchant=9)]
-    rows = [raw_row("2024-01-02", orders=""), raw_row("2024-01-03"), raw_row("2024-01-04", visits="")]
+    rows = [
+        raw_row("2024-01-02", orders=""),
+        raw_row("2024-01-03"),
+        raw_row("2024-01-04", visits=""),
+    ]
     raw = write_table(tmp_path, "raw_daily_orders", rows)
     history = write_table(tmp_path, "daily_orders", stored)
     copy = load.history_table(spark, str(tmp_path / "copy"))
@@ -187,7 +197,8 @@ def test_reports_are_in_group_order_and_failed_audits_are_listed(spark, tmp_path
         stored_day(shop=5),
     ]
     rows = [*week(1), *week(2), *week(3), *week(4), *spoiled]
-    run = report.export_reports(spark, write_table(tmp_path, "daily_orders", rows), calendar, output)
+    history = write_table(tmp_path, "daily_orders", rows)
+    run = report.export_reports(spark, history, calendar, output)
     audits = ["uncovered_date", "repeated_day", "count_not_a_number", "promo_groups"]
     assert values(run.read("failed_audits")) == [(n, [audit]) for n, audit in enumerate(audits, 2)]
     header, *lines = csv_lines(run.path("by_weekday"))
@@ -207,7 +218,8 @@ def test_each_standard_answer_has_a_title_and_an_order(spark, tmp_path, calendar
     counts = [3, 9, None, 9, 1, 7, 8]
     rows = [stored_day(day, count) for day, count in zip(days_from("2024-01-01", 7), counts)]
     history = write_table(tmp_path, "daily_orders", rows)
-    answers = report.read_answers(report.answer_standard_questions(spark, history, calendar, output))
+    run = report.answer_standard_questions(spark, history, calendar, output)
+    answers = report.read_answers(run)
     assert len(answers) == 10
     best = answers["Which five days had the most orders?"].collect()
     assert [row.group_label[-1] for row in best] == ["2", "4", "7", "6", "1"]
@@ -219,9 +231,10 @@ def test_controls_catch_fan_out_and_lost_groups(spark):
     with pytest.raises(IntegrityError, match="2 rows with 160.0 orders into 4 rows"):
         calendar_joins.require_same_totals(days, doubled, "the join")
 
-    groups = summaries.summarise_sections(days, ["shop_id"], {"promo": summaries.Grouping(days.promo)})
+    sections = {"promo": summaries.Grouping(days.promo)}
+    groups = summaries.summarise_sections(days, ["shop_id"], sections)
     with pytest.raises(IntegrityError, match="promo of shop_id 1"):
-        summaries.require_sections_add_up(groups.where("group_code = 0"), days, "shop_id", ["promo"])
+        summaries.require_sections_add_up(groups.where("group_code=0"), days, "shop_id", ["promo"])
 
     with pytest.raises(IntegrityError, match="is_weekend"):
         profile_splits(doubled.withColumn("is_weekend", F.lit(0)), days)

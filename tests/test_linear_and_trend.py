@@ -44,7 +44,8 @@ def test_redundant_inputs_and_huge_shop_levels_do_no_harm(spark):
         ]
 
     alone = table(spark, "daily_orders", shop(1, 40))
-    fitted = with_day_of_week(alone).withColumn("fit", fit_linear(training_rows(alone)).prediction())
+    model = fit_linear(training_rows(alone))
+    fitted = with_day_of_week(alone).withColumn("fit", model.prediction())
     assert_allclose(*zip(*values(fitted, "fit", "order_count")))
     both = training_rows(table(spark, "daily_orders", shop(1, 40) + shop(2, 1e9)))
     assert fit_linear(both, intercept_per="shop_id").coefficients[BUDGET] == pytest.approx(2)
@@ -56,7 +57,8 @@ def test_the_index_makes_fitted_and_actual_totals_agree(spark, data_dir):
     result = demand.demand_trend_index(spark, data_dir).toPandas()
     result = result.set_index("order_month").sort_index()
     index = month.map(result.demand_index)
-    by_shop = known.assign(index=index).groupby("shop_id")[["order_count", "index"]].transform("sum")
+    shops = known.assign(index=index).groupby("shop_id")
+    by_shop = shops[["order_count", "index"]].transform("sum")
     fitted = index * by_shop.order_count / by_shop["index"]
     actual = known.order_count.groupby(month)
     assert result.demand_index.mean() == pytest.approx(1)

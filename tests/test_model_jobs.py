@@ -85,7 +85,9 @@ def test_training_freezes_depth_three_and_writes_its_reports(spark, trained):
     frozen = forecaster.load_frozen(spark, model)
     assert (len(list(frozen.tree.leaf_bounds())), frozen.weekdays) == (8, tuple(range(7)))
     ledger = train.ledger_table(spark, reports).read()
-    timed = ledger.where("data_version = 'v1' AND fit_time_seconds > 0 AND predict_time_seconds > 0")
+    timed = ledger.where(
+        "data_version = 'v1' AND fit_time_seconds > 0 AND predict_time_seconds > 0"
+    )
     assert timed.count() == 6
     validation = current(spark, f"{reports}/validation")
     predictions, worst = (
@@ -169,7 +171,8 @@ def test_recording_scores_twice_gives_the_same_ledger(spark, awkward_dir, histor
 
 def test_every_quarter_keeps_its_own_models(spark, history, tmp_path):
     assert run("backtest", data=history, models=tmp_path, first_quarter="2024-10-01") == 0
-    earlier, later = (forecaster.load_frozen(spark, str(path)) for path in sorted(tmp_path.iterdir()))
+    quarters = sorted(tmp_path.iterdir())
+    earlier, later = (forecaster.load_frozen(spark, str(path)) for path in quarters)
     assert earlier.tree.days < later.tree.days
 
 

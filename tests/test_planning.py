@@ -28,7 +28,8 @@ def model(spark):
 def answers(spark, data_dir):
     """Every plan's status and forecast, worked out from the printed rules of the tree."""
     budgets = brute_force.training(brute_force.history(data_dir))[BUDGET]
-    plans = pd.read_parquet(f"{data_dir}/day_plans.parquet").drop_duplicates().sort_values("plan_id")
+    plans = pd.read_parquet(f"{data_dir}/day_plans.parquet")
+    plans = plans.drop_duplicates().sort_values("plan_id")
     day = pd.to_datetime(plans.plan_date.str.replace("/", "-"), format="%Y-%m-%d", errors="coerce")
     faults = [day.isna(), ~plans.promo.isin([0, 1]), plans[BUDGET] < 0]
     plans = plans.assign(

@@ -57,7 +57,7 @@ def test_upserts_replace_whole_keys_and_are_folded_in_time(spark, tmp_path, rows
     table.upsert(rows())
     table.upsert(rows(("b", 2, None), ("c", 3, 8.0)))
     expected = [(None, 1, 6), ("a", 1, 1), ("a", 1, 1), ("b", 2, None), ("c", 3, 8)]
-    assert values(table.read()) == expected
+    assert values(KeyedTable.open(spark, table.location).read()) == expected
     assert superseded(spark, table.location) == []
 
     table.upsert(rows(("d", 1, 9.0)))

@@ -14,7 +14,7 @@ from tillcast.sources.tables import table_paths
 from tillcast.streaming.deliveries import ingest_days, monitor_defects
 from tillcast.streaming.forecasts import follow_errors
 from tillcast.streaming.reports import maintain_reports
-from tillcast.streaming.requests import answer_plans, quarantined_plans
+from tillcast.streaming.requests import answer_plans
 from tillcast.streaming.runner import Pace
 
 JOBS = {
@@ -96,5 +96,5 @@ def test_a_late_retry_is_not_answered_again_even_by_a_newer_model(spark, tmp_pat
             answer_plans(spark, plans, model, output)
     forecasts = answer_plans(spark, plans, model, output)
     assert values(forecasts, "plan_id", "forecast") == [(1, 10), (3, 20)]
-    quarantined = quarantined_plans(spark, output).read()
+    quarantined = KeyedTable.open(spark, f"{output}/quarantine").read()
     assert values(quarantined, "plan_id", "status") == [(2, "bad_promo"), (4, "bad_date")]

@@ -79,7 +79,8 @@ def test_rules_cover_every_day_once_and_state_their_training_rows(spark, data_di
 def test_every_shop_gets_its_own_exact_tree(spark, data_dir, days):
     result = in_key_order(forecasting.shop_tree_forecast(spark, data_dir).toPandas())
     shops = [own for _, own in days.groupby("shop_id") if len(training(own))]
-    assert_allclose(result.tree_pred, np.concatenate([tree_predictions(training(s), s) for s in shops]))
+    expected = [tree_predictions(training(own), own) for own in shops]
+    assert_allclose(result.tree_pred, np.concatenate(expected))
 
 
 def test_the_recent_average_looks_back_only(spark, data_dir, days):
@@ -121,7 +122,8 @@ def test_the_full_run_leaves_out_shops_with_disordered_splits(spark, data_dir):
 
 def test_test_days_are_scored_for_shops_without_gaps(spark, data_dir, days):
     result = in_key_order(forecasting.frozen_test_evaluation(spark, data_dir).toPandas())
-    test = days[days.split == "test"].groupby("shop_id").filter(lambda s: s.order_count.notna().all())
+    shops = days[days.split == "test"].groupby("shop_id")
+    test = shops.filter(lambda shop: shop.order_count.notna().all())
     assert list(result.order_count) == list(test.order_count)
     assert set(result.baseline_pred) == {training(days).order_count.median()}
     assert_allclose(result.tree_abs_error, abs(result.order_count - result.tree_pred), atol=1.1e-4)
@@ -140,7 +142,8 @@ def test_each_quarter_is_scored_by_models_of_earlier_days(spark, data_dir, days)
         assert (row.train_rows, row.evaluated_days) == (len(before), len(inside))
         assert row.baseline_pred == before.order_count.median()
         assert row.baseline_mae == pytest.approx(mae(inside, row.baseline_pred))
-        assert row.tree_mae == pytest.approx(mae(inside, tree_predictions(before, inside)), rel=CLOSE)
+        best = tree_predictions(before, inside)
+        assert row.tree_mae == pytest.approx(mae(inside, best), rel=CLOSE)
 
 
 def test_holdout_counts_and_later_columns_change_no_model(spark, awkward_dir):
@@ -184,12 +187,14 @@ def test_training_days_that_are_all_alike_give_one_leaf(spark, budget, count):
 def test_a_value_at_a_cut_goes_to_the_lower_side(spark):
     rows = [stored_day("2024-01-01", 10, budget=100), stored_day("2024-01-08", 50, budget=300)]
     trees = fit_shop_trees(training_rows(table(spark, "daily_orders", rows)))
-    later = table(spark, "daily_orders", [stored_day("2024-12-02", budget=b) for b in (200, 200.01)])
+    around_cut = [stored_day("2024-12-02", budget=budget) for budget in (200, 200.01)]
+    later = table(spark, "daily_orders", around_cut)
     assert values(score_with_shop_trees(later, trees), "tree_pred") == [(10,), (50,)]
 
 
 def test_without_training_days_there_are_no_models(spark, tmp_path):
-    write_table(tmp_path, "daily_orders", [stored_day("2024-01-01", None), stored_day("2024-12-02")])
+    rows = [stored_day("2024-01-01", None), stored_day("2024-12-02")]
+    write_table(tmp_path, "daily_orders", rows)
     folder = str(tmp_path)
     assert values(forecasting.tree_forecast(spark, folder), "depth5_pred") == [(None,)] * 2
     assert values(forecasting.recent_demand_forecast(spark, folder), "tree_pred") == [(None,)] * 2

@@ -41,7 +41,7 @@ def run_query(
 def forecast_one_day(
     spark: SparkSession, model: str, day: str, promo: int, budget: float | None = None
 ) -> dict[str, Any]:
-    """Forecast a single planned day with the frozen model; leave the budget out if it is unknown."""
+    """Forecast a single planned day with the frozen model; leave out a budget that is unknown."""
     return forecast_day(spark, load_frozen(spark, model), day, promo, budget).asDict()
 
 

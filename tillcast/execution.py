@@ -16,7 +16,10 @@ MAX_CONCURRENT_ACTIONS = 6
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions of a block. Lineage stays, so lost blocks are recomputed."""
+    """Keep ``rows`` for the actions of a block. Lineage stays, so lost parts are recomputed.
+
+    Let one action finish before others run side by side, or each of them would fill the cache.
+    """
     rows = rows.persist()
     try:
         yield rows

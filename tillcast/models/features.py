@@ -19,7 +19,7 @@ WEEKDAY_INPUTS = tuple(f"dow_{day}" for day in WEEKDAYS)
 
 
 def check_features(features: Sequence[str]) -> None:
-    """Refuse a feature list that is empty or would let a model see the outcome it is to forecast."""
+    """Refuse a feature list that is empty or would let a model see the outcome."""
     leaking = [name for name in features if name.lower() in LEAKING_COLUMNS]
     if leaking:
         raise LeakageError(f"not known in advance, so not a feature: {', '.join(leaking)}")
@@ -45,7 +45,7 @@ def with_split(days: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame
 
 
 def in_splits(days: DataFrame, *splits: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
-    """The rows of the named splits, with ``split`` and ``day_of_week``. The filter reaches the scan."""
+    """The rows of the named splits, filtered in the scan, with ``split`` and ``day_of_week``."""
     wanted = F.col("split").isin(*splits) if "split" in days.columns else periods.in_any(*splits)
     return with_day_of_week(with_split(days.where(wanted), periods))
 

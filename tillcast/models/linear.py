@@ -48,8 +48,8 @@ def fit_linear(
 ) -> LinearModel:
     """Fit with one common intercept, or with one for each value of the column ``intercept_per``.
 
-    Separate intercepts are removed by subtracting each group's means, and are not returned. Rows are
-    first reduced to the moments of each group, weekday and promo, so no group's rows ever meet.
+    Separate intercepts are removed by subtracting each group's means, and are not returned. Rows
+    are first reduced to the moments of each group, weekday and promo, so no group's rows ever meet.
     """
     check_features(features)
     amounts = amounts_among(features)

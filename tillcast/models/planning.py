@@ -66,7 +66,7 @@ def forecast_day(
     plan = small_table(spark, [{"plan_date": typed_day, "promo": promo, BUDGET: budget}], DAY_PLANS)
     answer = forecast_plans(plan, model).drop(*DAY_PLANS.names).first()
     if answer.status != VALID:
-        raise InputError(f"cannot forecast {day!r}, promo {promo}, budget {budget}: {answer.status}")
+        raise InputError(f"{answer.status}: day {day!r}, promo {promo}, budget {budget}")
     return answer
 
 

@@ -1,11 +1,12 @@
 """A separate small tree for every shop.
 
 MLlib fits one model per series of jobs, which is out of the question for millions of shops. Here
-Spark groups the training days by shop, at most one row per day, and NumPy tries every cut inside the
-task. The models are a table with one row per shop, and scoring is a join and array lookups.
+Spark groups the training days by shop, at most one row per day, and NumPy tries every cut inside
+the task. The models are a table with one row per shop, and scoring is a join and array lookups.
 
 A tree is stored in heap order: the children of node ``i`` are ``2i + 1`` and ``2i + 2``. A branch
-that ends early repeats its mean down to the last level, so every row takes the same number of steps.
+that ends early repeats its mean down to the last level, so every row takes the same number of
+steps.
 """
 
 import sys
@@ -70,7 +71,7 @@ def score_with_shop_trees(
     features: Sequence[str] = FEATURES,
     max_depth: int = CHOSEN_DEPTH,
 ) -> DataFrame:
-    """Add ``tree_pred`` to the days of the shops that have a tree, fitted with the same arguments."""
+    """Add ``tree_pred`` for the shops that have a tree. Features and depth are those of the fit."""
     values = F.array(*_unfilled_inputs(features).values())
     rows = with_day_of_week(days.join(trees, "shop_id"))
     rows = rows.withColumns({"values": values, "node": F.lit(0)})

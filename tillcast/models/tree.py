@@ -1,9 +1,9 @@
 """One regression tree over all shops, fitted by MLlib.
 
 A least-squares cut depends only on how many days lie on each side and on their orders. The training
-rows are therefore first reduced, in one scan, to weighted *cells* of equal weekday, promo and narrow
-amount bin. MLlib makes its pass per tree level over these cells, whose number does not grow with
-the data, and finds the same cuts as it would on the rows.
+rows are therefore first reduced, in one scan, to weighted *cells* of equal weekday, promo and
+narrow amount bin. MLlib makes its pass per tree level over these cells, whose number does not grow
+with the data, and finds the same cuts as it would on the rows.
 """
 
 import math
@@ -29,7 +29,7 @@ _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
 @dataclass(frozen=True)
 class Node:
-    """A tree, or a part of one, with the ``days`` and ``orders`` of the training rows that reach it.
+    """A tree or subtree, with the ``days`` and ``orders`` of the training rows that reach it.
 
     Unless it is a leaf, rows whose ``input`` is at most ``threshold`` go on to ``lower``.
     """
@@ -60,7 +60,7 @@ class Node:
     def predict(self, inputs: Mapping[str, Column]) -> Column:
         """The mean orders of the row's leaf, as nested conditions."""
         if self.input is None:
-            return F.lit(self.mean).cast("double")
+            return F.lit(self.mean) if self.days else F.lit(None).cast("double")
         return F.when(inputs[self.input] <= self.threshold, self.lower.predict(inputs)).otherwise(
             self.upper.predict(inputs)
         )
@@ -86,8 +86,9 @@ def fit_tree(
 ) -> tuple[Node, dict[str, float]]:
     """Fit a greedy least-squares tree; also return the largest training value of every input.
 
-    Inputs with an entry in ``ranges`` are amounts, and are cut into ``bins`` on a log scale. No rows
-    are sampled and the cells are always in the same order, so a repeated fit gives the same tree.
+    Inputs with an entry in ``ranges`` are amounts, and are cut into ``bins`` on a log scale. No
+    rows are sampled and the cells are always in the same order, so a repeated fit gives the same
+    tree.
     """
     names = list(inputs)
     with cached(_cells(training, inputs, ranges, bins)) as cells:
@@ -137,7 +138,7 @@ def _cells(
 
 
 def _log_bin(value: Column, low: float, high: float, bins: int) -> Column:
-    """A bin number from 0 to ``bins``. The log scale keeps a huge outlier from widening all bins."""
+    """A bin from 0 to ``bins``. The log scale keeps a huge outlier from widening all bins."""
     if low == high:
         return F.lit(0)
     origin = min(low, 0.0)

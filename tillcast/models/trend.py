@@ -55,8 +55,9 @@ def demand_index(days: DataFrame) -> DataFrame:
 
 def _day_patterns(shop_months: DataFrame, months: Sequence[int]) -> DataFrame:
     """``days`` reported in each month, and the ``orders`` of all shops with just that pattern."""
+    month_days = F.struct("month", "valid_orders_days")
     shops = shop_months.groupBy("shop_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "valid_orders_days"))).alias("reported"),
+        F.map_from_entries(F.collect_list(month_days)).alias("reported"),
         F.sum("sum_orders").alias("orders"),
     )
     days = F.transform(

@@ -112,7 +112,8 @@ def days_without_weekday(days: DataFrame, raw_calendar: DataFrame) -> DataFrame:
 
 def _edition_names(raw_calendar: DataFrame) -> Column:
     """The names of the delivered editions as an array constant."""
-    names = [row.edition for row in raw_calendar.select("edition").distinct().take(MAX_EDITIONS + 1)]
+    editions = raw_calendar.select("edition").distinct()
+    names = [row.edition for row in editions.take(MAX_EDITIONS + 1)]
     if len(names) > MAX_EDITIONS:
         raise InputError(f"more than {MAX_EDITIONS} calendar editions; audit them in several runs")
     return F.lit(sorted(names)).cast("array<string>")

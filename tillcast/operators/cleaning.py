@@ -10,8 +10,9 @@ number of repeated, conflicting or undated rows makes a task large.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from tillcast.functions import cells
 from tillcast.functions.measures import sums
 from tillcast.functions.shaping import first_that_applies
+from tillcast.operators.calendar_joins import with_weekday
 from tillcast.operators.ranking import EXAMPLES, first_per_group
 from tillcast.schemas import BUDGET, CELLS, DATASET_KEY, NUMERIC_CELLS
 
-ACCEPTED = "ok"
 # A rejected dataset is reported with the first of these faults that any of its rows has.
 FAULTS = (
     "bad_promo",
@@ -81,11 +82,13 @@ STRICT = CleaningRules(cells.as_promo_flag, tuple(FAULT_CELLS), whole_counts=Tru
 LENIENT = CleaningRules(cells.as_promo_code, ("bad_promo", "bad_date"), whole_counts=False)
 
 
+@cache
 def sent(name: str) -> Column:
     """A cell exactly as it was sent, after :func:`read_cells`."""
     return F.col(f"sent_{name}")
 
 
+@cache
 def junk(name: str) -> Column:
     """The text of a numeric cell that is neither missing nor a number, else null."""
     return F.when(F.col(name).isNull() & ~cells.is_missing(sent(name)), sent(name))
@@ -99,14 +102,7 @@ def is_absent(name: str) -> Column:
 def read_cells(raw: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """Type the six text cells, with null for what cannot be read, and keep the text as sent."""
     others = [name for name in raw.columns if name not in CELLS]
-    return raw.select(
-        *others,
-        *[F.col(name).alias(f"sent_{name}") for name in CELLS],
-        cells.as_day(F.col("order_date")).alias("order_date"),
-        rules.read_promo(F.col("promo")).alias("promo"),
-        *[cells.as_number(F.col(name)).alias(name) for name in NUMERIC_CELLS],
-        F.lit(1).alias("copies"),
-    )
+    return raw.select(*others, *_typed_cells(rules))
 
 
 def drop_duplicates(rows: DataFrame, keys: Sequence[str] = DATASET_KEY) -> DataFrame:
@@ -122,9 +118,10 @@ def drop_duplicates(rows: DataFrame, keys: Sequence[str] = DATASET_KEY) -> DataF
         sent("promo"),
         *[junk(name).alias(f"sent_{name}") for name in NUMERIC_CELLS],
         *CELLS,
-    ).agg(*sums("copies"))
+    ).agg(F.count("*").alias("copies"))
 
 
+@cache
 def fingerprint() -> Column:
     """A 64-bit digest that is equal for duplicates, in the sense of :func:`drop_duplicates`.
 
@@ -139,39 +136,37 @@ def fingerprint() -> Column:
 
 
 def summarise_days(
-    rows: DataFrame,
+    raw: DataFrame,
     calendar: DataFrame | None = None,
     keys: Sequence[str] = DATASET_KEY,
     rules: CleaningRules = STRICT,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Reduce typed rows to one per dataset and day; a dataset's undated rows share a null day.
+    """Reduce raw rows to one per dataset and day; a dataset's undated rows share a null day.
 
-    Every fault becomes a column that counts the day's input rows with it; ``uncovered_date`` needs
-    a ``calendar``. The values, and the ``carry`` columns, are meaningful on days without a fault.
+    ``fault`` is the position in ``FAULTS`` of the day's first fault; ``uncovered_date`` needs a
+    ``calendar``. The typed values, and the ``carry`` columns, are meaningful where it is null.
     """
     values = {name: F.col(name) for name in (*carry, "promo", *NUMERIC_CELLS)}
     values["visits"] = cells.as_long(sent("visits"), F.col("visits"))
     values["text_promo"] = cells.is_yes(sent("promo"))
-    conflict = F.col("order_date").isNotNull() & (F.min("fingerprint") != F.max("fingerprint"))
+    conflict = F.min("fingerprint") != F.max("fingerprint")
+    fault = F.least(F.min(_position(rules.faults())), _position({"date_conflict": conflict}))
     days = (
-        rows.withColumn("fingerprint", fingerprint())
+        read_cells(raw, rules)
+        .withColumn("fingerprint", fingerprint())
         .groupBy(*keys, "order_date")
         .agg(
-            F.sum("copies").alias("raw_rows"),
-            F.count("*").alias("input_rows"),
-            F.when(conflict, F.count("*")).otherwise(0).alias("date_conflict"),
-            *[F.count_if(fault).alias(name) for name, fault in rules.faults().items()],
+            F.count("*").alias("raw_rows"),
+            fault.alias("fault"),
             *[F.max(value).alias(name) for name, value in values.items()],
         )
     )
-    if calendar is not None:
-        listed = calendar.select("calendar_date")
-        uncovered = F.col("order_date").isNotNull() & F.col("calendar_date").isNull()
-        days = days.join(listed, F.col("order_date") == F.col("calendar_date"), "left").withColumn(
-            "uncovered_date", F.when(uncovered, F.col("input_rows")).otherwise(0)
-        )
-    return days.drop("input_rows", "calendar_date")
+    if calendar is None:
+        return days
+    uncovered = _position({"uncovered_date": F.col("day_of_week").isNull()})
+    dated = with_weekday(days, calendar)
+    return dated.withColumn("fault", F.coalesce("fault", uncovered)).drop("day_of_week")
 
 
 def assess_days(
@@ -182,9 +177,10 @@ def assess_days(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """The day summaries of raw rows, with ``accepted``: no day of the same dataset has a fault."""
-    days = summarise_days(read_cells(raw, rules), calendar, keys, rules, carry)
-    faults = sum(F.col(name) for name in _faults_in(days))
-    return days.withColumn("accepted", F.max(faults).over(Window.partitionBy(*keys)) == 0)
+    days = summarise_days(raw, calendar, keys, rules, carry)
+    accepted = F.count("fault").over(Window.partitionBy(*keys)) == 0
+    # Keeping a sender's datasets together lets the checks across its splits reuse this shuffle.
+    return days.repartition(keys[0]).withColumn("accepted", accepted)
 
 
 def accepted_days(
@@ -195,24 +191,41 @@ def accepted_days(
     return repaired.select(*columns, *CELLS, "orders_invalid")
 
 
-def summarise_datasets(
+def measure_accepted(
     days: DataFrame, *measures: Column, keys: Sequence[str] = DATASET_KEY
 ) -> DataFrame:
-    """One row per dataset: ``raw_rows``, its ``verdict``, ``faulty_rows`` and further measures."""
-    totals = {name: F.sum(name) for name in _faults_in(days)}
-    verdict = first_that_applies({name: rows > 0 for name, rows in totals.items()}, ACCEPTED)
-    faulty_rows = F.coalesce(*[F.when(rows > 0, rows) for rows in totals.values()], F.lit(0))
-    return days.groupBy(*keys).agg(
-        *sums("raw_rows"), verdict.alias("verdict"), faulty_rows.alias("faulty_rows"), *measures
-    )
+    """Aggregate day summaries per dataset, and keep the datasets without a fault."""
+    datasets = days.groupBy(*keys).agg(F.count("fault").alias("faulty_days"), *measures)
+    return datasets.where(F.col("faulty_days") == 0).drop("faulty_days")
 
 
 def dataset_verdicts(
-    raw: DataFrame, calendar: DataFrame | None, keys: Sequence[str] = DATASET_KEY
+    raw: DataFrame, calendar: DataFrame, keys: Sequence[str] = DATASET_KEY
 ) -> DataFrame:
     """Each dataset's first fault, or ``ok``, and how many rows other than duplicates have it."""
-    days = summarise_days(drop_duplicates(read_cells(raw), keys), calendar, keys)
-    return summarise_datasets(days, keys=keys)
+    days = (
+        drop_duplicates(read_cells(raw), keys)
+        .groupBy(*keys, "order_date")
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            F.count("order_date").alias("versions"),
+            *[F.count_if(fault).alias(name) for name, fault in STRICT.faults().items()],
+        )
+    )
+    versions = F.col("versions")
+    day_faults = {
+        "date_conflict": F.when(versions > 1, versions),
+        "uncovered_date": F.when(F.col("day_of_week").isNull(), versions),
+    }
+    totals = {name: F.sum(name) for name in FAULTS}
+    verdict = first_that_applies({name: rows > 0 for name, rows in totals.items()}, "ok")
+    faulty_rows = F.coalesce(*[F.when(rows > 0, rows) for rows in totals.values()], F.lit(0))
+    return (
+        with_weekday(days, calendar)
+        .withColumns(day_faults)
+        .groupBy(*keys)
+        .agg(*sums("raw_rows"), verdict.alias("verdict"), faulty_rows.alias("faulty_rows"))
+    )
 
 
 def cleaning_counts(
@@ -221,8 +234,9 @@ def cleaning_counts(
     """What every rule changed, and what stays missing, in each accepted dataset."""
     count = F.col("order_count")
     invalid = rules.count_is_invalid()
-    datasets = summarise_datasets(
+    return measure_accepted(
         days,
+        *sums("raw_rows"),
         F.count("*").alias("cleaned_rows"),
         (F.sum("raw_rows") - F.count("*")).alias("duplicates_removed"),
         F.count_if("text_promo").alias("promo_modified"),
@@ -233,39 +247,38 @@ def cleaning_counts(
         F.count_if(invalid | count.isNull()).alias("missing_orders"),
         keys=keys,
     )
-    return datasets.where(F.col("verdict") == ACCEPTED).drop("verdict", "faulty_rows")
 
 
-def faulty_cells(rows: DataFrame, keep: Sequence[str], rules: CleaningRules = STRICT) -> DataFrame:
-    """One row per typed row and cell fault, with the ``fault`` and the ``cell_text`` as sent."""
+def faulty_cells(
+    raw: DataFrame, keys: Sequence[str] = DATASET_KEY, rules: CleaningRules = STRICT
+) -> DataFrame:
+    """How many ``rows`` of each group have a cell ``fault``, per ``cell_text`` as it was sent."""
     hits = [
         F.when(fault, F.struct(sent(FAULT_CELLS[name]).alias("cell_text"))).alias(name)
         for name, fault in rules.faults().items()
     ]
     return (
-        rows.select(*keep, *hits)
-        .unpivot(list(keep), list(rules.cell_faults), "fault", "hit")
+        read_cells(raw, rules)
+        .select(*keys, *hits)
+        .unpivot(list(keys), list(rules.cell_faults), "fault", "hit")
         .where(F.col("hit").isNotNull())
-        .select(*keep, "fault", "hit.cell_text")
+        .groupBy(*keys, "fault", "hit.cell_text")
+        .agg(F.count("*").alias("rows"))
     )
 
 
 def rejected_datasets(
-    raw: DataFrame,
-    days: DataFrame,
-    keys: Sequence[str] = DATASET_KEY,
-    rules: CleaningRules = STRICT,
+    cell_faults: DataFrame, days: DataFrame, keys: Sequence[str] = DATASET_KEY
 ) -> DataFrame:
-    """Every rejected dataset with its first ``fault`` and up to five offending ``examples``."""
-    day_faults = {name: F.col(name) > 0 for name in _faults_in(days) if name not in FAULT_CELLS}
-    dates = days.select(*keys, first_that_applies(day_faults), F.col("order_date").cast("string"))
-    offending = (
-        faulty_cells(read_cells(raw, rules), keys, rules)
-        .union(dates)
-        .where(F.col("fault").isNotNull())
-        .distinct()
-        .withColumn("rank", F.array_position(F.lit(list(FAULTS)), F.col("fault")))
-    )
+    """Every rejected dataset with its first ``fault`` and up to five offending ``examples``.
+
+    Day summaries hold no text, which keeps them cheap, so the text comes from :func:`faulty_cells`.
+    """
+    names = F.lit(list(FAULTS))
+    name = F.get(names, F.col("fault"))
+    dates = days.where(~name.isin(*FAULT_CELLS)).select(*keys, name, days.order_date.cast("string"))
+    rank = F.array_position(names, F.col("fault"))
+    offending = cell_faults.drop("rows").union(dates).withColumn("rank", rank)
     first = first_per_group(offending, keys, ["rank", "cell_text"], EXAMPLES)
     hits = F.sort_array(F.collect_list(F.struct("place", "fault", "cell_text")))
     fault = F.col("hits")[0]["fault"]
@@ -274,5 +287,16 @@ def rejected_datasets(
     return datasets.select(*keys, fault.alias("fault"), examples.alias("examples"))
 
 
-def _faults_in(days: DataFrame) -> list[str]:
-    return [name for name in FAULTS if name in days.columns]
+@cache
+def _typed_cells(rules: CleaningRules) -> tuple[Column, ...]:
+    return (
+        *[F.col(name).alias(f"sent_{name}") for name in CELLS],
+        cells.as_day(F.col("order_date")).alias("order_date"),
+        rules.read_promo(F.col("promo")).alias("promo"),
+        *[cells.as_number(F.col(name)).alias(name) for name in NUMERIC_CELLS],
+    )
+
+
+def _position(faults: Mapping[str, Column]) -> Column:
+    """The position in ``FAULTS`` of the first of the given faults that applies."""
+    return first_that_applies({FAULTS.index(name): applies for name, applies in faults.items()})

@@ -63,7 +63,7 @@ def weekday_spread(days: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def peak_weekdays(days: DataFrame, key: str = "merchant_id") -> DataFrame:
-    """In how many of the shops' fully known weeks each weekday had the most orders, ties included."""
+    """In how many fully known shop weeks each weekday had the most orders, ties included."""
     known = days.where(F.col("order_count").isNotNull()).withColumn(
         "weekday", F.weekday("order_date")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tillcast.functions.periods import DEFAULT_PERIODS, SPLITS, Periods
 from tillcast.functions.shaping import rows_of
@@ -50,15 +51,31 @@ def feature_drift(
 
 
 def _budget_distances(days: DataFrame, key: str, periods: Periods) -> DataFrame:
-    """The largest gap, over all amounts, between two periods' shares of budgets up to the amount."""
+    """The largest gap, over all amounts, between two periods' shares of budgets up to it."""
     amounts = (
         days.where(F.col(BUDGET).isNotNull())
         .groupBy(key, F.col(BUDGET).alias("value"))
         .agg(*[F.count_if(periods.in_any(split)).alias(split) for split in SPLITS])
     )
 
-    def share(split: str) -> Column:
-        return F.try_divide(F.col(f"{split}_before") + F.col(split), F.col(f"{split}_total"))
+    def below(split: str) -> Column:
+        return F.try_divide(f"{split}_before", f"{split}_total")
 
-    gaps = [F.max(F.abs(share(s) - share("train"))).alias(f"{s}_distance") for s in _HOLDOUTS]
-    return running_counts(amounts, [key], SPLITS).groupBy(key).agg(*gaps)
+    def up_to(split: str) -> Column:
+        return F.try_divide(F.col(f"{split}_before") + F.col(split), f"{split}_total")
+
+    gaps = {split: F.abs(up_to(split) - up_to("train")) for split in _HOLDOUTS}
+
+    def may_hold_largest_gap(siblings: WindowSpec) -> Column:
+        """Inside a band, the gap is widest if one period's budgets all come before the other's."""
+        return F.greatest(
+            *[
+                F.greatest(up_to(split) - below("train"), up_to("train") - below(split))
+                >= F.max(gap).over(siblings)
+                for split, gap in gaps.items()
+            ]
+        )
+
+    candidates = running_counts(amounts, [key], SPLITS, keep=may_hold_largest_gap)
+    distances = [F.max(gap).alias(f"{split}_distance") for split, gap in gaps.items()]
+    return candidates.groupBy(key).agg(*distances)

@@ -24,7 +24,7 @@ def quality_counts(days: DataFrame, key: str = "merchant_id") -> DataFrame:
         "flagged_orders": F.count_if(F.col("orders_invalid") == 1),
         "missing_budget": F.count_if(F.col(BUDGET).isNull()),
     }
-    # One pass lists the distinct shops, dates and promos; the counters are added up over the promos.
+    # One pass lists the distinct shops, dates and promos; the counters add up over the promos.
     listed = ("shop_id", "order_date", "promo")
     values = days.groupingSets([[key, name] for name in listed], key, *listed).agg(
         *[counter.alias(name) for name, counter in counters.items()],

@@ -5,11 +5,12 @@ not interpolate (it gives 300 for 300 and 900). Here values are first counted in
 The counts show which band holds a wanted rank, and only that band is looked at more closely.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tillcast.functions.measures import sums
 
@@ -34,45 +35,31 @@ class Spread:
 
 
 def running_counts(
-    counts: DataFrame, keys: Sequence[str], weights: Sequence[str], keep: Column | None = None
+    counts: DataFrame,
+    keys: Sequence[str],
+    weights: Sequence[str],
+    keep: Callable[[WindowSpec], Column] = lambda siblings: F.lit(True),
 ) -> DataFrame:
     """Add ``<weight>_before`` and ``<weight>_total`` to one row per group and ``value``.
 
     These are the weight of the group's smaller values and of all its values. No window spans a
     group's values: each runs over the parts of one band and starts from that band's offset.
-    ``keep`` is applied to bands and values alike, so that unwanted bands are never opened.
+    ``keep`` is given the window of those parts and says which of them matter. It is applied to
+    bands and values alike, so that the other bands are never opened.
     """
     # With join keys that cannot be null, Spark infers no filters that would make the levels read
     # different inputs, and so computes ``counts`` only once.
     for key in keys:
         counts = counts.where(F.col(key).isNotNull())
     bands = {f"band_{n}": F.coalesce(_band(F.col("value"), n), F.lit(0)) for n in BAND_RESOLUTIONS}
-    offsets = [f"{weight}_{part}" for weight in weights for part in ("before", "total")]
-    banded = counts.withColumns(bands)
-    scope, parents = list(keys), None
-    for level in (*bands, "value"):
-        siblings = Window.partitionBy(*scope).orderBy(level)
-        if parents is None:
-            group = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            parts = banded.groupBy(*scope, level).agg(*sums(*weights))
-            for weight in weights:
-                start = {f"{weight}_before": F.lit(0), f"{weight}_total": F.sum(weight).over(group)}
-                parts = parts.withColumns(start)
-        else:
-            parts = banded.join(parents.select(*scope, *offsets), scope)
-            if level in bands:
-                parts = parts.groupBy(*scope, level, *offsets).agg(*sums(*weights))
-        so_far = siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        parents = parts.withColumns(
-            {
-                f"{name}_before": F.col(f"{name}_before") + F.sum(name).over(so_far) - F.col(name)
-                for name in weights
-            }
-        )
-        if keep is not None:
-            parents = parents.where(keep)
-        scope.append(level)
-    return parents.drop(*bands)
+    values, scope, offsets = counts.withColumns(bands), list(keys), []
+    for band in bands:
+        parts = values.groupBy(*scope, band, *offsets).agg(*sums(*weights))
+        kept = _accumulate(parts, scope, band, weights, keep)
+        scope = [*scope, band]
+        offsets = [f"{weight}_{part}" for weight in weights for part in ("before", "total")]
+        values = values.drop(*offsets).join(kept.select(*scope, *offsets), scope)
+    return _accumulate(values, scope, "value", weights, keep).drop(*bands)
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -84,7 +71,7 @@ def group_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     )
     before, total = F.col("rows_before"), F.col("rows_total")
     touches_middle = (2 * before <= total) & (2 * (before + F.col("rows")) >= total)
-    middle = running_counts(counts, keys, ["rows"], keep=touches_middle)
+    middle = running_counts(counts, keys, ["rows"], keep=lambda siblings: touches_middle)
     return middle.groupBy(*keys).agg(F.avg("value").alias("median"))
 
 
@@ -136,6 +123,28 @@ def recounted_median(value: Column, claimed: Column) -> Column:
     return (at_rank(F.ceil(half)) + at_rank(F.floor(half) + 1)) / 2
 
 
+def _accumulate(
+    parts: DataFrame,
+    scope: Sequence[str],
+    order: str,
+    weights: Sequence[str],
+    keep: Callable[[WindowSpec], Column],
+) -> DataFrame:
+    """Move each part's offsets, which are still its parent band's, on by its earlier siblings."""
+    in_order = Window.partitionBy(*scope).orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    siblings = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = {}
+    for weight in weights:
+        before, total = f"{weight}_before", f"{weight}_total"
+        offsets[before] = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+        if before in parts.columns:
+            offsets[before] += F.col(before)
+        else:
+            offsets[total] = F.sum(weight).over(siblings)
+    return parts.withColumns(offsets).withColumn("keep", keep(siblings)).where("keep").drop("keep")
+
+
 def _band(value: Column, resolution: int) -> Column:
     """A band number that never falls as the value rises, and needs no knowledge of the range."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)

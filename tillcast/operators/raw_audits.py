@@ -42,16 +42,16 @@ def conflicting_days(raw: DataFrame) -> DataFrame:
 
 def fatal_values(raw: DataFrame) -> DataFrame:
     """Every cell value that rejects a dataset, with how many rows and shops send it."""
-    hits = cleaning.faulty_cells(cleaning.read_cells(raw), ["shop_id"])
+    hits = cleaning.faulty_cells(raw, ["shop_id"])
     return hits.groupBy(F.col("fault").alias("rule_name"), "cell_text").agg(
-        F.count("*").alias("bad_rows"),
-        F.count_distinct("shop_id").alias("shops"),
+        F.sum("rows").alias("bad_rows"),
+        F.count("*").alias("shops"),
         F.min("shop_id").alias("first_shop_id"),
     )
 
 
 def repaired_values(raw: DataFrame) -> DataFrame:
-    """Every cell value that cleaning rewrites, what it becomes, and how many rows and shops send it.
+    """Every cell value that cleaning rewrites, what it becomes, and how often it is sent.
 
     Cleaning does this silently, so this is where a sender's habits, or a wrong rule, show.
     """
@@ -166,12 +166,10 @@ def before_and_after(days: DataFrame) -> DataFrame:
         for metric, pair in metrics.items()
         for side, counter in zip(("before", "after"), pair)
     }
-    datasets = cleaning.summarise_datasets(
+    datasets = cleaning.measure_accepted(
         days, *[counter.alias(name) for name, counter in counters.items()]
     )
-    splits = (
-        datasets.where(F.col("verdict") == cleaning.ACCEPTED).groupBy("split").agg(*sums(*counters))
-    )
+    splits = datasets.groupBy("split").agg(*sums(*counters))
     table = rows_of(
         {
             "metric": metric,

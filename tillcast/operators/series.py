@@ -12,7 +12,8 @@ from tillcast.schemas import DAY_KEY
 
 def shop_days_between(first: int, last: int) -> WindowSpec:
     """A frame of calendar days of the same shop, as offsets from the row's date."""
-    return Window.partitionBy("shop_id").orderBy(F.unix_date("order_date")).rangeBetween(first, last)
+    by_day = Window.partitionBy("shop_id").orderBy(F.unix_date("order_date"))
+    return by_day.rangeBetween(first, last)
 
 
 def promo_days(days: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def record_days(days: DataFrame, count: int = 5) -> DataFrame:
 def continuous_series(days: DataFrame) -> DataFrame:
     """Every date from a shop's first day to its last, so that a chart shows gaps as gaps.
 
-    ``day_state`` is ``known``, ``invalid``, ``missing`` or ``absent``. Each stored row also emits the
-    absent dates that follow it, which saves joining a generated calendar back to the table.
+    ``day_state`` is ``known``, ``invalid``, ``missing`` or ``absent``. Each stored row also emits
+    the absent dates that follow it, which saves joining a generated calendar back to the table.
     """
     in_order = Window.partitionBy("shop_id").orderBy("order_date")
     last_covered = F.coalesce(F.date_sub(F.lead("order_date").over(in_order), 1), "order_date")
@@ -67,5 +68,5 @@ def continuous_series(days: DataFrame) -> DataFrame:
 
 
 def with_recent_average(days: DataFrame, span: int = 7) -> DataFrame:
-    """Add ``recent_avg``: the shop's mean count over the ``span`` days before, never the day itself."""
+    """Add ``recent_avg``: the shop's mean count over the ``span`` days before the row's own."""
     return days.withColumn("recent_avg", F.avg("order_count").over(shop_days_between(-span, -1)))

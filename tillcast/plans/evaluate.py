@@ -1,6 +1,7 @@
 """Jobs that use frozen models and issued forecasts. None of them fits anything."""
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ def evaluate_frozen_models(
     """Score the test days with the frozen models and replace the ledger's test rows.
 
     A shop with an unknown count on a test day is refused whole, unless ``allow_gaps`` says to leave
-    out just those days. Publishes ``predictions``, ``summary`` (both errors and the improvement) and
-    ``refused_shops`` under ``<reports>/test``.
+    out just those days. Publishes ``predictions``, ``summary`` (both errors and the improvement)
+    and ``refused_shops`` under ``<reports>/test``.
     """
     frozen = load_frozen(spark, model)
     days = read_days(spark, data)
@@ -65,7 +66,8 @@ def evaluate_frozen_models(
             return entries
 
         predictions = forecast_errors.prediction_table(scored).drop("split")
-        entries, _ = run_together(spark, write_scores, lambda: run.write("predictions", predictions))
+        write_predictions = partial(run.write, "predictions", predictions)
+        entries, _ = run_together(spark, write_scores, write_predictions)
         ledger_table(spark, reports).upsert(entries)
     return run
 

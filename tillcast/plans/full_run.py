@@ -22,8 +22,9 @@ def run_all_stages(
 ) -> DataFrame:
     """Prepare, train and test in order, and return the metrics ledger.
 
-    The stages talk only through ``<output>/data``, ``<output>/model`` and ``<output>/reports``. After
-    a stop, ``start_at`` resumes at ``train`` or ``test`` from what the stage before has published.
+    The stages talk only through ``<output>/data``, ``<output>/model`` and ``<output>/reports``.
+    After a stop, ``start_at`` resumes at ``train`` or ``test`` from what the stage before has
+    published.
     """
     check_features(features)
     if start_at not in STAGES:

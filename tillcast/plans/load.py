@@ -11,6 +11,7 @@ from tillcast.functions.shaping import first_that_applies
 from tillcast.operators import cleaning
 from tillcast.operators.calendar_editions import typed_calendar
 from tillcast.operators.constraints import broken_rules
+from tillcast.plans.prepare import assessed
 from tillcast.schemas import DATASET_KEY, DAY_KEY
 from tillcast.sources.inputs import read_calendar, read_deliveries
 from tillcast.sources.keyed_table import KeyedTable
@@ -20,6 +21,7 @@ from tillcast.sources.versions import Version, current, publish
 TRAINING_TABLE = "orders_train"
 EDITIONS_TABLE = "calendar_editions"
 REQUIRED_DAY_VALUES = ("promo", "visits", "revenue_pln", "orders_invalid")
+_MERGED_HISTORY = schemas.extended(schemas.DAILY_ORDERS, outcome=schemas.TEXT)
 
 
 def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -29,12 +31,16 @@ def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def history_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The stored copy of the history that deliveries are merged into."""
-    return KeyedTable(spark, location, schemas.DAILY_ORDERS, DAY_KEY)
+    """The stored copy of the history that deliveries are merged into.
+
+    Its audit column ``outcome`` says what the last merge that delivered the day did, ``updated`` or
+    ``inserted``, and is ``kept`` for a day that no merge has touched.
+    """
+    return KeyedTable(spark, location, _MERGED_HISTORY, DAY_KEY)
 
 
 def load_training_table(spark: SparkSession, raw: str, calendar: str, output: str) -> Version:
-    """Replace the typed training table with freshly prepared rows; a shop loads whole or not at all.
+    """Replace the typed training table with prepared rows; a shop loads whole or not at all.
 
     Publishes ``orders_train``, which is also registered under that name, and ``refused``.
     """
@@ -60,31 +66,28 @@ def merge_deliveries(
     """Merge prepared deliveries into a stored copy of the history, restating and adding days.
 
     The copy at ``table`` starts as ``history`` on the first run. After that only delivered days are
-    written. Publishes ``changes`` (each merged day as ``updated`` or ``inserted``), ``skipped_rows``
-    and ``rejected_datasets``.
+    written. Publishes ``skipped_rows`` and ``rejected_datasets``.
     """
     rows = read_parquet(spark, raw, schemas.RAW_DAILY_ORDERS)
     stored = history_table(spark, table)
-    assessed = cleaning.assess_days(rows, read_calendar(spark, calendar), carry=["merchant_id"])
-
-    def start_copy() -> None:
-        if not stored.exists():
-            stored.replace(read_parquet(spark, history, schemas.DAILY_ORDERS))
-
-    with publish(spark, output) as run, cached(assessed) as days:
+    with (
+        assessed(rows, read_calendar(spark, calendar), carry=["merchant_id"]) as (days, rejected),
+        publish(spark, output) as run,
+    ):
         delivered = _with_skip_reason(cleaning.accepted_days(days, [*DATASET_KEY, "merchant_id"]))
         skipped = F.col("reason").isNotNull()
 
         def merge() -> None:
-            start_copy()
-            changes = _against_stored(delivered.where(~skipped).drop("reason"), stored.read())
-            stored.upsert(run.write("changes", changes))
+            if not stored.exists():
+                original = read_parquet(spark, history, schemas.DAILY_ORDERS)
+                stored.replace(original.withColumn("outcome", F.lit("kept")))
+            stored.upsert(_against_stored(delivered.where(~skipped), stored.read()))
 
         run_together(
             spark,
             merge,
             lambda: run.write("skipped_rows", delivered.where(skipped)),
-            lambda: run.write("rejected_datasets", cleaning.rejected_datasets(rows, days)),
+            lambda: run.write("rejected_datasets", rejected),
         )
     return run
 

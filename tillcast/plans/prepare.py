@@ -1,5 +1,8 @@
 """Jobs that turn deliveries into clean, checked data."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,23 @@ def prepared_rows(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     return calendar_joins.with_weekday(cleaned, calendar)
 
 
+@contextmanager
+def assessed(
+    raw: DataFrame,
+    calendar: DataFrame | None,
+    keys: Sequence[str] = DATASET_KEY,
+    rules: cleaning.CleaningRules = cleaning.STRICT,
+    carry: Sequence[str] = (),
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The assessed days and rejected datasets of raw rows, computed once for a job's outputs."""
+    with (
+        cached(cleaning.assess_days(raw, calendar, keys, rules, carry)) as days,
+        cached(cleaning.faulty_cells(raw, keys, rules)) as cell_faults,
+    ):
+        run_together(raw.sparkSession, days.count, cell_faults.count)
+        yield days, cleaning.rejected_datasets(cell_faults, days, keys)
+
+
 def prepare_datasets(spark: SparkSession, raw: str, calendar: str, output: str) -> Version:
     """Clean and validate every shop's train, validation and test data, and add the weekday.
 
@@ -34,7 +54,7 @@ def prepare_datasets(spark: SparkSession, raw: str, calendar: str, output: str)
     _, dates = run_together(
         spark, lambda: require_rows(rows, raw), lambda: read_calendar(spark, calendar)
     )
-    with publish(spark, output) as run, cached(cleaning.assess_days(rows, dates)) as days:
+    with publish(spark, output) as run, assessed(rows, dates) as (days, rejected):
         cleaned = cleaning.accepted_days(days)
 
         def write_prepared() -> None:
@@ -44,7 +64,7 @@ def prepare_datasets(spark: SparkSession, raw: str, calendar: str, output: str)
         run_together(
             spark,
             write_prepared,
-            lambda: run.write("rejected_datasets", cleaning.rejected_datasets(rows, days)),
+            lambda: run.write("rejected_datasets", rejected),
             lambda: run.write("disordered_shops", disordered_shops(cleaned)),
             lambda: run.write("cleaning_counts", cleaning.cleaning_counts(days)),
         )
@@ -79,36 +99,24 @@ def prepare_uploads(spark: SparkSession, uploads: str, calendar: str, output: st
     rows = csv_uploads.read_records(files, FILE_KEY)
     with publish(spark, output) as run, cached(cleaning.assess_days(rows, dates, FILE_KEY)) as days:
         prepared = calendar_joins.with_weekday(cleaning.accepted_days(days, FILE_KEY), dates)
-        faults = cleaning.rejected_datasets(rows, days, ["file_id"])
-        structure_fault = F.nullif("status", F.lit("ok"))
-        rejected = (
-            csv_uploads.check_structure(files)
-            .join(faults, "file_id", "left")
-            .withColumn("fault", F.coalesce(structure_fault, "fault"))
-            .where(F.col("fault").isNotNull())
-            .drop("status", "data_rows", "extra_columns")
-        )
-        run_together(
-            spark,
-            lambda: write_csv(prepared, run.path("prepared"), "split"),
-            lambda: run.write("rejected_files", rejected),
-        )
+        write_csv(prepared, run.path("prepared"), "split")
+        run.write("rejected_files", _rejected_files(files, days))
     return run
 
 
 def clean_training_leniently(spark: SparkSession, raw: str, output: str) -> Version:
     """Clean training rows by laxer rules and without a calendar, for a first look at new data.
 
-    Any integer is a promo, junk in numeric cells becomes null, and only negative counts are flagged.
-    Publishes ``cleaned`` (CSV), ``rejected_shops`` and ``cleaning_counts``.
+    Any integer is a promo, junk in numeric cells becomes null, and only negative counts are
+    flagged. Publishes ``cleaned`` (CSV), ``rejected_shops`` and ``cleaning_counts``.
     """
     rows = read_deliveries(spark, raw).where(F.col("split") == "train")
     keys, rules = ["shop_id"], cleaning.LENIENT
-    with publish(spark, output) as run, cached(cleaning.assess_days(rows, None, keys, rules)) as days:
+    with publish(spark, output) as run, assessed(rows, None, keys, rules) as (days, rejected):
         run_together(
             spark,
             lambda: write_csv(cleaning.accepted_days(days, keys, rules), run.path("cleaned")),
-            lambda: run.write("rejected_shops", cleaning.rejected_datasets(rows, days, keys, rules)),
+            lambda: run.write("rejected_shops", rejected),
             lambda: run.write("cleaning_counts", cleaning.cleaning_counts(days, keys, rules)),
         )
     return run
@@ -147,3 +155,17 @@ def export_history(
     with publish(spark, output) as run:
         write_csv(days.withColumn("split", periods.split()), run.path("days"), "split")
     return run
+
+
+def _rejected_files(files: DataFrame, days: DataFrame) -> DataFrame:
+    """Each rejected file's first fault, of structure or content. Only these are read again."""
+    accepted = days.where("accepted").select("file_id").distinct()
+    rejected = files.join(accepted, "file_id", "left_anti")
+    cell_faults = cleaning.faulty_cells(csv_uploads.read_records(rejected), ["file_id"])
+    content = cleaning.rejected_datasets(cell_faults, days, ["file_id"])
+    return (
+        csv_uploads.check_structure(rejected)
+        .join(content, "file_id", "left")
+        .withColumn("fault", F.coalesce(F.nullif("status", F.lit("ok")), "fault"))
+        .drop("status", "data_rows", "extra_columns")
+    )

@@ -73,8 +73,8 @@ def export_reports(
         )
         with cached(sections) as summary:
             # The totals are taken before the calendar join, so this also controls the join.
-            control = partial(summaries.require_sections_add_up, summary, passed, "shop_id", REPORTS)
-            run_together(spark, control, *[partial(_export, run, summary, n) for n in REPORTS])
+            summaries.require_sections_add_up(summary, passed, "shop_id", REPORTS)
+            run_together(spark, *[partial(_export, run, summary, name) for name in REPORTS])
     days.createOrReplaceTempView(TRAINING_TABLE)
     dates.createOrReplaceTempView(CALENDAR_TABLE)
     return run
@@ -99,10 +99,10 @@ def explore_training_data(spark: SparkSession, raw: str, calendar: str, output:
     }
     sections = {**complete, "histogram": Grouping(DEFAULT_BINS.lower_edge(F.col("order_count")))}
     with publish(spark, output) as run, cached(cleaning.assess_days(rows, dates)) as days:
+        cleaned = cleaning.accepted_days(days)
+        prepared = run.write("prepared", calendar_joins.with_weekday(cleaned, dates))
 
         def write_tables() -> None:
-            cleaned = cleaning.accepted_days(days)
-            prepared = run.write("prepared", calendar_joins.with_weekday(cleaned, dates))
             groups = summaries.summarise_sections(prepared, ["shop_id"], sections)
             tables = groups.where(F.col("group_code").isNotNull()).select(
                 "shop_id", "section", "group_label", *ORDER_TOTALS, mean_orders_half_even()

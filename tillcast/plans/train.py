@@ -85,7 +85,8 @@ def train_models(
             lambda: write_csv(predictions, run.path("predictions")),
             lambda: write_csv(forecast_errors.worst_errors(validation), run.path("worst_errors")),
         )
-        ledger_table(spark, reports).replace(entries.withColumn("data_version", F.lit(data_version)))
+        versioned = entries.withColumn("data_version", F.lit(data_version))
+        ledger_table(spark, reports).replace(versioned)
     return run
 
 
@@ -200,7 +201,7 @@ def _compare(
         chosen.score(days)
         .withColumn("deep_pred", deepest.tree_prediction())
         .groupBy("split")
-        .agg(F.count("*").alias("days"), errors.alias("errors"), F.bool_and(unchanged).alias("same"))
+        .agg(F.count("*").alias("days"), errors.alias("errors"), F.every(unchanged).alias("same"))
         .collect()
     )
     seconds = time.perf_counter() - started

@@ -29,14 +29,13 @@ def dataset_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning rule changed in every dataset that passes cleaning."""
-    days = cleaning.summarise_days(cleaning.read_cells(_raw(spark, data_dir)))
-    return cleaning.cleaning_counts(days)
+    return cleaning.cleaning_counts(cleaning.summarise_days(_raw(spark, data_dir)))
 
 
 def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of the accepted datasets before and after cleaning."""
-    rows = cleaning.read_cells(_raw(spark, data_dir))
-    return raw_audits.before_and_after(cleaning.summarise_days(rows, _calendar(spark, data_dir)))
+    days = cleaning.summarise_days(_raw(spark, data_dir), _calendar(spark, data_dir))
+    return raw_audits.before_and_after(days)
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, for checking them with DuckDB.
 
-``sql/<query>.sql`` reads the input tables as views of the same name. It may also use the named steps
-in ``sql/shared``, which state the cleaning rules once for all queries.
+``sql/<query>.sql`` reads the input tables as views of the same name. It may also use the named
+steps in ``sql/shared``, which state the cleaning rules once for all queries.
 """
 
 import re
@@ -31,4 +31,6 @@ def _steps_used(statement: str, shared: dict[str, str]) -> list[str]:
 
 def _with_steps(statement: str, shared: dict[str, str]) -> str:
     steps = [f"{name} AS (\n{shared[name]}\n)" for name in _steps_used(statement, shared)]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{statement}\n)" if steps else statement
+    if not steps:
+        return statement
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{statement}\n)"

@@ -4,7 +4,6 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from tillcast.errors import NoTrainingDaysError
 from tillcast.execution import small_table
@@ -26,7 +25,7 @@ from tillcast.operators.series import with_recent_average
 from tillcast.plans import evaluate, train
 from tillcast.plans.full_run import run_all_stages
 from tillcast.queries.frozen_model import freeze_on_history
-from tillcast.schemas import BUDGET, DAY_KEY, DOUBLE, LONG, TEXT, schema_of
+from tillcast.schemas import BOOLEAN, BUDGET, DAY_KEY, DOUBLE, LONG, TEXT, schema_of
 from tillcast.sources.files import checkpointed, work_folder
 from tillcast.sources.tables import load_table, table_paths
 
@@ -37,7 +36,7 @@ _REPRODUCTION = schema_of(
     saved_mae=DOUBLE,
     fresh_mae=DOUBLE,
     max_abs_diff=DOUBLE,
-    reproduced=BooleanType(),
+    reproduced=BOOLEAN,
 )
 
 
@@ -178,7 +177,8 @@ def score_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plan's status and, if it is valid, its forecast by the frozen model."""
     model, output = freeze_on_history(spark, data_dir), work_folder(spark, "plans")
     run = evaluate.score_plans(spark, *table_paths(data_dir, "day_plans"), model, output)
-    answers = run.read("forecasts").unionByName(run.read("rejected_plans"), allowMissingColumns=True)
+    forecasts, rejected = run.read("forecasts"), run.read("rejected_plans")
+    answers = forecasts.unionByName(rejected, allowMissingColumns=True)
     return answers.select("plan_id", "status", *evaluate.FORECAST_COLUMNS)
 
 

@@ -49,7 +49,8 @@ def rolling_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rerun against the original run, shop by shop."""
-    return forecast_errors.compare_runs(*load_tables(spark, data_dir, "daily_orders", "forecast_log"))
+    days, log = load_tables(spark, data_dir, "daily_orders", "forecast_log")
+    return forecast_errors.compare_runs(days, log)
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,5 @@ def daily_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after merging the deliveries, each day as updated, inserted or kept."""
     inputs = table_paths(data_dir, "raw_daily_orders", "calendar_days", "daily_orders")
     folder = work_folder(spark, "merge")
-    run = load.merge_deliveries(spark, *inputs, f"{folder}/history", f"{folder}/reports")
-    changes = run.read("changes")
-    merged = load.history_table(spark, f"{folder}/history").read().drop("merchant_id")
-    outcomes = merged.join(changes.select(*DAY_KEY, "outcome"), list(DAY_KEY), "left")
-    return outcomes.fillna("kept", ["outcome"])
+    load.merge_deliveries(spark, *inputs, f"{folder}/history", f"{folder}/reports")
+    return load.history_table(spark, f"{folder}/history").read().drop("merchant_id")

@@ -3,7 +3,8 @@ WITH members AS (
            unnest(['weekday', 'promo', 'month', 'histogram']) AS section,
            unnest([day_of_week::TEXT, promo::TEXT, strftime(order_date, '%Y-%m'),
                    CASE WHEN order_count BETWEEN 30 AND 140
-                        THEN least(floor(order_count / 10) * 10, 130)::INT::TEXT END]) AS group_label
+                        THEN least(floor(order_count / 10) * 10, 130)::INT::TEXT
+                        END]) AS group_label
     FROM prepared_days
     WHERE split = 'train'
 )

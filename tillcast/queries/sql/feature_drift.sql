@@ -16,7 +16,8 @@ SELECT merchant_id, holdout AS split,
        count(*) FILTER (is_train) AS train_days, count(*) FILTER (NOT is_train) AS split_days,
        avg((promo = 1)::INT) FILTER (NOT is_train) - avg((promo = 1)::INT) FILTER (is_train)
            AS promo_share_change,
-       avg((budget IS NULL)::INT) FILTER (NOT is_train) - avg((budget IS NULL)::INT) FILTER (is_train)
+       avg((budget IS NULL)::INT) FILTER (NOT is_train)
+           - avg((budget IS NULL)::INT) FILTER (is_train)
            AS missing_budget_change,
        max(abs(gap)) AS budget_distance
 FROM gaps

@@ -16,6 +16,7 @@ WITH passed AS (
 )
 SELECT shop_id, report, grupa, count(*) AS total_days, count(order_count) AS valid_orders_days,
        sum(order_count) AS sum_orders,
-       (200 * sum_orders::HUGEINT + valid_orders_days) // (2 * valid_orders_days) / 100 AS avg_orders
+       (200 * sum_orders::HUGEINT + valid_orders_days) // (2 * valid_orders_days) / 100
+           AS avg_orders
 FROM members
 GROUP BY shop_id, report, grupa

@@ -3,7 +3,7 @@ WITH bins AS (
            count(*) FILTER (order_count >= bin_low AND order_count < bin_low + 10
                             OR order_count = 140 AND bin_low = 130) AS bin_days,
            count(*) FILTER (order_count >= 70 AND order_count < 100) AS central_days
-    FROM (SELECT merchant_id, order_count, unnest(range(30, 140, 10))::INT AS bin_low FROM daily_orders)
+    FROM (SELECT *, unnest(range(30, 140, 10))::INT AS bin_low FROM daily_orders)
     GROUP BY merchant_id, bin_low
 )
 SELECT merchant_id, bin_low, bin_low + 10 AS bin_high, bin_days,

@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT *,
            row_number() OVER (PARTITION BY shop_id ORDER BY order_date) AS by_date,
-           row_number() OVER (PARTITION BY shop_id ORDER BY order_count DESC, order_date) AS by_count
+           row_number() OVER (PARTITION BY shop_id ORDER BY order_count DESC, order_date)
+               AS by_count
     FROM dated_days
     LEFT JOIN calendar_days ON calendar_date = order_date
     WHERE split = 'train'
@@ -15,8 +16,10 @@ WITH days AS (
     SELECT shop_id, 4 AS question, 'all' AS label, order_date, order_count FROM days
     UNION ALL SELECT shop_id, 5, promo::TEXT, order_date, order_count FROM days
     UNION ALL SELECT shop_id, 6, order_month, order_date, order_count FROM days
-    UNION ALL SELECT shop_id, 7, coalesce(day_of_week::TEXT, 'none'), order_date, order_count FROM days
-    UNION ALL SELECT shop_id, 8, 'all', order_date, order_count FROM days WHERE calendar_date IS NULL
+    UNION ALL SELECT shop_id, 7, coalesce(day_of_week::TEXT, 'none'), order_date, order_count
+              FROM days
+    UNION ALL SELECT shop_id, 8, 'all', order_date, order_count
+              FROM days WHERE calendar_date IS NULL
     UNION ALL SELECT DISTINCT shop_id, 8, 'all', NULL::DATE, NULL::DOUBLE FROM days
 )
 SELECT shop_id, question, order_date::TEXT AS group_label, promo, day_of_week, is_weekend,

@@ -1,6 +1,7 @@
 """Names and types of the tables that the library reads and writes."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -19,6 +20,7 @@ CELLS = ("order_date", "promo", *NUMERIC_CELLS)
 DATASET_KEY = ("shop_id", "split")
 DAY_KEY = ("shop_id", "order_date")
 
+BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
@@ -32,6 +34,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """``schema`` followed by further columns."""
+    return StructType([*schema, *schema_of(**columns)])
+
+
 _TEXT_CELLS = dict.fromkeys(CELLS, TEXT)
 _CLEAN_CELLS = {
     "order_date": DATE,
@@ -42,7 +49,6 @@ _CLEAN_CELLS = {
     "revenue_pln": DOUBLE,
     "orders_invalid": INT,
 }
-CLEAN_COLUMNS = tuple(_CLEAN_CELLS)
 
 RAW_DAILY_ORDERS = schema_of(
     shop_id=LONG, merchant_id=LONG, split=TEXT, **_TEXT_CELLS, received_at=UTC_TIME

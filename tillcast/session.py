@@ -10,8 +10,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The jobs repeat many stages; the default of 100 would compile and warm them up again and again.
+    # The jobs repeat many stages, which the default of 100 would compile again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

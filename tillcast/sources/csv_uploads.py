@@ -3,7 +3,7 @@
 Spark's CSV source applies one schema to all files, by position, and cannot say which file was
 broken. Uploads each have their own column order and are accepted or refused one by one, so they
 travel as one row per file, with the text in ``csv_text``, and are cut up by regular expressions.
-A file holds one split of one shop. Files are spread over the executors and nothing is shuffled.
+A file holds one split of one shop, a line per day, and is read by one task.
 """
 
 from collections.abc import Sequence
@@ -99,7 +99,7 @@ def read_records(uploads: DataFrame, keep: Sequence[str] = ("file_id",)) -> Data
 
 
 def _file_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``csv_text`` of all CSV files, even the zero-length ones that scans skip."""
+    """``file_path`` and ``csv_text`` of all CSV files, even zero-length ones, which scans skip."""
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
     texts = spark.read.text(folder, wholetext=True, **options)
     scanned = spark.read.load(folder, "binaryFile", **options).select("_metadata.file_path")
@@ -110,7 +110,7 @@ def _file_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cut_up(uploads: DataFrame) -> DataFrame:
-    """Add ``records`` (still quoted, header first), ``header``, ``absent_headers``, ``readable``."""
+    """Add the still quoted ``records``, ``header``, ``absent_headers`` and ``readable``."""
     lines = F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD), 1)
     # An unclosed quote swallows the rest of the file, so only the last record can have one.
     quotes_closed = F.try_element_at("lines", F.lit(-1)).rlike(_CLOSED_RECORD)
@@ -135,7 +135,8 @@ def _unquoted(cell: Column) -> Column:
         F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"')),
         F.regexp_extract(cell, _QUOTED_CELL, 2),
     )
-    return F.when(~cell.startswith('"'), cell).when(~inner.contains('"'), inner).otherwise(unescaped)
+    quoted = F.when(inner.contains('"'), unescaped).otherwise(inner)
+    return F.when(cell.startswith('"'), quoted).otherwise(cell)
 
 
 def _null_if_empty(text: Column) -> Column:

@@ -14,10 +14,14 @@ from tillcast.sources.tables import read_parquet, require_columns
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """One row per uploaded file, from a table of uploads or from a folder of CSV files."""
+    """One row per uploaded file, from a table of uploads or from a folder of CSV files.
+
+    The files are dealt out by id. Text compresses so well that few input splits hold a lot of work,
+    and once a file is in its place, nothing that is grouped by file needs another shuffle.
+    """
     if holds_csv(spark, location):
-        return read_upload_folder(spark, location)
-    return read_parquet(spark, location, schemas.ORDER_FILES)
+        return read_upload_folder(spark, location).repartition("file_id")
+    return read_parquet(spark, location, schemas.ORDER_FILES).repartition("file_id")
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
@@ -31,7 +35,10 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     files = read_upload_folder(spark, location).where(F.col("split").isNotNull())
     unusable = check_structure(files).where(F.col("status") != "ok").take(EXAMPLES)
     if unusable:
-        problems = [f"{f.file_path}: {f.status} {f.missing_columns or ''}".strip() for f in unusable]
+        problems = [
+            f"{file.file_path}: {file.status} {file.missing_columns or ''}".strip()
+            for file in unusable
+        ]
         raise InputError("; ".join(problems))
     return read_records(files, schemas.DATASET_KEY)
 

@@ -20,9 +20,9 @@ class KeyedTable:
 
     An upsert publishes only the changed rows, as a version that builds on the ones before, so its
     cost follows the change and not the table. Reading removes the changed keys from the oldest,
-    large version with one anti join. After ``max_changes`` upserts the versions are folded into one.
-    A table has one writer at a time. ``partition_by`` must be part of the key, so that a filter on
-    it prunes every version.
+    large version with one anti join. After ``max_changes`` upserts the versions are folded into
+    one. A table has one writer at a time. ``partition_by`` must be part of the key, so that a
+    filter on it prunes every version.
     """
 
     spark: SparkSession
@@ -32,6 +32,13 @@ class KeyedTable:
     partition_by: Sequence[str] = ()
     max_changes: int = 30
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "KeyedTable":
+        """An existing table, with the schema and key that its last write recorded."""
+        record = current(spark, location).record()
+        schema = StructType.fromJson(record["schema"])
+        return cls(spark, location, schema, record["key"], record["partition_by"])
+
     def exists(self) -> bool:
         return find_current(self.spark, self.location) is not None
 
@@ -61,7 +68,7 @@ class KeyedTable:
             self.replace(self.read())
 
     def last_batch(self) -> int:
-        """The last micro-batch whose upsert was committed, or -1. A replay of it must be skipped."""
+        """The last micro-batch whose upsert was committed, or -1."""
         version = find_current(self.spark, self.location)
         return version.record()["batch_id"] if version else -1
 
@@ -82,8 +89,12 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, builds_on: Sequence[Version], batch_id: int) -> None:
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        numbers = [version.number for version in builds_on]
-        with publish(self.spark, self.location, builds_on=numbers, batch_id=batch_id) as version:
+        record = {
+            "builds_on": [version.number for version in builds_on],
+            "batch_id": batch_id,
+            "key": self.key,
+            "partition_by": self.partition_by,
+            "schema": self.schema.jsonValue(),
+        }
+        with publish(self.spark, self.location, **record) as version:
             version.write(_ROWS, rows, *self.partition_by)

@@ -65,6 +65,9 @@ def ingest_days(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_U
     )
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
+        if not table.exists():
+            table.upsert(_combine(batch), batch_id)
+            return
         with cached(_combine(batch)) as arrived:
             earlier = runner.stored_rows_for(table, arrived)
             table.upsert(_combine(arrived.unionByName(earlier)), batch_id)

@@ -40,8 +40,9 @@ def follow_errors(
     """Match forecasts with actual orders as both arrive, and keep each merchant's 7-day error.
 
     Either side may come first, by any delay, so a stream-to-stream join would hold both tables in
-    state forever. What has arrived for each day is kept in ``<output>/days`` instead. A day is added
-    to ``<output>/windows`` by the micro-batch that completes it. Returns the errors per window.
+    state forever. What has arrived for each day is kept in ``<output>/days`` instead. A day is
+    added to ``<output>/windows`` by the micro-batch that completes it. Returns the errors per
+    window.
     """
     days = KeyedTable(spark, f"{output}/days", _DAYS, _DAY_KEY, ["month"])
     windows = KeyedTable(spark, f"{output}/windows", _WINDOWS, _WINDOW_KEY)

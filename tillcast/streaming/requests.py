@@ -1,34 +1,29 @@
 """Answer forecast requests as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructType
 
 from tillcast.execution import cached
 from tillcast.functions.periods import month_number
 from tillcast.models import planning
 from tillcast.models.forecaster import load_frozen
-from tillcast.schemas import DATE, DAY_PLANS, DOUBLE, INT, LONG, TEXT, schema_of
+from tillcast.schemas import BOOLEAN, DATE, DAY_PLANS, DOUBLE, INT, LONG, TEXT, extended, schema_of
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.streaming import runner
 from tillcast.streaming.runner import CATCH_UP, Pace
 
+_FORECAST_KEY = ("plan_id", "month")
 _FORECASTS = schema_of(
     plan_id=LONG,
     shop_id=LONG,
     forecast_date=DATE,
     promo=INT,
     budget_used=DOUBLE,
-    imputed=BooleanType(),
-    extrapolated=BooleanType(),
+    imputed=BOOLEAN,
+    extrapolated=BOOLEAN,
     forecast=DOUBLE,
     month=INT,
 )
-_QUARANTINE = StructType([*DAY_PLANS, *schema_of(status=TEXT)])
-
-
-def quarantined_plans(spark: SparkSession, output: str) -> KeyedTable:
-    """The invalid plans that :func:`answer_plans` has set aside, with the reason as ``status``."""
-    return KeyedTable(spark, f"{output}/quarantine", _QUARANTINE, ("plan_id",))
+_QUARANTINE = extended(DAY_PLANS, status=TEXT)
 
 
 def answer_plans(
@@ -41,8 +36,8 @@ def answer_plans(
     is looked for only among the forecasts of its month of submission, however late it comes.
     """
     frozen = load_frozen(spark, model)
-    forecasts = KeyedTable(spark, f"{output}/forecasts", _FORECASTS, ("plan_id", "month"), ["month"])
-    quarantine = quarantined_plans(spark, output)
+    forecasts = KeyedTable(spark, f"{output}/forecasts", _FORECASTS, _FORECAST_KEY, ["month"])
+    quarantine = KeyedTable(spark, f"{output}/quarantine", _QUARANTINE, ["plan_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         requests = batch.distinct().withColumn("month", month_number("submitted_at"))

@@ -20,8 +20,8 @@ _POLL_SECONDS = 1
 class Pace:
     """How a stream runs. By default it takes what has arrived and stops, which suits a scheduler.
 
-    With ``every``, such as ``"5 minutes"``, it keeps running. ``files_per_batch`` limits the size of
-    a micro-batch; the remaining files go into the next ones.
+    With ``every``, such as ``"5 minutes"``, it keeps running. ``files_per_batch`` limits the size
+    of a micro-batch; the remaining files go into the next ones.
     """
 
     every: str | None = None
@@ -49,7 +49,7 @@ def append_to(rows: DataFrame, location: str, *partition_by: str) -> DataStreamW
 
 
 def upsert_into(rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A sink for an aggregation: the groups that a micro-batch changed replace their stored rows."""
+    """A sink for an aggregation: the groups that a micro-batch changed replace the stored ones."""
     return apply_once(rows, table, table.upsert).outputMode("update")
 
 
@@ -96,7 +96,7 @@ def run_streams(spark: SparkSession, pace: Pace, *sinks: DataStreamWriter) -> No
 
 
 def _start(spark: SparkSession, sink: DataStreamWriter) -> StreamingQuery:
-    """Start with state in RocksDB rather than on the heap, unless the session has chosen a store."""
+    """Start with state in RocksDB, not on the heap, unless the session has chosen a store."""
     if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
         return sink.start()
     spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
