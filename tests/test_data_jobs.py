@@ -232,9 +232,10 @@ def test_controls_catch_fan_out_and_lost_groups(spark):
         calendar_joins.require_same_totals(days, doubled, "the join")
 
     sections = {"promo": summaries.Grouping(days.promo)}
-    groups = summaries.summarise_sections(days, ["shop_id"], sections)
+    one_group = summaries.summarise_sections(days, ["shop_id"], sections).where("group_code = 0")
+    totals = summaries.summarise(days, ["shop_id"])
     with pytest.raises(IntegrityError, match="promo of shop_id 1"):
-        summaries.require_sections_add_up(groups.where("group_code=0"), days, "shop_id", ["promo"])
+        summaries.require_sections_add_up(one_group, totals, "shop_id", ["promo"])
 
     with pytest.raises(IntegrityError, match="is_weekend"):
         profile_splits(doubled.withColumn("is_weekend", F.lit(0)), days)

@@ -12,6 +12,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 6
+_ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for one block, unless the user has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
 
 
 @contextmanager
@@ -20,7 +34,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     Let one action finish before others run side by side, or each of them would fill the cache.
     """
-    rows = rows.persist()
+    with default_setting(rows.sparkSession, _ADAPT_CACHED_PARTITIONS, "true"):
+        rows = rows.persist()
     try:
         yield rows
     finally:

@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its key as the column name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def first_that_applies(cases: Mapping[Any, Column], otherwise: Any = None) -> Column:
     """The key of the first condition that is true. A null condition does not apply."""
     (label, condition), *rest = cases.items()
@@ -28,9 +33,7 @@ def comma_list(values: Column) -> Column:
 
 def rows_of(rows: Iterable[Mapping[str, Any]]) -> Column:
     """A generator of one output row per mapping of column names to expressions or constants."""
-    structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows
-    ]
+    structs = [F.struct([F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
     return F.inline(F.array(*structs))
 
 

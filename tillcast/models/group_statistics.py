@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.measures import abs_error
 from tillcast.functions.periods import DEFAULT_PERIODS, WEEKDAYS, Periods
-from tillcast.functions.shaping import all_that_apply, comma_list, holds_or_fail, rows_of
+from tillcast.functions.shaping import all_that_apply, comma_list, holds_or_fail, named, rows_of
 from tillcast.models.features import (
     FEATURES,
     TARGET,
@@ -60,7 +60,7 @@ def encode_days(
     return (
         with_day_of_week(with_split(days.join(encodings, "shop_id"), periods))
         .withColumn("day_of_week", seen_weekday.otherwise(-1))
-        .select(*DAY_KEY, "split", *[value.alias(name) for name, value in inputs.items()])
+        .select(*DAY_KEY, "split", *named(inputs))
         .withColumnRenamed(BUDGET, "budget")
     )
 

@@ -15,11 +15,12 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
+from tillcast.functions.shaping import named
 from tillcast.models.features import (
     FEATURES,
     TARGET,
@@ -61,7 +62,7 @@ def fit_shop_trees(
         tree = grow_tree(values, days[TARGET].to_numpy(), max_depth)
         return pa.table([days["shop_id"][:1], [fills], *[[part] for part in tree]], schema=layout)
 
-    encoded = training.select("shop_id", TARGET, *[inputs[name].alias(name) for name in names])
+    encoded = training.select("shop_id", TARGET, *named(inputs))
     return encoded.groupBy("shop_id").applyInArrow(fit_shop, SHOP_TREES)
 
 
@@ -120,5 +121,5 @@ def _best_cut(values: np.ndarray, counts: np.ndarray) -> tuple[int, float] | Non
     return best, min((below + above) / 2, np.nextafter(above, -np.inf))
 
 
-def _unfilled_inputs(features: Sequence[str]) -> dict:
+def _unfilled_inputs(features: Sequence[str]) -> dict[str, Column]:
     return model_inputs(features, dict.fromkeys(amounts_among(features)))

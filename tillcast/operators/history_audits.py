@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.periods import week_start
-from tillcast.functions.shaping import all_that_apply, comma_list, first_that_applies
+from tillcast.functions.shaping import all_that_apply, comma_list, first_that_applies, named
 from tillcast.operators.calendar_joins import with_weekday
 from tillcast.schemas import BUDGET, DAY_KEY
 
@@ -27,7 +27,7 @@ def quality_counts(days: DataFrame, key: str = "merchant_id") -> DataFrame:
     # One pass lists the distinct shops, dates and promos; the counters add up over the promos.
     listed = ("shop_id", "order_date", "promo")
     values = days.groupingSets([[key, name] for name in listed], key, *listed).agg(
-        *[counter.alias(name) for name, counter in counters.items()],
+        *named(counters),
         (F.grouping("promo") == 0).alias("per_promo"),
     )
     total_rows, *others = [F.sum(F.when(F.col("per_promo"), F.col(n))).alias(n) for n in counters]

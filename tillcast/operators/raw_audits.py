@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import cells
 from tillcast.functions.day_sets import day_block, day_mask
 from tillcast.functions.measures import sums
-from tillcast.functions.shaping import first_that_applies, rows_of
+from tillcast.functions.shaping import first_that_applies, named, rows_of
 from tillcast.operators import cleaning
 from tillcast.schemas import BUDGET, DATASET_KEY, NUMERIC_CELLS
 
@@ -166,9 +166,7 @@ def before_and_after(days: DataFrame) -> DataFrame:
         for metric, pair in metrics.items()
         for side, counter in zip(("before", "after"), pair)
     }
-    datasets = cleaning.measure_accepted(
-        days, *[counter.alias(name) for name, counter in counters.items()]
-    )
+    datasets = cleaning.measure_accepted(days, *named(counters))
     splits = datasets.groupBy("split").agg(*sums(*counters))
     table = rows_of(
         {

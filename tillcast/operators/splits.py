@@ -10,9 +10,11 @@ from tillcast.functions import cells
 from tillcast.functions.day_sets import day_block, day_mask, days_in
 from tillcast.functions.measures import order_totals
 from tillcast.functions.periods import DEFAULT_PERIODS, SPLITS, Periods
-from tillcast.functions.shaping import first_that_applies, or_zero, rows_of
+from tillcast.functions.shaping import first_that_applies, named, or_zero, rows_of
 from tillcast.schemas import BUDGET, DATASET_KEY, DAY_KEY
 
+_ENDS = {"start": F.min, "end": F.max}
+
 
 def filed_days(raw: DataFrame) -> DataFrame:
     """Shop, split and day of every delivered row; the day is null if its cell is no date."""
@@ -31,7 +33,7 @@ def split_gaps(days: DataFrame) -> DataFrame:
     )
     gap = F.datediff("first_date", "previous_end")
     status = first_that_applies({"missing_split": gap.isNull(), "ok": gap >= 1}, "out_of_order")
-    rows = days.groupBy("shop_id").agg(*_date_ranges()).select("shop_id", boundaries)
+    rows = days.groupBy("shop_id").agg(*named(_date_ranges())).select("shop_id", boundaries)
     return rows.withColumns({"gap_days": gap, "status": status})
 
 
@@ -54,17 +56,16 @@ def disordered_shops(days: DataFrame) -> DataFrame:
 
     Each comes with its splits' date ranges and the number of ``shared_days``.
     """
-    ranges = [
-        extreme(f"{split}_{end}").alias(f"{split}_{end}")
-        for split in SPLITS
-        for end, extreme in (("start", F.min), ("end", F.max))
-    ]
-    too_early = [
-        F.col(f"{later}_start") <= F.col(f"{earlier}_end")
-        for earlier, later in combinations(SPLITS, 2)
-    ]
+    ranges = {f"{s}_{end}": extreme(f"{s}_{end}") for s in SPLITS for end, extreme in _ENDS.items()}
     shared = F.sum(F.bit_count("shared")).alias("shared_days")
-    return _day_masks(days).groupBy("shop_id").agg(*ranges, shared).where(F.greatest(*too_early))
+    return _day_masks(days).groupBy("shop_id").agg(*named(ranges), shared).where(_is_disordered())
+
+
+def with_split_order(days: DataFrame) -> DataFrame:
+    """Add ``splits_in_order``, which is false on all clean days of a disordered shop."""
+    shop = Window.partitionBy("shop_id")
+    ranges = {name: extreme.over(shop) for name, extreme in _date_ranges().items()}
+    return days.withColumns(ranges).withColumn("splits_in_order", ~_is_disordered()).drop(*ranges)
 
 
 def profile_splits(
@@ -140,10 +141,17 @@ def _day_in(split: str) -> Column:
     return F.when(F.col("split") == split, F.col("order_date"))
 
 
-def _date_ranges() -> list[Column]:
+def _date_ranges() -> dict[str, Column]:
     """The aggregates ``<split>_start`` and ``<split>_end`` for the three splits."""
-    starts = [F.min(_day_in(split)).alias(f"{split}_start") for split in SPLITS]
-    return starts + [F.max(_day_in(split)).alias(f"{split}_end") for split in SPLITS]
+    return {f"{s}_{end}": extreme(_day_in(s)) for s in SPLITS for end, extreme in _ENDS.items()}
+
+
+def _is_disordered() -> Column:
+    too_early = [
+        F.col(f"{later}_start") <= F.col(f"{earlier}_end")
+        for earlier, later in combinations(SPLITS, 2)
+    ]
+    return F.greatest(*too_early, F.lit(False))
 
 
 def _day_masks(days: DataFrame) -> DataFrame:
@@ -151,5 +159,5 @@ def _day_masks(days: DataFrame) -> DataFrame:
     masks = [day_mask(_day_in(split)).alias(split) for split in SPLITS]
     train, validation, test = map(F.col, SPLITS)
     shared = train.bitwiseAND(validation).bitwiseOR(train.bitwiseOR(validation).bitwiseAND(test))
-    blocks = days.groupBy("shop_id", day_block("order_date")).agg(*masks, *_date_ranges())
+    blocks = days.groupBy("shop_id", day_block("order_date")).agg(*masks, *named(_date_ranges()))
     return blocks.withColumn("shared", shared)

@@ -83,14 +83,10 @@ def summarise_sections(
 
 
 def require_sections_add_up(
-    summary: DataFrame, days: DataFrame, key: str, sections: Sequence[str]
+    summary: DataFrame, totals: DataFrame, key: str, sections: Sequence[str]
 ) -> None:
-    """Fail unless the groups of each named section add up to the totals of ``days``, per key."""
-    expected = (
-        days.groupBy(key)
-        .agg(*order_totals())
-        .withColumn("section", F.explode(F.lit(list(sections))))
-    )
+    """Fail unless the groups of each named section add up to the key's ungrouped ``totals``."""
+    expected = totals.withColumn("section", F.explode(F.lit(list(sections))))
     negated = expected.select(key, "section", *[(-F.col(n)).alias(n) for n in ORDER_TOTALS])
     reported = summary.where(F.col("section").isin(*sections)).select(negated.columns)
     balance = (

@@ -10,7 +10,7 @@ from tillcast import schemas
 from tillcast.execution import cached, run_together
 from tillcast.functions.periods import DEFAULT_PERIODS, Periods
 from tillcast.operators import calendar_joins, cleaning
-from tillcast.operators.splits import disordered_shops
+from tillcast.operators.splits import disordered_shops, with_split_order
 from tillcast.schemas import DATASET_KEY
 from tillcast.sources import csv_uploads
 from tillcast.sources.csv_export import write_csv
@@ -48,7 +48,8 @@ def prepare_datasets(spark: SparkSession, raw: str, calendar: str, output: str)
     """Clean and validate every shop's train, validation and test data, and add the weekday.
 
     Publishes ``prepared`` (by split), ``rejected_datasets``, ``cleaning_counts`` and
-    ``disordered_shops``. Shops whose splits overlap or are out of order are reported, not removed.
+    ``disordered_shops``. The rows of shops whose splits overlap or are out of order stay, marked by
+    ``splits_in_order``.
     """
     rows = read_deliveries(spark, raw)
     _, dates = run_together(
@@ -58,7 +59,8 @@ def prepare_datasets(spark: SparkSession, raw: str, calendar: str, output: str)
         cleaned = cleaning.accepted_days(days)
 
         def write_prepared() -> None:
-            prepared = run.write("prepared", calendar_joins.with_weekday(cleaned, dates), "split")
+            enriched = calendar_joins.with_weekday(with_split_order(cleaned), dates)
+            prepared = run.write("prepared", enriched, "split")
             calendar_joins.require_same_totals(cleaned, prepared, "adding the weekday")
 
         run_together(

@@ -62,18 +62,18 @@ def export_reports(
             partial(run.write, CALENDAR_TABLE, dates),
         )
         failed = run.write("failed_audits", report_blockers(days, dates))
-        passed = days.join(failed, "shop_id", "left_anti")
         groupings = (
             Grouping(F.col("promo")),
             month_grouping(),
             Grouping(F.col("day_of_week"), weekday_name),
         )
         sections = summaries.summarise_sections(
-            calendar_joins.with_weekday(passed, dates), ["shop_id"], dict(zip(REPORTS, groupings))
+            calendar_joins.with_weekday(days, dates), ["shop_id"], dict(zip(REPORTS, groupings))
         )
-        with cached(sections) as summary:
-            # The totals are taken before the calendar join, so this also controls the join.
-            summaries.require_sections_add_up(summary, passed, "shop_id", REPORTS)
+        # The totals are taken before the calendar join, so comparing with them also controls it.
+        totals = summaries.summarise(days, ["shop_id"]).join(failed, "shop_id", "left_anti")
+        with cached(sections.join(failed, "shop_id", "left_anti")) as summary:
+            summaries.require_sections_add_up(summary, totals, "shop_id", REPORTS)
             run_together(spark, *[partial(_export, run, summary, name) for name in REPORTS])
     days.createOrReplaceTempView(TRAINING_TABLE)
     dates.createOrReplaceTempView(CALENDAR_TABLE)
@@ -108,7 +108,8 @@ def explore_training_data(spark: SparkSession, raw: str, calendar: str, output:
                 "shop_id", "section", "group_label", *ORDER_TOTALS, mean_orders_half_even()
             )
             written = run.write("tables", tables.fillna(0, ["sum_orders"]))
-            summaries.require_sections_add_up(written, cleaned, "shop_id", list(complete))
+            totals = summaries.summarise(cleaned, ["shop_id"])
+            summaries.require_sections_add_up(written, totals, "shop_id", list(complete))
 
         run_together(spark, write_tables, lambda: run.write("quality", before_and_after(days)))
     return run

@@ -43,8 +43,8 @@ def read_days(spark: SparkSession, data: str) -> DataFrame:
     prepared = find_current(spark, data)
     if prepared is None:
         return read_parquet(spark, data)
-    disordered = prepared.read("disordered_shops", schemas.schema_of(shop_id=schemas.LONG))
-    return prepared.read("prepared", schemas.PREPARED_DAYS).join(disordered, "shop_id", "left_anti")
+    schema = schemas.extended(schemas.PREPARED_DAYS, splits_in_order=schemas.BOOLEAN)
+    return prepared.read("prepared", schema).where("splits_in_order")
 
 
 def ledger_table(spark: SparkSession, reports: str) -> KeyedTable:

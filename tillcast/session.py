@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lets adaptive execution size the partitions of cached results too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The jobs repeat many stages, which the default of 100 would compile again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

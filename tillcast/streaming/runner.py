@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillcast.execution import default_setting
 from tillcast.sources.files import require_present
 from tillcast.sources.keyed_table import KeyedTable
 
@@ -86,21 +87,12 @@ def run_streams(spark: SparkSession, pace: Pace, *sinks: DataStreamWriter) -> No
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
-        for sink in sinks:
-            queries.append(_start(spark, sink.trigger(**trigger)))
+        # State without a watermark keeps growing, which RocksDB bears and the heap does not.
+        with default_setting(spark, _STATE_STORE_SETTING, _ROCKSDB):
+            for sink in sinks:
+                queries.append(sink.trigger(**trigger).start())
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
             continue
     finally:
         for query in queries:
             query.stop()
-
-
-def _start(spark: SparkSession, sink: DataStreamWriter) -> StreamingQuery:
-    """Start with state in RocksDB, not on the heap, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        return sink.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return sink.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
