@@ -19,11 +19,11 @@ from tests.support.rows import (
     values,
     write_table,
 )
-from tillcast import schemas
 from tillcast.errors import InputError, IntegrityError
 from tillcast.operators import calendar_joins, summaries
 from tillcast.operators.splits import profile_splits
 from tillcast.plans import load, prepare, report
+from tillcast.sources.inputs import read_history
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.versions import current, find_current
 
@@ -68,6 +68,9 @@ def test_preparation_reports_and_a_rerun_replaces(spark, tmp_path, calendar, out
 def test_absent_empty_and_incomplete_input_is_refused(spark, tmp_path, calendar, output):
     with pytest.raises(FileNotFoundError):
         prepare.prepare_datasets(spark, str(tmp_path / "nowhere"), calendar, output)
+    (tmp_path / "bare").mkdir()
+    with pytest.raises(InputError, match="no data files"):
+        prepare.prepare_datasets(spark, str(tmp_path / "bare"), calendar, output)
     empty = write_table(tmp_path, "raw_daily_orders", [])
     with pytest.raises(InputError, match="no rows"):
         prepare.prepare_datasets(spark, empty, calendar, output)
@@ -92,7 +95,7 @@ def test_a_single_shop_can_be_prepared_from_plain_csv_files(spark, tmp_path, out
     (tmp_path / "days.csv").write_text(calendar)
     inputs = str(tmp_path), str(tmp_path / "days.csv")
     run = prepare.prepare_datasets(spark, *inputs, output)
-    assert values(run.read("prepared", schemas.PREPARED_DAYS)) == [
+    assert values(run.read("prepared").drop("splits_in_order")) == [
         (0, "test", date(2024, 1, 2), 0, 250, 85, 900, 10.5, 0, 1),
         (0, "train", date(2024, 1, 1), 1, None, None, 900, 10.5, 1, 0),
     ]
@@ -146,6 +149,7 @@ def test_a_load_is_queryable_and_refusals_name_their_rule(spark, tmp_path, calen
     assert values(spark.sql("SELECT shop_id FROM orders_train WHERE order_count IS NULL")) == [(1,)]
     spark.catalog.dropTempView("orders_train")
     assert load.open_table(spark, output, "orders_train").count() == 1
+    assert read_history(spark, output).count() == 1
 
 
 def test_refused_calendar_editions_name_their_rules(spark, awkward_dir, output):
@@ -182,6 +186,7 @@ def test_a_stopped_merge_leaves_the_table_readable_and_a_rerun_completes_it(
     for _ in range(2):
         run = load.merge_deliveries(spark, raw, calendar, history, copy.location, output)
         assert values(copy.read(), "order_count", "merchant_id") == [(None, 9), (1, 9), (80, 1)]
+    assert read_history(spark, copy.location).count() == 3
     assert values(run.read("skipped_rows"), "reason") == [("missing_visits_or_revenue",)]
 
 
@@ -207,6 +212,14 @@ def test_reports_are_in_group_order_and_failed_audits_are_listed(spark, tmp_path
     assert spark.table("calendar").count() == 430
 
 
+def test_reports_can_start_from_prepared_data(spark, tmp_path, calendar, output):
+    rows = [raw_row(), raw_row("2024-01-02", promo="yes"), raw_row("2024-01-03", split="test")]
+    raw, prepared = write_table(tmp_path, "raw_daily_orders", rows), str(tmp_path / "prepared")
+    prepare.prepare_datasets(spark, raw, calendar, prepared)
+    run = report.export_reports(spark, prepared, calendar, output)
+    assert values(run.read("by_month")) == [(1, "2024-01", 2, 2, 160, 80)]
+
+
 def test_a_count_stored_as_text_stops_the_reports(spark, tmp_path, calendar, output):
     days = table(spark, "daily_orders", [stored_day()]).withColumn("order_count", F.lit("NULL"))
     days.write.parquet(str(tmp_path / "text"))

@@ -90,10 +90,8 @@ def test_training_freezes_depth_three_and_writes_its_reports(spark, trained):
     )
     assert timed.count() == 6
     validation = current(spark, f"{reports}/validation")
-    predictions, worst = (
-        spark.read.csv(validation.path(name), header=True, inferSchema=True).toPandas()
-        for name in ("predictions", "worst_errors")
-    )
+    predictions = validation.read("predictions").toPandas()
+    worst = validation.read("worst_errors").toPandas()
     assert list(worst.tree_abs_error) == list(predictions.tree_abs_error.nlargest(5))
     assert set(FEATURES) <= set(worst.columns)
 

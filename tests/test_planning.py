@@ -92,6 +92,12 @@ def test_zero_is_a_budget_and_huge_budgets_are_flagged_but_forecast(spark, model
     ]
 
 
+def test_a_model_without_the_budget_still_answers_plans(spark):
+    rows = [stored_day("2024-01-01", 10), stored_day("2024-01-02", 30, promo=1)]
+    promo_only = fit_forecaster(training_rows(table(spark, "daily_orders", rows)), ["promo"])
+    assert planning.forecast_day(spark, promo_only, "2024-12-02", 1, None).forecast == 30
+
+
 @pytest.mark.parametrize("day", ["2024-12-08", "2024/12/8", date(2024, 12, 8)])
 def test_a_single_day_takes_its_weekday_from_the_date(spark, model, day):
     answer = planning.forecast_day(spark, model, day, 1, 100.0)

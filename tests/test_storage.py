@@ -9,7 +9,7 @@ from tillcast.execution import run_together, small_table
 from tillcast.schemas import DOUBLE, INT, TEXT, schema_of
 from tillcast.sources.csv_export import read_csv, write_csv
 from tillcast.sources.files import work_folder
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import KeyedTable, compact
 from tillcast.sources.versions import current, publish, superseded
 
 SCHEMA = schema_of(name=TEXT, part=INT, amount=DOUBLE)
@@ -66,6 +66,29 @@ def test_upserts_replace_whole_keys_and_are_folded_in_time(spark, tmp_path, rows
     assert (table.last_batch(), snapshot.count()) == (7, 5)
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("name",), max_changes=2)
+    table.replace(spark.range(50_000).selectExpr("md5(string(id)) name", "1 part", "id amount"))
+    for amount in range(4):
+        table.upsert(rows(("a", 1, float(amount))))
+    assert current(spark, table.location).with_ancestors()[0].number == 1
+    assert values(table.lookup(rows(("a", 1, None)))) == [("a", 1, 3)]
+
+    compact(spark, table.location)
+    assert len(current(spark, table.location).with_ancestors()) == 1
+    assert table.read().count() == 50_001
+
+
+def test_a_lookup_reads_only_the_partitions_it_needs(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("name", "part"), ("part",))
+    table.upsert(rows(("a", 1, 1.0), ("b", 1, 2.0), ("a", 2, 3.0)))
+    table.upsert(rows(("a", 1, 4.0), ("a", 2, 5.0)))
+    # Made-up damage: reading any file of the other partition would now fail.
+    for path in tmp_path.glob("*/rows/part=2/*.parquet"):
+        path.write_text("damaged")
+    assert values(table.lookup(rows(("a", 1, None), ("z", 1, None)))) == [("a", 1, 4)]
+
+
 def test_csv_keeps_nulls_empty_and_numbers_exact(spark, tmp_path, rows):
     given = [("środa", None, None), ('a,"b"', 0, 0.1 + 0.2), ("c", 1, 123456789.125)]
     write_csv(rows(*given).coalesce(1), str(tmp_path / "out"))

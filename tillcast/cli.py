@@ -21,6 +21,7 @@ from tillcast.models.planning import forecast_day
 from tillcast.plans import evaluate, full_run, load, prepare, report, train
 from tillcast.queries.catalog import find_query
 from tillcast.session import build_session
+from tillcast.sources.keyed_table import compact
 from tillcast.sources.versions import Version, publish, superseded
 from tillcast.streaming import deliveries, forecasts, reports, requests
 from tillcast.streaming.runner import Pace
@@ -84,6 +85,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "stream-plans": requests.answer_plans,
     "stream-errors": forecasts.follow_errors,
     "query": run_query,
+    "compact": compact,
     "superseded": superseded,
 }
 

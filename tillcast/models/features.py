@@ -32,6 +32,11 @@ def amounts_among(features: Sequence[str]) -> list[str]:
     return [name for name in features if name not in ("day_of_week", "promo")]
 
 
+def stored_columns(features: Sequence[str]) -> list[str]:
+    """The columns that data must have to be modelled. The weekday can be derived."""
+    return [*DAY_KEY, *[name for name in features if name != "day_of_week"], TARGET]
+
+
 def with_day_of_week(days: DataFrame) -> DataFrame:
     """Derive ``day_of_week`` from the date, unless preparation has already added it."""
     if "day_of_week" in days.columns:
@@ -60,8 +65,7 @@ def training_rows(
 ) -> DataFrame:
     """The labelled training days, reduced to their key, the features and the target."""
     check_features(features)
-    stored = [name for name in features if name != "day_of_week"]
-    require_columns(days, [*DAY_KEY, *stored, TARGET], "the training data")
+    require_columns(days, stored_columns(features), "the training data")
     return labelled(in_splits(days, "train", periods=periods)).select(*DAY_KEY, *features, TARGET)
 
 

@@ -53,7 +53,7 @@ class Forecaster:
 
     def filled(self, amount: str) -> Column:
         """An amount as the tree sees it."""
-        return F.coalesce(amount, F.lit(self.fills[amount]))
+        return F.coalesce(amount, F.lit(self.fills.get(amount)))
 
     def baseline_prediction(self) -> Column:
         return F.lit(self.baseline).cast("double")
@@ -124,7 +124,10 @@ def confirm_medians(model: Forecaster, training: DataFrame) -> None:
 def write_model(version: Version, model: Forecaster) -> None:
     """Write the models, and a separate record of their training, into an open version."""
     if model.baseline is None:
-        raise NoTrainingDaysError("no training day has a known order count")
+        raise NoTrainingDaysError(
+            "no training day has a known order count; if the data was just prepared, "
+            "see its tables rejected_datasets and disordered_shops"
+        )
     files.write_json(version.spark, version.path(MODEL_FILE), asdict(model))
     record = {"training_days": model.tree.days, "medians": model.fills}
     files.write_json(version.spark, version.path(TRAINING_RECORD_FILE), record)

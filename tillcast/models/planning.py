@@ -51,7 +51,7 @@ def forecast_plans(plans: DataFrame, model: Forecaster) -> DataFrame:
         "day_of_week": F.col("day_of_week"),
         "budget_used": budget,
         "imputed": F.col(BUDGET).isNull(),
-        "extrapolated": budget > F.lit(model.largest[BUDGET]),
+        "extrapolated": budget > F.lit(model.largest.get(BUDGET)),
         "forecast": model.tree_prediction(),
     }
     checked = check_plans(plans).withColumn("day_of_week", F.weekday("forecast_date"))

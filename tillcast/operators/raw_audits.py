@@ -209,7 +209,7 @@ def estimated_key_counts(raw: DataFrame) -> DataFrame:
 
 
 def arrival_defects(raw: DataFrame) -> DataFrame:
-    """Late and defective rows per merchant and UTC day of arrival. Works on a stream too."""
+    """Late and defective rows per merchant and UTC day of arrival."""
     rows = cleaning.read_cells(raw).withColumn("received_date", F.to_date("received_at"))
     fault = first_that_applies(cleaning.STRICT.faults())
     return rows.groupBy("merchant_id", "received_date").agg(

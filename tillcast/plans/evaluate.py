@@ -15,7 +15,8 @@ from tillcast.models.forecaster import load_frozen
 from tillcast.operators import forecast_errors, ledger
 from tillcast.plans.train import ledger_table, read_days
 from tillcast.schemas import DAY_KEY
-from tillcast.sources.tables import read_parquet, require_columns
+from tillcast.sources.inputs import read_history
+from tillcast.sources.tables import read_parquet
 from tillcast.sources.versions import Version, publish
 
 FORECAST_COLUMNS = (
@@ -44,10 +45,7 @@ def evaluate_frozen_models(
     and ``refused_shops`` under ``<reports>/test``.
     """
     frozen = load_frozen(spark, model)
-    days = read_days(spark, data)
-    require_columns(days, [*DAY_KEY, TARGET], data)
-    days = in_splits(days, "test", periods=periods)
-    require_columns(days, frozen.features, data)
+    days = in_splits(read_days(spark, data, frozen.features), "test", periods=periods)
     with publish(spark, f"{reports}/test") as run:
         gaps = days.where(F.col(TARGET).isNull() & F.lit(not allow_gaps))
         refused = run.write(
@@ -87,7 +85,7 @@ def record_test_scores(
     of ``initial_ledger``, or empty. Returns the stored ledger.
     """
     table = ledger_table(spark, reports)
-    days = read_parquet(spark, history, schemas.DAILY_ORDERS)
+    days = read_history(spark, history, [*DAY_KEY, TARGET])
     log = read_parquet(spark, forecast_log, schemas.FORECAST_LOG)
     if initial_ledger is not None and not table.exists():
         table.replace(read_parquet(spark, initial_ledger, schemas.METRICS_LEDGER))

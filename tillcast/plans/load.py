@@ -97,7 +97,7 @@ def _load(
 ) -> Version:
     """Store the rows of the units, named by the first key column, that break no rule."""
     unit = key[0]
-    with publish(rows.sparkSession, output) as run, cached(rows) as rows:
+    with publish(rows.sparkSession, output, main_table=name) as run, cached(rows) as rows:
         refused = run.write("refused", broken_rules(rows, unit, key, required))
         loaded = run.write(name, rows.join(refused, unit, "left_anti"))
     loaded.createOrReplaceTempView(name)

@@ -6,16 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast import schemas
 from tillcast.execution import cached, run_together
 from tillcast.functions.periods import DEFAULT_PERIODS, Periods
 from tillcast.operators import calendar_joins, cleaning
 from tillcast.operators.splits import disordered_shops, with_split_order
 from tillcast.schemas import DATASET_KEY
 from tillcast.sources import csv_uploads
-from tillcast.sources.csv_export import write_csv
-from tillcast.sources.inputs import read_calendar, read_deliveries, read_uploads
-from tillcast.sources.tables import read_parquet, require_rows
+from tillcast.sources.inputs import read_calendar, read_deliveries, read_history, read_uploads
+from tillcast.sources.tables import require_rows
 from tillcast.sources.versions import Version, publish
 
 FILE_KEY = ("file_id", "shop_id", "split")
@@ -55,7 +53,10 @@ def prepare_datasets(spark: SparkSession, raw: str, calendar: str, output: str)
     _, dates = run_together(
         spark, lambda: require_rows(rows, raw), lambda: read_calendar(spark, calendar)
     )
-    with publish(spark, output) as run, assessed(rows, dates) as (days, rejected):
+    with (
+        publish(spark, output, main_table="prepared") as run,
+        assessed(rows, dates) as (days, rejected),
+    ):
         cleaned = cleaning.accepted_days(days)
 
         def write_prepared() -> None:
@@ -101,7 +102,7 @@ def prepare_uploads(spark: SparkSession, uploads: str, calendar: str, output: st
     rows = csv_uploads.read_records(files, FILE_KEY)
     with publish(spark, output) as run, cached(cleaning.assess_days(rows, dates, FILE_KEY)) as days:
         prepared = calendar_joins.with_weekday(cleaning.accepted_days(days, FILE_KEY), dates)
-        write_csv(prepared, run.path("prepared"), "split")
+        run.export("prepared", prepared, "split")
         run.write("rejected_files", _rejected_files(files, days))
     return run
 
@@ -117,7 +118,7 @@ def clean_training_leniently(spark: SparkSession, raw: str, output: str) -> Vers
     with publish(spark, output) as run, assessed(rows, None, keys, rules) as (days, rejected):
         run_together(
             spark,
-            lambda: write_csv(cleaning.accepted_days(days, keys, rules), run.path("cleaned")),
+            lambda: run.export("cleaned", cleaning.accepted_days(days, keys, rules)),
             lambda: run.write("rejected_shops", rejected),
             lambda: run.write("cleaning_counts", cleaning.cleaning_counts(days, keys, rules)),
         )
@@ -129,7 +130,7 @@ def add_weekday(spark: SparkSession, history: str, calendar: str, output: str) -
 
     Publishes ``enriched`` and ``refused_shops``.
     """
-    days = read_parquet(spark, history, schemas.DAILY_ORDERS)
+    days = read_history(spark, history)
     dates = read_calendar(spark, calendar)
     with publish(spark, output) as run:
         refused = run.write("refused_shops", calendar_joins.uncovered_shops(days, dates))
@@ -143,7 +144,7 @@ def split_history(
     spark: SparkSession, history: str, output: str, periods: Periods = DEFAULT_PERIODS
 ) -> Version:
     """Cut the stored history into consecutive periods. Publishes ``days``, partitioned by split."""
-    days = read_parquet(spark, history, schemas.DAILY_ORDERS)
+    days = read_history(spark, history)
     with publish(spark, output) as run:
         run.write("days", days.withColumn("split", periods.split()), "split")
     return run
@@ -153,9 +154,9 @@ def export_history(
     spark: SparkSession, history: str, output: str, periods: Periods = DEFAULT_PERIODS
 ) -> Version:
     """Export the stored history as headed CSV. Publishes ``days``, with one folder per split."""
-    days = read_parquet(spark, history, schemas.DAILY_ORDERS)
+    days = read_history(spark, history)
     with publish(spark, output) as run:
-        write_csv(days.withColumn("split", periods.split()), run.path("days"), "split")
+        run.export("days", days.withColumn("split", periods.split()), "split")
     return run
 
 

@@ -11,29 +11,20 @@ from tillcast.errors import InputError
 from tillcast.execution import cached, run_together
 from tillcast.functions.measures import ORDER_TOTALS, mean_orders_half_even, mean_orders_half_up
 from tillcast.functions.periods import DEFAULT_PERIODS, Periods, weekday_name
+from tillcast.models.features import in_splits
 from tillcast.operators import calendar_joins, cleaning, questions, summaries
 from tillcast.operators.distributions import DEFAULT_BINS
 from tillcast.operators.history_audits import report_blockers
 from tillcast.operators.raw_audits import before_and_after
 from tillcast.operators.summaries import Grouping, month_grouping
 from tillcast.plans.load import TRAINING_TABLE
-from tillcast.schemas import DOUBLE, LONG, TEXT
-from tillcast.sources.csv_export import read_csv, write_csv
-from tillcast.sources.inputs import read_calendar, read_deliveries
-from tillcast.sources.tables import read_parquet, require_columns
+from tillcast.sources.inputs import read_calendar, read_deliveries, read_history
 from tillcast.sources.versions import Version, publish
 
 CALENDAR_TABLE = "calendar"
 REPORTS = ("by_promo", "by_month", "by_weekday")
-# The layout of all three reports. Their readers know the group column by its Polish name.
-REPORT_SCHEMA = schemas.schema_of(
-    shop_id=LONG,
-    grupa=TEXT,
-    total_days=LONG,
-    valid_orders_days=LONG,
-    sum_orders=DOUBLE,
-    avg_orders=DOUBLE,
-)
+# The reports' readers know the group column by its Polish name.
+GROUP_COLUMN = "grupa"
 
 
 def export_reports(
@@ -49,13 +40,9 @@ def export_reports(
     names, ``failed_audits``, and the CSV reports ``by_promo``, ``by_month`` and ``by_weekday``.
     A shop that fails an audit is in none of the reports.
     """
-    stored = read_parquet(spark, history)
-    require_columns(stored, schemas.CLEAN_DAYS.names, history)
-    if not isinstance(stored.schema["order_count"].dataType, NumericType):
-        raise InputError(f"order_count in {history} is not numeric, so text could pose as null")
+    training = _training_days(spark, history, periods)
     dates = read_calendar(spark, calendar)
     with publish(spark, output) as run:
-        training = stored.where(periods.in_train()).to(schemas.CLEAN_DAYS)
         days, dates = run_together(
             spark,
             partial(run.write, TRAINING_TABLE, training),
@@ -80,11 +67,6 @@ def export_reports(
     return run
 
 
-def read_report(run: Version, name: str) -> DataFrame:
-    """One of the CSV reports of :func:`export_reports`, typed again."""
-    return read_csv(run.spark, run.path(name), REPORT_SCHEMA)
-
-
 def explore_training_data(spark: SparkSession, raw: str, calendar: str, output: str) -> Version:
     """Go from raw training rows to each shop's weekday, promo, month and histogram tables.
 
@@ -127,7 +109,7 @@ def answer_standard_questions(
     Registers ``orders_train`` and ``calendar`` for follow-up questions in SQL, and publishes
     ``answers``, which :func:`read_answers` hands out one question at a time.
     """
-    days = read_parquet(spark, history, schemas.CLEAN_DAYS).where(periods.in_train())
+    days = _training_days(spark, history, periods)
     dates = read_calendar(spark, calendar)
     days.createOrReplaceTempView(TRAINING_TABLE)
     dates.createOrReplaceTempView(CALENDAR_TABLE)
@@ -141,9 +123,16 @@ def read_answers(run: Version) -> dict[str, DataFrame]:
     return questions.titled_answers(run.read("answers"))
 
 
+def _training_days(spark: SparkSession, history: str, periods: Periods) -> DataFrame:
+    days = read_history(spark, history)
+    if not isinstance(days.schema["order_count"].dataType, NumericType):
+        raise InputError(f"order_count in {history} is not numeric, so text could pose as null")
+    return in_splits(days, "train", periods=periods).to(schemas.CLEAN_DAYS)
+
+
 def _export(run: Version, summary: DataFrame, name: str) -> None:
     ordered = summary.where(F.col("section") == name).orderBy("shop_id", "group_code")
     report = ordered.select(
-        "shop_id", F.col("group_label").alias("grupa"), *ORDER_TOTALS, mean_orders_half_up()
+        "shop_id", F.col("group_label").alias(GROUP_COLUMN), *ORDER_TOTALS, mean_orders_half_up()
     )
-    write_csv(report, run.path(name))
+    run.export(name, report)

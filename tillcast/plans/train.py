@@ -20,6 +20,7 @@ from tillcast.models.features import (
     check_features,
     in_splits,
     labelled,
+    stored_columns,
     training_rows,
     with_day_of_week,
     with_split,
@@ -27,24 +28,17 @@ from tillcast.models.features import (
 from tillcast.models.forecaster import Forecaster, fit_forecaster, freeze, load_frozen
 from tillcast.operators import forecast_errors, ledger
 from tillcast.operators.forecast_errors import MODELS, PREDICTION_TOLERANCE
-from tillcast.sources.csv_export import write_csv
+from tillcast.sources.inputs import read_history
 from tillcast.sources.keyed_table import KeyedTable
-from tillcast.sources.tables import read_parquet
-from tillcast.sources.versions import Version, current, find_current, publish
+from tillcast.sources.versions import Version, current, publish
 
 FIRST_RETRAINING = date(2024, 4, 1)
 
 
-def read_days(spark: SparkSession, data: str) -> DataFrame:
-    """The days to model: a Parquet table of history, or the output of the preparation job.
-
-    Prepared shops whose splits overlap or are out of order are left out, since they would leak.
-    """
-    prepared = find_current(spark, data)
-    if prepared is None:
-        return read_parquet(spark, data)
-    schema = schemas.extended(schemas.PREPARED_DAYS, splits_in_order=schemas.BOOLEAN)
-    return prepared.read("prepared", schema).where("splits_in_order")
+def read_days(spark: SparkSession, data: str, features: Sequence[str]) -> DataFrame:
+    """The days to model, once the features are known not to leak and to be in the data."""
+    check_features(features)
+    return read_history(spark, data, stored_columns(features))
 
 
 def ledger_table(spark: SparkSession, reports: str) -> KeyedTable:
@@ -68,22 +62,20 @@ def train_models(
     Replaces the ledger ``<reports>/metrics``, and publishes the CSV reports ``predictions`` and
     ``worst_errors`` under ``<reports>/validation``.
     """
-    check_features(features)
-    days = read_days(spark, data)
+    days = read_days(spark, data, features)
     training = training_rows(days, features, periods)
     deepest = fit_forecaster(training, features, ledger.COMPARED_DEPTH)
     chosen = deepest.cut_to(ledger.CHOSEN_DEPTH)
     seen = labelled(in_splits(days, "train", "validation", periods=periods))
     validation = chosen.score(labelled(in_splits(days, "validation", periods=periods)))
-    predictions = forecast_errors.prediction_table(validation)
     with publish(spark, model) as frozen, publish(spark, f"{reports}/validation") as run:
         forecaster.write_model(frozen, chosen)
         entries, *_ = run_together(
             spark,
             lambda: _compare(seen, chosen, deepest, forecaster.read_model(frozen)),
             lambda: forecaster.confirm_medians(chosen, training),
-            lambda: write_csv(predictions, run.path("predictions")),
-            lambda: write_csv(forecast_errors.worst_errors(validation), run.path("worst_errors")),
+            lambda: run.export("predictions", forecast_errors.prediction_table(validation)),
+            lambda: run.export("worst_errors", forecast_errors.worst_errors(validation)),
         )
         versioned = entries.withColumn("data_version", F.lit(data_version))
         ledger_table(spark, reports).replace(versioned)
@@ -95,7 +87,7 @@ def check_reproducible(
 ) -> DataFrame:
     """Fit afresh and compare with the frozen models: errors, and the largest gap on any day."""
     saved = load_frozen(spark, model)
-    days = read_days(spark, data)
+    days = read_days(spark, data, saved.features)
     training = training_rows(days, saved.features, periods)
     fresh = fit_forecaster(training, saved.features, saved.max_depth)
     scored = saved.score(labelled(with_split(days, periods))).withColumns(
@@ -125,8 +117,7 @@ def train_shop_trees(
     periods: Periods = DEFAULT_PERIODS,
 ) -> Version:
     """Give every shop its own tree, as if it ran the forecast alone. Publishes ``trees``."""
-    check_features(features)
-    training = training_rows(read_days(spark, data), features, periods)
+    training = training_rows(read_days(spark, data, features), features, periods)
     with publish(spark, model, features=list(features), max_depth=max_depth) as frozen:
         frozen.write("trees", shop_trees.fit_shop_trees(training, features, max_depth))
     return frozen
@@ -135,8 +126,8 @@ def train_shop_trees(
 def apply_shop_trees(days: DataFrame, model: str) -> DataFrame:
     """Add ``tree_pred`` from the trees that :func:`train_shop_trees` saved, fitting nothing."""
     frozen = current(days.sparkSession, model)
-    trees = frozen.read("trees", shop_trees.SHOP_TREES)
-    return shop_trees.score_with_shop_trees(days, trees, **frozen.record())
+    features, max_depth = frozen.record["features"], frozen.record["max_depth"]
+    return shop_trees.score_with_shop_trees(days, frozen.read("trees"), features, max_depth)
 
 
 def backtest_quarterly(
@@ -150,9 +141,8 @@ def backtest_quarterly(
 
     Each quarter's models are frozen under ``<models>/quarter=<first day>``.
     """
-    check_features(features)
     quarter = F.col("quarter_start")
-    days = with_day_of_week(labelled(read_days(spark, data)))
+    days = with_day_of_week(labelled(read_days(spark, data, features)))
     days = days.withColumn("quarter_start", F.trunc("order_date", "quarter"))
     present = sorted(start for (start,) in days.select(quarter).distinct().collect())
     starts = [start for start in present[1:] if start >= first_quarter]

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.measures import ORDER_TOTALS
 from tillcast.models.trend import demand_index
 from tillcast.operators import comparisons, distributions, series, summaries
 from tillcast.plans import report
@@ -123,12 +124,9 @@ def load_audit_export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three exported reports of every shop that passes the audits, read back from CSV."""
     inputs = table_paths(data_dir, "daily_orders", "calendar_days")
     run = report.export_reports(spark, *inputs, work_folder(spark, "reports"))
-    key, *figures = report.REPORT_SCHEMA.names
-    reports = [
-        report.read_report(run, name).select(key, F.lit(name).alias("report"), *figures)
-        for name in report.REPORTS
-    ]
-    return reduce(DataFrame.union, reports)
+    reports = [run.read(name).withColumn("report", F.lit(name)) for name in report.REPORTS]
+    columns = ["shop_id", "report", report.GROUP_COLUMN, *ORDER_TOTALS, "avg_orders"]
+    return reduce(DataFrame.union, reports).select(columns)
 
 
 def sql_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:

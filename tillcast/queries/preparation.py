@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast import schemas
 from tillcast.operators.splits import number_days
 from tillcast.plans import load, prepare
-from tillcast.schemas import BUDGET, DAY_KEY
-from tillcast.sources.csv_export import read_csv
+from tillcast.schemas import BUDGET, CELLS, DAY_KEY
 from tillcast.sources.files import work_folder
 from tillcast.sources.tables import table_paths
 
@@ -15,21 +13,21 @@ def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean days, with their weekday, of every dataset that passes validation."""
     inputs = table_paths(data_dir, "raw_daily_orders", "calendar_days")
     run = prepare.prepare_datasets(spark, *inputs, work_folder(spark, "prepare"))
-    return run.read("prepared", schemas.PREPARED_DAYS)
+    return run.read("prepared").drop("splits_in_order")
 
 
 def prepare_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean days of every accepted upload, read back from the processed CSV."""
     inputs = table_paths(data_dir, "order_files", "calendar_days")
     run = prepare.prepare_uploads(spark, *inputs, work_folder(spark, "uploads"))
-    return read_csv(spark, run.path("prepared"), schemas.PREPARED_FILE_DAYS)
+    return run.read("prepared")
 
 
 def clean_train_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training days after lenient cleaning, read back from CSV."""
     inputs = table_paths(data_dir, "raw_daily_orders")
     run = prepare.clean_training_leniently(spark, *inputs, work_folder(spark, "lenient"))
-    return read_csv(spark, run.path("cleaned"), schemas.CLEAN_DAYS)
+    return run.read("cleaned")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +40,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after a trip to CSV and back."""
     inputs = table_paths(data_dir, "daily_orders")
     run = prepare.export_history(spark, *inputs, work_folder(spark, "export"))
-    return read_csv(spark, run.path("days"), schemas.SPLIT_DAYS)
+    return run.read("days").select("shop_id", "merchant_id", "split", *CELLS, "orders_invalid")
 
 
 def calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +54,21 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored day's split and its position in it."""
     inputs = table_paths(data_dir, "daily_orders")
     run = prepare.split_history(spark, *inputs, work_folder(spark, "splits"))
-    return number_days(run.read("days", schemas.SPLIT_DAYS))
+    return number_days(run.read("days"))
 
 
 def fact_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed training table after a load."""
     inputs = table_paths(data_dir, "raw_daily_orders", "calendar_days")
     run = load.load_training_table(spark, *inputs, work_folder(spark, "training-table"))
-    return run.read(load.TRAINING_TABLE, schemas.CLEAN_DAYS)
+    return run.read(load.TRAINING_TABLE)
 
 
 def calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of the calendar editions that keep its rules."""
     inputs = table_paths(data_dir, "raw_calendar")
     run = load.load_calendar_editions(spark, *inputs, work_folder(spark, "editions"))
-    return run.read(load.EDITIONS_TABLE, schemas.CALENDAR_EDITIONS)
+    return run.read(load.EDITIONS_TABLE)
 
 
 def daily_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,9 +102,3 @@ INPUT_TABLES = {
 
 RAW_DATASETS = schema_of(shop_id=LONG, split=TEXT, **_TEXT_CELLS)
 CLEAN_DAYS = schema_of(shop_id=LONG, **_CLEAN_CELLS)
-PREPARED_DAYS = schema_of(shop_id=LONG, split=TEXT, **_CLEAN_CELLS, day_of_week=INT)
-PREPARED_FILE_DAYS = schema_of(
-    file_id=LONG, shop_id=LONG, split=TEXT, **_CLEAN_CELLS, day_of_week=INT
-)
-SPLIT_DAYS = schema_of(shop_id=LONG, merchant_id=LONG, split=TEXT, **_CLEAN_CELLS)
-CALENDAR_EDITIONS = schema_of(edition=TEXT, calendar_date=DATE, day_of_week=INT, is_weekend=INT)

@@ -40,6 +40,12 @@ def holds_csv(spark: SparkSession, location: str) -> bool:
     return False
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The total size of the files at or under the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_marker(spark: SparkSession, location: str) -> bool:
     """Create an empty file, and say whether this call was the one that created it."""
     file_system, path = _locate(spark, location)

@@ -1,4 +1,6 @@
-"""The inputs of the preparation jobs, each of which may be Parquet or CSV."""
+"""The inputs of the jobs, in the several forms that each may take."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,9 @@ from tillcast.operators.calendar_joins import require_sound_calendar
 from tillcast.operators.ranking import EXAMPLES
 from tillcast.sources.csv_uploads import check_structure, read_records, read_upload_folder
 from tillcast.sources.files import holds_csv
+from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import read_parquet, require_columns
+from tillcast.sources.versions import find_current
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
@@ -43,6 +47,26 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     return read_records(files, schemas.DATASET_KEY)
 
 
+def read_history(
+    spark: SparkSession, location: str, required: Iterable[str] = tuple(schemas.CLEAN_DAYS.names)
+) -> DataFrame:
+    """Clean days from a Parquet table, or from the output of a job that prepares or merges them.
+
+    Prepared shops whose splits overlap or are out of order are left out, since they would leak.
+    """
+    version = find_current(spark, location)
+    if version is None:
+        days = read_parquet(spark, location)
+    elif "key" in version.record:
+        days = KeyedTable.open(spark, location).read()
+    else:
+        days = version.read(version.record.get("main_table", "days"))
+    if "splits_in_order" in days.columns:
+        days = days.where("splits_in_order").drop("splits_in_order")
+    require_columns(days, required, location)
+    return days
+
+
 def read_calendar(spark: SparkSession, location: str) -> DataFrame:
     """The calendar, refused if it is absent or could not be joined safely.
 

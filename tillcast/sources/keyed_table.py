@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.execution import small_table
+from tillcast.sources.files import size_in_bytes
 from tillcast.sources.versions import Version, current, find_current, publish
 
 _ROWS = "rows"
@@ -19,10 +20,9 @@ class KeyedTable:
     """Parquet rows in which newer rows replace all older rows with the same ``key``.
 
     An upsert publishes only the changed rows, as a version that builds on the ones before, so its
-    cost follows the change and not the table. Reading removes the changed keys from the oldest,
-    large version with one anti join. After ``max_changes`` upserts the versions are folded into
-    one. A table has one writer at a time. ``partition_by`` must be part of the key, so that a
-    filter on it prunes every version.
+    cost follows the change and not the table. Beyond ``max_changes`` such versions, the small ones
+    are folded into one. A table has one writer at a time. ``partition_by`` is for coarse parts of
+    the key, such as a month.
     """
 
     spark: SparkSession
@@ -30,30 +30,32 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
-    max_changes: int = 30
+    max_changes: int = 16
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "KeyedTable":
         """An existing table, with the schema and key that its last write recorded."""
-        record = current(spark, location).record()
-        schema = StructType.fromJson(record["schema"])
-        return cls(spark, location, schema, record["key"], record["partition_by"])
+        version = current(spark, location)
+        schema = version.read(_ROWS).schema
+        return cls(spark, location, schema, version.record["key"], version.record["partition_by"])
 
     def exists(self) -> bool:
         return find_current(self.spark, self.location) is not None
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not affect them. A new table has none."""
-        version = find_current(self.spark, self.location)
-        if version is None:
-            return small_table(self.spark, [], self.schema)
-        base, *changes = version.with_ancestors()
-        rows = base.read(_ROWS, self.schema)
-        if not changes:
-            return rows
-        changed = self._newest_rows(changes)
-        same_key = [rows[name].eqNullSafe(changed[name]) for name in self.key]
-        return rows.join(changed, same_key, "left_anti").unionByName(changed)
+        return self._merged(self._versions())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the non-null keys of ``wanted``, reading only the partitions it has."""
+        versions = self._versions()
+        if not versions:
+            return self._merged(versions)
+        rows = self._stacked(versions)
+        for name in self.partition_by:
+            parts = [part for (part,) in wanted.select(name).distinct().collect()]
+            rows = rows.where(F.col(name).isin(parts))
+        return self._newest(rows.join(wanted, list(self.key), "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -61,40 +63,66 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, and add the new keys."""
-        version = find_current(self.spark, self.location)
-        builds_on = version.with_ancestors() if version else []
-        self._commit(rows, builds_on, self.last_batch() if batch_id is None else batch_id)
-        if len(builds_on) >= self.max_changes:
-            self.replace(self.read())
+        earlier = self._versions()
+        self._commit(rows, earlier, self.last_batch() if batch_id is None else batch_id)
+        if len(earlier) >= self.max_changes:
+            self._fold()
 
     def last_batch(self) -> int:
         """The last micro-batch whose upsert was committed, or -1."""
         version = find_current(self.spark, self.location)
-        return version.record()["batch_id"] if version else -1
-
-    def _newest_rows(self, changes: Sequence[Version]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0].read(_ROWS, self.schema)
-        tagged = [
-            change.read(_ROWS, self.schema).withColumn("version", F.lit(change.number))
-            for change in changes
-        ]
-        newest = F.max("version").over(Window.partitionBy(*self.key))
-        return (
-            reduce(DataFrame.unionByName, tagged)
-            .withColumn("is_newest", F.col("version") == newest)
-            .where("is_newest")
-            .select(self.schema.names)
-        )
+        return version.record["batch_id"] if version else -1
+
+    def _versions(self) -> list[Version]:
+        version = find_current(self.spark, self.location)
+        return version.with_ancestors() if version else []
+
+    def _merged(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows in force. The oldest, large version is only anti-joined, and never ranked."""
+        if not versions:
+            return small_table(self.spark, [], self.schema)
+        base, *changes = versions
+        rows = base.read(_ROWS)
+        if not changes:
+            return rows
+        changed = self._stacked(changes)
+        same_key = [rows[name].eqNullSafe(changed[name]) for name in self.key]
+        newest = self._newest(changed) if len(changes) > 1 else changed.drop("version")
+        return rows.join(changed, same_key, "left_anti").unionByName(newest)
+
+    def _stacked(self, versions: Sequence[Version]) -> DataFrame:
+        tagged = [part.read(_ROWS).withColumn("version", F.lit(part.number)) for part in versions]
+        return reduce(DataFrame.unionByName, tagged)
+
+    def _newest(self, stacked: DataFrame) -> DataFrame:
+        is_newest = F.col("version") == F.max("version").over(Window.partitionBy(*self.key))
+        return stacked.withColumn("keep", is_newest).where("keep").select(self.schema.names)
+
+    def _fold(self) -> None:
+        """Merge the newest versions, back to one that is more than twice as large as they are.
+
+        A large version is therefore rewritten only once the changes on top of it are large too.
+        """
+        versions = self._versions()
+        sizes = [size_in_bytes(self.spark, version.folder) for version in versions]
+        first = len(versions) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._commit(self._merged(versions[first:]), versions[:first], self.last_batch())
 
     def _commit(self, rows: DataFrame, builds_on: Sequence[Version], batch_id: int) -> None:
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        record = {
+        notes = {
             "builds_on": [version.number for version in builds_on],
             "batch_id": batch_id,
             "key": self.key,
             "partition_by": self.partition_by,
-            "schema": self.schema.jsonValue(),
         }
-        with publish(self.spark, self.location, **record) as version:
+        with publish(self.spark, self.location, **notes) as version:
             version.write(_ROWS, rows, *self.partition_by)
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Rewrite a keyed table as a single version, so that reading it needs no join."""
+    stored = KeyedTable.open(spark, table)
+    stored.replace(stored.read())

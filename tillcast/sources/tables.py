@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,7 +32,12 @@ def read_parquet(spark: SparkSession, location: str, schema: StructType | None =
     The schema is not handed to the reader, which would fill an absent column with nulls.
     """
     require_present(spark, location)
-    rows = spark.read.parquet(location)
+    try:
+        rows = spark.read.parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        raise InputError(f"{location} has no data files") from error
     if schema is None or rows.schema == schema:
         return rows
     require_columns(rows, schema.names, location)

@@ -10,18 +10,20 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillcast.sources import files
+from tillcast.sources.csv_export import read_csv, write_csv
 
 _CLAIM = "_started"
 _RECORD = "_committed.json"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Version:
     """One run's folder of named tables."""
 
@@ -33,6 +35,11 @@ class Version:
     def folder(self) -> str:
         return f"{self.location.rstrip('/')}/version={self.number}"
 
+    @cached_property
+    def record(self) -> dict[str, Any]:
+        """What the run noted, with the format and schema of each of its ``tables``."""
+        return files.read_json(self.spark, self.path(_RECORD))
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
@@ -42,21 +49,27 @@ class Version:
         Later steps that use it recompute nothing, and Spark plans their joins on its real size.
         """
         rows.write.partitionBy(*partition_by).parquet(self.path(name))
-        return self.read(name, rows.schema)
-
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a Parquet table. A partitioned one needs its schema, since it may have no files."""
-        if schema is None:
-            return self.spark.read.parquet(self.path(name))
+        self.record["tables"][name] = {"format": "parquet", "schema": rows.schema.jsonValue()}
+        return self.read(name)
+
+    def export(self, name: str, rows: DataFrame, *partition_by: str) -> None:
+        """Store ``rows`` as the table ``name`` in headed CSV."""
+        write_csv(rows, self.path(name), *partition_by)
+        self.record["tables"][name] = {"format": "csv", "schema": rows.schema.jsonValue()}
+
+    def read(self, name: str) -> DataFrame:
+        """A table with the columns and types that it was written with, even if it has no rows."""
+        table = self.record["tables"].get(name)
+        if table is None:
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        schema = StructType.fromJson(table["schema"])
+        if table["format"] == "csv":
+            return read_csv(self.spark, self.path(name), schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
-    def record(self) -> dict[str, Any]:
-        """What the run noted when it committed."""
-        return files.read_json(self.spark, self.path(_RECORD))
-
     def with_ancestors(self) -> list["Version"]:
         """The versions that this one builds on, oldest first, followed by itself."""
-        earlier = self.record().get("builds_on", [])
+        earlier = self.record.get("builds_on", [])
         return [Version(self.spark, self.location, number) for number in earlier] + [self]
 
 
@@ -66,13 +79,14 @@ def _numbers(spark: SparkSession, location: str, marker: str) -> list[int]:
 
 
 @contextmanager
-def publish(spark: SparkSession, location: str, **record: Any) -> Iterator[Version]:
+def publish(spark: SparkSession, location: str, **notes: Any) -> Iterator[Version]:
     """Open the next version at ``location`` and commit it if the block ends without an error."""
     version = Version(spark, location, max(_numbers(spark, location, _CLAIM), default=0) + 1)
     if not files.create_marker(spark, version.path(_CLAIM)):
         raise FileExistsError(f"another run is writing {version.folder}")
+    version.record = {**notes, "tables": {}}
     yield version
-    files.write_json(spark, version.path(_RECORD), record)
+    files.write_json(spark, version.path(_RECORD), version.record)
 
 
 def find_current(spark: SparkSession, location: str) -> Version | None:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as Parquet files arrive.
 
-Rows count however late they are, so there are no watermarks. Small running totals live in Spark's
-state store. Memory that would grow to the size of the history lives in the stored tables instead,
-of which a micro-batch reads only the months that it touches. Each job keeps its checkpoint beside
-its tables and resumes from there without losing or repeating a row.
+Rows count however late they are, so there are no watermarks. A few running totals per merchant live
+in Spark's state store. Memory that grows with every day lives in the stored tables instead, of
+which a micro-batch reads only the months that it touches. Each job keeps its checkpoint beside its
+tables and resumes from there without losing or repeating a row.
 """

@@ -30,6 +30,7 @@ _INGESTED_DAYS = schemas.schema_of(
     fingerprint=LONG,
     month=INT,
 )
+_ARRIVAL_KEY = ("merchant_id", "received_date", "month")
 _DEFECT_COUNTS = schemas.schema_of(
     merchant_id=LONG,
     received_date=DATE,
@@ -39,6 +40,7 @@ _DEFECT_COUNTS = schemas.schema_of(
     invalid_orders=LONG,
     missing_orders=LONG,
     missing_budget=LONG,
+    month=INT,
 )
 
 
@@ -69,8 +71,7 @@ def ingest_days(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_U
             table.upsert(_combine(batch), batch_id)
             return
         with cached(_combine(batch)) as arrived:
-            earlier = runner.stored_rows_for(table, arrived)
-            table.upsert(_combine(arrived.unionByName(earlier)), batch_id)
+            table.upsert(_combine(arrived.unionByName(table.lookup(arrived))), batch_id)
 
     runner.run_streams(
         spark,
@@ -85,10 +86,15 @@ def ingest_days(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_U
 
 def monitor_defects(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep counts of late and defective rows per merchant and day of arrival, and return them."""
-    table = KeyedTable(spark, output, _DEFECT_COUNTS, ("merchant_id", "received_date"))
-    counts = arrival_defects(runner.read_stream(spark, raw, RAW_DAILY_ORDERS, pace))
-    runner.run_streams(spark, pace, runner.upsert_into(counts, table))
-    return table.read()
+    table = KeyedTable(spark, output, _DEFECT_COUNTS, _ARRIVAL_KEY, ["month"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = arrival_defects(batch).withColumn("month", month_number("received_date"))
+        runner.add_totals(table, counts, batch_id)
+
+    arriving = runner.read_stream(spark, raw, RAW_DAILY_ORDERS, pace)
+    runner.run_streams(spark, pace, runner.apply_once(arriving, table, count))
+    return table.read().drop("month")
 
 
 def _combine(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ WINDOW_DAYS = 7
 _ACTUAL = ("merchant_id", "order_count")
 _FORECAST = ("baseline_pred", "tree_pred")
 _DAY_KEY = (*DAY_KEY, "month")
-_WINDOW_KEY = ("merchant_id", "window_end")
+_WINDOW_KEY = ("merchant_id", "window_end", "month")
 _DAYS = schemas.schema_of(
     shop_id=LONG,
     order_date=DATE,
@@ -30,7 +30,12 @@ _DAYS = schemas.schema_of(
     month=INT,
 )
 _WINDOWS = schemas.schema_of(
-    merchant_id=LONG, window_end=DATE, evaluated_days=LONG, baseline_error=DOUBLE, tree_error=DOUBLE
+    merchant_id=LONG,
+    window_end=DATE,
+    evaluated_days=LONG,
+    baseline_error=DOUBLE,
+    tree_error=DOUBLE,
+    month=INT,
 )
 
 
@@ -45,7 +50,7 @@ def follow_errors(
     window.
     """
     days = KeyedTable(spark, f"{output}/days", _DAYS, _DAY_KEY, ["month"])
-    windows = KeyedTable(spark, f"{output}/windows", _WINDOWS, _WINDOW_KEY)
+    windows = KeyedTable(spark, f"{output}/windows", _WINDOWS, _WINDOW_KEY, ["month"])
     actuals = labelled(runner.read_stream(spark, history, schemas.DAILY_ORDERS, pace))
     log = runner.read_stream(spark, forecast_log, schemas.FORECAST_LOG, pace)
     issued = log.where(F.col("run_name") == ISSUED_RUN).select(*DAY_KEY, *_FORECAST)
@@ -53,14 +58,14 @@ def follow_errors(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn("month", month_number("order_date"))
-        with cached(_pair_up(arrived, runner.stored_rows_for(days, arrived))) as paired:
+        with cached(_pair_up(arrived, days.lookup(arrived))) as paired:
             # The days are committed last: until then, a replay finds the same newly complete days.
             if batch_id > windows.last_batch():
-                windows.upsert(_add_to_windows(paired.where("is_new"), windows.read()), batch_id)
+                runner.add_totals(windows, _window_totals(paired.where("is_new")), batch_id)
             days.upsert(paired, batch_id)
 
     runner.run_streams(spark, pace, runner.apply_once(halves, days, match))
-    return windows.read().select(*_WINDOW_KEY, "evaluated_days", *mean_errors())
+    return windows.read().select("merchant_id", "window_end", "evaluated_days", *mean_errors())
 
 
 def _pair_up(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -75,15 +80,14 @@ def _pair_up(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _add_to_windows(scored: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new totals of the windows that the scored days fall in."""
+def _window_totals(scored: DataFrame) -> DataFrame:
+    """What the scored days add to each window. Days are totalled before they are fanned out."""
     ends = F.array(*[F.date_add("order_date", later) for later in range(WINDOW_DAYS)])
-    added = (
+    return (
         scored.groupBy("merchant_id", "order_date")
         .agg(*error_totals())
         .withColumn("window_end", F.explode(ends))
-        .groupBy(*_WINDOW_KEY)
+        .groupBy("merchant_id", "window_end")
         .agg(*sums(*ERROR_TOTALS))
+        .withColumn("month", month_number("window_end"))
     )
-    totals = [(added[n] + F.coalesce(stored[n], F.lit(0))).alias(n) for n in ERROR_TOTALS]
-    return added.join(stored, list(_WINDOW_KEY), "left").select(*_WINDOW_KEY, *totals)

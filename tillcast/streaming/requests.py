@@ -44,7 +44,7 @@ def answer_plans(
         with cached(planning.forecast_plans(requests, frozen)) as answers:
             quarantine.upsert(answers.where(~planning.is_valid()), batch_id)
             valid = answers.where(planning.is_valid())
-            answered = runner.stored_rows_for(forecasts, valid)
+            answered = forecasts.lookup(valid)
             forecasts.upsert(valid.join(answered, "plan_id", "left_anti"), batch_id)
 
     arriving = runner.read_stream(spark, plans, DAY_PLANS, pace)

@@ -4,11 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillcast.execution import default_setting
+from tillcast.execution import cached, default_setting
+from tillcast.functions.measures import sums
 from tillcast.sources.files import require_present
 from tillcast.sources.keyed_table import KeyedTable
 
@@ -43,9 +43,9 @@ def read_stream(spark: SparkSession, location: str, schema: StructType, pace: Pa
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def append_to(rows: DataFrame, location: str, *partition_by: str) -> DataStreamWriter:
+def append_to(rows: DataFrame, location: str) -> DataStreamWriter:
     """A sink that appends every row exactly once to a Parquet folder."""
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet")
     return writer.options(path=location, checkpointLocation=f"{location}/_checkpoint")
 
 
@@ -73,13 +73,15 @@ def apply_once(
     return writer.option("checkpointLocation", f"{table.location}/_checkpoint")
 
 
-def stored_rows_for(table: KeyedTable, arrived: DataFrame) -> DataFrame:
-    """The stored rows with the keys of ``arrived``, reading only the months that it has days of."""
-    stored = table.read()
+def add_totals(table: KeyedTable, totals: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's totals, one row per key, to the stored ones."""
     if not table.exists():
-        return stored
-    months = [month for (month,) in arrived.select("month").distinct().collect()]
-    return stored.where(F.col("month").isin(months)).join(arrived, list(table.key), "left_semi")
+        table.upsert(totals, batch_id)
+        return
+    measures = [name for name in table.schema.names if name not in table.key]
+    with cached(totals) as added:
+        both = added.unionByName(table.lookup(added))
+        table.upsert(both.groupBy(*table.key).agg(*sums(*measures)), batch_id)
 
 
 def run_streams(spark: SparkSession, pace: Pace, *sinks: DataStreamWriter) -> None:
