@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.comparing import assert_same_rows, run_expected
@@ -7,11 +9,24 @@ from tillcast.queries.catalog import all_queries, find_query
 from tillcast.queries.expected import expected_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' outcomes. Small queries leave most cores idle, so they run together."""
+
+    def run(name):
+        return find_query(name)(spark, data_dir).toArrow()
+
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in tests})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", expected_sql())
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(results, data_dir, name):
     expected = run_expected(name, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(find_query(name)(spark, data_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(

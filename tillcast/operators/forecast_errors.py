@@ -25,7 +25,8 @@ ERROR_TOTALS = ("evaluated_days", "baseline_error", "tree_error")
 
 def scored_days(days: DataFrame, forecast_log: DataFrame, run: str = ISSUED_RUN) -> DataFrame:
     """The days that have both a known count and a forecast of the named run."""
-    forecasts = forecast_log.where(F.col("run_name") == run).drop("run_name")
+    # The log has few distinct values, so its files look small enough to broadcast when it is not.
+    forecasts = forecast_log.where(F.col("run_name") == run).drop("run_name").hint("merge")
     return days.where(F.col("order_count").isNotNull()).join(forecasts, list(DAY_KEY))
 
 

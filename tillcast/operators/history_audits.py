@@ -55,7 +55,9 @@ def check_expectations(checks: DataFrame, days: DataFrame) -> DataFrame:
         "no_row": ~found & (field != "row_count"),
         "pass": actual.eqNullSafe(F.col("expected_value")),
     }
-    stored = days.select(*DAY_KEY, *CHECKABLE_FIELDS, F.lit(True).alias("found"))
+    # A left join cannot broadcast its left side. With the semi join, few checks are cheap.
+    checked = days.join(checks.select(*DAY_KEY).distinct(), list(DAY_KEY), "left_semi")
+    stored = checked.select(*DAY_KEY, *CHECKABLE_FIELDS, F.lit(True).alias("found"))
     return checks.join(stored, list(DAY_KEY), "left").select(
         "check_id",
         "expected_value",

@@ -117,7 +117,7 @@ def _against_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     owners = stored.select(*DAY_KEY, F.col("merchant_id").alias("stored_merchant"))
     outcome = F.when(F.col("stored_merchant").isNull(), "inserted").otherwise("updated")
     return (
-        delivered.join(owners, list(DAY_KEY), "left")
+        delivered.join(owners.hint("merge"), list(DAY_KEY), "left")
         .withColumn("merchant_id", F.coalesce("stored_merchant", "merchant_id"))
         .select(*schemas.DAILY_ORDERS.names, outcome.alias("outcome"))
     )
