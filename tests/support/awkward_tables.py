@@ -17,6 +17,7 @@ from tests.support.rows import (
 )
 from tillcast.schemas import BUDGET, CELLS
 
+SEED = 7
 SPLIT_STARTS = {"train": "2024-08-20", "validation": "2024-09-09", "test": "2024-12-02"}
 UNLISTED_DAY = "2024-07-04"
 
@@ -48,7 +49,7 @@ ODD_FILES = [
 
 def write_awkward_tables(folder):
     """Write all input tables, each as three files, and return the folder."""
-    chance = random.Random(7)
+    chance = random.Random(SEED)
     history, raw = _history(chance), _raw_rows(chance)
     calendar = [row for row in calendar_rows() if str(row["calendar_date"]) != UNLISTED_DAY]
     tables = {

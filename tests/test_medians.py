@@ -47,7 +47,7 @@ def test_group_medians_are_exact(amounts):
 def test_column_medians_are_exact(amounts):
     names = [*SAMPLES, "unknown"]
     columns = amounts.select([F.when(amounts.name == n, amounts.amount).alias(n) for n in names])
-    expected = {n: Spread(min(s), statistics.median(s), max(s)) for n, s in SAMPLES.items()}
+    expected = {n: Spread(len(s), min(s), statistics.median(s), max(s)) for n, s in SAMPLES.items()}
     assert column_spreads(columns, names) == expected | {"unknown": Spread()}
 
 

@@ -54,6 +54,22 @@ def test_both_depths_forecast_every_day(spark, data_dir, days):
             assert mae(part, found[part.index]) == pytest.approx(expected, rel=CLOSE)
 
 
+def test_with_few_training_days_every_threshold_is_tried(spark, awkward_dir):
+    days = brute_force.history(awkward_dir)
+    result = in_key_order(forecasting.tree_forecast(spark, awkward_dir).toPandas())
+    assert_allclose(result.depth3_pred, tree_predictions(training(days), days), rtol=1e-12)
+
+
+def test_binning_copes_with_a_flat_budget_and_with_a_huge_outlier(spark):
+    dates = days_from("2024-01-01", 200)
+    flat = [stored_day(day, 10 + 30 * (n % 2), promo=n % 2) for n, day in enumerate(dates)]
+    stepped = [stored_day(day, n % 2, budget=100 + n % 2 * 500) for n, day in enumerate(dates)]
+    stepped.append(stored_day(orders=1, shop=2, budget=1e12))
+    for rows, cut in ((flat, ("promo", 0.5)), (stepped, (BUDGET, 350))):
+        tree = fit_forecaster(training_rows(table(spark, "daily_orders", rows)), bins=64).tree
+        assert (tree.input, tree.threshold) == cut
+
+
 def test_rules_cover_every_day_once_and_state_their_training_rows(spark, data_dir, days):
     rules = forecasting.tree_rules(spark, data_dir).collect()
     train = training(days)

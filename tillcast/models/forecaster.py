@@ -92,7 +92,12 @@ def fit_forecaster(
     tree, highest = Node(0, 0.0), {}
     if spreads[TARGET].median is not None:
         stand_ins = {name: fills[name] or 0.0 for name in amounts}
-        ranges = {name: spreads[name].range_with(stand_ins[name]) for name in amounts}
+        # An amount with fewer values than bins is left as it is, so that every cut is tried.
+        ranges = {
+            name: (min(spreads[name].low, fill), max(spreads[name].high, fill))
+            for name, fill in stand_ins.items()
+            if spreads[name].values > bins
+        }
         inputs = model_inputs(features, stand_ins)
         tree, highest = fit_tree(training, inputs, ranges, max_depth, bins)
     seconds["tree"] = time.perf_counter() - started

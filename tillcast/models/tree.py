@@ -3,7 +3,7 @@
 A least-squares cut depends only on how many days lie on each side and on their orders. The training
 rows are therefore first reduced, in one scan, to weighted *cells* of equal weekday, promo and
 narrow amount bin. MLlib makes its pass per tree level over these cells, whose number does not grow
-with the data, and finds the same cuts as it would on the rows.
+with the data, and finds the cuts that it would find on the binned rows.
 """
 
 import math
@@ -86,7 +86,7 @@ def fit_tree(
 ) -> tuple[Node, dict[str, float]]:
     """Fit a greedy least-squares tree; also return the largest training value of every input.
 
-    Inputs with an entry in ``ranges`` are amounts, and are cut into ``bins`` on a log scale. No
+    Inputs with an entry in ``ranges`` are cut into ``bins`` on a log scale. No
     rows are sampled and the cells are always in the same order, so a repeated fit gives the same
     tree.
     """

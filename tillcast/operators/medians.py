@@ -6,7 +6,7 @@ The counts show which band holds a wanted rank, and only that band is looked at
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -21,18 +21,13 @@ ZOOM_BANDS = 4096
 
 @dataclass(frozen=True)
 class Spread:
-    """The range and the exact median of a column; all None if it has no values."""
+    """How many values a column has, their range and their exact median."""
 
+    values: int = 0
     low: float | None = None
     median: float | None = None
     high: float | None = None
 
-    def range_with(self, value: float) -> tuple[float, float]:
-        """The column's range once ``value`` is added to it."""
-        if self.median is None:
-            return value, value
-        return min(self.low, value), max(self.high, value)
-
 
 def running_counts(
     counts: DataFrame,
@@ -83,20 +78,22 @@ def column_spreads(rows: DataFrame, columns: Sequence[str]) -> dict[str, Spread]
     """
     spreads = dict.fromkeys(columns, Spread())
     histograms = _count_bands(rows, {n: _band(F.col(n), BAND_RESOLUTIONS[0]) for n in columns})
-    ranges = {name: (bands[0].low, bands[-1].high) for name, bands in histograms.items()}
-    halves = {name: sum(band.rows for band in bands) / 2 for name, bands in histograms.items()}
+    for name, bands in histograms.items():
+        spreads[name] = Spread(sum(band.rows for band in bands), bands[0].low, None, bands[-1].high)
+    # How many values lie between the start of the bands in view and the middle.
+    to_middle = {name: spreads[name].values / 2 for name in histograms}
     while histograms:
         zoomed = {}
         for name, bands in histograms.items():
             at = 0
-            while halves[name] > bands[at].rows:
-                halves[name] -= bands[at].rows
+            while to_middle[name] > bands[at].rows:
+                to_middle[name] -= bands[at].rows
                 at += 1
-            band, (low, high) = bands[at], ranges[name]
-            if halves[name] == band.rows:
-                spreads[name] = Spread(low, (band.high + bands[at + 1].low) / 2, high)
+            band = bands[at]
+            if to_middle[name] == band.rows:
+                spreads[name] = replace(spreads[name], median=(band.high + bands[at + 1].low) / 2)
             elif band.low == band.high:
-                spreads[name] = Spread(low, band.low, high)
+                spreads[name] = replace(spreads[name], median=band.low)
             else:
                 part = F.width_bucket(name, F.lit(band.low), F.lit(band.high), ZOOM_BANDS)
                 zoomed[name] = F.when(F.col(name).between(band.low, band.high), part)
