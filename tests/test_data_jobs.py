@@ -65,6 +65,14 @@ def test_preparation_reports_and_a_rerun_replaces(spark, tmp_path, calendar, out
     assert values(prepared, "shop_id") == [(3,), (3,), (4,), (4,)]
 
 
+def test_a_fault_can_be_made_to_fail_the_run(spark, tmp_path, calendar, output):
+    rows = [raw_row(orders="many"), raw_row(shop=2), raw_row(shop=2, split="test")]
+    raw = write_table(tmp_path, "raw_daily_orders", rows)
+    with pytest.raises(InputError, match=r"shop 1, train: count_text \['many'\]; shop 2: splits"):
+        prepare.prepare_datasets(spark, raw, calendar, output, stop_on_fault=True)
+    assert find_current(spark, output) is None
+
+
 def test_absent_empty_and_incomplete_input_is_refused(spark, tmp_path, calendar, output):
     with pytest.raises(FileNotFoundError):
         prepare.prepare_datasets(spark, str(tmp_path / "nowhere"), calendar, output)

@@ -6,6 +6,7 @@ is refused, a control fails or Spark reports an error.
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -19,7 +20,7 @@ from tillcast.functions.periods import DEFAULT_PERIODS, Periods
 from tillcast.models.forecaster import load_frozen
 from tillcast.models.planning import forecast_day
 from tillcast.plans import evaluate, full_run, load, prepare, report, train
-from tillcast.queries.catalog import find_query
+from tillcast.queries.catalog import all_queries, find_query
 from tillcast.session import build_session
 from tillcast.sources.keyed_table import compact
 from tillcast.sources.versions import Version, publish, superseded
@@ -99,6 +100,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "max_depth": {"type": int},
     "promo": {"type": int},
     "start_at": {"choices": full_run.STAGES},
+    "stop_on_fault": {"action": "store_true"},
     "test_start": {"type": date.fromisoformat},
     "validation_start": {"type": date.fromisoformat},
 }
@@ -113,6 +115,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit code."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillcast").setLevel(logging.INFO)
     try:
         for name, (kind, fields) in _OBJECTS.items():
             if fields[0] in arguments:
@@ -126,11 +130,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillcast", description=__doc__)
+    parser = argparse.ArgumentParser(prog="tillcast", description=__doc__.replace("``", ""))
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
     for command, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
-        options = commands.add_parser(command, help=text.splitlines()[0], description=text)
+        options = commands.add_parser(
+            command,
+            help=text.splitlines()[0],
+            description=text,
+            epilog=_query_list() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             if name in _OBJECTS:
                 for field in _OBJECTS[name][1]:
@@ -140,6 +150,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _query_list() -> str:
+    lines = [f"  {name}: {inspect.getdoc(query)}" for name, query in all_queries().items()]
+    return "\n".join(["queries:", *lines])
+
+
 def _add_option(options: argparse.ArgumentParser, name: str, default: Any) -> None:
     required = default is inspect.Parameter.empty
     options.add_argument(

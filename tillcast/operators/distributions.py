@@ -38,22 +38,28 @@ class Bins:
 DEFAULT_BINS = Bins()
 
 
-def describe(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number, sum, mean and exact median of each group's known counts."""
+def describe(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Number, sum, mean and exact median of the known counts, per group or overall."""
     medians = group_medians(days, keys, "order_count").withColumnRenamed("median", "median_orders")
-    return summarise(days, keys).drop("total_days").join(medians, list(keys), "left")
+    both = summarise(days, keys).drop("total_days").unionByName(medians, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in both.columns[len(keys) :]])
 
 
-def record_day_sensitivity(days: DataFrame) -> DataFrame:
-    """Each shop's minimum, maximum, mean and median, with and without its largest count."""
+def outlier_sensitivity(days: DataFrame, suspect: float | None = None) -> DataFrame:
+    """Each shop's minimum, maximum, mean and median, with all its days and without some.
+
+    Left out are the days with the count ``suspect``, by default the shop's own largest count.
+    """
     count = F.col("order_count")
-    below_record = F.when(count < F.max(count).over(Window.partitionBy("shop_id")), count)
+    largest = F.max(count).over(Window.partitionBy("shop_id"))
+    rest = F.when(count != (largest if suspect is None else suspect), count)
+    without = "without_largest" if suspect is None else "without_suspect"
     metrics = {"min": F.min, "max": F.max, "mean": F.avg, "median": F.median}
     table = rows_of(
-        {"metric": name, "with_all": metric(count), "without_largest": metric("below_record")}
+        {"metric": name, "with_all": metric(count), without: metric("rest")}
         for name, metric in metrics.items()
     )
-    known = days.where(count.isNotNull()).withColumn("below_record", below_record)
+    known = days.where(count.isNotNull()).withColumn("rest", rest)
     return known.groupBy("shop_id").agg(table)
 
 

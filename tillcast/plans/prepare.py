@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.errors import InputError
 from tillcast.execution import cached, run_together
 from tillcast.functions.periods import DEFAULT_PERIODS, Periods
 from tillcast.operators import calendar_joins, cleaning
+from tillcast.operators.ranking import EXAMPLES
 from tillcast.operators.splits import disordered_shops, with_split_order
 from tillcast.schemas import DATASET_KEY
 from tillcast.sources import csv_uploads
@@ -42,12 +44,14 @@ def assessed(
         yield days, cleaning.rejected_datasets(cell_faults, days, keys)
 
 
-def prepare_datasets(spark: SparkSession, raw: str, calendar: str, output: str) -> Version:
+def prepare_datasets(
+    spark: SparkSession, raw: str, calendar: str, output: str, stop_on_fault: bool = False
+) -> Version:
     """Clean and validate every shop's train, validation and test data, and add the weekday.
 
     Publishes ``prepared`` (by split), ``rejected_datasets``, ``cleaning_counts`` and
     ``disordered_shops``. The rows of shops whose splits overlap or are out of order stay, marked by
-    ``splits_in_order``.
+    ``splits_in_order``. With ``stop_on_fault``, such a shop or a rejected dataset fails the run.
     """
     rows = read_deliveries(spark, raw)
     _, dates = run_together(
@@ -71,6 +75,8 @@ def prepare_datasets(spark: SparkSession, raw: str, calendar: str, output: str)
             lambda: run.write("disordered_shops", disordered_shops(cleaned)),
             lambda: run.write("cleaning_counts", cleaning.cleaning_counts(days)),
         )
+        if stop_on_fault:
+            _require_no_faults(run)
     return run
 
 
@@ -160,6 +166,15 @@ def export_history(
     return run
 
 
+def _require_no_faults(run: Version) -> None:
+    rejected = run.read("rejected_datasets").orderBy(*DATASET_KEY).take(EXAMPLES)
+    disordered = run.read("disordered_shops").orderBy("shop_id").take(EXAMPLES)
+    problems = [f"shop {shop}, {split}: {fault} {texts}" for shop, split, fault, texts in rejected]
+    problems += [f"shop {row.shop_id}: splits overlap or are out of order" for row in disordered]
+    if problems:
+        raise InputError("; ".join(problems))
+
+
 def _rejected_files(files: DataFrame, days: DataFrame) -> DataFrame:
     """Each rejected file's first fault, of structure or content. Only these are read again."""
     accepted = days.where("accepted").select("file_id").distinct()

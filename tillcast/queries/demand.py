@@ -60,7 +60,7 @@ def describe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each shop's record day moves its minimum, maximum, mean and median."""
-    return distributions.record_day_sensitivity(_days(spark, data_dir))
+    return distributions.outlier_sensitivity(_days(spark, data_dir))
 
 
 def orders_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

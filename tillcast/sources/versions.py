@@ -6,6 +6,7 @@ version. A stop or a failed control therefore leaves the earlier output in force
 it in one step, and nothing is ever deleted or overwritten, not even if a location is mistyped.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from tillcast.sources import files
 from tillcast.sources.csv_export import read_csv, write_csv
 
+log = logging.getLogger(__name__)
+
 _CLAIM = "_started"
 _RECORD = "_committed.json"
 
@@ -49,13 +52,13 @@ class Version:
         Later steps that use it recompute nothing, and Spark plans their joins on its real size.
         """
         rows.write.partitionBy(*partition_by).parquet(self.path(name))
-        self.record["tables"][name] = {"format": "parquet", "schema": rows.schema.jsonValue()}
+        self._note_table(name, "parquet", rows.schema)
         return self.read(name)
 
     def export(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Store ``rows`` as the table ``name`` in headed CSV."""
         write_csv(rows, self.path(name), *partition_by)
-        self.record["tables"][name] = {"format": "csv", "schema": rows.schema.jsonValue()}
+        self._note_table(name, "csv", rows.schema)
 
     def read(self, name: str) -> DataFrame:
         """A table with the columns and types that it was written with, even if it has no rows."""
@@ -72,6 +75,10 @@ class Version:
         earlier = self.record.get("builds_on", [])
         return [Version(self.spark, self.location, number) for number in earlier] + [self]
 
+    def _note_table(self, name: str, file_format: str, schema: StructType) -> None:
+        self.record["tables"][name] = {"format": file_format, "schema": schema.jsonValue()}
+        log.info("wrote %s", self.path(name))
+
 
 def _numbers(spark: SparkSession, location: str, marker: str) -> list[int]:
     found = files.matching(spark, f"{location.rstrip('/')}/version=*/{marker}")
@@ -87,6 +94,7 @@ def publish(spark: SparkSession, location: str, **notes: Any) -> Iterator[Versio
     version.record = {**notes, "tables": {}}
     yield version
     files.write_json(spark, version.path(_RECORD), version.record)
+    log.info("committed %s", version.folder)
 
 
 def find_current(spark: SparkSession, location: str) -> Version | None:
