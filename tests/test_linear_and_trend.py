@@ -77,6 +77,21 @@ def test_months_linked_by_single_days_are_still_solved(spark):
     assert_allclose([row[-1] for row in result], true_index / np.mean(true_index), rtol=1e-6)
 
 
+def test_a_series_of_thousands_of_months_is_solved(spark):
+    months = [(year, month) for year in range(1800, 2025) for month in range(1, 13)]
+    rows = [stored_day(f"{year}-{month:02}-01", 2 * month) for year, month in months]
+    rows += [stored_day(day, 5 * day.month, shop=2) for day in days_from("2024-01-01", 90)]
+    result = values(demand_index(table(spark, "daily_orders", rows)))
+    assert_allclose([row[-1] for row in result], [month / 6.5 for _, month in months], rtol=1e-6)
+
+
+def test_months_without_a_common_scale_still_get_an_index(spark):
+    rows = [stored_day("2024-01-01", 9), stored_day("2024-02-01", 0)]
+    rows += [stored_day("2024-02-01", 5, shop=2), stored_day("2024-06-01", 5, shop=3)]
+    indexes = [row[-1] for row in values(demand_index(table(spark, "daily_orders", rows)))]
+    assert min(indexes) >= 0 and np.mean(indexes) == pytest.approx(1)
+
+
 @pytest.mark.parametrize(
     ("counts", "expected"),
     [([10, 0, 20], [1, 0, 2]), ([0, 0], [1, 1]), ([5], [1]), ([None], [])],

@@ -32,7 +32,9 @@ SHUFFLES = {
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, settings, capsys):
+def plan_of(spark, sample_dir, settings, monkeypatch, capsys):
+    """Explains a query with the size limits lowered, so that the sample counts as large."""
+    monkeypatch.setattr("tillcast.sources.inputs.SPLIT_BYTES", 1)
     settings("spark.sql.adaptive.enabled", "false")
     settings("spark.sql.autoBroadcastJoinThreshold", "4k")
     settings("spark.sql.maxMetadataStringLength", "1000")

@@ -1,14 +1,15 @@
 """Versioned output and keyed tables."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support.rows import values
-from tillcast.execution import run_together, small_table
+from tillcast.execution import default_setting, run_together, small_table
 from tillcast.schemas import DOUBLE, INT, TEXT, schema_of
 from tillcast.sources.csv_export import read_csv, write_csv
-from tillcast.sources.files import work_folder
+from tillcast.sources.files import checkpoint_root, work_folder
 from tillcast.sources.keyed_table import KeyedTable, compact
 from tillcast.sources.versions import current, publish, superseded
 
@@ -103,6 +104,21 @@ def test_work_folders_are_new_and_lie_under_the_checkpoint_setting(spark):
     assert first.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(Mock(conf={}, sparkContext=context))
+
+
+def test_a_default_setting_yields_to_the_user_and_is_undone(spark):
+    with default_setting(spark, "spark.sql.shuffle.partitions", "99"):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    with default_setting(spark, "spark.sql.files.maxRecordsPerFile", "99"):
+        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "99"
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+
+
 def test_actions_that_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):

@@ -98,7 +98,7 @@ def fit_tree(
         assembled = VectorAssembler(inputCols=names, outputCol="features").transform(cells)
         cuts = _read_cuts(estimator.fit(assembled).toDebugString, names)
         leaves = (
-            cells.groupBy(_leaf_path(cuts).alias("path"))
+            cells.groupBy(F.expr(_leaf_path(cuts)).alias("path"))
             .agg(
                 *sums("days", "orders"),
                 *[F.min(f"low_{name}").alias(f"low_{name}") for name in names],
@@ -157,12 +157,13 @@ def _read_cuts(description: str, names: Sequence[str]) -> dict[str, tuple[str, f
     return cuts
 
 
-def _leaf_path(cuts: Mapping[str, tuple[str, float]], path: str = "") -> Column:
+def _leaf_path(cuts: Mapping[str, tuple[str, float]], path: str = "") -> str:
+    """SQL for the path of the leaf that a cell falls in."""
     if path not in cuts:
-        return F.lit(path)
+        return f"'{path}'"
     name, threshold = cuts[path]
     lower, upper = _leaf_path(cuts, path + "L"), _leaf_path(cuts, path + "U")
-    return F.when(F.col(name) <= threshold, lower).otherwise(upper)
+    return f"if(`{name}` <= {threshold!r}D, {lower}, {upper})"
 
 
 def _assemble(cuts: Mapping[str, tuple[str, float]], leaves: Sequence[Row], path: str = "") -> Node:

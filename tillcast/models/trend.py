@@ -1,19 +1,18 @@
 """A like-for-like monthly demand index.
 
 A day's fitted count is its shop's level times its month's index, such that fitted and actual orders
-agree for every shop and every month. This is a Poisson fit with two sets of effects. A shop's level
-follows from the indexes, so only these are unknown, and Newton's method finds them in a few passes
-even when months are linked by few shops. The history is read once; the passes run over one row per
-pattern of reported days, and bring back one row per month.
+agree for every shop and every month. Each pass works out the levels that fit the current indexes,
+and rescales every index by its month's actual over fitted orders (iterative proportional fitting).
+Anderson acceleration extrapolates from the earlier passes, so that about seven are enough.
+
+The history is read once. The passes run over one row per pattern of reported days, take time in
+proportion to the months in those patterns, and bring back one row per month.
 """
 
-import math
-from collections.abc import Sequence
+import logging
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.execution import cached
@@ -22,84 +21,103 @@ from tillcast.functions.periods import month_label, month_number
 from tillcast.models.features import labelled
 from tillcast.sources.files import checkpointed
 
-# The error left after a Newton step is about the square of the step.
-LAST_STEP = 1e-4
-# Only reached if no finite solution exists, where some index keeps falling towards zero.
-MAX_PASSES = 40
+log = logging.getLogger(__name__)
+
+# Far below the precision wanted, since weakly linked months can be off while their totals agree.
+TOLERANCE = 1e-10
+REMEMBERED_PASSES = 60
+MAX_PASSES = 1000
+# How far one extrapolation may move the logarithm of an index.
+MAX_LEAP = 5.0
 
 
 def demand_index(days: DataFrame) -> DataFrame:
     """Per month: the days with a count, their plain mean, and the index, which averages 1."""
     shop_months = checkpointed(
         labelled(days)
-        .groupBy("shop_id", month_number("order_date").alias("month"))
+        .groupBy("shop_id", F.trunc("order_date", "month").alias("month"))
         .agg(*order_totals())
+        .withColumn("slot", F.year("month") * 12 + F.month("month"))
     )
-    months = shop_months.groupBy("month").agg(*sums("valid_orders_days", "sum_orders"))
-    orders = dict(sorted(months.select("month", "sum_orders").collect()))
-    selling = {month: total for month, total in orders.items() if total > 0}
+    months = shop_months.groupBy("month", "slot").agg(*sums("valid_orders_days", "sum_orders"))
+    totals = dict(months.select("slot", "sum_orders").collect())
     index = F.lit(1.0)
-    if selling:
-        with cached(_day_patterns(shop_months, list(selling))) as patterns:
-            solved = _solve(patterns, np.array(list(selling.values())))
-        scaled = (solved * len(orders) / solved.sum()).tolist()
-        by_month = F.map_from_arrays(F.lit(list(selling)), F.lit(scaled))
-        index = F.coalesce(F.try_element_at(by_month, "month"), F.lit(0.0))
+    if any(totals.values()):
+        slot = F.col("slot") - min(totals)
+        orders = np.array([totals.get(at, 0.0) for at in range(min(totals), max(totals) + 1)])
+        with cached(_day_patterns(shop_months.withColumn("slot", slot))) as patterns:
+            solved = _solve(patterns, orders)
+        index = F.get(_constant(solved * len(totals) / solved.sum()), slot)
     return months.select(
-        month_label(F.col("month")).alias("order_month"),
+        month_label(month_number("month")).alias("order_month"),
         "valid_orders_days",
         mean_orders(),
         index.alias("demand_index"),
     )
 
 
-def _day_patterns(shop_months: DataFrame, months: Sequence[int]) -> DataFrame:
-    """``days`` reported in each month, and the ``orders`` of all shops with just that pattern."""
-    month_days = F.struct("month", "valid_orders_days")
+def _day_patterns(shop_months: DataFrame) -> DataFrame:
+    """The days ``reported`` per month, and the ``orders`` of all shops with just that pattern."""
+    month_days = F.struct("slot", F.col("valid_orders_days").alias("days"))
     shops = shop_months.groupBy("shop_id").agg(
-        F.map_from_entries(F.collect_list(month_days)).alias("reported"),
+        F.sort_array(F.collect_list(month_days)).alias("reported"),
         F.sum("sum_orders").alias("orders"),
     )
-    days = F.transform(
-        F.lit(list(months)), lambda month: F.coalesce(F.try_element_at("reported", month), F.lit(0))
-    )
-    patterns = shops.where(F.col("orders") > 0).withColumn("days", days)
-    return patterns.groupBy("days").agg(*sums("orders"))
+    return shops.where(F.col("orders") > 0).groupBy("reported").agg(*sums("orders"))
 
 
 def _solve(patterns: DataFrame, orders: np.ndarray) -> np.ndarray:
-    index = np.ones(len(orders))
-    scale = orders**-0.5
+    """The indexes up to a common factor. A month without orders keeps the index 0."""
+    selling = orders > 0
+    actual, index = orders[selling], np.zeros(len(orders))
+    logs, lowest_loss = np.zeros(len(actual)), np.inf
+    rescaled, misfits = [], []
     for _ in range(MAX_PASSES):
-        overlap = _overlap(patterns, index)
-        fitted = overlap.sum(axis=1)
-        curvature = (np.diag(fitted) - overlap) * np.outer(scale, scale)
-        # The tiny ridge fixes the common factor, which the totals leave open.
-        ridge = 1e-12 * np.eye(len(orders))
-        step = scale * np.linalg.solve(curvature + ridge, (orders - fitted) * scale)
-        length = np.ptp(step)
-        if length < LAST_STEP:
-            return index * np.exp(step)
-        # Shortening long steps this way makes every pass an improvement.
-        index = index * np.exp(step * math.log1p(length) / length)
+        index[selling] = np.exp(logs)
+        fitted, exposure_term = _fitted_orders(patterns, index)
+        # The Poisson loss never rises on a plain rescaling, so go back to that if a leap raised it.
+        loss = exposure_term - actual @ logs
+        if len(rescaled) > 1 and loss > lowest_loss + 1e-12 * actual.sum():
+            logs, rescaled, misfits = rescaled[-1], rescaled[-1:], misfits[-1:]
+            continue
+        lowest_loss, step = loss, np.log(actual / fitted[selling])
+        if np.abs(step).max() < TOLERANCE:
+            return index
+        rescaled = [*rescaled[-REMEMBERED_PASSES:], logs + step]
+        misfits = [*misfits[-REMEMBERED_PASSES:], step * np.sqrt(actual)]
+        logs = _extrapolate(rescaled, misfits)
+    log.warning("the demand index did not settle; the months may have no common scale")
     return index
 
 
-def _overlap(patterns: DataFrame, index: np.ndarray) -> np.ndarray:
-    """For months a and b: each shop's orders times its fitted shares of both, summed over shops."""
-    weights = F.zip_with("days", F.lit(index), lambda days, level: days * level)
-    shares = (
-        patterns.withColumn("weights", weights)
-        .withColumn("total", F.aggregate("weights", F.lit(0.0), lambda total, part: total + part))
-        .withColumn("shares", F.transform("weights", lambda part: part / F.col("total")))
+def _extrapolate(rescaled: list[np.ndarray], misfits: list[np.ndarray]) -> np.ndarray:
+    """The mix of the passes' results whose misfits cancel best."""
+    mix = np.linalg.lstsq(np.diff(misfits, axis=0).T, misfits[-1], rcond=None)[0]
+    return rescaled[-1] - np.clip(mix @ np.diff(rescaled, axis=0), -MAX_LEAP, MAX_LEAP)
+
+
+def _fitted_orders(patterns: DataFrame, index: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each month's fitted orders, and the sum over shops of orders times log exposure.
+
+    A shop's exposure is the sum of the indexes of its days; its level is its orders over that.
+    """
+    indexes = _constant(index)
+    exposure = F.aggregate(
+        "reported", F.lit(0.0), lambda total, month: total + month.days * F.get(indexes, month.slot)
     )
-    rows = (
-        shares.select("orders", "shares", F.posexplode("shares").alias("month", "share"))
-        .where(F.col("share") > 0)
-        .groupBy("month")
-        .agg(Summarizer.sum(array_to_vector(F.col("shares")), F.col("orders") * F.col("share")))
+    levels = F.col("days") * F.col("orders") / F.col("exposure")
+    by_month = (
+        patterns.withColumn("exposure", exposure)
+        .select("orders", "exposure", F.inline("reported"))
+        .groupBy("slot")
+        .agg(F.sum(levels), F.sum(levels * F.log("exposure")))
     )
-    overlap = np.zeros((len(index), len(index)))
-    for month, vector in rows.collect():
-        overlap[month] = vector.toArray()
-    return overlap
+    totals = np.zeros((len(index), 2))
+    for slot, *figures in by_month.collect():
+        totals[slot] = figures
+    return totals[:, 0] * index, totals[:, 1] @ index
+
+
+def _constant(numbers: np.ndarray) -> Column:
+    """An array constant, sent as one text instead of number by number."""
+    return F.split(F.lit(",".join(map(repr, numbers.tolist()))), ",").cast("array<double>")

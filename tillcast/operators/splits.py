@@ -39,6 +39,7 @@ def split_gaps(days: DataFrame) -> DataFrame:
 
 def shared_days(days: DataFrame) -> DataFrame:
     """The days that a shop filed under several splits, which leak holdout data into training."""
+
     def days_of(mask: str) -> Column:
         return days_in(F.col("block"), F.col(mask))
 

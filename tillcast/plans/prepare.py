@@ -87,13 +87,9 @@ def scan_uploads(spark: SparkSession, uploads: str, output: str) -> Version:
     ``files_without_rows``.
     """
     files = read_uploads(spark, uploads)
-    unusable = csv_uploads.check_structure(files).where(F.col("status") != "ok")
     with publish(spark, output) as run:
-        run_together(
-            spark,
-            lambda: run.write("records", csv_uploads.read_records(files)),
-            lambda: run.write("files_without_rows", unusable),
-        )
+        records = run.write("records", csv_uploads.read_records(files))
+        run.write("files_without_rows", csv_uploads.check_structure(_files_not_in(files, records)))
     return run
 
 
@@ -105,7 +101,8 @@ def prepare_uploads(spark: SparkSession, uploads: str, calendar: str, output: st
     """
     files = read_uploads(spark, uploads)
     dates = read_calendar(spark, calendar)
-    rows = csv_uploads.read_records(files, FILE_KEY)
+    # One shuffle of compact text replaces cleaning's two shuffles of single rows.
+    rows = csv_uploads.read_records(files.repartition("file_id"), FILE_KEY)
     with publish(spark, output) as run, cached(cleaning.assess_days(rows, dates, FILE_KEY)) as days:
         prepared = calendar_joins.with_weekday(cleaning.accepted_days(days, FILE_KEY), dates)
         run.export("prepared", prepared, "split")
@@ -175,10 +172,14 @@ def _require_no_faults(run: Version) -> None:
         raise InputError("; ".join(problems))
 
 
+def _files_not_in(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The files that gave none of the rows. Only these few are parsed again, to say why."""
+    return files.join(rows.select("file_id").distinct(), "file_id", "left_anti")
+
+
 def _rejected_files(files: DataFrame, days: DataFrame) -> DataFrame:
-    """Each rejected file's first fault, of structure or content. Only these are read again."""
-    accepted = days.where("accepted").select("file_id").distinct()
-    rejected = files.join(accepted, "file_id", "left_anti")
+    """Each rejected file's first fault, of structure or content."""
+    rejected = _files_not_in(files, days.where("accepted"))
     cell_faults = cleaning.faulty_cells(csv_uploads.read_records(rejected), ["file_id"])
     content = cleaning.rejected_datasets(cell_faults, days, ["file_id"])
     return (

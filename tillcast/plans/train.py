@@ -1,11 +1,11 @@
 """Jobs that fit models and freeze them. Days after the training period never shape a model."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import schemas
@@ -152,16 +152,20 @@ def backtest_quarterly(
         freeze(spark, fitted, f"{models}/quarter={start}")
         return fitted
 
-    train_rows = F.lit(None).cast("long")
-    baseline = tree = F.lit(None).cast("double")
-    for start, fitted in zip(starts, run_together(spark, *[partial(retrain, s) for s in starts])):
-        inside = quarter == F.lit(start)
-        train_rows = F.when(inside, fitted.tree.days).otherwise(train_rows)
-        baseline = F.when(inside, fitted.baseline_prediction()).otherwise(baseline)
-        tree = F.when(inside, fitted.tree_prediction()).otherwise(tree)
+    fits = dict(zip(starts, run_together(spark, *[partial(retrain, start) for start in starts])))
+
+    def of_quarter(value: Callable[[Forecaster], Column | int], kind: str) -> Column:
+        cases = [F.when(quarter == F.lit(start), value(fitted)) for start, fitted in fits.items()]
+        return F.coalesce(*cases, F.lit(None).cast(kind))
+
+    from_models = {
+        "train_rows": of_quarter(lambda fitted: fitted.tree.days, "long"),
+        "baseline_pred": of_quarter(Forecaster.baseline_prediction, "double"),
+        "tree_pred": of_quarter(Forecaster.tree_prediction, "double"),
+    }
     return (
         days.where(quarter.isin(starts))
-        .withColumns({"train_rows": train_rows, "baseline_pred": baseline, "tree_pred": tree})
+        .withColumns(from_models)
         .groupBy(quarter, "train_rows", "baseline_pred")
         .agg(*forecast_errors.error_totals())
         .select(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillcast.operators import cleaning, raw_audits, splits
 from tillcast.plans.prepare import prepared_rows
 from tillcast.sources.csv_uploads import check_structure
-from tillcast.sources.tables import load_table
+from tillcast.sources.inputs import read_uploads
+from tillcast.sources.tables import load_table, table_paths
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file is readable, not empty and has the required columns."""
-    return check_structure(load_table(spark, data_dir, "order_files").select("file_id", "csv_text"))
+    uploads = read_uploads(spark, *table_paths(data_dir, "order_files"))
+    return check_structure(uploads.select("file_id", "csv_text"))
 
 
 def dataset_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

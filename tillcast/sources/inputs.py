@@ -11,21 +11,28 @@ from tillcast.operators.calendar_editions import typed_calendar
 from tillcast.operators.calendar_joins import require_sound_calendar
 from tillcast.operators.ranking import EXAMPLES
 from tillcast.sources.csv_uploads import check_structure, read_records, read_upload_folder
-from tillcast.sources.files import holds_csv
+from tillcast.sources.files import holds_csv, size_in_bytes
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import read_parquet, require_columns
 from tillcast.sources.versions import find_current
 
+SPLIT_BYTES = 128 * 2**20
+
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     """One row per uploaded file, from a table of uploads or from a folder of CSV files.
 
-    The files are dealt out by id. Text compresses so well that few input splits hold a lot of work,
-    and once a file is in its place, nothing that is grouped by file needs another shuffle.
+    Text compresses so well that a few input splits can hold a lot of parsing. An input with less
+    than a split per core is therefore dealt out to all cores first; a larger one is not shuffled.
     """
     if holds_csv(spark, location):
-        return read_upload_folder(spark, location).repartition("file_id")
-    return read_parquet(spark, location, schemas.ORDER_FILES).repartition("file_id")
+        uploads = read_upload_folder(spark, location)
+    else:
+        uploads = read_parquet(spark, location, schemas.ORDER_FILES)
+    cores = spark.sparkContext.defaultParallelism
+    if size_in_bytes(spark, location) < cores * SPLIT_BYTES:
+        return uploads.repartition(cores, "file_id")
+    return uploads
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:

@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from tillcast import schemas
 from tillcast.execution import cached
 from tillcast.functions.measures import sums
-from tillcast.functions.periods import month_number
 from tillcast.functions.shaping import computed_once, first_that_applies
 from tillcast.operators import cleaning
 from tillcast.operators.raw_audits import arrival_defects
 from tillcast.schemas import BUDGET, CELLS, DATE, DOUBLE, INT, LONG, RAW_DAILY_ORDERS, TEXT
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.streaming import runner
-from tillcast.streaming.runner import CATCH_UP, Pace
+from tillcast.streaming.runner import CATCH_UP, Pace, month_slot
 
-_DAY_KEY = ("shop_id", "split", "order_date", "month")
+_DAY_KEY = ("shop_id", "split", "order_date", "slot")
 _DAY_VALUES = ("promo", BUDGET, "order_count", "orders_invalid")
 _INGESTED_DAYS = schemas.schema_of(
     shop_id=LONG,
@@ -28,9 +27,9 @@ _INGESTED_DAYS = schemas.schema_of(
     order_count=DOUBLE,
     orders_invalid=INT,
     fingerprint=LONG,
-    month=INT,
+    slot=INT,
 )
-_ARRIVAL_KEY = ("merchant_id", "received_date", "month")
+_ARRIVAL_KEY = ("merchant_id", "received_date", "slot")
 _DEFECT_COUNTS = schemas.schema_of(
     merchant_id=LONG,
     received_date=DATE,
@@ -40,7 +39,7 @@ _DEFECT_COUNTS = schemas.schema_of(
     invalid_orders=LONG,
     missing_orders=LONG,
     missing_budget=LONG,
-    month=INT,
+    slot=INT,
 )
 
 
@@ -51,7 +50,7 @@ def ingest_days(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_U
     ``<output>/quarantine`` with its ``reason``. The other rows are upserted into ``<output>/days``,
     which is returned. A day with differing rows has status ``conflict`` and no values.
     """
-    table = KeyedTable(spark, f"{output}/days", _INGESTED_DAYS, _DAY_KEY, ["month"])
+    table = KeyedTable(spark, f"{output}/days", _INGESTED_DAYS, _DAY_KEY, ["slot"])
     rows = cleaning.read_cells(runner.read_stream(spark, raw, RAW_DAILY_ORDERS, pace))
     rows = rows.select("*", computed_once(reason=first_that_applies(cleaning.STRICT.faults())))
     faulty = rows.where(F.col("reason").isNotNull()).withColumns(
@@ -59,7 +58,7 @@ def ingest_days(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_U
     )
     sound = rows.where(F.col("reason").isNull()).withColumns(
         {
-            "month": month_number("order_date"),
+            "slot": month_slot("order_date"),
             "received_rows": F.lit(1),
             "fingerprint": cleaning.fingerprint(),
             **cleaning.STRICT.repaired_count(),
@@ -81,20 +80,20 @@ def ingest_days(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_U
         ),
         runner.append_to(faulty.select(*RAW_DAILY_ORDERS.names, "reason"), f"{output}/quarantine"),
     )
-    return table.read().drop("fingerprint", "month")
+    return table.read().drop("fingerprint", "slot")
 
 
 def monitor_defects(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep counts of late and defective rows per merchant and day of arrival, and return them."""
-    table = KeyedTable(spark, output, _DEFECT_COUNTS, _ARRIVAL_KEY, ["month"])
+    table = KeyedTable(spark, output, _DEFECT_COUNTS, _ARRIVAL_KEY, ["slot"])
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counts = arrival_defects(batch).withColumn("month", month_number("received_date"))
+        counts = arrival_defects(batch).withColumn("slot", month_slot("received_date"))
         runner.add_totals(table, counts, batch_id)
 
     arriving = runner.read_stream(spark, raw, RAW_DAILY_ORDERS, pace)
     runner.run_streams(spark, pace, runner.apply_once(arriving, table, count))
-    return table.read().drop("month")
+    return table.read().drop("slot")
 
 
 def _combine(rows: DataFrame) -> DataFrame:

@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from tillcast import schemas
 from tillcast.execution import cached
 from tillcast.functions.measures import sums
-from tillcast.functions.periods import month_number
 from tillcast.models.features import labelled
 from tillcast.operators.forecast_errors import ERROR_TOTALS, ISSUED_RUN, error_totals, mean_errors
 from tillcast.schemas import DATE, DAY_KEY, DOUBLE, INT, LONG
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.streaming import runner
-from tillcast.streaming.runner import CATCH_UP, Pace
+from tillcast.streaming.runner import CATCH_UP, Pace, month_slot
 
 WINDOW_DAYS = 7
 
 _ACTUAL = ("merchant_id", "order_count")
 _FORECAST = ("baseline_pred", "tree_pred")
-_DAY_KEY = (*DAY_KEY, "month")
-_WINDOW_KEY = ("merchant_id", "window_end", "month")
+_DAY_KEY = (*DAY_KEY, "slot")
+_WINDOW_KEY = ("merchant_id", "window_end", "slot")
 _DAYS = schemas.schema_of(
     shop_id=LONG,
     order_date=DATE,
@@ -27,7 +26,7 @@ _DAYS = schemas.schema_of(
     order_count=DOUBLE,
     baseline_pred=DOUBLE,
     tree_pred=DOUBLE,
-    month=INT,
+    slot=INT,
 )
 _WINDOWS = schemas.schema_of(
     merchant_id=LONG,
@@ -35,7 +34,7 @@ _WINDOWS = schemas.schema_of(
     evaluated_days=LONG,
     baseline_error=DOUBLE,
     tree_error=DOUBLE,
-    month=INT,
+    slot=INT,
 )
 
 
@@ -49,15 +48,15 @@ def follow_errors(
     added to ``<output>/windows`` by the micro-batch that completes it. Returns the errors per
     window.
     """
-    days = KeyedTable(spark, f"{output}/days", _DAYS, _DAY_KEY, ["month"])
-    windows = KeyedTable(spark, f"{output}/windows", _WINDOWS, _WINDOW_KEY, ["month"])
+    days = KeyedTable(spark, f"{output}/days", _DAYS, _DAY_KEY, ["slot"])
+    windows = KeyedTable(spark, f"{output}/windows", _WINDOWS, _WINDOW_KEY, ["slot"])
     actuals = labelled(runner.read_stream(spark, history, schemas.DAILY_ORDERS, pace))
     log = runner.read_stream(spark, forecast_log, schemas.FORECAST_LOG, pace)
     issued = log.where(F.col("run_name") == ISSUED_RUN).select(*DAY_KEY, *_FORECAST)
     halves = actuals.select(*DAY_KEY, *_ACTUAL).unionByName(issued, allowMissingColumns=True)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.withColumn("month", month_number("order_date"))
+        arrived = batch.withColumn("slot", month_slot("order_date"))
         with cached(_pair_up(arrived, days.lookup(arrived))) as paired:
             # The days are committed last: until then, a replay finds the same newly complete days.
             if batch_id > windows.last_batch():
@@ -89,5 +88,5 @@ def _window_totals(scored: DataFrame) -> DataFrame:
         .withColumn("window_end", F.explode(ends))
         .groupBy("merchant_id", "window_end")
         .agg(*sums(*ERROR_TOTALS))
-        .withColumn("month", month_number("window_end"))
+        .withColumn("slot", month_slot("window_end"))
     )

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.execution import cached
-from tillcast.functions.periods import month_number
 from tillcast.models import planning
 from tillcast.models.forecaster import load_frozen
 from tillcast.schemas import BOOLEAN, DATE, DAY_PLANS, DOUBLE, INT, LONG, TEXT, extended, schema_of
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.streaming import runner
-from tillcast.streaming.runner import CATCH_UP, Pace
+from tillcast.streaming.runner import CATCH_UP, Pace, month_slot
 
-_FORECAST_KEY = ("plan_id", "month")
+_FORECAST_KEY = ("plan_id", "slot")
 _FORECASTS = schema_of(
     plan_id=LONG,
     shop_id=LONG,
@@ -21,7 +20,7 @@ _FORECASTS = schema_of(
     imputed=BOOLEAN,
     extrapolated=BOOLEAN,
     forecast=DOUBLE,
-    month=INT,
+    slot=INT,
 )
 _QUARANTINE = extended(DAY_PLANS, status=TEXT)
 
@@ -36,11 +35,11 @@ def answer_plans(
     is looked for only among the forecasts of its month of submission, however late it comes.
     """
     frozen = load_frozen(spark, model)
-    forecasts = KeyedTable(spark, f"{output}/forecasts", _FORECASTS, _FORECAST_KEY, ["month"])
+    forecasts = KeyedTable(spark, f"{output}/forecasts", _FORECASTS, _FORECAST_KEY, ["slot"])
     quarantine = KeyedTable(spark, f"{output}/quarantine", _QUARANTINE, ["plan_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.distinct().withColumn("month", month_number("submitted_at"))
+        requests = batch.distinct().withColumn("slot", month_slot("submitted_at"))
         with cached(planning.forecast_plans(requests, frozen)) as answers:
             quarantine.upsert(answers.where(~planning.is_valid()), batch_id)
             valid = answers.where(planning.is_valid())
@@ -49,4 +48,4 @@ def answer_plans(
 
     arriving = runner.read_stream(spark, plans, DAY_PLANS, pace)
     runner.run_streams(spark, pace, runner.apply_once(arriving, forecasts, answer))
-    return forecasts.read().drop("month")
+    return forecasts.read().drop("slot")

@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,7 @@ from tillcast.functions.measures import sums
 from tillcast.sources.files import require_present
 from tillcast.sources.keyed_table import KeyedTable
 
+MONTH_SLOTS = 60
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 1
@@ -43,6 +45,11 @@ def read_stream(spark: SparkSession, location: str, schema: StructType, pace: Pa
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
+def month_slot(day: str) -> Column:
+    """The partition of a stored row: its month, on a cycle that limits the number of folders."""
+    return (F.year(day) * 12 + F.month(day)) % MONTH_SLOTS
+
+
 def append_to(rows: DataFrame, location: str) -> DataStreamWriter:
     """A sink that appends every row exactly once to a Parquet folder."""
     writer = rows.writeStream.format("parquet")
