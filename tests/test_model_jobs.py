@@ -114,6 +114,14 @@ def test_the_test_job_replaces_only_test_rows(spark, history, trained, no_fittin
     assert train.ledger_table(spark, str(tmp_path / "new")).read().count() == 2
 
 
+def test_a_test_run_that_scores_nothing_leaves_no_old_scores(spark, history, trained):
+    model, reports = trained
+    assert run("test", data=history, model=model, reports=reports) == 0
+    assert run("test", data=history, model=model, reports=reports, test_start="2030-01-01") == 0
+    splits = train.ledger_table(spark, reports).read().select("split").distinct()
+    assert values(splits) == [("train",), ("validation",)]
+
+
 @pytest.mark.parametrize(
     ("change", "error"),
     [({"fills": {BUDGET: 1.0}}, IntegrityError), ({"features": ["visits"]}, LeakageError)],

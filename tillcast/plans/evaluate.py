@@ -16,6 +16,7 @@ from tillcast.operators import forecast_errors, ledger
 from tillcast.plans.train import ledger_table, read_days
 from tillcast.schemas import DAY_KEY
 from tillcast.sources.inputs import read_history
+from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import read_parquet
 from tillcast.sources.versions import Version, publish
 
@@ -66,7 +67,7 @@ def evaluate_frozen_models(
         predictions = forecast_errors.prediction_table(scored).drop("split")
         write_predictions = partial(run.write, "predictions", predictions)
         entries, _ = run_together(spark, write_scores, write_predictions)
-        ledger_table(spark, reports).upsert(entries)
+        _replace_test_rows(ledger_table(spark, reports), entries)
     return run
 
 
@@ -111,3 +112,9 @@ def score_plans(spark: SparkSession, plans: str, model: str, output: str) -> Ver
             lambda: run.write("rejected_plans", rejected),
         )
     return run
+
+
+def _replace_test_rows(table: KeyedTable, entries: DataFrame) -> None:
+    """Replace the test rows of all shops together, even with none, so that no old score remains."""
+    outdated = F.col("shop_id").isNull() & F.col("split").eqNullSafe("test")
+    table.replace(table.read().where(~outdated).unionByName(entries))
