@@ -29,16 +29,18 @@ def map_pieces(
     function: Callable[[pa.RecordBatch], dict],
     layout: pa.Schema,
     text: str | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
     """Apply ``function``, which returns the columns of ``layout`` by name, to pieces of ``rows``.
 
     Spark sizes batches by their number of rows. Cutting them by the bytes of the ``text`` column
-    keeps a task's working memory small also where texts are long.
+    keeps a task's working memory small also where texts are long. Pieces are smaller still if a row
+    may become ``fan_out`` rows.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            costs = np.full(batch.num_rows, _ROW_BYTES)
+            costs = np.full(batch.num_rows, _ROW_BYTES * fan_out)
             if text is not None:
                 costs += pc.binary_length(batch[text]).fill_null(0).to_numpy()
             for piece in cut(batch, costs, PIECE_BYTES):
