@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import bpe
 from tillcast.llm.exact_duplicates import exact_duplicates
+from tillcast.llm.logistic import held_out
+from tillcast.llm.main_text import extract_main_text
 from tillcast.llm.mixing import cycled_weights, mix_sources
 from tillcast.llm.near_duplicates import near_duplicates
+from tillcast.llm.neighbours import build_index, search
+from tillcast.llm.personal_data import replace_personal_data
+from tillcast.llm.quality import score_quality
+from tillcast.llm.toxicity import score_toxicity
 from tillcast.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tillcast.sources.tables import read_parquet, table_paths
 
+QUERY_EVERY = 20
 SOURCE_WEIGHTS = (1, 2, 3)
+SURROGATE_KEY_SETTING = "spark.tillcast.surrogates.secret"
+# Anybody can read this key here, and so test guesses against its surrogates. Set your own.
+PUBLIC_SURROGATE_KEY = "tillcast example key"
 TOKENIZER = "word_bpe_49k.json"
 URL_RULES = (
     {"host": "com", "path": "/", "verdict": ALLOW},
@@ -29,6 +39,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, *table_paths(data_dir, name))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its host's template."""
+    return extract_main_text(corpus_table(spark, data_dir, "pages"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
     return near_duplicates(corpus_table(spark, data_dir, "documents"))
@@ -45,22 +60,61 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip_digests(corpus_table(spark, data_dir, "documents"))
 
 
-def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def round_trip_digests(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
     """Encode and decode ``docs``. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     ids_as_text = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     encoded = bpe.encode(docs, tokenizer_file).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(ids_as_text, 256)}
     )
+    if with_ids:
+        encoded = encoded.withColumn("token_ids", F.col("ids"))
     decoded = bpe.decode(encoded, tokenizer_file)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest of all vectors for every twentieth one."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact copies, and whether it is the one that stays."""
     return exact_duplicates(corpus_table(spark, data_dir, "documents"))
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, how many there are and of which kinds."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY).encode()
+    replaced = replace_personal_data(corpus_table(spark, data_dir, "documents"), key)
+    kinds = F.array_join(F.array_sort(F.array_distinct("spans.kind")), ",").alias("kinds")
+    return replaced.select("doc_id", "text", F.size("spans").cast("long").alias("n_replaced"), kinds)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. The labels of a fifth are held out to measure it."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels.where(~held_out())).withColumn("held_out", held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with its telling terms and its nearest example."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    nearest = F.get("neighbours", 0)
+    return score_toxicity(docs, labels.where(~held_out())).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join("terms", " ").alias("terms"),
+        nearest["doc_id"].alias("nearest_example"),
+        nearest["similarity"].alias("nearest_similarity"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
