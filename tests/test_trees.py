@@ -4,11 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml.regression import DecisionTreeRegressionModel
 
 from tests.support import brute_force
 from tests.support.brute_force import in_key_order, mae, training, tree_predictions
 from tests.support.comparing import run_expected
 from tests.support.rows import days_from, read_table, stored_day, table, values, write_table
+from tillcast.errors import IntegrityError
 from tillcast.models.features import training_rows
 from tillcast.models.forecaster import fit_forecaster
 from tillcast.models.shop_trees import fit_shop_trees, score_with_shop_trees
@@ -70,6 +72,33 @@ def test_binning_copes_with_a_flat_budget_and_with_a_huge_outlier(spark):
         assert (tree.input, tree.threshold) == cut
 
 
+def two_close_budgets(size):
+    return [(0, 50), (500_000, 150), *[(999 + n % 2, 50 + n % 2 * 100) for n in range(size - 2)]]
+
+
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        *map(two_close_budgets, (4096, 4097, 50_000)),
+        [(1e9, 10), *[(1000 + n / 1e6, 10 + 100 * (n > 7777)) for n in range(20_000)]],
+        [(n / 10, 1e6 if n == 7777 else 50 + n % 3) for n in range(20_000)],
+    ],
+    ids=["4096 rows", "4097 rows", "50000 rows", "narrow cluster", "one spike"],
+)
+def test_bins_do_not_hide_the_cut_that_matters(spark, pairs):
+    rows = [stored_day(shop=n, budget=pair[0], orders=pair[1]) for n, pair in enumerate(pairs)]
+    days = table(spark, "daily_orders", rows)
+    scored = fit_forecaster(training_rows(days)).score(days).toPandas()
+    best = mae(scored, tree_predictions(scored, scored))
+    assert mae(scored, scored.tree_pred) == pytest.approx(best, rel=CLOSE)
+
+
+def test_a_tree_that_cannot_be_read_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(DecisionTreeRegressionModel, "toDebugString", "another wording")
+    with pytest.raises(IntegrityError, match="nodes"):
+        fit_forecaster(training_rows(table(spark, "daily_orders", [stored_day()])))
+
+
 def test_rules_cover_every_day_once_and_state_their_training_rows(spark, data_dir, days):
     rules = forecasting.tree_rules(spark, data_dir).collect()
     train = training(days)

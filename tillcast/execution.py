@@ -1,5 +1,6 @@
 """Helpers for jobs that run several Spark actions."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -53,6 +54,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def timed(action: Callable[[], Any]) -> Callable[[], tuple[Any, float]]:
+    """An action that also returns the seconds that it took."""
+
+    def run() -> tuple[Any, float]:
+        started = time.perf_counter()
+        return action(), time.perf_counter() - started
+
+    return run
+
+
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: StructType) -> DataFrame:
     """Turn a few computed figures, such as model metrics, into a DataFrame."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

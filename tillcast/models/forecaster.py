@@ -1,15 +1,19 @@
 """The pair of models that serves all shops: a median baseline and a regression tree."""
 
 import math
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.errors import IntegrityError, NoTrainingDaysError
+from tillcast.execution import cached, run_together, timed
+from tillcast.functions.measures import sums
 from tillcast.functions.periods import WEEKDAYS
+from tillcast.functions.shaping import named
+from tillcast.models.binning import DEFAULT_BINS, amount_bands, bin_edges, sharper_edges
 from tillcast.models.features import (
     FEATURES,
     TARGET,
@@ -19,7 +23,8 @@ from tillcast.models.features import (
     model_inputs,
     with_day_of_week,
 )
-from tillcast.models.tree import DEFAULT_BINS, Node, fit_tree
+from tillcast.models.tree import Node, binned_cells, fit_tree
+from tillcast.operators.bands import median_of
 from tillcast.operators.ledger import CHOSEN_DEPTH
 from tillcast.operators.medians import column_spreads, recounted_median
 from tillcast.sources import files
@@ -71,47 +76,84 @@ class Forecaster:
         return with_day_of_week(days).withColumns(predictions)
 
 
+def training_totals(
+    training: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce labelled rows, in one scan, to all that a fit needs to know about them.
+
+    Rows with ``orders`` and their ``squares`` total the ``days`` with the same features. Rows with
+    an ``order_count`` count the ``days`` that have it. The columns ``by`` are kept on both. With
+    several amounts hardly two days are alike, so each then stays one row that serves as both.
+    """
+    check_features(features)
+    target = F.col(TARGET)
+    figures = {"orders": target, "squares": target * target}
+    if len(amounts_among(features)) > 1:
+        return training.select(*by, *features, TARGET, F.lit(1).alias("days"), *named(figures))
+    rows = training.withColumns(figures)
+    groups = rows.groupingSets([[*by, *features], [*by, TARGET]], *by, *features, TARGET)
+    totals = groups.agg(F.count("*").alias("days"), *sums(*figures))
+    return totals.withColumns({name: F.when(target.isNull(), F.col(name)) for name in figures})
+
+
 def fit_forecaster(
     training: DataFrame,
     features: Sequence[str] = FEATURES,
     max_depth: int = CHOSEN_DEPTH,
     bins: int = DEFAULT_BINS,
-    fill_from: Mapping[str, str] | None = None,
+    filled_by_baseline: Sequence[str] = (),
 ) -> Forecaster:
     """Fit both models on labelled training rows.
 
-    A null amount becomes the exact median of its column, or of the one that ``fill_from`` names.
+    A null amount becomes the exact median of its column, or the baseline if it is named as such.
     """
-    check_features(features)
-    started = time.perf_counter()
-    amounts = amounts_among(features)
-    spreads = column_spreads(training, [TARGET, *amounts])
-    fills = {name: spreads[(fill_from or {}).get(name, name)].median for name in amounts}
-    seconds = {"baseline": time.perf_counter() - started}
-
-    tree, highest = Node(0, 0.0), {}
-    if spreads[TARGET].median is not None:
-        stand_ins = {name: fills[name] or 0.0 for name in amounts}
-        # An amount with fewer values than bins is left as it is, so that every cut is tried.
-        ranges = {
-            name: (min(spreads[name].low, fill), max(spreads[name].high, fill))
-            for name, fill in stand_ins.items()
-            if spreads[name].values > bins
-        }
-        inputs = model_inputs(features, stand_ins)
-        tree, highest = fit_tree(training, inputs, ranges, max_depth, bins)
-    seconds["tree"] = time.perf_counter() - started
-
-    return Forecaster(
-        features=tuple(features),
-        max_depth=max_depth,
-        baseline=spreads[TARGET].median,
-        tree=tree,
-        fills=fills,
-        largest={name: spreads[name].high for name in amounts},
-        weekdays=tuple(day for day in WEEKDAYS if highest.get(WEEKDAY_INPUTS[day])),
-        fit_seconds=seconds,
+    with cached(training_totals(training, features)) as totals:
+        totals.count()
+        return fit_on_totals(totals, features, [max_depth], bins, filled_by_baseline)[0]
+
+
+def fit_on_totals(
+    totals: DataFrame,
+    features: Sequence[str] = FEATURES,
+    depths: Sequence[int] = (CHOSEN_DEPTH,),
+    bins: int = DEFAULT_BINS,
+    filled_by_baseline: Sequence[str] = (),
+) -> list[Forecaster]:
+    """Fit the baseline, and a tree of each depth, on cached :func:`training_totals`.
+
+    Each model's ``fit_seconds`` are measured for it alone. Those of a tree include finding its
+    medians and bins, which is done once for all depths.
+    """
+    spark, amounts = totals.sparkSession, amounts_among(features)
+    by_features = totals.where(F.col("orders").isNotNull())
+    (baseline, baseline_seconds), (bands, bands_seconds) = run_together(
+        spark,
+        timed(lambda: column_spreads(totals, [TARGET], "days")[TARGET].median),
+        timed(lambda: amount_bands(by_features, amounts, bins)),
     )
+    medians = {name: median_of(bands[name]) if name in bands else None for name in amounts}
+    fills = medians | dict.fromkeys(filled_by_baseline, baseline)
+
+    fits = [((Node(0, 0.0), {}), 0.0)] * len(depths)
+    if baseline is not None:
+        inputs = model_inputs(features, {name: fill or 0.0 for name, fill in fills.items()})
+        edges = {name: bin_edges(bands[name], fills[name], bins) for name in bands}
+        with cached(binned_cells(by_features, inputs, edges)) as cells:
+            grow = partial(_grow, by_features, inputs, bins, cells, edges)
+            fits = run_together(spark, *[timed(partial(grow, depth)) for depth in depths])
+    return [
+        Forecaster(
+            features=tuple(features),
+            max_depth=depth,
+            baseline=baseline,
+            tree=tree,
+            fills=fills,
+            largest={n: float(bands[n].high.max()) if n in bands else None for n in amounts},
+            weekdays=tuple(day for day in WEEKDAYS if highest.get(WEEKDAY_INPUTS[day])),
+            fit_seconds={"baseline": baseline_seconds, "tree": bands_seconds + seconds},
+        )
+        for depth, ((tree, highest), seconds) in zip(depths, fits)
+    ]
 
 
 def confirm_medians(model: Forecaster, training: DataFrame) -> None:
@@ -163,3 +205,21 @@ def freeze(spark: SparkSession, model: Forecaster, location: str) -> None:
 def load_frozen(spark: SparkSession, location: str) -> Forecaster:
     """The current model at ``location``. An absent one is an error, never a default forecast."""
     return read_model(current(spark, location))
+
+
+def _grow(
+    totals: DataFrame,
+    inputs: Mapping[str, Column],
+    bins: int,
+    cells: DataFrame,
+    edges: dict[str, Sequence[float]],
+    depth: int,
+) -> tuple[Node, dict[str, float]]:
+    """Fit a tree on the ``cells``, and again on finer ones for as long as their bins blur it."""
+    tree, highest = fit_tree(cells, list(inputs), depth)
+    forecast = tree.predict({name: F.col(f"low_{name}") for name in inputs})
+    sharper = sharper_edges(totals, cells, forecast, edges, bins)
+    if not sharper:
+        return tree, highest
+    with cached(binned_cells(totals, inputs, edges | sharper)) as finer:
+        return _grow(totals, inputs, bins, finer, edges | sharper, depth)

@@ -1,9 +1,8 @@
 """One regression tree over all shops, fitted by MLlib.
 
-A least-squares cut depends only on how many days lie on each side and on their orders. The training
-rows are therefore first reduced, in one scan, to weighted *cells* of equal weekday, promo and
-narrow amount bin. MLlib makes its pass per tree level over these cells, whose number does not grow
-with the data, and finds the cuts that it would find on the binned rows.
+A least-squares cut depends only on how many days lie on each side and on their orders. MLlib
+therefore gets weighted *cells* of days with equal binned inputs, and finds the cuts that it would
+find on the binned rows. The cuts are then translated back from bins to true values.
 """
 
 import math
@@ -12,18 +11,21 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillcast.execution import cached
+from tillcast.errors import IntegrityError
+from tillcast.functions.arrays import edges_below
 from tillcast.functions.measures import sums
-from tillcast.models.features import TARGET
+from tillcast.functions.shaping import named
 
 SEED = 42
-DEFAULT_BINS = 4096
 BINS_PER_PARTITION = 1024
+# MLlib's largest workable setting. It then keeps our bins apart, and reads every cell to find them.
+_MLLIB_BINS = 46_340
 
+_TOTALS = ("days", "orders", "squares")
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
 
@@ -77,79 +79,57 @@ class Node:
                 yield {**bounds, self.input: (max(low, above), min(high, up_to))}
 
 
-def fit_tree(
-    training: DataFrame,
-    inputs: Mapping[str, Column],
-    ranges: Mapping[str, tuple[float, float]],
-    max_depth: int,
-    bins: int = DEFAULT_BINS,
-) -> tuple[Node, dict[str, float]]:
-    """Fit a greedy least-squares tree; also return the largest training value of every input.
+def binned_cells(
+    totals: DataFrame, inputs: Mapping[str, Column], edges: Mapping[str, Sequence[float]]
+) -> DataFrame:
+    """The ``totals`` by binned input, with each input's true extremes.
 
-    Inputs with an entry in ``ranges`` are cut into ``bins`` on a log scale. No
-    rows are sampled and the cells are always in the same order, so a repeated fit gives the same
-    tree.
+    An input with ``edges`` becomes the number of its bin. The bins of one such input make few
+    cells, which are merged and put in a fixed order so that a repeated fit adds them up alike.
+    Those of several multiply to more than there are rows, so the rows then go to MLlib unshuffled.
     """
-    names = list(inputs)
-    with cached(_cells(training, inputs, ranges, bins)) as cells:
-        estimator = DecisionTreeRegressor(
-            labelCol="mean", weightCol="days", maxDepth=max_depth, maxBins=bins + 1, seed=SEED
-        )
-        assembled = VectorAssembler(inputCols=names, outputCol="features").transform(cells)
-        cuts = _read_cuts(estimator.fit(assembled).toDebugString, names)
-        leaves = (
-            cells.groupBy(F.expr(_leaf_path(cuts)).alias("path"))
-            .agg(
-                *sums("days", "orders"),
-                *[F.min(f"low_{name}").alias(f"low_{name}") for name in names],
-                *[F.max(f"high_{name}").alias(f"high_{name}") for name in names],
-            )
-            .collect()
-        )
-    largest = {name: float(max(leaf[f"high_{name}"] for leaf in leaves)) for name in names}
-    return _assemble(cuts, sorted(leaves)), largest
+    codes = {**inputs, **{name: edges_below(inputs[name], edges[name]) for name in edges}}
+    ends = {f"{end}_{name}": inputs[name] for name in inputs for end in ("low", "high")}
+    cells = totals.select(*_TOTALS, *named(codes), *named(ends))
+    if len(edges) <= 1:
+        extremes = [(F.min if end.startswith("low") else F.max)(end).alias(end) for end in ends]
+        partitions = 1 + sum(map(len, edges.values())) // BINS_PER_PARTITION
+        cells = cells.groupBy(*inputs).agg(*sums(*_TOTALS), *extremes)
+        cells = cells.repartition(partitions, *inputs).sortWithinPartitions(*inputs)
+    return cells.withColumn("mean", F.col("orders") / F.col("days"))
 
 
-def _cells(
-    training: DataFrame,
-    inputs: Mapping[str, Column],
-    ranges: Mapping[str, tuple[float, float]],
-    bins: int,
-) -> DataFrame:
-    """One row per combination of binned inputs, with its totals and its inputs' true extremes."""
-    codes, extremes, unbinned = [], [], {}
-    for name, value in inputs.items():
-        if name in ranges:
-            codes.append(_log_bin(value, *ranges[name], bins).alias(name))
-            extremes += [F.min(value).alias(f"low_{name}"), F.max(value).alias(f"high_{name}")]
-        else:
-            codes.append(value.alias(name))
-            unbinned |= {f"low_{name}": F.col(name), f"high_{name}": F.col(name)}
-    # One amount gives few cells, but every further one multiplies them.
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    partitions = min(math.ceil(bins ** len(ranges) / BINS_PER_PARTITION), cores)
-    return (
-        training.groupBy(*codes)
-        .agg(F.count("*").alias("days"), F.sum(TARGET).alias("orders"), *extremes)
-        .repartition(partitions, *inputs)
-        .sortWithinPartitions(*inputs)
-        .withColumns({"mean": F.col("orders") / F.col("days"), **unbinned})
+def fit_tree(
+    cells: DataFrame, names: Sequence[str], max_depth: int
+) -> tuple[Node, dict[str, float]]:
+    """Fit a greedy least-squares tree; also return the largest training value of every input."""
+    estimator = DecisionTreeRegressor(
+        labelCol="mean", weightCol="days", maxDepth=max_depth, maxBins=_MLLIB_BINS, seed=SEED
     )
+    assembled = VectorAssembler(inputCols=list(names), outputCol="features").transform(cells)
+    cuts = _read_cuts(estimator.fit(assembled), names)
+    leaves = (
+        cells.groupBy(F.expr(_leaf_path(cuts)).alias("path"))
+        .agg(
+            *sums("days", "orders"),
+            *[F.min(f"low_{name}").alias(f"low_{name}") for name in names],
+            *[F.max(f"high_{name}").alias(f"high_{name}") for name in names],
+        )
+        .collect()
+    )
+    largest = {name: float(max(leaf[f"high_{name}"] for leaf in leaves)) for name in names}
+    return _assemble(cuts, sorted(leaves)), largest
 
 
-def _log_bin(value: Column, low: float, high: float, bins: int) -> Column:
-    """A bin from 0 to ``bins``. The log scale keeps a huge outlier from widening all bins."""
-    if low == high:
-        return F.lit(0)
-    origin = min(low, 0.0)
-    start, end = math.log1p(low - origin), math.log1p(high - origin)
-    return ((F.log1p(value - origin) - start) * (bins / (end - start))).cast("int")
-
-
-def _read_cuts(description: str, names: Sequence[str]) -> dict[str, tuple[str, float]]:
+def _read_cuts(
+    model: DecisionTreeRegressionModel, names: Sequence[str]
+) -> dict[str, tuple[str, float]]:
     """MLlib's cuts by node path, a string of L and U steps. It lists the nodes in pre-order."""
+    nodes = _NODE_LINE.findall(model.toDebugString)
+    if len(nodes) != model.numNodes:
+        raise IntegrityError(f"could read {len(nodes)} of the tree's {model.numNodes} nodes")
     cuts, pending = {}, [""]
-    for position, threshold in _NODE_LINE.findall(description):
+    for position, threshold in nodes:
         path = pending.pop()
         if position:
             cuts[path] = names[int(position)], float(threshold)

@@ -6,17 +6,17 @@ The counts show which band holds a wanted rank, and only that band is looked at
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tillcast.functions.measures import sums
+from tillcast.operators.bands import holds_middle, log_band, median_of, refined_bands
 
 # Bands per factor of e in value. The first are 1.6% wide; the second cut each into 262,144.
 BAND_RESOLUTIONS = (2**6, 2**24)
-ZOOM_BANDS = 4096
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,8 @@ def running_counts(
     # different inputs, and so computes ``counts`` only once.
     for key in keys:
         counts = counts.where(F.col(key).isNotNull())
-    bands = {f"band_{n}": F.coalesce(_band(F.col("value"), n), F.lit(0)) for n in BAND_RESOLUTIONS}
+    value = F.col("value")
+    bands = {f"band_{n}": F.coalesce(log_band(value, n), F.lit(0)) for n in BAND_RESOLUTIONS}
     values, scope, offsets = counts.withColumns(bands), list(keys), []
     for band in bands:
         parts = values.groupBy(*scope, band, *offsets).agg(*sums(*weights))
@@ -70,35 +71,19 @@ def group_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     return middle.groupBy(*keys).agg(F.avg("value").alias("median"))
 
 
-def column_spreads(rows: DataFrame, columns: Sequence[str]) -> dict[str, Spread]:
+def column_spreads(
+    rows: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> dict[str, Spread]:
     """Range and exact median of whole columns, usually in two scans.
 
-    Every scan returns only band counts, whose number does not depend on the number of rows. The
-    next scan zooms in on the middle band, until that holds a single value.
+    If a ``weight`` column is named, each row stands for that many.
     """
-    spreads = dict.fromkeys(columns, Spread())
-    histograms = _count_bands(rows, {n: _band(F.col(n), BAND_RESOLUTIONS[0]) for n in columns})
-    for name, bands in histograms.items():
-        spreads[name] = Spread(sum(band.rows for band in bands), bands[0].low, None, bands[-1].high)
-    # How many values lie between the start of the bands in view and the middle.
-    to_middle = {name: spreads[name].values / 2 for name in histograms}
-    while histograms:
-        zoomed = {}
-        for name, bands in histograms.items():
-            at = 0
-            while to_middle[name] > bands[at].rows:
-                to_middle[name] -= bands[at].rows
-                at += 1
-            band = bands[at]
-            if to_middle[name] == band.rows:
-                spreads[name] = replace(spreads[name], median=(band.high + bands[at + 1].low) / 2)
-            elif band.low == band.high:
-                spreads[name] = replace(spreads[name], median=band.low)
-            else:
-                part = F.width_bucket(name, F.lit(band.low), F.lit(band.high), ZOOM_BANDS)
-                zoomed[name] = F.when(F.col(name).between(band.low, band.high), part)
-        histograms = _count_bands(rows, zoomed)
-    return spreads
+    totals = {"rows": F.col(weight) if weight else F.lit(1)}
+    histograms = refined_bands(rows, dict.fromkeys(columns, holds_middle), totals)
+    return dict.fromkeys(columns, Spread()) | {
+        name: Spread(int(b.rows.sum()), float(b.low.min()), median_of(b), float(b.high.max()))
+        for name, b in histograms.items()
+    }
 
 
 def recounted_median(value: Column, claimed: Column) -> Column:
@@ -140,30 +125,3 @@ def _accumulate(
         else:
             offsets[total] = F.sum(weight).over(siblings)
     return parts.withColumns(offsets).withColumn("keep", keep(siblings)).where("keep").drop("keep")
-
-
-def _band(value: Column, resolution: int) -> Column:
-    """A band number that never falls as the value rises, and needs no knowledge of the range."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
-
-
-def _count_bands(rows: DataFrame, bands: dict[str, Column]) -> dict[str, list[Row]]:
-    """The ``rows``, ``low`` and ``high`` of every occupied band of each column, in value order."""
-    if not bands:
-        return {}
-    pairs = [
-        F.struct(band.alias("band"), F.col(name).cast("double").alias("value")).alias(name)
-        for name, band in bands.items()
-    ]
-    counted = (
-        rows.select(pairs)
-        .unpivot([], list(bands), "name", "cell")
-        .select("name", "cell.*")
-        .where(F.col("band").isNotNull())
-        .groupBy("name", "band")
-        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
-    )
-    histograms: dict[str, list[Row]] = {}
-    for band in sorted(counted.collect(), key=lambda band: band.low):
-        histograms.setdefault(band.name, []).append(band)
-    return histograms
