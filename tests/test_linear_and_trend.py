@@ -8,6 +8,7 @@ from numpy.testing import assert_allclose
 from tests.support import brute_force
 from tests.support.brute_force import encode, in_key_order, training
 from tests.support.rows import days_from, stored_day, table, values
+from tillcast.errors import IntegrityError
 from tillcast.models.features import training_rows, with_day_of_week
 from tillcast.models.linear import fit_linear
 from tillcast.models.trend import demand_index
@@ -77,6 +78,26 @@ def test_months_linked_by_single_days_are_still_solved(spark):
     assert_allclose([row[-1] for row in result], true_index / np.mean(true_index), rtol=1e-6)
 
 
+def chain_of_months(true_index):
+    """Each shop reports 28 days of one month and a single day of the next."""
+    chance = np.random.default_rng(1)
+    for shop in range(len(true_index) - 1):
+        level = int(chance.integers(1, 500))
+        for month, count in ((shop, 28), (shop + 1, 1)):
+            for day in days_from(f"{2000 + month // 12}-{month % 12 + 1:02}-01", count):
+                yield stored_day(day, level * true_index[month], shop=shop)
+
+
+def test_a_chain_of_120_months_is_solved_or_fails_but_is_never_left_unfinished(spark, monkeypatch):
+    true_index = np.random.default_rng(0).integers(1, 10, 120).tolist()
+    days = table(spark, "daily_orders", list(chain_of_months(true_index)))
+    result = values(demand_index(days))
+    assert_allclose([row[-1] for row in result], true_index / np.mean(true_index), rtol=1e-6)
+    monkeypatch.setattr("tillcast.models.trend.MAX_PASSES", 2)
+    with pytest.raises(IntegrityError, match="did not settle"):
+        demand_index(days)
+
+
 def test_a_series_of_thousands_of_months_is_solved(spark):
     months = [(year, month) for year in range(1800, 2025) for month in range(1, 13)]
     rows = [stored_day(f"{year}-{month:02}-01", 2 * month) for year, month in months]

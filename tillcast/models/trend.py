@@ -1,53 +1,58 @@
 """A like-for-like monthly demand index.
 
 A day's fitted count is its shop's level times its month's index, such that fitted and actual orders
-agree for every shop and every month. Each pass works out the levels that fit the current indexes,
-and rescales every index by its month's actual over fitted orders (iterative proportional fitting).
-Anderson acceleration extrapolates from the earlier passes, so that about seven are enough.
+agree for every shop and every month. The levels follow from the indexes, which leaves one equation
+per month. Spark sums their Newton system, month by month, and only that is solved locally. Unlike
+rescaling the months in turn, this also settles where they are linked by single days.
 
-The history is read once. The passes run over one row per pattern of reported days, take time in
-proportion to the months in those patterns, and bring back one row per month.
+The history is read once. The passes run over one row per pattern of reported days.
 """
 
-import logging
+import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.errors import IntegrityError
 from tillcast.execution import cached
+from tillcast.functions.arrays import constant_array
 from tillcast.functions.measures import mean_orders, order_totals, sums
 from tillcast.functions.periods import month_label, month_number
 from tillcast.models.features import labelled
 from tillcast.sources.files import checkpointed
 
-log = logging.getLogger(__name__)
-
-# Far below the precision wanted, since weakly linked months can be off while their totals agree.
-TOLERANCE = 1e-10
-REMEMBERED_PASSES = 60
-MAX_PASSES = 1000
-# How far one extrapolation may move the logarithm of an index.
-MAX_LEAP = 5.0
+# The last Newton step, which is about the error that was left, moves no index by a larger share.
+TOLERANCE = 1e-6
+MAX_PASSES = 200
+# Holds an index in place if nothing else determines it.
+_ANCHOR = 1e-10
 
 
 def demand_index(days: DataFrame) -> DataFrame:
-    """Per month: the days with a count, their plain mean, and the index, which averages 1."""
+    """Per month: the days with a count, their plain mean, and the index, which averages 1.
+
+    Months that no shop links have no common scale, and get any indexes that make the totals agree.
+    An index that has not settled is never returned: that is an ``IntegrityError``.
+    """
     shop_months = checkpointed(
         labelled(days)
         .groupBy("shop_id", F.trunc("order_date", "month").alias("month"))
         .agg(*order_totals())
         .withColumn("slot", F.year("month") * 12 + F.month("month"))
     )
-    months = shop_months.groupBy("month", "slot").agg(*sums("valid_orders_days", "sum_orders"))
-    totals = dict(months.select("slot", "sum_orders").collect())
+    reporters = F.bit_xor(F.xxhash64("shop_id", "valid_orders_days")).alias("reporters")
+    months = shop_months.groupBy("month", "slot")
+    months = months.agg(*sums("valid_orders_days", "sum_orders"), reporters)
+    totals = months.select("slot", "sum_orders", "reporters").toArrow().to_pandas()
     index = F.lit(1.0)
-    if any(totals.values()):
-        slot = F.col("slot") - min(totals)
-        orders = np.array([totals.get(at, 0.0) for at in range(min(totals), max(totals) + 1)])
-        with cached(_day_patterns(shop_months.withColumn("slot", slot))) as patterns:
-            solved = _solve(patterns, orders)
-        index = F.get(_constant(solved * len(totals) / solved.sum()), slot)
+    if totals.sum_orders.any():
+        first = int(totals.slot.min())
+        slot = F.col("slot") - first
+        totals = totals.set_index(totals.slot - first)
+        solved = _indexes(shop_months.withColumn("slot", slot), totals)
+        index = F.get(constant_array(solved * len(totals) / solved.sum()), slot)
     return months.select(
         month_label(month_number("month")).alias("order_month"),
         "valid_orders_days",
@@ -56,68 +61,83 @@ def demand_index(days: DataFrame) -> DataFrame:
     )
 
 
+def _indexes(shop_months: DataFrame, months: pd.DataFrame) -> np.ndarray:
+    """The index of every slot, up to a common factor; 0 for a month without orders.
+
+    Months in which the same shops report equally many days have indexes in proportion to their
+    orders, and so share one unknown. That keeps the system small if one series is very long.
+    """
+    selling = months[months.sum_orders > 0].sort_index()
+    unknown = np.unique(selling.reporters, return_inverse=True)[1]
+    actual = np.bincount(unknown, selling.sum_orders)
+    unknown_of_slot = np.full(months.index.max() + 1, -1)
+    unknown_of_slot[selling.index] = unknown
+    number = F.get(constant_array(unknown_of_slot), "slot").cast("int")
+    with cached(_day_patterns(shop_months.withColumn("unknown", number))) as patterns:
+        solved = _solve(patterns, actual, start=np.bincount(unknown).astype(float))
+    indexes = np.zeros(len(unknown_of_slot))
+    indexes[selling.index] = (solved / actual)[unknown] * selling.sum_orders
+    return indexes
+
+
 def _day_patterns(shop_months: DataFrame) -> DataFrame:
-    """The days ``reported`` per month, and the ``orders`` of all shops with just that pattern."""
-    month_days = F.struct("slot", F.col("valid_orders_days").alias("days"))
-    shops = shop_months.groupBy("shop_id").agg(
-        F.sort_array(F.collect_list(month_days)).alias("reported"),
-        F.sum("sum_orders").alias("orders"),
+    """The days ``reported`` per unknown, and the ``orders`` of all shops with just that pattern."""
+    cells = shop_months.where(F.col("unknown") >= 0).groupBy("shop_id", "unknown")
+    cells = cells.agg(F.max("valid_orders_days").alias("days"), *sums("sum_orders"))
+    entry = F.struct("unknown", "days", (F.col("sum_orders") > 0).alias("sold"))
+    shops = cells.groupBy("shop_id").agg(
+        F.sort_array(F.collect_list(entry)).alias("reported"), F.sum("sum_orders").alias("orders")
     )
     return shops.where(F.col("orders") > 0).groupBy("reported").agg(*sums("orders"))
 
 
-def _solve(patterns: DataFrame, orders: np.ndarray) -> np.ndarray:
-    """The indexes up to a common factor. A month without orders keeps the index 0."""
-    selling = orders > 0
-    actual, index = orders[selling], np.zeros(len(orders))
-    logs, lowest_loss = np.zeros(len(actual)), np.inf
-    rescaled, misfits = [], []
+def _solve(patterns: DataFrame, actual: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Newton's method on the logarithms. The busiest unknown stays fixed, since scale is free."""
+    index, free = start, np.arange(len(actual)) != actual.argmax()
     for _ in range(MAX_PASSES):
-        index[selling] = np.exp(logs)
-        fitted, exposure_term = _fitted_orders(patterns, index)
-        # The Poisson loss never rises on a plain rescaling, so go back to that if a leap raised it.
-        loss = exposure_term - actual @ logs
-        if len(rescaled) > 1 and loss > lowest_loss + 1e-12 * actual.sum():
-            logs, rescaled, misfits = rescaled[-1], rescaled[-1:], misfits[-1:]
-            continue
-        lowest_loss, step = loss, np.log(actual / fitted[selling])
-        if np.abs(step).max() < TOLERANCE:
+        shared, can_give = _shared_orders(patterns, index)
+        misfit = actual - shared.sum(axis=1)
+        # There is just one solution if orders could pass from any month to any other.
+        unique = _reaches_all(can_give) and _reaches_all(can_give.T)
+        if not unique and np.abs(misfit / actual).max() < TOLERANCE:
             return index
-        rescaled = [*rescaled[-REMEMBERED_PASSES:], logs + step]
-        misfits = [*misfits[-REMEMBERED_PASSES:], step * np.sqrt(actual)]
-        logs = _extrapolate(rescaled, misfits)
-    log.warning("the demand index did not settle; the months may have no common scale")
-    return index
-
-
-def _extrapolate(rescaled: list[np.ndarray], misfits: list[np.ndarray]) -> np.ndarray:
-    """The mix of the passes' results whose misfits cancel best."""
-    mix = np.linalg.lstsq(np.diff(misfits, axis=0).T, misfits[-1], rcond=None)[0]
-    return rescaled[-1] - np.clip(mix @ np.diff(rescaled, axis=0), -MAX_LEAP, MAX_LEAP)
+        np.fill_diagonal(shared, 0)
+        system = np.diag(shared.sum(axis=1) + (0 if unique else _ANCHOR * actual)) - shared
+        step = np.zeros(len(actual))
+        step[free] = np.linalg.solve(system[np.ix_(free, free)], misfit[free])
+        # Shortened by the most that it stretches any link, a step always improves the fit.
+        stretch = np.abs(np.subtract.outer(step, step))[shared > 0].max(initial=TOLERANCE)
+        index = index * np.exp(step * math.log1p(stretch) / stretch)
+        if np.ptp(step) < TOLERANCE:
+            return index
+    raise IntegrityError(f"the demand index did not settle in {MAX_PASSES} passes")
 
 
-def _fitted_orders(patterns: DataFrame, index: np.ndarray) -> tuple[np.ndarray, float]:
-    """Each month's fitted orders, and the sum over shops of orders times log exposure.
+def _shared_orders(patterns: DataFrame, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For two months: the sum over shops of their orders times their fitted shares in both.
 
-    A shop's exposure is the sum of the indexes of its days; its level is its orders over that.
+    Also, whether any shop that sold in the first reported in the second.
     """
-    indexes = _constant(index)
+    indexes = constant_array(index)
     exposure = F.aggregate(
-        "reported", F.lit(0.0), lambda total, month: total + month.days * F.get(indexes, month.slot)
+        "reported", F.lit(0.0), lambda total, own: total + own.days * F.get(indexes, own.unknown)
     )
-    levels = F.col("days") * F.col("orders") / F.col("exposure")
-    by_month = (
-        patterns.withColumn("exposure", exposure)
-        .select("orders", "exposure", F.inline("reported"))
-        .groupBy("slot")
-        .agg(F.sum(levels), F.sum(levels * F.log("exposure")))
+    pairs = (
+        patterns.withColumn("weight", F.col("orders") / F.pow(exposure, 2))
+        .withColumn("a", F.explode("reported"))
+        .withColumn("b", F.explode("reported"))
+        .groupBy(F.col("a.unknown").alias("first"), F.col("b.unknown").alias("second"))
+        .agg(F.sum(F.col("weight") * F.col("a.days") * F.col("b.days")), F.bool_or("a.sold"))
     )
-    totals = np.zeros((len(index), 2))
-    for slot, *figures in by_month.collect():
-        totals[slot] = figures
-    return totals[:, 0] * index, totals[:, 1] @ index
-
-
-def _constant(numbers: np.ndarray) -> Column:
-    """An array constant, sent as one text instead of number by number."""
-    return F.split(F.lit(",".join(map(repr, numbers.tolist()))), ",").cast("array<double>")
+    first, second, weights, sold = (column.to_numpy() for column in pairs.toArrow().columns)
+    shared, can_give = np.zeros((len(index),) * 2), np.zeros((len(index),) * 2, bool)
+    shared[first, second], can_give[first, second] = weights * index[first] * index[second], sold
+    return shared, can_give
+
+
+def _reaches_all(links: np.ndarray) -> bool:
+    reached = newly = np.arange(len(links)) == 0
+    while newly.any():
+        newly = links[newly].any(axis=0) & ~reached
+        reached = reached | newly
+    return reached.all()
