@@ -1,5 +1,6 @@
 """Versioned output and keyed tables."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,6 +9,7 @@ import pytest
 from tests.support.rows import values
 from tillcast.execution import default_setting, run_together, small_table
 from tillcast.schemas import DOUBLE, INT, TEXT, schema_of
+from tillcast.sources import files
 from tillcast.sources.csv_export import read_csv, write_csv
 from tillcast.sources.files import checkpoint_root, work_folder
 from tillcast.sources.keyed_table import KeyedTable, compact
@@ -48,6 +50,45 @@ def test_publishing_removes_nothing_that_is_already_there(spark, tmp_path, rows)
     assert (tmp_path / "precious.txt").read_text() == "keep me"
 
 
+def test_an_upsert_makes_as_many_file_calls_after_3000_versions_as_after_10(
+    spark, tmp_path, rows, monkeypatch
+):
+    def calls_after(versions):
+        for number in range(1, versions):
+            (tmp_path / f"{versions}/version={number}").mkdir(parents=True)
+            (tmp_path / f"{versions}/version={number}/_started").touch()
+        table = KeyedTable(spark, str(tmp_path / str(versions)), SCHEMA, ("name",))
+        table.upsert(rows(("a", 1, 1.0)), 0)
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "matching", None)
+            patch.setattr(files, "_locate", Mock(wraps=files._locate))
+            table.upsert(table.lookup(rows(("a", 1, None))), table.last_batch() + 1)
+            return files._locate.call_count
+
+    assert calls_after(3000) == calls_after(10)
+
+
+@pytest.mark.parametrize("pointer", ["", '{"claimed": 1, "committed": 0}'])
+def test_a_torn_or_stale_pointer_hides_no_version(spark, tmp_path, pointer):
+    for _ in range(3):
+        with publish(spark, str(tmp_path / "run")):
+            pass
+    # Made-up damage, in a copy without checksums.
+    copy = shutil.copytree(tmp_path / "run", tmp_path / "copy", ignore=shutil.ignore_patterns(".*"))
+    (copy / "_newest.json").write_text(pointer)
+    assert current(spark, str(copy)).number == 3
+
+
+def test_a_lookup_pushes_its_dates_into_the_scan(spark, tmp_path, settings, capsys):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    days = spark.range(20).selectExpr("date '2024-01-01' + int(id) AS day", "1 AS part")
+    table = KeyedTable(spark, str(tmp_path), days.schema, ("day", "part"), ("part",))
+    table.upsert(days)
+    found = table.lookup(days.where("day IN ('2024-01-05', '2024-01-07')"))
+    found.explain()
+    assert "GreaterThanOrEqual(day,2024-01-05)" in capsys.readouterr().out and found.count() == 2
+
+
 @pytest.mark.parametrize("partition_by", [(), ("part",)])
 def test_upserts_replace_whole_keys_and_are_folded_in_time(spark, tmp_path, rows, partition_by):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ("name", "part"), partition_by, max_changes=4)

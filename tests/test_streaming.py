@@ -70,12 +70,13 @@ def test_faulty_rows_are_quarantined_once_and_a_conflict_stays(spark, tmp_path):
         raw = write_table(tmp_path, "raw_daily_orders", rows)
         days = ingest_days(spark, raw, str(tmp_path / "output"))
     assert values(days, "received_rows", "status", "order_count") == [(3, "conflict", None)]
-    quarantine = spark.read.parquet(str(tmp_path / "output" / "quarantine"))
+    quarantine = KeyedTable.open(spark, str(tmp_path / "output" / "quarantine")).read()
     assert values(quarantine, "promo", "reason") == [
         ("0", "negative_budget"),
         ("maybe", "bad_promo"),
         ("maybe", "bad_promo"),
     ]
+    assert len(list(tmp_path.glob("output/*/_checkpoint"))) == 1
 
 
 def test_a_late_retry_is_not_answered_again_even_by_a_newer_model(spark, tmp_path, monkeypatch):

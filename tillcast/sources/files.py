@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,9 +42,16 @@ def holds_csv(spark: SparkSession, location: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The total size of the files at or under the location."""
+    """The total size of the files at or under the location, which may be a glob."""
     file_system, path = _locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    found = file_system.globStatus(path) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file at exactly this location."""
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
 
 
 def create_marker(spark: SparkSession, location: str) -> bool:
@@ -65,6 +73,24 @@ def write_json(spark: SparkSession, location: str, document: Any) -> None:
         raise OSError(f"could not write {location}")
 
 
+def write_hint(spark: SparkSession, location: str, document: Any) -> None:
+    """Write a small JSON file in place. Readers must be able to do without it."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(json.dumps(document).encode())
+    finally:
+        stream.close()
+
+
+def read_hint(spark: SparkSession, location: str) -> Any:
+    """What :func:`write_hint` wrote, or None if that is absent or only half written."""
+    try:
+        return read_json(spark, location)
+    except (FileNotFoundError, ValueError, Py4JJavaError):
+        return None
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """Read a file made by :func:`write_json`."""
     require_present(spark, location)

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.execution import small_table
+from tillcast.schemas import DATE
 from tillcast.sources.files import size_in_bytes
 from tillcast.sources.versions import Version, current, find_current, publish
 
@@ -47,14 +49,23 @@ class KeyedTable:
         return self._merged(self._versions())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows with the non-null keys of ``wanted``, reading only the partitions it has."""
+        """The rows with the non-null keys of ``wanted``.
+
+        Only its partitions are read, and within each only the range of its dates. Files are
+        written in date order, so that their statistics rule out the other days.
+        """
         versions = self._versions()
         if not versions:
             return self._merged(versions)
         rows = self._stacked(versions)
-        for name in self.partition_by:
-            parts = [part for (part,) in wanted.select(name).distinct().collect()]
-            rows = rows.where(F.col(name).isin(parts))
+        if self.partition_by:
+            ranges = [F.array(F.min(day), F.max(day)).alias(day) for day in self._dates]
+            parts = [
+                [F.col(name) == part[name] for name in self.partition_by]
+                + [F.col(day).between(*part[day]) for day in self._dates]
+                for part in wanted.groupBy(*self.partition_by).agg(F.count("*"), *ranges).collect()
+            ]
+            rows = rows.where(reduce(or_, [reduce(and_, part) for part in parts], F.lit(False)))
         return self._newest(rows.join(wanted, list(self.key), "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
@@ -73,6 +84,10 @@ class KeyedTable:
         version = find_current(self.spark, self.location)
         return version.record["batch_id"] if version else -1
 
+    @property
+    def _dates(self) -> list[str]:
+        return [name for name in self.key if self.schema[name].dataType == DATE]
+
     def _versions(self) -> list[Version]:
         version = find_current(self.spark, self.location)
         return version.with_ancestors() if version else []
@@ -112,6 +127,8 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, builds_on: Sequence[Version], batch_id: int) -> None:
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        if self.partition_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self._dates)
         notes = {
             "builds_on": [version.number for version in builds_on],
             "batch_id": batch_id,

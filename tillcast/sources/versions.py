@@ -3,12 +3,15 @@
 Every run writes into a new folder, ``<location>/version=N``, and commits it with a small record
 once all its tables are written and all its controls have passed. Readers take the newest committed
 version. A stop or a failed control therefore leaves the earlier output in force, a rerun replaces
-it in one step, and nothing is ever deleted or overwritten, not even if a location is mistyped.
+it in one step, and no data is ever deleted or overwritten, not even if a location is mistyped.
+
+A pointer beside the versions names the newest ones, so that finding them costs the same however
+many there are. It is only a shortcut: without it, the folders are listed.
 """
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,6 +27,7 @@ log = logging.getLogger(__name__)
 
 _CLAIM = "_started"
 _RECORD = "_committed.json"
+_POINTER = "_newest.json"
 
 
 @dataclass
@@ -60,11 +64,17 @@ class Version:
         write_csv(rows, self.path(name), *partition_by)
         self._note_table(name, "csv", rows.schema)
 
+    def name_part(self, name: str, table: str, condition: str, columns: Sequence[str]) -> None:
+        """Make some partitions and columns of a written table readable as a table of their own."""
+        self.record["tables"][name] = {"part_of": table, "where": condition, "columns": columns}
+
     def read(self, name: str) -> DataFrame:
         """A table with the columns and types that it was written with, even if it has no rows."""
         table = self.record["tables"].get(name)
         if table is None:
             raise FileNotFoundError(f"{self.folder} has no table {name}")
+        if "part_of" in table:
+            return self.read(table["part_of"]).where(table["where"]).select(*table["columns"])
         schema = StructType.fromJson(table["schema"])
         if table["format"] == "csv":
             return read_csv(self.spark, self.path(name), schema)
@@ -85,12 +95,33 @@ def _numbers(spark: SparkSession, location: str, marker: str) -> list[int]:
     return sorted(int(re.findall(r"version=(\d+)", path)[-1]) for path in found)
 
 
+def _newest(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The numbers of the last claimed and the last committed version; 0 where there is none."""
+
+    def has(number: int, marker: str) -> bool:
+        return files.is_file(spark, Version(spark, location, number).path(marker))
+
+    pointer = files.read_hint(spark, f"{location.rstrip('/')}/{_POINTER}")
+    if pointer is not None:
+        claimed = pointer["claimed"]
+        while has(claimed + 1, _CLAIM):
+            claimed += 1
+        for number in range(claimed, pointer["committed"] - 1, -1):
+            if number == 0 or has(number, _RECORD):
+                return claimed, number
+    return tuple(max(_numbers(spark, location, marker), default=0) for marker in (_CLAIM, _RECORD))
+
+
 @contextmanager
 def publish(spark: SparkSession, location: str, **notes: Any) -> Iterator[Version]:
     """Open the next version at ``location`` and commit it if the block ends without an error."""
-    version = Version(spark, location, max(_numbers(spark, location, _CLAIM), default=0) + 1)
+    claimed, committed = _newest(spark, location)
+    version = Version(spark, location, claimed + 1)
     if not files.create_marker(spark, version.path(_CLAIM)):
         raise FileExistsError(f"another run is writing {version.folder}")
+    # Moving the pointer first means that no stop can leave it behind a commit.
+    pointer = {"claimed": version.number, "committed": committed}
+    files.write_hint(spark, f"{location.rstrip('/')}/{_POINTER}", pointer)
     version.record = {**notes, "tables": {}}
     yield version
     files.write_json(spark, version.path(_RECORD), version.record)
@@ -99,8 +130,8 @@ def publish(spark: SparkSession, location: str, **notes: Any) -> Iterator[Versio
 
 def find_current(spark: SparkSession, location: str) -> Version | None:
     """The newest committed version, if there is one."""
-    committed = _numbers(spark, location, _RECORD)
-    return Version(spark, location, committed[-1]) if committed else None
+    _, committed = _newest(spark, location)
+    return Version(spark, location, committed) if committed else None
 
 
 def current(spark: SparkSession, location: str) -> Version:

@@ -29,6 +29,7 @@ _INGESTED_DAYS = schemas.schema_of(
     fingerprint=LONG,
     slot=INT,
 )
+_QUARANTINE = schemas.extended(RAW_DAILY_ORDERS, reason=TEXT, batch_id=LONG, number=LONG)
 _ARRIVAL_KEY = ("merchant_id", "received_date", "slot")
 _DEFECT_COUNTS = schemas.schema_of(
     merchant_id=LONG,
@@ -51,35 +52,24 @@ def ingest_days(spark: SparkSession, raw: str, output: str, pace: Pace = CATCH_U
     which is returned. A day with differing rows has status ``conflict`` and no values.
     """
     table = KeyedTable(spark, f"{output}/days", _INGESTED_DAYS, _DAY_KEY, ["slot"])
-    rows = cleaning.read_cells(runner.read_stream(spark, raw, RAW_DAILY_ORDERS, pace))
-    rows = rows.select("*", computed_once(reason=first_that_applies(cleaning.STRICT.faults())))
-    faulty = rows.where(F.col("reason").isNotNull()).withColumns(
-        {name: cleaning.sent(name) for name in CELLS}
-    )
-    sound = rows.where(F.col("reason").isNull()).withColumns(
-        {
-            "slot": month_slot("order_date"),
-            "received_rows": F.lit(1),
-            "fingerprint": cleaning.fingerprint(),
-            **cleaning.STRICT.repaired_count(),
-        }
-    )
+    quarantine = KeyedTable(spark, f"{output}/quarantine", _QUARANTINE, ("batch_id", "number"))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.upsert(_combine(batch), batch_id)
-            return
-        with cached(_combine(batch)) as arrived:
-            table.upsert(_combine(arrived.unionByName(table.lookup(arrived))), batch_id)
-
-    runner.run_streams(
-        spark,
-        pace,
-        runner.apply_once(
-            sound.select(*_DAY_KEY, "received_rows", "fingerprint", *_DAY_VALUES), table, absorb
-        ),
-        runner.append_to(faulty.select(*RAW_DAILY_ORDERS.names, "reason"), f"{output}/quarantine"),
-    )
+        with cached(batch) as rows:
+            # The days are committed last, so a replay may find the quarantine already written.
+            if batch_id > quarantine.last_batch():
+                faulty = rows.where(F.col("reason").isNotNull()).select("sent.*", "reason")
+                key = {"batch_id": F.lit(batch_id), "number": F.monotonically_increasing_id()}
+                quarantine.upsert(faulty.withColumns(key), batch_id)
+            days = _combine(rows.where(F.col("reason").isNull()))
+            if not table.exists():
+                table.upsert(days, batch_id)
+                return
+            with cached(days) as arrived:
+                table.upsert(_combine(arrived.unionByName(table.lookup(arrived))), batch_id)
+
+    arriving = _read_once(runner.read_stream(spark, raw, RAW_DAILY_ORDERS, pace))
+    runner.run_streams(spark, pace, runner.apply_once(arriving, table, absorb))
     return table.read().drop("fingerprint", "slot")
 
 
@@ -96,6 +86,22 @@ def monitor_defects(spark: SparkSession, raw: str, output: str, pace: Pace = CAT
     return table.read().drop("slot")
 
 
+def _read_once(raw: DataFrame) -> DataFrame:
+    """The typed values of every row; a faulty one also has its ``reason`` and what was ``sent``."""
+    reason = computed_once(reason=first_that_applies(cleaning.STRICT.faults()))
+    rows = cleaning.read_cells(raw).select("*", reason)
+    sent = [cleaning.sent(n).alias(n) if n in CELLS else n for n in RAW_DAILY_ORDERS.names]
+    added = {
+        "slot": month_slot("order_date"),
+        "received_rows": F.lit(1),
+        "fingerprint": cleaning.fingerprint(),
+        "sent": F.when(F.col("reason").isNotNull(), F.struct(*sent)),
+        **cleaning.STRICT.repaired_count(),
+    }
+    kept = (*_DAY_KEY, "received_rows", "fingerprint", *_DAY_VALUES, "reason", "sent")
+    return rows.withColumns(added).select(*kept)
+
+
 def _combine(rows: DataFrame) -> DataFrame:
     """Merge single rows and earlier results into one row per day, in any order and grouping.
 

@@ -50,12 +50,6 @@ def month_slot(day: str) -> Column:
     return (F.year(day) * 12 + F.month(day)) % MONTH_SLOTS
 
 
-def append_to(rows: DataFrame, location: str) -> DataStreamWriter:
-    """A sink that appends every row exactly once to a Parquet folder."""
-    writer = rows.writeStream.format("parquet")
-    return writer.options(path=location, checkpointLocation=f"{location}/_checkpoint")
-
-
 def upsert_into(rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A sink for an aggregation: the groups that a micro-batch changed replace the stored ones."""
     return apply_once(rows, table, table.upsert).outputMode("update")
