@@ -7,13 +7,11 @@ only to the *irregular* entries, and never form the product of days and editions
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.errors import InputError
 from tillcast.functions import cells
 from tillcast.functions.measures import sums
 from tillcast.functions.periods import WEEKDAYS
 from tillcast.functions.shaping import first_that_applies, or_zero
 
-MAX_EDITIONS = 10_000
 SUM_TOLERANCE = 1e-5
 
 
@@ -111,16 +109,12 @@ def days_without_weekday(days: DataFrame, raw_calendar: DataFrame) -> DataFrame:
 
 
 def _edition_names(raw_calendar: DataFrame) -> Column:
-    """The names of the delivered editions as an array constant."""
-    editions = raw_calendar.select("edition").distinct()
-    names = [row.edition for row in editions.take(MAX_EDITIONS + 1)]
-    if len(names) > MAX_EDITIONS:
-        raise InputError(f"more than {MAX_EDITIONS} calendar editions; audit them in several runs")
-    return F.lit(sorted(names)).cast("array<string>")
+    """The names of the delivered editions as an array, which stays a subquery of the plan."""
+    return raw_calendar.agg(F.collect_set("edition")).scalar()
 
 
 def _for_each_edition(rows: DataFrame, names: Column) -> DataFrame:
-    return rows.withColumn("edition", F.explode(names))
+    return rows.withColumn("editions", names).withColumn("edition", F.explode("editions"))
 
 
 def _entries(raw_calendar: DataFrame) -> DataFrame:
@@ -154,11 +148,13 @@ def _irregular_matches(rows: DataFrame, entries: DataFrame, names: Column) -> Da
         )
 
     entry = F.struct("edition", "calendar_rows", "null_weekday", "bad_weekday")
-    irregular = F.concat(
-        F.collect_list(F.when(F.col("bad_weekday"), entry)),
-        F.transform(F.array_except(names, F.collect_list("edition")), unlisted),
+    by_date = entries.groupBy("order_date").agg(
+        F.collect_list(F.when(F.col("bad_weekday"), entry)).alias("unusable"),
+        F.collect_list("edition").alias("listing"),
     )
-    by_date = entries.groupBy("order_date").agg(irregular.alias("irregular"))
-    return rows.join(by_date, "order_date", "left").select(
-        *rows.columns, F.inline(F.coalesce("irregular", F.transform(names, unlisted)))
+    irregular = F.concat("unusable", F.transform(F.array_except("editions", "listing"), unlisted))
+    by_date = by_date.withColumn("editions", names).withColumn("irregular", irregular)
+    matched = rows.join(by_date.select("order_date", "irregular"), "order_date", "left")
+    return matched.withColumn("editions", names).select(
+        *rows.columns, F.inline(F.coalesce("irregular", F.transform("editions", unlisted)))
     )

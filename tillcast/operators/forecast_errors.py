@@ -30,6 +30,16 @@ def scored_days(days: DataFrame, forecast_log: DataFrame, run: str = ISSUED_RUN)
     return days.where(F.col("order_count").isNotNull()).join(forecasts, list(DAY_KEY))
 
 
+def scored_series(days: DataFrame, forecast_log: DataFrame, run: str = ISSUED_RUN) -> DataFrame:
+    """Key, count and ``tree_pred`` of the scored days, lined up by one shuffle on the shop.
+
+    Windows over a shop's series can follow without another.
+    """
+    stacked = _stacked(days, forecast_log, [run]).repartition("shop_id")
+    sides = [F.max(name).alias(name) for name in ("order_count", "tree_pred")]
+    return stacked.groupBy(*DAY_KEY).agg(*sides).dropna()
+
+
 def error_totals() -> list[Column]:
     """Days and both models' summed absolute errors, which add up across groups and batches."""
     errors = [F.sum(abs_error(f"{model}_pred")).alias(f"{model}_error") for model in MODELS]
@@ -60,10 +70,12 @@ def prediction_table(scored: DataFrame) -> DataFrame:
     )
 
 
-def model_errors(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def model_errors(
+    scored: DataFrame, keys: Sequence[str], models: Sequence[str] = MODELS
+) -> DataFrame:
     """The mean absolute error, to 4 decimals, per group, model and split, on the same days."""
     table = rows_of(
-        {"model": model, "mae": half_even(F.col(f"{model}_mae"), 4)} for model in MODELS
+        {"model": model, "mae": half_even(F.col(f"{model}_mae"), 4)} for model in models
     )
     totals = scored.groupBy(*keys, "split").agg(*error_totals()).select("*", *mean_errors())
     return totals.select("*", table).select(*keys, "model", "split", "evaluated_days", "mae")
@@ -83,12 +95,12 @@ def worst_errors(scored: DataFrame, keys: Sequence[str] = (), count: int = 5) ->
         half_even(F.col("tree_pred"), 2).alias("tree_pred"),
         half_even(abs_error("tree_pred"), 2).alias("tree_abs_error"),
     ]
-    rows = scored.select(*keys, *shown)
+    rows = scored.select(*[key for key in keys if key not in DAY_KEY], *shown)
     order = [F.desc("tree_abs_error"), "order_date", "shop_id"]
     if not keys:
         return rows.orderBy(*order).limit(count)
     ranked = first_per_group(rows, keys, order, count)
-    return ranked.select(*keys, "place", *rows.columns[len(keys) :])
+    return ranked.select(*keys, "place", *rows.drop(*keys).columns)
 
 
 def errors_by_weekday(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -173,6 +185,12 @@ def coverage(days: DataFrame, forecast_log: DataFrame, keys: Sequence[Column | s
     )
 
 
+def _stacked(days: DataFrame, forecast_log: DataFrame, runs: Sequence[str]) -> DataFrame:
+    actuals = days.where(F.col("order_count").isNotNull()).select(*DAY_KEY, "order_count")
+    forecasts = forecast_log.where(F.col("run_name").isin(*runs))
+    return forecasts.unionByName(actuals, allowMissingColumns=True)
+
+
 def _beside_actuals(
     days: DataFrame, forecast_log: DataFrame, runs: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
@@ -180,10 +198,8 @@ def _beside_actuals(
 
     Stacking the actuals under the log lines any number of runs up in one shuffle.
     """
-    actuals = days.where(F.col("order_count").isNotNull()).select(*DAY_KEY, "order_count")
     return (
-        forecast_log.where(F.col("run_name").isin(*runs))
-        .unionByName(actuals, allowMissingColumns=True)
+        _stacked(days, forecast_log, runs)
         .groupBy(*DAY_KEY)
         .agg(
             F.count("run_name").alias("runs"),

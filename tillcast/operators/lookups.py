@@ -10,6 +10,22 @@ MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 65_536
 
 
+def join_narrow(
+    rows: DataFrame,
+    narrow: DataFrame,
+    key: str | list[str],
+    how: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join wide rows to a stored or cached table of keys, or of a few numbers per key.
+
+    The narrow table is counted. A small one is broadcast, so that the wide rows do not move;
+    otherwise both sides are shuffled.
+    """
+    small = narrow.count() <= max_broadcast_rows
+    return rows.join(F.broadcast(narrow) if small else narrow, key, how)
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,

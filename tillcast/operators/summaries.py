@@ -127,16 +127,21 @@ def promo_months(days: DataFrame, keys: Sequence[str], min_days: int = 5) -> Dat
 def monthly_extremes(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Monthly totals with the weakest and strongest day, and a ``total`` row for each group.
 
-    Of several days with the extreme count, the earliest is named.
+    Of several days with the extreme count, the earliest is named. Picking a day needs a sort, so
+    the rows are first reduced to one per group and date, which does not.
     """
-    count = F.col("order_count")
+    dates = days.groupBy(*keys, "order_date").agg(
+        *order_totals(), F.min("order_count").alias("lowest"), F.max("order_count").alias("highest")
+    )
 
-    def first_by(order: Column) -> Column:
-        day = F.struct(order.alias("order"), "order_date", count)
+    def first_by(count: Column, sign: int) -> Column:
+        day = F.struct((sign * count).alias("order"), "order_date", count.alias("order_count"))
         return F.min(F.when(count.isNotNull(), day))
 
-    months = days.groupBy(*keys, month_number("order_date").alias("month")).agg(
-        *order_totals(), first_by(count).alias("weakest"), first_by(-count).alias("strongest")
+    months = dates.groupBy(*keys, month_number("order_date").alias("month")).agg(
+        *sums(*ORDER_TOTALS),
+        first_by(F.col("lowest"), 1).alias("weakest"),
+        first_by(F.col("highest"), -1).alias("strongest"),
     )
     own_and_total = F.explode(F.array(month_label(F.col("month")), F.lit("total")))
     return (
