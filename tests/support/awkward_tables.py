@@ -10,6 +10,7 @@ from tests.support.rows import (
     HEADER,
     calendar_rows,
     days_from,
+    error_cost,
     plan,
     raw_row,
     stored_day,
@@ -20,6 +21,7 @@ from tillcast.schemas import BUDGET, CELLS
 SEED = 7
 SPLIT_STARTS = {"train": "2024-08-20", "validation": "2024-09-09", "test": "2024-12-02"}
 UNLISTED_DAY = "2024-07-04"
+COSTS = {1: (6, 2), 2: (None, 1), 3: (1, 1), 4: (3, 0), 5: (1, 2.5), 99: (4, 1)}
 
 HARMLESS_CELLS = {
     "promo": ["1", "1", "yes", " YES\t", "\N{NO-BREAK SPACE}1", "0\N{IDEOGRAPHIC SPACE}"],
@@ -63,6 +65,7 @@ def write_awkward_tables(folder):
         "metrics_ledger": _ledger(chance),
         "control_totals": _control_totals(chance, history),
         "spot_checks": _spot_checks(chance, history),
+        "error_costs": [error_cost(merchant, *both) for merchant, both in COSTS.items()],
     }
     for name, rows in tables.items():
         chance.shuffle(rows)

@@ -62,6 +62,26 @@ def plan(plan_id, day="2024-12-02", promo=0, budget=500, *, shop=1, **values):
     }
 
 
+def forecast(day, tree, baseline=80, *, shop=1, run="original"):
+    return {
+        "shop_id": shop,
+        "order_date": date.fromisoformat(str(day)),
+        "run_name": run,
+        "baseline_pred": baseline,
+        "tree_pred": tree,
+    }
+
+
+def error_cost(merchant, shortfall, surplus):
+    return {"merchant_id": merchant, "shortfall_cost_pln": shortfall, "surplus_cost_pln": surplus}
+
+
+def csv_text(first, *counts):
+    """A delivered file with one day for each count, on which every other day has a promo."""
+    days = enumerate(zip(days_from(first, len(counts)), counts))
+    return "\n".join([HEADER, *[f"{day},{n % 2},500,{count},900,10.5" for n, (day, count) in days]])
+
+
 def calendar_rows(first="2024-01-01", count=430):
     return [
         {"calendar_date": day, "day_of_week": day.weekday(), "is_weekend": int(day.weekday() > 4)}

@@ -14,6 +14,7 @@ from tillcast.sources.csv_uploads import (
     read_records,
     read_upload_folder,
 )
+from tillcast.sources.inputs import read_uploads
 
 
 def parse(text):
@@ -122,7 +123,7 @@ def test_a_folder_gives_shop_and_split_from_its_paths(spark, tmp_path):
         (tmp_path / name).write_text(text, "utf-8")
     uploads = read_upload_folder(spark, str(tmp_path))
     assert values(check_structure(uploads), "shop_id", "split", "status") == [
-        (0, "validation", "missing_columns"),
+        (None, "validation", "missing_columns"),
         (7, "train", "ok"),
         (8, "test", "ok"),
         (9, "test", "unreadable"),
@@ -130,6 +131,29 @@ def test_a_folder_gives_shop_and_split_from_its_paths(spark, tmp_path):
     assert values(read_records(uploads), "planned_ad_spend_pln") == [(None,), ("żółć",)]
 
 
+@pytest.mark.parametrize(
+    ("names", "expected"),
+    [
+        (["my_training.csv", "Orders_Test.csv", "x.csv"], [(0, None), (0, "test"), (0, "train")]),
+        (["north/test.csv", "south/train.csv"], [(None, "test"), (None, "train")]),
+        (["north_test.csv", "south_test.csv"], [(None, "test")] * 2),
+    ],
+)
+def test_files_are_one_shop_s_only_if_nothing_speaks_against_it(spark, tmp_path, names, expected):
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(HEADER)
+    assert values(read_upload_folder(spark, str(tmp_path)), "shop_id", "split") == expected
+
+
+def test_the_caller_can_name_shop_and_split_of_files_and_globs(spark, tmp_path):
+    for name in ("test_negative.txt", "a.csv", "b.csv"):
+        (tmp_path / name).write_text(HEADER)
+    named = [f"{tmp_path}/test_negative.txt@shop=7,split=train", f"{tmp_path}/*.csv@shop=8"]
+    uploads = read_uploads(spark, named)
+    assert values(uploads, "shop_id", "split") == [(7, "train"), (8, None), (8, None)]
+
+
 def test_an_absent_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_upload_folder(spark, str(tmp_path / "nowhere"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.rows import (
     HEADER,
     calendar_rows,
+    csv_text,
     days_from,
     raw_row,
     stored_day,
@@ -22,7 +23,7 @@ from tests.support.rows import (
 from tillcast.errors import InputError, IntegrityError
 from tillcast.operators import calendar_joins, summaries
 from tillcast.operators.splits import profile_splits
-from tillcast.plans import load, prepare, report
+from tillcast.plans import load, prepare, report, train
 from tillcast.sources.inputs import read_history
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.versions import current, find_current
@@ -112,6 +113,31 @@ def test_a_single_shop_can_be_prepared_from_plain_csv_files(spark, tmp_path, out
         prepare.prepare_datasets(spark, *inputs, output)
 
 
+@pytest.mark.parametrize("names", [["train.csv", "more.csv"], ["north/test.csv", "south/test.csv"]])
+def test_a_file_of_unknown_shop_or_split_is_refused(spark, tmp_path, calendar, output, names):
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(csv_text("2024-01-01", 5))
+    with pytest.raises(InputError, match=f"shop and split of .*{names[1]}"):
+        prepare.prepare_datasets(spark, str(tmp_path / "in"), calendar, output)
+
+
+def test_only_modelling_leaves_out_a_shop_with_disordered_splits(spark, tmp_path, calendar, output):
+    rows = [raw_row(), raw_row(shop=2), raw_row(shop=2, split="test")]
+    raw, prepared = write_table(tmp_path, "raw_daily_orders", rows), str(tmp_path / "prepared")
+    prepare.prepare_datasets(spark, raw, calendar, prepared)
+    exported = prepare.export_history(spark, prepared, output).read("days")
+    assert values(exported, "shop_id") == [(1,), (2,), (2,)]
+    trained = train.train_models(spark, prepared, f"{output}/model", f"{output}/reports")
+    assert values(trained.read("disordered_shops")) == [(2,)]
+
+
+def test_the_analysis_lists_rejected_datasets(spark, tmp_path, calendar, output):
+    raw = write_table(tmp_path, "raw_daily_orders", [raw_row(), raw_row("junk", shop=2)])
+    run = report.explore_training_data(spark, raw, calendar, output)
+    assert values(run.read("rejected_datasets")) == [(2, "train", "bad_date", ["junk"])]
+
+
 def test_rejected_uploads_are_listed_with_their_first_fault(spark, tmp_path, calendar, output):
     texts = [None, "date\n1", HEADER, f"{HEADER}\n2024-01-01,no", f"{HEADER}\n2024-01-01,1,,3"]
     files = [
@@ -150,10 +176,10 @@ def test_shops_outside_the_calendar_are_listed_with_examples(spark, tmp_path, ca
 
 def test_a_load_is_queryable_and_refusals_name_their_rule(spark, tmp_path, calendar, output):
     rows = [raw_row(orders="NULL"), raw_row(shop=2), raw_row("2024-01-02", shop=2, visits="1.5")]
-    raw = write_table(tmp_path, "raw_daily_orders", rows)
+    raw = write_table(tmp_path, "raw_daily_orders", [*rows, raw_row(shop=3, promo="no")])
     for _ in range(2):
         run = load.load_training_table(spark, raw, calendar, output)
-    assert values(run.read("refused")) == [(2, "invalid_visits", 1)]
+    assert values(run.read("refused")) == [(2, "invalid_visits", 1), (3, "bad_promo", 1)]
     assert values(spark.sql("SELECT shop_id FROM orders_train WHERE order_count IS NULL")) == [(1,)]
     spark.catalog.dropTempView("orders_train")
     assert load.open_table(spark, output, "orders_train").count() == 1
@@ -191,9 +217,12 @@ def test_a_stopped_merge_leaves_the_table_readable_and_a_rerun_completes_it(
         load.merge_deliveries(spark, raw, calendar, history, copy.location, output)
     assert values(copy.read(), "order_count") == [(1,), (2,)]
 
-    for _ in range(2):
-        run = load.merge_deliveries(spark, raw, calendar, history, copy.location, output)
-        assert values(copy.read(), "order_count", "merchant_id") == [(None, 9), (1, 9), (80, 1)]
+    load.merge_deliveries(spark, raw, calendar, history, copy.location, output)
+    merged = [(None, 9, "updated"), (1, 9, "kept"), (80, 1, "inserted")]
+    assert values(copy.read(), "order_count", "merchant_id", "outcome") == merged
+    every_column = values(copy.read())
+    run = load.merge_deliveries(spark, raw, calendar, history, copy.location, output)
+    assert values(copy.read()) == every_column
     assert read_history(spark, copy.location).count() == 3
     assert values(run.read("skipped_rows"), "reason") == [("missing_visits_or_revenue",)]
 
@@ -244,6 +273,7 @@ def test_each_standard_answer_has_a_title_and_an_order(spark, tmp_path, calendar
     assert len(answers) == 10
     best = answers["Which five days had the most orders?"].collect()
     assert [row.group_label[-1] for row in best] == ["2", "4", "7", "6", "1"]
+    assert run.read("question_3").count() == 5 and run.read("question_10").count() == 0
 
 
 def test_controls_catch_fan_out_and_lost_groups(spark):

@@ -267,6 +267,16 @@ def faulty_cells(
     )
 
 
+def datasets_with_faulty_cells(days: DataFrame, keys: Sequence[str] = DATASET_KEY) -> DataFrame:
+    """The keys of the datasets whose rejection may need examples from :func:`faulty_cells`."""
+    return days.where(F.col("fault").isin(*map(FAULTS.index, FAULT_CELLS))).select(*keys).distinct()
+
+
+def fault_name() -> Column:
+    """The name of a day summary's ``fault``."""
+    return F.get(F.lit(list(FAULTS)), F.col("fault"))
+
+
 def rejected_datasets(
     cell_faults: DataFrame, days: DataFrame, keys: Sequence[str] = DATASET_KEY
 ) -> DataFrame:
@@ -274,10 +284,9 @@ def rejected_datasets(
 
     Day summaries hold no text, which keeps them cheap, so the text comes from :func:`faulty_cells`.
     """
-    names = F.lit(list(FAULTS))
-    name = F.get(names, F.col("fault"))
+    name = fault_name()
     dates = days.where(~name.isin(*FAULT_CELLS)).select(*keys, name, days.order_date.cast("string"))
-    rank = F.array_position(names, F.col("fault"))
+    rank = F.array_position(F.lit(list(FAULTS)), F.col("fault"))
     offending = cell_faults.drop("rows").union(dates).withColumn("rank", rank)
     first = first_per_group(offending, keys, ["rank", "cell_text"], EXAMPLES)
     hits = F.sort_array(F.collect_list(F.struct("place", "fault", "cell_text")))

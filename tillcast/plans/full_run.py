@@ -8,13 +8,14 @@ from tillcast.models.features import FEATURES, check_features
 from tillcast.plans.evaluate import evaluate_frozen_models
 from tillcast.plans.prepare import prepare_datasets
 from tillcast.plans.train import ledger_table, train_models
+from tillcast.sources.filing import Locations
 
 STAGES = ("prepare", "train", "test")
 
 
 def run_all_stages(
     spark: SparkSession,
-    raw: str,
+    raw: Locations,
     calendar: str,
     output: str,
     start_at: str = STAGES[0],

@@ -1,7 +1,5 @@
 """Jobs that keep typed, stored tables: replacing loads with key and not-null rules, and merges."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from tillcast.operators.calendar_editions import typed_calendar
 from tillcast.operators.constraints import broken_rules
 from tillcast.plans.prepare import assessed
 from tillcast.schemas import DATASET_KEY, DAY_KEY
+from tillcast.sources.filing import Locations
 from tillcast.sources.inputs import read_calendar, read_deliveries
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import read_parquet
@@ -33,21 +32,25 @@ def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def history_table(spark: SparkSession, location: str) -> KeyedTable:
     """The stored copy of the history that deliveries are merged into.
 
-    Its audit column ``outcome`` says what the last merge that delivered the day did, ``updated`` or
-    ``inserted``, and is ``kept`` for a day that no merge has touched.
+    Its audit column ``outcome`` says how the day got its values: ``updated`` or ``inserted`` by a
+    merge, or ``kept`` from the history. Delivering the same values again changes nothing.
     """
     return KeyedTable(spark, location, _MERGED_HISTORY, DAY_KEY)
 
 
-def load_training_table(spark: SparkSession, raw: str, calendar: str, output: str) -> Version:
+def load_training_table(spark: SparkSession, raw: Locations, calendar: str, output: str) -> Version:
     """Replace the typed training table with prepared rows; a shop loads whole or not at all.
 
-    Publishes ``orders_train``, which is also registered under that name, and ``refused``.
+    Publishes ``orders_train``, which is also registered under that name, and ``refused``: every
+    other shop, with the cleaning faults or table rules that keep it out.
     """
-    rows = read_deliveries(spark, raw).where(F.col("split") == "train")
-    days = cleaning.assess_days(rows, read_calendar(spark, calendar), ["shop_id"])
-    cleaned = cleaning.accepted_days(days, ["shop_id"])
-    return _load(cleaned, output, TRAINING_TABLE, DAY_KEY, REQUIRED_DAY_VALUES)
+    rows = read_deliveries(spark, raw, calendar).where(F.col("split") == "train")
+    with cached(cleaning.assess_days(rows, read_calendar(spark, calendar), ["shop_id"])) as days:
+        faulty = days.dropna(subset="fault").groupBy("shop_id", cleaning.fault_name().alias("rule"))
+        faults = faulty.agg(F.sum("raw_rows").alias("faulty_rows"))
+        cleaned = cleaning.accepted_days(days, ["shop_id"])
+        broken = broken_rules(cleaned, "shop_id", DAY_KEY, REQUIRED_DAY_VALUES)
+        return _load(cleaned, broken.unionByName(faults), output, TRAINING_TABLE)
 
 
 def load_calendar_editions(spark: SparkSession, raw_calendar: str, output: str) -> Version:
@@ -57,7 +60,7 @@ def load_calendar_editions(spark: SparkSession, raw_calendar: str, output: str)
     """
     rows = typed_calendar(read_parquet(spark, raw_calendar, schemas.RAW_CALENDAR))
     key, required = ("edition", "calendar_date"), ("day_of_week", "is_weekend")
-    return _load(rows, output, EDITIONS_TABLE, key, required)
+    return _load(rows, broken_rules(rows, "edition", key, required), output, EDITIONS_TABLE)
 
 
 def merge_deliveries(
@@ -92,14 +95,11 @@ def merge_deliveries(
     return run
 
 
-def _load(
-    rows: DataFrame, output: str, name: str, key: Sequence[str], required: Sequence[str]
-) -> Version:
-    """Store the rows of the units, named by the first key column, that break no rule."""
-    unit = key[0]
-    with publish(rows.sparkSession, output, main_table=name) as run, cached(rows) as rows:
-        refused = run.write("refused", broken_rules(rows, unit, key, required))
-        loaded = run.write(name, rows.join(refused, unit, "left_anti"))
+def _load(rows: DataFrame, refusals: DataFrame, output: str, name: str) -> Version:
+    """Store the rows of all units but the refused ones, which the first column of those names."""
+    with publish(rows.sparkSession, output, main_table=name) as run:
+        refused = run.write("refused", refusals)
+        loaded = run.write(name, rows.join(refused, refused.columns[0], "left_anti"))
     loaded.createOrReplaceTempView(name)
     return run
 
@@ -113,11 +113,20 @@ def _with_skip_reason(days: DataFrame) -> DataFrame:
 
 
 def _against_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each delivered day's ``outcome``. A restated day stays with its stored merchant."""
-    owners = stored.select(*DAY_KEY, F.col("merchant_id").alias("stored_merchant"))
+    """The delivered days that no merge has stored with these values, each with its ``outcome``.
+
+    A restated day stays with its stored merchant.
+    """
+    values = F.struct(*[name for name in schemas.CLEAN_DAYS.names if name not in DAY_KEY])
+    known = stored.select(
+        *DAY_KEY,
+        F.col("merchant_id").alias("stored_merchant"),
+        F.when(F.col("outcome") != "kept", values).alias("merged_values"),
+    )
     outcome = F.when(F.col("stored_merchant").isNull(), "inserted").otherwise("updated")
     return (
-        delivered.join(owners.hint("merge"), list(DAY_KEY), "left")
+        delivered.join(known.hint("merge"), list(DAY_KEY), "left")
+        .where(~values.eqNullSafe(F.col("merged_values")))
         .withColumn("merchant_id", F.coalesce("stored_merchant", "merchant_id"))
         .select(*schemas.DAILY_ORDERS.names, outcome.alias("outcome"))
     )

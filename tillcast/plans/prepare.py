@@ -10,10 +10,13 @@ from tillcast.errors import InputError
 from tillcast.execution import cached, run_together
 from tillcast.functions.periods import DEFAULT_PERIODS, Periods
 from tillcast.operators import calendar_joins, cleaning
+from tillcast.operators.acceptance import with_unused_reason
+from tillcast.operators.lookups import join_narrow
 from tillcast.operators.ranking import EXAMPLES
 from tillcast.operators.splits import disordered_shops, with_split_order
 from tillcast.schemas import DATASET_KEY
 from tillcast.sources import csv_uploads
+from tillcast.sources.filing import Locations
 from tillcast.sources.inputs import read_calendar, read_deliveries, read_history, read_uploads
 from tillcast.sources.tables import require_rows
 from tillcast.sources.versions import Version, publish
@@ -35,17 +38,18 @@ def assessed(
     rules: cleaning.CleaningRules = cleaning.STRICT,
     carry: Sequence[str] = (),
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The assessed days and rejected datasets of raw rows, computed once for a job's outputs."""
-    with (
-        cached(cleaning.assess_days(raw, calendar, keys, rules, carry)) as days,
-        cached(cleaning.faulty_cells(raw, keys, rules)) as cell_faults,
-    ):
-        run_together(raw.sparkSession, days.count, cell_faults.count)
+    """The assessed days and rejected datasets of raw rows, computed once for a job's outputs.
+
+    Only the datasets with a faulty cell are parsed a second time, to quote examples.
+    """
+    with cached(cleaning.assess_days(raw, calendar, keys, rules, carry)) as days:
+        spoiled = cleaning.datasets_with_faulty_cells(days, keys)
+        cell_faults = cleaning.faulty_cells(join_narrow(raw, spoiled, [*keys], "semi"), keys, rules)
         yield days, cleaning.rejected_datasets(cell_faults, days, keys)
 
 
 def prepare_datasets(
-    spark: SparkSession, raw: str, calendar: str, output: str, stop_on_fault: bool = False
+    spark: SparkSession, raw: Locations, calendar: str, output: str, stop_on_fault: bool = False
 ) -> Version:
     """Clean and validate every shop's train, validation and test data, and add the weekday.
 
@@ -53,7 +57,7 @@ def prepare_datasets(
     ``disordered_shops``. The rows of shops whose splits overlap or are out of order stay, marked by
     ``splits_in_order``. With ``stop_on_fault``, such a shop or a rejected dataset fails the run.
     """
-    rows = read_deliveries(spark, raw)
+    rows = read_deliveries(spark, raw, calendar)
     _, dates = run_together(
         spark, lambda: require_rows(rows, raw), lambda: read_calendar(spark, calendar)
     )
@@ -80,7 +84,7 @@ def prepare_datasets(
     return run
 
 
-def scan_uploads(spark: SparkSession, uploads: str, output: str) -> Version:
+def scan_uploads(spark: SparkSession, uploads: Locations, output: str) -> Version:
     """Read uploaded CSV files by header name into rows of text, without cleaning them.
 
     ``uploads`` is a Parquet table of files or a folder of CSV files. Publishes ``records`` and
@@ -93,24 +97,50 @@ def scan_uploads(spark: SparkSession, uploads: str, output: str) -> Version:
     return run
 
 
-def prepare_uploads(spark: SparkSession, uploads: str, calendar: str, output: str) -> Version:
+def prepare_uploads(
+    spark: SparkSession, uploads: Locations, calendar: str, output: str, latest_only: bool = False
+) -> Version:
     """Prepare uploaded CSV files, each a dataset of its own, and write them as processed CSV.
 
-    ``uploads`` is a Parquet table of files or a folder of CSV files. Publishes ``prepared`` (CSV by
-    split) and ``rejected_files``.
+    ``uploads`` is a Parquet table of files, or CSV files. Publishes ``prepared`` (CSV by split),
+    ``rejected_files``, and ``unused_files``: those of unknown shop or split and those that a later
+    upload supersedes. Later jobs skip these; with ``latest_only`` they are not even prepared.
     """
     files = read_uploads(spark, uploads)
     dates = read_calendar(spark, calendar)
+    with publish(spark, output, main_table="prepared") as run:
+        unused = with_unused_reason(files.drop("csv_text")).where(F.col("reason").isNotNull())
+        unused = run.write("unused_files", unused)
+        if latest_only:
+            files = files.join(unused, "file_id", "left_anti")
+        with cached(assess_files(files, dates)) as days:
+            prepared = calendar_joins.with_weekday(cleaning.accepted_days(days, FILE_KEY), dates)
+            run.export("prepared", prepared, "split")
+            run.write("rejected_files", rejected_files(files, days))
+    return run
+
+
+def assess_files(files: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The assessed days of uploaded files, each of which is a dataset."""
     # One shuffle of compact text replaces cleaning's two shuffles of single rows.
     rows = csv_uploads.read_records(files.repartition("file_id"), FILE_KEY)
-    with publish(spark, output) as run, cached(cleaning.assess_days(rows, dates, FILE_KEY)) as days:
-        prepared = calendar_joins.with_weekday(cleaning.accepted_days(days, FILE_KEY), dates)
-        run.export("prepared", prepared, "split")
-        run.write("rejected_files", _rejected_files(files, days))
-    return run
+    return cleaning.assess_days(rows, calendar, FILE_KEY)
+
+
+def rejected_files(files: DataFrame, days: DataFrame) -> DataFrame:
+    """Each rejected file's first fault, of structure or content."""
+    rejected = _files_not_in(files, days.where("accepted"))
+    cell_faults = cleaning.faulty_cells(csv_uploads.read_records(rejected), ["file_id"])
+    content = cleaning.rejected_datasets(cell_faults, days, ["file_id"])
+    return (
+        csv_uploads.check_structure(rejected)
+        .join(content, "file_id", "left")
+        .withColumn("fault", F.coalesce(F.nullif("status", F.lit("ok")), "fault"))
+        .drop("status", "data_rows", "extra_columns")
+    )
 
 
-def clean_training_leniently(spark: SparkSession, raw: str, output: str) -> Version:
+def clean_training_leniently(spark: SparkSession, raw: Locations, output: str) -> Version:
     """Clean training rows by laxer rules and without a calendar, for a first look at new data.
 
     Any integer is a promo, junk in numeric cells becomes null, and only negative counts are
@@ -135,7 +165,7 @@ def add_weekday(spark: SparkSession, history: str, calendar: str, output: str) -
     """
     days = read_history(spark, history)
     dates = read_calendar(spark, calendar)
-    with publish(spark, output) as run:
+    with publish(spark, output, main_table="enriched") as run:
         refused = run.write("refused_shops", calendar_joins.uncovered_shops(days, dates))
         covered = days.join(refused, "shop_id", "left_anti")
         enriched = run.write("enriched", calendar_joins.with_weekday(covered, dates))
@@ -147,9 +177,9 @@ def split_history(
     spark: SparkSession, history: str, output: str, periods: Periods = DEFAULT_PERIODS
 ) -> Version:
     """Cut the stored history into consecutive periods. Publishes ``days``, partitioned by split."""
-    days = read_history(spark, history)
+    days = _split_by_date(read_history(spark, history), periods)
     with publish(spark, output) as run:
-        run.write("days", days.withColumn("split", periods.split()), "split")
+        run.write("days", days, "split")
     return run
 
 
@@ -157,12 +187,16 @@ def export_history(
     spark: SparkSession, history: str, output: str, periods: Periods = DEFAULT_PERIODS
 ) -> Version:
     """Export the stored history as headed CSV. Publishes ``days``, with one folder per split."""
-    days = read_history(spark, history)
+    days = _split_by_date(read_history(spark, history), periods)
     with publish(spark, output) as run:
-        run.export("days", days.withColumn("split", periods.split()), "split")
+        run.export("days", days, "split")
     return run
 
 
+def _split_by_date(days: DataFrame, periods: Periods) -> DataFrame:
+    return days.drop("splits_in_order").withColumn("split", periods.split())
+
+
 def _require_no_faults(run: Version) -> None:
     rejected = run.read("rejected_datasets").orderBy(*DATASET_KEY).take(EXAMPLES)
     disordered = run.read("disordered_shops").orderBy("shop_id").take(EXAMPLES)
@@ -175,16 +209,3 @@ def _require_no_faults(run: Version) -> None:
 def _files_not_in(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The files that gave none of the rows. Only these few are parsed again, to say why."""
     return files.join(rows.select("file_id").distinct(), "file_id", "left_anti")
-
-
-def _rejected_files(files: DataFrame, days: DataFrame) -> DataFrame:
-    """Each rejected file's first fault, of structure or content."""
-    rejected = _files_not_in(files, days.where("accepted"))
-    cell_faults = cleaning.faulty_cells(csv_uploads.read_records(rejected), ["file_id"])
-    content = cleaning.rejected_datasets(cell_faults, days, ["file_id"])
-    return (
-        csv_uploads.check_structure(rejected)
-        .join(content, "file_id", "left")
-        .withColumn("fault", F.coalesce(F.nullif("status", F.lit("ok")), "fault"))
-        .drop("status", "data_rows", "extra_columns")
-    )

@@ -18,6 +18,8 @@ from tillcast.operators.history_audits import report_blockers
 from tillcast.operators.raw_audits import before_and_after
 from tillcast.operators.summaries import Grouping, month_grouping
 from tillcast.plans.load import TRAINING_TABLE
+from tillcast.plans.prepare import assessed
+from tillcast.sources.filing import Locations
 from tillcast.sources.inputs import read_calendar, read_deliveries, read_history
 from tillcast.sources.versions import Version, publish
 
@@ -49,14 +51,7 @@ def export_reports(
             partial(run.write, CALENDAR_TABLE, dates),
         )
         failed = run.write("failed_audits", report_blockers(days, dates))
-        groupings = (
-            Grouping(F.col("promo")),
-            month_grouping(),
-            Grouping(F.col("day_of_week"), weekday_name),
-        )
-        sections = summaries.summarise_sections(
-            calendar_joins.with_weekday(days, dates), ["shop_id"], dict(zip(REPORTS, groupings))
-        )
+        sections = _report_sections(calendar_joins.with_weekday(days, dates))
         # The totals are taken before the calendar join, so comparing with them also controls it.
         totals = summaries.summarise(days, ["shop_id"]).join(failed, "shop_id", "left_anti")
         with cached(sections.join(failed, "shop_id", "left_anti")) as summary:
@@ -67,12 +62,30 @@ def export_reports(
     return run
 
 
-def explore_training_data(spark: SparkSession, raw: str, calendar: str, output: str) -> Version:
+def export_shop_reports(
+    spark: SparkSession, data: str, output: str, periods: Periods = DEFAULT_PERIODS
+) -> Version:
+    """Export every shop's promo, month and weekday report from prepared days, without audits.
+
+    Publishes the CSV reports ``by_promo``, ``by_month`` and ``by_weekday``.
+    """
+    days = read_history(spark, data, [*schemas.DAY_KEY, "promo", "order_count"])
+    sections = _report_sections(in_splits(days, "train", periods=periods))
+    with publish(spark, output) as run, cached(sections) as summary:
+        summary.count()
+        run_together(spark, *[partial(_export, run, summary, name) for name in REPORTS])
+    return run
+
+
+def explore_training_data(
+    spark: SparkSession, raw: Locations, calendar: str, output: str
+) -> Version:
     """Go from raw training rows to each shop's weekday, promo, month and histogram tables.
 
-    Publishes ``prepared``, ``quality`` (counts before and after cleaning) and ``tables``.
+    Publishes ``prepared``, ``rejected_datasets``, ``quality`` (counts before and after cleaning)
+    and ``tables``.
     """
-    rows = read_deliveries(spark, raw).where(F.col("split") == "train")
+    rows = read_deliveries(spark, raw, calendar).where(F.col("split") == "train")
     dates = read_calendar(spark, calendar)
     complete = {
         "weekday": Grouping(F.col("day_of_week")),
@@ -80,7 +93,7 @@ def explore_training_data(spark: SparkSession, raw: str, calendar: str, output:
         "month": month_grouping(),
     }
     sections = {**complete, "histogram": Grouping(DEFAULT_BINS.lower_edge(F.col("order_count")))}
-    with publish(spark, output) as run, cached(cleaning.assess_days(rows, dates)) as days:
+    with publish(spark, output) as run, assessed(rows, dates) as (days, rejected):
         cleaned = cleaning.accepted_days(days)
         prepared = run.write("prepared", calendar_joins.with_weekday(cleaned, dates))
 
@@ -93,7 +106,12 @@ def explore_training_data(spark: SparkSession, raw: str, calendar: str, output:
             totals = summaries.summarise(cleaned, ["shop_id"])
             summaries.require_sections_add_up(written, totals, "shop_id", list(complete))
 
-        run_together(spark, write_tables, lambda: run.write("quality", before_and_after(days)))
+        run_together(
+            spark,
+            write_tables,
+            lambda: run.write("quality", before_and_after(days)),
+            lambda: run.write("rejected_datasets", rejected),
+        )
     return run
 
 
@@ -107,14 +125,19 @@ def answer_standard_questions(
     """Answer the ten standard questions about every shop's training days.
 
     Registers ``orders_train`` and ``calendar`` for follow-up questions in SQL, and publishes
-    ``answers``, which :func:`read_answers` hands out one question at a time.
+    ``answers``, partitioned by question; each part is also a table, ``question_1`` and so on.
+    :func:`read_answers` hands them out in order under their titles.
     """
     days = _training_days(spark, history, periods)
     dates = read_calendar(spark, calendar)
     days.createOrReplaceTempView(TRAINING_TABLE)
     dates.createOrReplaceTempView(CALENDAR_TABLE)
     with publish(spark, output, titles=questions.TITLES) as run:
-        run.write("answers", questions.answer_questions(days, dates))
+        answers = questions.answer_questions(days, dates)
+        ordered = answers.sortWithinPartitions("question", "shop_id", "position")
+        run.write("answers", ordered, "question")
+        for number in questions.TITLES:
+            run.name_part(f"question_{number}", "answers", f"question = {number}", answers.columns)
     return run
 
 
@@ -130,6 +153,12 @@ def _training_days(spark: SparkSession, history: str, periods: Periods) -> DataF
     return in_splits(days, "train", periods=periods).to(schemas.CLEAN_DAYS)
 
 
+def _report_sections(days: DataFrame) -> DataFrame:
+    weekdays = Grouping(F.col("day_of_week"), weekday_name)
+    groupings = Grouping(F.col("promo")), month_grouping(), weekdays
+    return summaries.summarise_sections(days, ["shop_id"], dict(zip(REPORTS, groupings)))
+
+
 def _export(run: Version, summary: DataFrame, name: str) -> None:
     ordered = summary.where(F.col("section") == name).orderBy("shop_id", "group_code")
     report = ordered.select(

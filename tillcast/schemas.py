@@ -53,7 +53,7 @@ _CLEAN_CELLS = {
 RAW_DAILY_ORDERS = schema_of(
     shop_id=LONG, merchant_id=LONG, split=TEXT, **_TEXT_CELLS, received_at=UTC_TIME
 )
-ORDER_FILES = schema_of(file_id=LONG, shop_id=LONG, split=TEXT, csv_text=TEXT)
+ORDER_FILES = schema_of(file_id=LONG, shop_id=LONG, split=TEXT, received_at=UTC_TIME, csv_text=TEXT)
 DAILY_ORDERS = schema_of(shop_id=LONG, merchant_id=LONG, **_CLEAN_CELLS)
 CALENDAR_DAYS = schema_of(calendar_date=DATE, day_of_week=INT, is_weekend=INT)
 RAW_CALENDAR = schema_of(edition=TEXT, calendar_date=TEXT, day_of_week=TEXT, is_weekend=TEXT)
@@ -86,6 +86,7 @@ CONTROL_TOTALS = schema_of(
 SPOT_CHECKS = schema_of(
     check_id=LONG, shop_id=LONG, order_date=DATE, field_name=TEXT, expected_value=DOUBLE
 )
+ERROR_COSTS = schema_of(merchant_id=LONG, shortfall_cost_pln=DOUBLE, surplus_cost_pln=DOUBLE)
 
 INPUT_TABLES = {
     "raw_daily_orders": RAW_DAILY_ORDERS,
@@ -98,6 +99,7 @@ INPUT_TABLES = {
     "metrics_ledger": METRICS_LEDGER,
     "control_totals": CONTROL_TOTALS,
     "spot_checks": SPOT_CHECKS,
+    "error_costs": ERROR_COSTS,
 }
 
 RAW_DATASETS = schema_of(shop_id=LONG, split=TEXT, **_TEXT_CELLS)

@@ -7,15 +7,14 @@ A file holds one split of one shop, a line per day, and is read by one task.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.execution import small_table
-from tillcast.functions.periods import SPLITS
-from tillcast.functions.shaping import comma_list, computed_once, first_that_applies
-from tillcast.schemas import CELLS
-from tillcast.sources.files import require_present
+from tillcast.functions.shaping import comma_list, computed_once, first_that_applies, named
+from tillcast.schemas import CELLS, UTC_TIME
+from tillcast.sources.filing import Locations, Source, filing, listed_files, sources
 
 # The header names that every upload must have, in the order of the cells they are stored as.
 REQUIRED_HEADERS = ("date", "promo", "planned_ad_spend_pln", "orders", "visits", "revenue_pln")
@@ -31,26 +30,14 @@ _CLOSED_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 _QUOTED_CELL = rf'(?s)\A"({_IN_QUOTES})"(.*)'
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.csv`` file anywhere under ``folder``, shaped like the table of uploads.
+def read_upload_folder(spark: SparkSession, locations: Locations) -> DataFrame:
+    """One row per CSV file at or anywhere under the locations, shaped like the table of uploads.
 
-    The shop is the number in a ``shop_id=N`` folder, or 0 for a single shop without one. The split
-    is the last of the words train, validation and test in the file's name or a ``split=`` folder.
-    ``file_id`` is a hash of ``file_path``.
+    Shop and split are null where neither the caller nor the path tells them. ``file_id`` is a hash
+    of ``file_path``, and ``received_at`` is when the file was last changed; an empty file has none.
     """
-    require_present(spark, folder)
-    path = F.col("file_path")
-    split_word = f"({'|'.join(SPLITS)})"
-    in_name = F.regexp_extract(path, rf".*(?<![a-z]){split_word}(?![a-z])[^/]*\z", 1)
-    in_folder = F.regexp_extract(path, rf".*/split={split_word}/", 1)
-    shop = F.regexp_extract(path, r".*/shop_id=([0-9]+)/", 1).try_cast("long")
-    return _file_texts(spark, folder).select(
-        F.xxhash64(path).alias("file_id"),
-        F.coalesce(shop, F.lit(0)).alias("shop_id"),
-        F.coalesce(_null_if_empty(in_name), _null_if_empty(in_folder)).alias("split"),
-        path,
-        "csv_text",
-    )
+    found = sources(locations)
+    return reduce(DataFrame.union, [_read_source(spark, one, len(found) == 1) for one in found])
 
 
 def check_structure(uploads: DataFrame) -> DataFrame:
@@ -98,15 +85,22 @@ def read_records(uploads: DataFrame, keep: Sequence[str] = ("file_id",)) -> Data
     )
 
 
-def _file_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``csv_text`` of all CSV files, even zero-length ones, which scans skip."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
-    texts = spark.read.text(folder, wholetext=True, **options)
-    scanned = spark.read.load(folder, "binaryFile", **options).select("_metadata.file_path")
-    paths = [{"file_path": path.replace(":///", ":/", 1)} for path in texts.inputFiles()]
-    skipped = small_table(spark, paths, scanned.schema).join(scanned, "file_path", "left_anti")
-    read = texts.select("_metadata.file_path", F.col("value").alias("csv_text"))
-    return read.union(skipped.withColumn("csv_text", F.lit("")))
+def _read_source(spark: SparkSession, source: Source, alone: bool) -> DataFrame:
+    scan = source.reader(spark).text(source.path, wholetext=True)
+    changed = F.to_utc_timestamp("_metadata.file_modification_time", F.current_timezone())
+    texts = scan.select(
+        "_metadata.file_path",
+        changed.cast(UTC_TIME).alias("received_at"),
+        F.col("value").alias("csv_text"),
+    )
+    files = listed_files(scan)
+    return files.join(texts.hint("merge"), "file_path", "left").select(
+        F.xxhash64("file_path").alias("file_id"),
+        *named(filing(source, files, alone)),
+        "received_at",
+        "file_path",
+        F.coalesce("csv_text", F.lit("")).alias("csv_text"),
+    )
 
 
 def _cut_up(uploads: DataFrame) -> DataFrame:

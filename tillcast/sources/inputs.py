@@ -1,9 +1,11 @@
-"""The inputs of the jobs, in the several forms that each may take."""
+"""The inputs of the jobs, in the several forms that each may take. No reader drops a row."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast import schemas
 from tillcast.errors import InputError
@@ -12,38 +14,46 @@ from tillcast.operators.calendar_joins import require_sound_calendar
 from tillcast.operators.ranking import EXAMPLES
 from tillcast.sources.csv_uploads import check_structure, read_records, read_upload_folder
 from tillcast.sources.files import holds_csv, size_in_bytes
+from tillcast.sources.filing import Locations, listed_files, require_filed, sources
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.processed_csv import read_processed_csv
 from tillcast.sources.tables import read_parquet, require_columns
 from tillcast.sources.versions import find_current
 
 SPLIT_BYTES = 128 * 2**20
 
 
-def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """One row per uploaded file, from a table of uploads or from a folder of CSV files.
+def read_uploads(spark: SparkSession, locations: Locations) -> DataFrame:
+    """One row per uploaded file, from a table of uploads or from CSV files.
 
     Text compresses so well that a few input splits can hold a lot of parsing. An input with less
     than a split per core is therefore dealt out to all cores first; a larger one is not shuffled.
     """
-    if holds_csv(spark, location):
-        uploads = read_upload_folder(spark, location)
+    if _is_csv(spark, locations):
+        uploads = read_upload_folder(spark, locations)
     else:
-        uploads = read_parquet(spark, location, schemas.ORDER_FILES)
+        uploads = _read_tables(spark, locations, schemas.ORDER_FILES)
     cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, location) < cores * SPLIT_BYTES:
+    size = sum(size_in_bytes(spark, source.path) for source in sources(locations))
+    if size < cores * SPLIT_BYTES:
         return uploads.repartition(cores, "file_id")
     return uploads
 
 
-def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    """Raw rows with their shop and split, from a table or from CSV files that name their split.
+def read_deliveries(
+    spark: SparkSession, locations: Locations, calendar: str | None = None
+) -> DataFrame:
+    """Raw rows with their shop and split, from a table or from CSV files.
 
-    The files together stand for one table, so one that is unreadable, empty or lacks a column
-    refuses the input.
+    The files together stand for one table, so one that is unreadable, empty, lacks a column or has
+    no known shop and split refuses the input. The ``calendar`` may lie among them.
     """
-    if not holds_csv(spark, location):
-        return read_parquet(spark, location, schemas.RAW_DATASETS)
-    files = read_upload_folder(spark, location).where(F.col("split").isNotNull())
+    if not _is_csv(spark, locations):
+        return _read_tables(spark, locations, schemas.RAW_DATASETS)
+    files = read_upload_folder(spark, locations)
+    if calendar is not None and holds_csv(spark, calendar):
+        files = files.join(listed_files(spark.read.text(calendar)), "file_path", "left_anti")
+    require_filed(files)
     unusable = check_structure(files).where(F.col("status") != "ok").take(EXAMPLES)
     if unusable:
         problems = [
@@ -57,19 +67,19 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
 def read_history(
     spark: SparkSession, location: str, required: Iterable[str] = tuple(schemas.CLEAN_DAYS.names)
 ) -> DataFrame:
-    """Clean days from a Parquet table, or from the output of a job that prepares or merges them.
+    """Clean days from Parquet, from processed CSV, or from a job that prepares or merges them.
 
-    Prepared shops whose splits overlap or are out of order are left out, since they would leak.
+    Of prepared uploads, the latest file of each shop and split counts; the job lists the others.
     """
     version = find_current(spark, location)
     if version is None:
-        days = read_parquet(spark, location)
+        days = (read_processed_csv if _is_csv(spark, location) else read_parquet)(spark, location)
     elif "key" in version.record:
         days = KeyedTable.open(spark, location).read()
     else:
         days = version.read(version.record.get("main_table", "days"))
-    if "splits_in_order" in days.columns:
-        days = days.where("splits_in_order").drop("splits_in_order")
+        if "unused_files" in version.record["tables"]:
+            days = days.join(version.read("unused_files"), "file_id", "left_anti")
     require_columns(days, required, location)
     return days
 
@@ -87,3 +97,12 @@ def read_calendar(spark: SparkSession, location: str) -> DataFrame:
         calendar = read_parquet(spark, location, schemas.CALENDAR_DAYS)
     require_sound_calendar(calendar)
     return calendar
+
+
+def _is_csv(spark: SparkSession, locations: Locations) -> bool:
+    return any(source.is_named or holds_csv(spark, source.path) for source in sources(locations))
+
+
+def _read_tables(spark: SparkSession, locations: Locations, schema: StructType) -> DataFrame:
+    tables = [read_parquet(spark, source.path, schema) for source in sources(locations)]
+    return reduce(DataFrame.union, tables)
