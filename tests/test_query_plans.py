@@ -3,8 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
+from tillcast.models.features import FEATURES, model_inputs, training_rows
+from tillcast.models.forecaster import training_totals
+from tillcast.models.tree import binned_cells
+from tillcast.plans.prepare import assessed
 from tillcast.queries.catalog import find_query
+from tillcast.schemas import BUDGET
 from tillcast.sources.csv_uploads import check_structure
 from tillcast.sources.tables import load_table
 
@@ -24,6 +31,7 @@ SHUFFLES = {
     "split_overlap": 1,
     "holdout_check": 1,
     "approx_training_medians": 1,
+    "rolling_mae": 1,
     "cleaning_stats": 2,
     "feature_matrix": 2,
     "reconcile_totals": 2,
@@ -76,3 +84,50 @@ def test_a_filter_on_file_status_does_not_parse_files_again(spark, sample_dir, p
     checked = check_structure(load_table(spark, sample_dir, "order_files"))
     filtered, whole = plan_of(checked.where("status != 'ok'")), plan_of(checked)
     assert filtered.count("regexp_extract_all") == whole.count("regexp_extract_all")
+
+
+def test_extremes_sort_only_rows_that_are_already_aggregated(plan_of):
+    nodes = re.findall(r"Sort|HashAggregate", plan_of("monthly_extremes"))
+    assert nodes[-2:] == ["HashAggregate"] * 2
+
+
+def test_only_rejected_datasets_are_parsed_again(spark, sample_dir, plan_of):
+    with assessed(load_table(spark, sample_dir, "raw_daily_orders"), None) as (_, rejected):
+        below_the_join = plan_of(rejected).split("LeftSemi")[1].split("FileScan")[0]
+    assert "RLIKE" not in below_the_join
+
+
+def test_days_with_several_amounts_reach_the_tree_solver_unshuffled(spark, sample_dir, plan_of):
+    features, edges = (*FEATURES, "other"), {BUDGET: [500.0], "other": [1.0]}
+    days = load_table(spark, sample_dir, "daily_orders").withColumn("other", F.col("shop_id") / 7)
+    totals = training_totals(training_rows(days, features), features)
+    cells = binned_cells(totals, model_inputs(features, dict.fromkeys(edges, 0.0)), edges)
+    assert not re.search("Exchange|Sort", plan_of(cells))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("train_and_freeze_models", "daily_orders", 1),
+        ("quarterly_retrain_backtest", "daily_orders", 2),
+        ("score_plans", "day_plans", 1),
+    ],
+)
+def test_jobs_do_not_scan_their_large_table_again_and_again(
+    spark, awkward_dir, monkeypatch, name, table, scans
+):
+    size = load_table(spark, awkward_dir, table).count()
+    read, parquet = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def read_counted(reader, path):
+        rows = parquet(reader, path)
+        return rows.mapInArrow(counting, rows.schema) if table in path else rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_counted)
+    find_query(name)(spark, awkward_dir).collect()
+    assert read.value == scans * size

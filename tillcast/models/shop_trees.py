@@ -10,7 +10,7 @@ steps.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from tillcast.schemas import DOUBLE, INT, LONG, schema_of
 
 SHOP_TREES = schema_of(
     shop_id=LONG,
+    baseline=DOUBLE,
     fills=ArrayType(DOUBLE),
     inputs=ArrayType(INT),
     thresholds=ArrayType(DOUBLE),
@@ -47,7 +48,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def fit_shop_trees(
     training: DataFrame, features: Sequence[str] = FEATURES, max_depth: int = CHOSEN_DEPTH
 ) -> DataFrame:
-    """One exact least-squares tree per shop. A null amount becomes the shop's own median."""
+    """Each shop's median count and exact least-squares tree; null amounts get its own median."""
     check_features(features)
     inputs = _unfilled_inputs(features)
     names, amounts, layout = list(inputs), len(amounts_among(features)), to_arrow_schema(SHOP_TREES)
@@ -59,8 +60,9 @@ def fit_shop_trees(
             unknown = np.isnan(values[at])
             fills[at] = 0.0 if unknown.all() else np.median(values[at, ~unknown])
             values[at, unknown] = fills[at]
-        tree = grow_tree(values, days[TARGET].to_numpy(), max_depth)
-        return pa.table([days["shop_id"][:1], [fills], *[[part] for part in tree]], schema=layout)
+        counts = days[TARGET].to_numpy()
+        parts = np.median(counts), fills, *grow_tree(values, counts, max_depth)
+        return pa.table([days["shop_id"][:1], *[[part] for part in parts]], schema=layout)
 
     encoded = training.select("shop_id", TARGET, *named(inputs))
     return encoded.groupBy("shop_id").applyInArrow(fit_shop, SHOP_TREES)
@@ -72,16 +74,35 @@ def score_with_shop_trees(
     features: Sequence[str] = FEATURES,
     max_depth: int = CHOSEN_DEPTH,
 ) -> DataFrame:
-    """Add ``tree_pred`` for the shops that have a tree. Features and depth are those of the fit."""
+    """Add ``baseline_pred`` and ``tree_pred`` for the shops that have a tree.
+
+    The features are those of the fit, and the depth is at most that of the fit.
+    """
+    return score_at_depths(days, trees, features, {"tree_pred": max_depth})
+
+
+def score_at_depths(
+    days: DataFrame, trees: DataFrame, features: Sequence[str], depths: Mapping[str, int]
+) -> DataFrame:
+    """Add ``baseline_pred``, and under each name the forecast of the tree cut to that depth."""
     values = F.array(*_unfilled_inputs(features).values())
     rows = with_day_of_week(days.join(trees, "shop_id"))
-    rows = rows.withColumns({"values": values, "node": F.lit(0)})
-    tested = F.get("inputs", "node")
-    value = F.coalesce(F.get("values", tested), F.get("fills", tested))
-    goes_up = (value > F.get("thresholds", "node")).cast("int")
-    for _ in range(max_depth):
-        rows = rows.withColumn("node", 2 * F.col("node") + 1 + goes_up)
-    return rows.select(*days.columns, F.get("means", "node").alias("tree_pred"))
+    rows = rows.withColumns({"values": values, "node_0": F.lit(0)})
+    for level in range(max(depths.values())):
+        node = F.col(f"node_{level}")
+        tested = F.get("inputs", node)
+        value = F.coalesce(F.get("values", tested), F.get("fills", tested))
+        goes_up = (value > F.get("thresholds", node)).cast("int")
+        rows = rows.withColumn(f"node_{level + 1}", 2 * node + 1 + goes_up)
+    forecasts = {name: F.get("means", F.col(f"node_{depth}")) for name, depth in depths.items()}
+    return rows.select(*days.columns, F.col("baseline").alias("baseline_pred"), *named(forecasts))
+
+
+def cut_to(trees: DataFrame, depth: int) -> DataFrame:
+    """The top levels of the trees. Growth is greedy, so these are the trees of that depth."""
+    inner = 2**depth - 1
+    lengths = {"inputs": inner, "thresholds": inner, "means": 2 * inner + 1}
+    return trees.withColumns({name: F.slice(name, 1, length) for name, length in lengths.items()})
 
 
 def grow_tree(

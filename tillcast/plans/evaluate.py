@@ -1,24 +1,25 @@
 """Jobs that use frozen models and issued forecasts. None of them fits anything."""
 
-import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import schemas
-from tillcast.execution import run_together, small_table
+from tillcast.execution import run_together, small_table, timed
 from tillcast.functions.periods import DEFAULT_PERIODS, Periods
 from tillcast.models import planning
-from tillcast.models.features import TARGET, in_splits, labelled
+from tillcast.models.features import TARGET, in_splits, labelled, stored_columns, with_split
 from tillcast.models.forecaster import load_frozen
 from tillcast.operators import forecast_errors, ledger
-from tillcast.plans.train import ledger_table, read_days
+from tillcast.operators.acceptance import ANY_SIZE, Sizes, require_sizes
+from tillcast.plans.selection import forecast_with_choices
+from tillcast.plans.train import apply_shop_trees, ledger_table, read_days
 from tillcast.schemas import DAY_KEY
 from tillcast.sources.inputs import read_history
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import read_parquet
-from tillcast.sources.versions import Version, publish
+from tillcast.sources.versions import Version, current, publish
 
 FORECAST_COLUMNS = (
     "forecast_date",
@@ -38,28 +39,36 @@ def evaluate_frozen_models(
     allow_gaps: bool = False,
     data_version: str = ledger.DATA_VERSION,
     periods: Periods = DEFAULT_PERIODS,
+    sizes: Sizes = ANY_SIZE,
 ) -> Version:
     """Score the test days with the frozen models and replace the ledger's test rows.
 
     A shop with an unknown count on a test day is refused whole, unless ``allow_gaps`` says to leave
     out just those days. Publishes ``predictions``, ``summary`` (both errors and the improvement)
-    and ``refused_shops`` under ``<reports>/test``.
+    and ``refused_shops`` under ``<reports>/test``; shops with disordered splits are always refused.
+    A test split that is not of the expected size stops the run before any day is scored.
     """
     frozen = load_frozen(spark, model)
-    days = in_splits(read_days(spark, data, frozen.features), "test", periods=periods)
+    days = read_days(spark, data, frozen.features, keep_disordered=True)
+    require_sizes(with_split(days, periods), sizes, ("test",))
+    days = in_splits(days, "test", periods=periods)
     with publish(spark, f"{reports}/test") as run:
-        gaps = days.where(F.col(TARGET).isNull() & F.lit(not allow_gaps))
-        refused = run.write(
-            "refused_shops", gaps.groupBy("shop_id").agg(F.count("*").alias("missing_orders"))
-        )
+        gap = F.col(TARGET).isNull()
+        unfit = days.where((gap & F.lit(not allow_gaps)) | ~F.col("splits_in_order"))
+        refused = unfit.groupBy("shop_id", "splits_in_order")
+        refused = run.write("refused_shops", refused.agg(F.count_if(gap).alias("missing_orders")))
         scored = frozen.score(labelled(days).join(refused, "shop_id", "left_anti"))
 
+        def measure(name: str) -> DataFrame:
+            errors = forecast_errors.model_errors(scored, [], [name])
+            rows, seconds = timed(errors.collect)()
+            errors = small_table(spark, [row.asDict() for row in rows], errors.schema)
+            depth = frozen.max_depth
+            return ledger.frozen_model_entries(errors, data_version, depth, round(seconds, 6))
+
         def write_scores() -> DataFrame:
-            started = time.perf_counter()
-            errors = forecast_errors.model_errors(scored, [])
-            measured = small_table(spark, [row.asDict() for row in errors.collect()], errors.schema)
-            seconds = round(time.perf_counter() - started, 6)
-            entries = ledger.frozen_model_entries(measured, data_version, frozen.max_depth, seconds)
+            measuring = [partial(measure, name) for name in forecast_errors.MODELS]
+            entries = DataFrame.union(*run_together(spark, *measuring))
             summary = ledger.improvement_over_baseline(entries, frozen.max_depth)
             run.write("summary", summary.drop("shop_id"))
             return entries
@@ -104,12 +113,32 @@ def score_plans(spark: SparkSession, plans: str, model: str, output: str) -> Ver
     frozen = load_frozen(spark, model)
     requests = read_parquet(spark, plans, schemas.DAY_PLANS).distinct()
     answers = planning.forecast_plans(requests, frozen)
-    rejected = answers.where(~planning.is_valid()).drop(*FORECAST_COLUMNS)
     with publish(spark, output) as run:
+        run.write("answers", answers.withColumn("valid", planning.is_valid()), "valid")
+        run.name_part("forecasts", "answers", "valid", answers.columns)
+        asked = answers.drop(*FORECAST_COLUMNS).columns
+        run.name_part("rejected_plans", "answers", "NOT valid", asked)
+    return run
+
+
+def score_shops(spark: SparkSession, data: str, model: str, output: str) -> Version:
+    """Forecast days with the models that were saved or chosen for each shop; no count is needed.
+
+    Publishes ``forecasts`` and ``shops_without_model``.
+    """
+    frozen = current(spark, model)
+    needed = [name for name in stored_columns(frozen.record["features"]) if name != TARGET]
+    days = read_history(spark, data, needed)
+    if "choices" in frozen.record["tables"]:
+        forecasts = forecast_with_choices(days, model)
+    else:
+        forecasts = apply_shop_trees(days, model).withColumn("forecast", F.col("tree_pred"))
+    unknown = days.select("shop_id").distinct().join(frozen.read("trees"), "shop_id", "left_anti")
+    with publish(spark, output, main_table="forecasts") as run:
         run_together(
             spark,
-            lambda: run.write("forecasts", answers.where(planning.is_valid())),
-            lambda: run.write("rejected_plans", rejected),
+            lambda: run.write("forecasts", forecasts),
+            lambda: run.write("shops_without_model", unknown),
         )
     return run
 

@@ -1,16 +1,15 @@
 """Jobs that fit models and freeze them. Days after the training period never shape a model."""
 
-import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import schemas
 from tillcast.errors import IntegrityError
-from tillcast.execution import run_together, small_table
+from tillcast.execution import cached, run_together, small_table, timed
 from tillcast.functions.measures import abs_error
 from tillcast.functions.periods import DEFAULT_PERIODS, Periods
 from tillcast.functions.shaping import rows_of
@@ -25,20 +24,44 @@ from tillcast.models.features import (
     with_day_of_week,
     with_split,
 )
-from tillcast.models.forecaster import Forecaster, fit_forecaster, freeze, load_frozen
+from tillcast.models.forecaster import (
+    Forecaster,
+    fit_forecaster,
+    fit_on_totals,
+    freeze,
+    load_frozen,
+    training_totals,
+)
 from tillcast.operators import forecast_errors, ledger
+from tillcast.operators.acceptance import ANY_SIZE, Sizes, require_sizes
 from tillcast.operators.forecast_errors import MODELS, PREDICTION_TOLERANCE
+from tillcast.operators.splits import with_split_order
 from tillcast.sources.inputs import read_history
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.versions import Version, current, publish
 
 FIRST_RETRAINING = date(2024, 4, 1)
+_COMPARED_SPLITS = ("train", "validation")
+
 
+def read_days(
+    spark: SparkSession, data: str, features: Sequence[str], keep_disordered: bool = False
+) -> DataFrame:
+    """The days to model, once the features are known not to leak and to be in the data.
 
-def read_days(spark: SparkSession, data: str, features: Sequence[str]) -> DataFrame:
-    """The days to model, once the features are known not to leak and to be in the data."""
+    Shops whose filed splits overlap or are out of order would leak. They are left out, or with
+    ``keep_disordered`` only marked by ``splits_in_order``.
+    """
     check_features(features)
-    return read_history(spark, data, stored_columns(features))
+    days = _with_order(read_history(spark, data, stored_columns(features)))
+    return days if keep_disordered else days.where("splits_in_order")
+
+
+def shops_without_model(spark: SparkSession, data: str, models: DataFrame) -> DataFrame:
+    """The shops of the data that ``models`` lacks, each with the ``reason``."""
+    reason = F.when(F.every("splits_in_order"), "no_training_days").otherwise("splits_out_of_order")
+    days = _with_order(read_history(spark, data, schemas.DAY_KEY))
+    return days.groupBy("shop_id").agg(reason.alias("reason")).join(models, "shop_id", "left_anti")
 
 
 def ledger_table(spark: SparkSession, reports: str) -> KeyedTable:
@@ -54,31 +77,41 @@ def train_models(
     features: Sequence[str] = FEATURES,
     data_version: str = ledger.DATA_VERSION,
     periods: Periods = DEFAULT_PERIODS,
+    sizes: Sizes = ANY_SIZE,
 ) -> Version:
     """Fit the baseline and trees of depth 3 and 5, compare them on validation days, and freeze.
 
     Depth 3 is frozen even if depth 5 scores better, because its rules can be read. The model only
     becomes current after its medians are confirmed and a reloaded copy has predicted the same.
-    Replaces the ledger ``<reports>/metrics``, and publishes the CSV reports ``predictions`` and
-    ``worst_errors`` under ``<reports>/validation``.
+    After it come the CSV reports ``predictions`` and ``worst_errors``, with ``disordered_shops``,
+    under ``<reports>/validation``, and last the ledger ``<reports>/metrics``. A shop whose train or
+    validation split is not of the expected size stops the run before any fit.
     """
-    days = read_days(spark, data, features)
-    training = training_rows(days, features, periods)
-    deepest = fit_forecaster(training, features, ledger.COMPARED_DEPTH)
-    chosen = deepest.cut_to(ledger.CHOSEN_DEPTH)
-    seen = labelled(in_splits(days, "train", "validation", periods=periods))
-    validation = chosen.score(labelled(in_splits(days, "validation", periods=periods)))
-    with publish(spark, model) as frozen, publish(spark, f"{reports}/validation") as run:
-        forecaster.write_model(frozen, chosen)
-        entries, *_ = run_together(
-            spark,
-            lambda: _compare(seen, chosen, deepest, forecaster.read_model(frozen)),
-            lambda: forecaster.confirm_medians(chosen, training),
-            lambda: run.export("predictions", forecast_errors.prediction_table(validation)),
-            lambda: run.export("worst_errors", forecast_errors.worst_errors(validation)),
-        )
-        versioned = entries.withColumn("data_version", F.lit(data_version))
-        ledger_table(spark, reports).replace(versioned)
+    days = read_days(spark, data, features, keep_disordered=True)
+    require_sizes(with_split(days, periods), sizes, _COMPARED_SPLITS)
+    disordered = days.where(~F.col("splits_in_order")).select("shop_id").distinct()
+    seen = labelled(in_splits(days.where("splits_in_order"), *_COMPARED_SPLITS, periods=periods))
+    needed = {*stored_columns(features), *FEATURES, "split"}
+    with cached(seen.select([name for name in seen.columns if name in needed])) as seen:
+        training, validation = (seen.where(F.col("split") == split) for split in _COMPARED_SPLITS)
+        with cached(training_totals(training, features)) as totals:
+            totals.count()
+            depths = ledger.CHOSEN_DEPTH, ledger.COMPARED_DEPTH
+            chosen, deeper = fit_on_totals(totals, features, depths)
+        # The inner block commits first, so no report can describe a model that is not in force.
+        with publish(spark, f"{reports}/validation") as run, publish(spark, model) as frozen:
+            forecaster.write_model(frozen, chosen)
+            with cached(chosen.score(validation)) as scored:
+                _require_same_predictions(scored, forecaster.read_model(frozen))
+                entries, *_ = run_together(
+                    spark,
+                    lambda: _measure(seen, chosen, deeper),
+                    lambda: forecaster.confirm_medians(chosen, training),
+                    lambda: run.export("predictions", forecast_errors.prediction_table(scored)),
+                    lambda: run.export("worst_errors", forecast_errors.worst_errors(scored)),
+                    lambda: run.export("disordered_shops", disordered),
+                )
+    ledger_table(spark, reports).replace(entries.withColumn("data_version", F.lit(data_version)))
     return run
 
 
@@ -124,7 +157,7 @@ def train_shop_trees(
 
 
 def apply_shop_trees(days: DataFrame, model: str) -> DataFrame:
-    """Add ``tree_pred`` from the trees that :func:`train_shop_trees` saved, fitting nothing."""
+    """Add ``baseline_pred`` and ``tree_pred`` from each shop's saved models, fitting nothing."""
     frozen = current(days.sparkSession, model)
     features, max_depth = frozen.record["features"], frozen.record["max_depth"]
     return shop_trees.score_with_shop_trees(days, frozen.read("trees"), features, max_depth)
@@ -139,20 +172,22 @@ def backtest_quarterly(
 ) -> DataFrame:
     """Replay quarterly retraining: refit on all earlier days, then score the quarter that follows.
 
-    Each quarter's models are frozen under ``<models>/quarter=<first day>``.
+    The history is reduced to totals per quarter once, and every fit starts from those. Each
+    quarter's models are frozen under ``<models>/quarter=<first day>``.
     """
     quarter = F.col("quarter_start")
     days = with_day_of_week(labelled(read_days(spark, data, features)))
     days = days.withColumn("quarter_start", F.trunc("order_date", "quarter"))
-    present = sorted(start for (start,) in days.select(quarter).distinct().collect())
-    starts = [start for start in present[1:] if start >= first_quarter]
+    with cached(training_totals(days, features, by=["quarter_start"])) as totals:
+        present = sorted(start for (start,) in totals.select(quarter).distinct().collect())
+        starts = [start for start in present[1:] if start >= first_quarter]
 
-    def retrain(start: date) -> Forecaster:
-        fitted = fit_forecaster(days.where(F.col("order_date") < F.lit(start)), features)
-        freeze(spark, fitted, f"{models}/quarter={start}")
-        return fitted
+        def retrain(start: date) -> Forecaster:
+            (fitted,) = fit_on_totals(totals.where(quarter < F.lit(start)), features)
+            freeze(spark, fitted, f"{models}/quarter={start}")
+            return fitted
 
-    fits = dict(zip(starts, run_together(spark, *[partial(retrain, start) for start in starts])))
+        fits = dict(zip(starts, run_together(spark, *[partial(retrain, day) for day in starts])))
 
     def of_quarter(value: Callable[[Forecaster], Column | int], kind: str) -> Column:
         cases = [F.when(quarter == F.lit(start), value(fitted)) for start, fitted in fits.items()]
@@ -174,44 +209,44 @@ def backtest_quarterly(
     )
 
 
-def _compare(
-    days: DataFrame, chosen: Forecaster, deepest: Forecaster, reloaded: Forecaster
-) -> DataFrame:
-    """Ledger rows for the three models on each split of ``days``; fails if ``reloaded`` differs.
+def _with_order(days: DataFrame) -> DataFrame:
+    """Make sure of ``splits_in_order``. Splits that follow from the dates are always in order."""
+    if "splits_in_order" in days.columns:
+        return days
+    if "split" in days.columns:
+        return with_split_order(days)
+    return days.withColumn("splits_in_order", F.lit(True))
 
-    One pass scores every model, so all rows carry the time of that pass.
-    """
-    candidates = {
-        ("baseline", ledger.BASELINE_PARAMETERS): "baseline_pred",
-        ("tree", ledger.tree_parameters(chosen.max_depth)): "tree_pred",
-        ("tree", ledger.tree_parameters(deepest.max_depth)): "deep_pred",
-    }
-    unchanged = (F.col("baseline_pred") == reloaded.baseline_prediction()) & (
-        F.col("tree_pred") == reloaded.tree_prediction()
-    )
-    errors = F.array(*[F.avg(abs_error(column)) for column in candidates.values()])
-    started = time.perf_counter()
-    splits: list[Row] = (
-        chosen.score(days)
-        .withColumn("deep_pred", deepest.tree_prediction())
-        .groupBy("split")
-        .agg(F.count("*").alias("days"), errors.alias("errors"), F.every(unchanged).alias("same"))
-        .collect()
+
+def _require_same_predictions(scored: DataFrame, reloaded: Forecaster) -> None:
+    changed = (F.col("baseline_pred") != reloaded.baseline_prediction()) | (
+        F.col("tree_pred") != reloaded.tree_prediction()
     )
-    seconds = time.perf_counter() - started
-    if not all(split.same for split in splits):
+    if not scored.where(changed).isEmpty():
         raise IntegrityError("the reloaded models do not predict what the fitted ones do")
-    entries = [
-        {
+
+
+def _measure(days: DataFrame, chosen: Forecaster, deeper: Forecaster) -> DataFrame:
+    """Ledger rows for the three models on each split. Each is scored, and timed, on its own."""
+
+    def entry(name: str, fitted: Forecaster, split: str) -> dict:
+        is_tree = name == "tree"
+        prediction = fitted.tree_prediction() if is_tree else fitted.baseline_prediction()
+        scored = days.where(F.col("split") == split).withColumn("prediction", prediction)
+        errors = scored.agg(F.count("*"), F.avg(abs_error("prediction")))
+        ((count, error),), seconds = timed(errors.collect)()
+        depth = ledger.tree_parameters(fitted.max_depth)
+        return {
             "model": name,
-            "parameters": parameters,
-            "split": split["split"],
-            "mae": round(error, 4),
-            "evaluated_days": split.days,
-            "fit_time_seconds": round(deepest.fit_seconds[name], 6),
+            "parameters": depth if is_tree else ledger.BASELINE_PARAMETERS,
+            "split": split,
+            "mae": round(error or 0.0, 4),
+            "evaluated_days": count,
+            "fit_time_seconds": round(fitted.fit_seconds[name], 6),
             "predict_time_seconds": round(seconds, 6),
         }
-        for split in splits
-        for (name, parameters), error in zip(candidates, split.errors)
-    ]
+
+    candidates = ("baseline", chosen), ("tree", chosen), ("tree", deeper)
+    actions = [partial(entry, *model, split) for model in candidates for split in _COMPARED_SPLITS]
+    entries = [row for row in run_together(days.sparkSession, *actions) if row["evaluated_days"]]
     return small_table(days.sparkSession, entries, schemas.METRICS_LEDGER)
