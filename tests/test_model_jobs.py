@@ -14,8 +14,9 @@ from tillcast.models import forecaster
 from tillcast.models.features import FEATURES, training_rows
 from tillcast.models.group_statistics import encode_days
 from tillcast.models.linear import fit_linear
-from tillcast.plans import evaluate, full_run, train
+from tillcast.plans import evaluate, full_run, selection, shop_run, train
 from tillcast.schemas import BUDGET
+from tillcast.sources import files
 from tillcast.sources.versions import current, find_current
 from tillcast.streaming.requests import answer_plans
 
@@ -59,6 +60,8 @@ def test_leaking_features_are_refused_before_any_data_is_read(spark, column):
         lambda: forecaster.fit_forecaster(None, features),
         lambda: train.train_models(spark, "absent", "absent", "absent", features),
         lambda: train.train_shop_trees(spark, "absent", "absent", features),
+        lambda: shop_run.train_shop_models(spark, "absent", "absent", "absent", features),
+        lambda: selection.select_models(spark, "absent", "absent", "absent", features),
         lambda: full_run.run_all_stages(spark, "absent", "absent", "absent", features=features),
     ]
     for attempt in attempts:
@@ -74,6 +77,8 @@ def test_absent_data_columns_and_models_are_errors(spark, tmp_path, history, awk
         lambda: train.train_models(spark, nowhere, nowhere, nowhere),
         lambda: evaluate.evaluate_frozen_models(spark, history, nowhere, nowhere),
         lambda: evaluate.score_plans(spark, plans, nowhere, nowhere),
+        lambda: evaluate.score_shops(spark, history, nowhere, nowhere),
+        lambda: shop_run.evaluate_shop_models(spark, history, nowhere, nowhere),
         lambda: answer_plans(spark, plans, nowhere, nowhere),
     ):
         with pytest.raises(FileNotFoundError):
@@ -88,7 +93,8 @@ def test_training_freezes_depth_three_and_writes_its_reports(spark, trained):
     timed = ledger.where(
         "data_version = 'v1' AND fit_time_seconds > 0 AND predict_time_seconds > 0"
     )
-    assert timed.count() == 6
+    assert timed.select("predict_time_seconds").distinct().count() == 6
+    assert timed.select("fit_time_seconds").distinct().count() == 3
     validation = current(spark, f"{reports}/validation")
     predictions = validation.read("predictions").toPandas()
     worst = validation.read("worst_errors").toPandas()
@@ -135,12 +141,32 @@ def test_an_altered_model_is_refused(spark, trained, change, error):
 
 def test_a_model_with_a_wrong_median_is_not_frozen(spark, history, trained, tmp_path, monkeypatch):
     wrong = replace(forecaster.load_frozen(spark, trained[0]), fills={BUDGET: 1.0})
-    monkeypatch.setattr(train, "fit_forecaster", lambda *_: wrong)
+    monkeypatch.setattr(train, "fit_on_totals", lambda *_: [wrong, wrong])
     with pytest.raises(IntegrityError, match="not the training median"):
         train.train_models(spark, history, str(tmp_path / "model"), str(tmp_path / "reports"))
     assert find_current(spark, str(tmp_path / "model")) is None
 
 
+@pytest.mark.parametrize("stopped", ["model", "validation", "metrics"])
+def test_a_stop_never_leaves_new_metrics_beside_an_old_model(
+    spark, history, trained, monkeypatch, stopped
+):
+    model, reports = trained
+    write_json = files.write_json
+
+    def stop_at_commit(spark, location, document):
+        if location.endswith(f"/{stopped}/version=2/_committed.json"):
+            raise ConnectionError
+        write_json(spark, location, document)
+
+    monkeypatch.setattr(files, "write_json", stop_at_commit)
+    with pytest.raises(ConnectionError):
+        train.train_models(spark, history, model, reports)
+    outputs = model, f"{reports}/validation", f"{reports}/metrics"
+    numbers = [current(spark, location).number for location in outputs]
+    assert numbers == sorted(numbers, reverse=True)
+
+
 def test_reproduction_fails_once_the_training_days_differ(spark, history, trained):
     assert run("reproduce", data=history, model=trained[0]) == 0
     assert run("reproduce", data=history, model=trained[0], validation_start="2024-06-01") == 1

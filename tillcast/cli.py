@@ -12,18 +12,32 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.errors import IntegrityError
-from tillcast.functions.periods import DEFAULT_PERIODS, Periods
+from tillcast.functions.periods import DEFAULT_PERIODS, SPLITS, Periods
 from tillcast.models.forecaster import load_frozen
 from tillcast.models.planning import forecast_day
-from tillcast.plans import evaluate, full_run, load, prepare, report, train
+from tillcast.operators.acceptance import Sizes
+from tillcast.plans import (
+    evaluate,
+    full_run,
+    gate,
+    load,
+    prepare,
+    report,
+    selection,
+    shop_run,
+    train,
+)
 from tillcast.queries.catalog import all_queries, find_query
 from tillcast.session import build_session
-from tillcast.sources.keyed_table import compact
-from tillcast.sources.versions import Version, publish, superseded
+from tillcast.sources.filing import Locations
+from tillcast.sources.keyed_table import KeyedTable, compact
+from tillcast.sources.versions import Version, current, publish, superseded
 from tillcast.streaming import deliveries, forecasts, reports, requests
 from tillcast.streaming.runner import Pace
 
@@ -57,9 +71,44 @@ def require_reproducible(
         raise IntegrityError("a fresh fit does not reproduce the frozen models")
 
 
+def show_answers(
+    spark: SparkSession,
+    history: str,
+    calendar: str,
+    output: str,
+    periods: Periods = DEFAULT_PERIODS,
+) -> Version:
+    """Answer the ten standard questions about every shop's training days.
+
+    Shows the first rows of each answer under its title, and publishes them whole as the tables
+    ``question_1`` to ``question_10``.
+    """
+    run = report.answer_standard_questions(spark, history, calendar, output, periods)
+    for title, answer in report.read_answers(run).items():
+        print(title)
+        answer.show(truncate=False)
+    return run
+
+
+def export_table(spark: SparkSession, location: str, output: str, table: str = "rows") -> Version:
+    """Copy a published table, such as test predictions or the ledger, to headed CSV."""
+    version = current(spark, location)
+    is_keyed = "key" in version.record
+    rows = KeyedTable.open(spark, location).read() if is_keyed else version.read(table)
+    lists = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    with publish(spark, output, main_table=table) as run:
+        run.export(table, rows.withColumns(lists))
+    return run
+
+
+def _size(text: str) -> int | None:
+    return None if text == "any" else int(text)
+
+
 JOBS: dict[str, Callable[..., Any]] = {
     "prepare": prepare.prepare_datasets,
     "prepare-uploads": prepare.prepare_uploads,
+    "gate": gate.gate_deliveries,
     "scan-uploads": prepare.scan_uploads,
     "clean-leniently": prepare.clean_training_leniently,
     "add-weekday": prepare.add_weekday,
@@ -70,9 +119,11 @@ JOBS: dict[str, Callable[..., Any]] = {
     "merge": load.merge_deliveries,
     "explore": report.explore_training_data,
     "report": report.export_reports,
-    "questions": report.answer_standard_questions,
+    "questions": show_answers,
     "train": train.train_models,
     "train-shops": train.train_shop_trees,
+    "score-shops": evaluate.score_shops,
+    "select": selection.select_models,
     "backtest": train.backtest_quarterly,
     "reproduce": require_reproducible,
     "test": evaluate.evaluate_frozen_models,
@@ -80,26 +131,34 @@ JOBS: dict[str, Callable[..., Any]] = {
     "score": evaluate.score_plans,
     "forecast-day": forecast_one_day,
     "run-all": full_run.run_all_stages,
+    "shop-run": shop_run.run_shop_stages,
+    "shop-train": shop_run.train_shop_models,
+    "shop-test": shop_run.evaluate_shop_models,
+    "shop-report": report.export_shop_reports,
     "stream-ingest": deliveries.ingest_days,
     "stream-defects": deliveries.monitor_defects,
     "stream-reports": reports.maintain_reports,
     "stream-plans": requests.answer_plans,
     "stream-errors": forecasts.follow_errors,
     "query": run_query,
+    "to-csv": export_table,
     "compact": compact,
     "superseded": superseded,
 }
 
+_LOCATIONS_HELP = "a table, or CSV files and folders, which may be named: a.csv@shop=7,split=test"
 # Parameters that are not plain text.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "allow_gaps": {"action": "store_true"},
     "budget": {"type": float},
+    "expected_days": {"type": _size, "nargs": len(SPLITS), "metavar": SPLITS},
+    "expected_known": {"type": _size, "nargs": len(SPLITS), "metavar": SPLITS},
     "features": {"nargs": "+"},
     "files_per_batch": {"type": int},
     "first_quarter": {"type": date.fromisoformat},
+    "latest_only": {"action": "store_true"},
     "max_depth": {"type": int},
     "promo": {"type": int},
-    "start_at": {"choices": full_run.STAGES},
     "stop_on_fault": {"action": "store_true"},
     "test_start": {"type": date.fromisoformat},
     "validation_start": {"type": date.fromisoformat},
@@ -108,6 +167,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 _OBJECTS = {
     "periods": (Periods, ("validation_start", "test_start")),
     "pace": (Pace, ("every", "files_per_batch")),
+    "sizes": (Sizes, ("expected_days", "expected_known")),
 }
 
 
@@ -123,7 +183,7 @@ def main(argv: Sequence[str] | None = None) -> int:
                 arguments[name] = kind(**{field: arguments.pop(field) for field in fields})
         spark = SparkSession.getActiveSession() or build_session(f"tillcast {command}")
         _show(JOBS[command](spark, **arguments))
-    except (OSError, ValueError, PySparkException) as error:
+    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"tillcast {command}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -145,6 +205,8 @@ def _parser() -> argparse.ArgumentParser:
             if name in _OBJECTS:
                 for field in _OBJECTS[name][1]:
                     _add_option(options, field, getattr(parameter.default, field))
+            elif parameter.annotation == Locations:
+                options.add_argument(f"--{name}", nargs="+", required=True, help=_LOCATIONS_HELP)
             else:
                 _add_option(options, name, parameter.default)
     return parser

@@ -20,10 +20,17 @@ from tillcast.models.features import (
 from tillcast.models.forecaster import fit_forecaster, load_frozen
 from tillcast.models.linear import fit_linear
 from tillcast.models.rules import rule_table
-from tillcast.operators.ledger import CHOSEN_DEPTH, COMPARED_DEPTH, tree_parameters
+from tillcast.operators.ledger import (
+    BASELINE_PARAMETERS,
+    CHOSEN_DEPTH,
+    COMPARED_DEPTH,
+    tree_parameters,
+)
 from tillcast.operators.series import with_recent_average
 from tillcast.plans import evaluate, train
 from tillcast.plans.full_run import run_all_stages
+from tillcast.plans.selection import select_models
+from tillcast.plans.shop_run import run_shop_stages
 from tillcast.queries.frozen_model import freeze_on_history
 from tillcast.schemas import BOOLEAN, BUDGET, DAY_KEY, DOUBLE, LONG, TEXT, schema_of
 from tillcast.sources.files import checkpointed, work_folder
@@ -105,7 +112,7 @@ def recent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = _days(spark, data_dir).select(*DAY_KEY, "promo", BUDGET, TARGET)
     days = checkpointed(with_recent_average(needed))
     training = training_rows(days, features)
-    model = fit_forecaster(training, features, fill_from={"recent_avg": TARGET})
+    model = fit_forecaster(training, features, filled_by_baseline=["recent_avg"])
     return model.score(days).select(*DAY_KEY, TARGET, "recent_avg", "tree_pred")
 
 
@@ -164,6 +171,25 @@ def raw_to_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return frozen.select("model", "split", "evaluated_days", "mae")
 
 
+def csv_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of each shop's own models per split, after a run from its uploads to CSV files."""
+    inputs = table_paths(data_dir, "order_files", "calendar_days")
+    ledger = run_shop_stages(spark, *inputs, work_folder(spark, "shop-run"))
+    models = {"baseline": BASELINE_PARAMETERS}
+    models |= {f"depth{depth}": tree_parameters(depth) for depth in (CHOSEN_DEPTH, COMPARED_DEPTH)}
+    errors = [
+        F.max(F.when(F.col("parameters") == parameters, F.col("mae"))).alias(f"{name}_mae")
+        for name, parameters in models.items()
+    ]
+    return ledger.groupBy("shop_id", "split", "evaluated_days").agg(*errors)
+
+
+def select_shop_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model that wins each shop's validation days, and how it then does on its test days."""
+    folder, inputs = work_folder(spark, "selection"), table_paths(data_dir, "daily_orders")
+    return select_models(spark, *inputs, f"{folder}/model", f"{folder}/reports").read("scores")
+
+
 def reproduce_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a fresh fit predicts the same as the saved and reloaded models."""
     try:
@@ -177,9 +203,7 @@ def score_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plan's status and, if it is valid, its forecast by the frozen model."""
     model, output = freeze_on_history(spark, data_dir), work_folder(spark, "plans")
     run = evaluate.score_plans(spark, *table_paths(data_dir, "day_plans"), model, output)
-    forecasts, rejected = run.read("forecasts"), run.read("rejected_plans")
-    answers = forecasts.unionByName(rejected, allowMissingColumns=True)
-    return answers.select("plan_id", "status", *evaluate.FORECAST_COLUMNS)
+    return run.read("answers").select("plan_id", "status", *evaluate.FORECAST_COLUMNS)
 
 
 def plan_flags(spark: SparkSession, data_dir: str) -> DataFrame:

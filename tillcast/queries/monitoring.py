@@ -6,7 +6,7 @@ from tillcast.functions.periods import DEFAULT_PERIODS, SPLITS
 from tillcast.models import planning
 from tillcast.models.features import in_splits
 from tillcast.models.group_statistics import learn_shop_encodings
-from tillcast.operators import drift, forecast_errors, ledger
+from tillcast.operators import costs, drift, forecast_errors, ledger
 from tillcast.plans.evaluate import record_test_scores
 from tillcast.sources.files import work_folder
 from tillcast.sources.tables import load_table, load_tables, table_paths
@@ -42,9 +42,22 @@ def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_errors.bias(_scored(spark, data_dir), ["merchant_id", "promo"])
 
 
+def forecast_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each merchant's forecast errors cost, and how much of that the tree saves."""
+    prices = load_table(spark, data_dir, "error_costs")
+    return costs.forecast_costs(_scored(spark, data_dir), prices)
+
+
+def safety_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders each shop should add to its forecast, and what that saves on test days."""
+    prices = load_table(spark, data_dir, "error_costs")
+    return costs.safety_margins(_scored(spark, data_dir, "validation", "test"), prices)
+
+
 def rolling_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's forecast error over the last 7 and 30 days."""
-    return forecast_errors.rolling_errors(_scored(spark, data_dir))
+    days, log = load_tables(spark, data_dir, "daily_orders", "forecast_log")
+    return forecast_errors.rolling_errors(forecast_errors.scored_series(days, log))
 
 
 def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:

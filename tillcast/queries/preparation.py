@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.splits import number_days
-from tillcast.plans import load, prepare
+from tillcast.plans import gate, load, prepare
 from tillcast.schemas import BUDGET, CELLS, DAY_KEY
 from tillcast.sources.files import work_folder
 from tillcast.sources.tables import table_paths
@@ -23,6 +23,14 @@ def prepare_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read("prepared")
 
 
+def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each uploaded file is released for training and testing, and if not, why."""
+    inputs = table_paths(data_dir, "order_files", "calendar_days")
+    files = gate.gate_deliveries(spark, *inputs, work_folder(spark, "gate")).read("files")
+    sizes = "total_days", "valid_orders_days", "first_date", "last_date"
+    return files.select(*prepare.FILE_KEY, "status", *sizes)
+
+
 def clean_train_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training days after lenient cleaning, read back from CSV."""
     inputs = table_paths(data_dir, "raw_daily_orders")
