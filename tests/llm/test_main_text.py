@@ -13,7 +13,7 @@ from tests.support.rows import read_table, values
 from tillcast.llm import queries
 from tillcast.llm.html_blocks import FURNITURE, read_page
 from tillcast.llm.main_text import Template, extract_main_text
-from tillcast.llm.suffix_array import pages_sharing
+from tillcast.llm.suffix_array import repeats
 
 NOTICE, LEGAL, QUOTE = prose("notice", 14), prose("legal", 40), prose("quote", 60)
 
@@ -34,22 +34,20 @@ def unmarked_page(number):
 def test_the_suffix_array_finds_what_a_search_of_every_window_finds(texts, length):
     tokens = [n for page, text in enumerate(texts) for n in (*map(ord, text), ~page)]
     numbers = [page for page, text in enumerate(texts) for _ in f"{text}$"]
-    expected = []
-    for text in texts:
-        for at in range(len(text) + 1):
-            starts = range(max(0, at - length + 1), min(at, len(text) - length) + 1)
-            holders = [sum(text[s : s + length] in other for other in texts) for s in starts]
-            expected.append(max(holders, default=1))
-    assert pages_sharing(np.array(tokens), np.array(numbers), length).tolist() == expected
+    stream = "".join(f"{text}$" for text in texts)
+    windows = {stream[at : at + length] for at in range(len(stream))}
+    expected = [window for window in windows if sum(window in text for text in texts) >= 2]
+    starts = repeats(np.array(tokens), np.array(numbers), length, min_pages=2)
+    assert sorted(stream[at : at + length] for at in starts) == sorted(expected)
 
 
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<p>a &amp;amp; &lt;b&gt;\n &#233;&#x20AC;<P>un<b>bro</b>ken", ["a &amp; <b> é€", "unbroken"]),
+        ("<p>a &amp;amp; &lt;b&gt;\n &#233;&#x20AC;<P>w<b>ho</b>le", ["a &amp; <b> é€", "whole"]),
         ("one<br>two<br> <br/>three < four", ["one two", "three < four"]),
         ('<script>x="</p>"</script><!-- <p>no --><p title="a>b">yes<style>p{}', ["yes"]),
-        ("<p class=ad>buy<p>text <span class='shareBar'>share <span>it</span></span>on", ["text on"]),
+        ("<p class=ad>buy<p>go <span class='shareBar'>no <span>no</span></span>on", ["go on"]),
         ("<div hidden>no</div><form><p>no</form><div class='has-sidebar head'>yes", ["yes"]),
         ("<header>no</header><article><header><h1>yes</h1></header><footer>no", ["yes"]),
         ("<div id=comments><article>no</article></div><h2 id=comments>yes</h2>", ["yes"]),
@@ -73,13 +71,20 @@ def test_the_query_returns_the_articles(spark, sample_dir):
     assert values(result, "page_id", "url", "text", "n_chars") == sorted(expected)
 
 
-@pytest.mark.parametrize("part_bytes", [2**22, 100_000])
-def test_repetition_alone_removes_a_template_also_if_the_host_is_split(spark, part_bytes):
-    rows = [(n, f"http://Plain.test/{n}", unmarked_page(n % 200)) for n in range(210)]
-    rows.append((210, "http://other.test/", f"<div>{LEGAL}</div>"))
-    result = extract_main_text(pages(spark, rows), Template(part_bytes=part_bytes))
-    expected = [(n, "\n\n".join(story(n % 200))) for n in range(210)]
-    assert values(result, "page_id", "text") == [*expected, (210, LEGAL)]
+@pytest.mark.parametrize("part_pages", [1000, 50])
+def test_repetition_alone_removes_a_template_however_the_host_is_split(spark, part_pages):
+    # Of the 200 stories, 6 have the offer, which is just enough, and 5 have the quote.
+    extras = {n: prose("offer", 20) if n < 6 else QUOTE for n in range(11)}
+
+    def page(number):
+        return f"{unmarked_page(number)}<div>{extras.get(number, '')}</div>"
+
+    rows = [(n, f"http://Plain.test/{n}", page(n % 200)) for n in range(215)]
+    rows.append((215, "http://other.test/", f"<div>{LEGAL}</div>"))
+    result = extract_main_text(pages(spark, rows), Template(part_pages=part_pages))
+    articles = [story(n % 200) + [QUOTE] * (extras.get(n % 200) == QUOTE) for n in range(215)]
+    texts = [*map("\n\n".join, articles), LEGAL]
+    assert values(result, "page_id", "text") == list(enumerate(texts))
 
 
 def test_an_article_keeps_what_some_pages_quote_and_loses_what_all_have(spark):

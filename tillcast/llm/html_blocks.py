@@ -72,7 +72,7 @@ def read_page(page: str) -> tuple[str, list[Block]]:
         elif found["tag"]:
             reader.open(found["tag"].lower(), found["attributes"])
         elif not title and (found["raw"] or "").lower() == "title":
-            title = found["inside"]
+            title = " ".join(html.unescape(found["inside"]).split())
     reader.add_text(page[position:])
     reader.end_block()
     return title, reader.blocks

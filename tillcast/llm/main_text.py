@@ -4,11 +4,16 @@ Each page becomes a stream of tags and words. The streams of a host are concaten
 array finds the long substrings that recur on distinct pages. Blocks that these cover are the
 site's template and go; the unique runs between them stay.
 
+A large host is dealt into parts, each with a suffix array of its own. What is on a share of all its
+pages is on that share in one part at least, and whatever any part finds is then counted in every
+part. So the counts are those of the whole host. All steps read one shuffle of the parsed pages.
+
 Repetition cannot show a reader's comment or an advert that appears once, and it would take a
 paragraph that two articles both quote. So markup is heard too, where a page has any: what it calls
 furniture goes, and inside what it calls the article only text on nearly all pages is template.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,22 +27,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.llm.batches import map_pieces
 from tillcast.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNMARKED, Block, read_page
-from tillcast.llm.suffix_array import pages_sharing
 from tillcast.llm.texts import valid_text
+from tillcast.llm.token_streams import TokenStream
 from tillcast.operators.lookups import attach
 
-_BLOCK = pa.struct(
-    {"text": pa.string(), "tags": pa.string(), "zone": pa.int8(), "headline": pa.bool_()}
-)
+_BLOCK = {"text": pa.string(), "tags": pa.string(), "zone": pa.int8(), "headline": pa.bool_()}
 _PAGE = {"page_id": pa.int64(), "url": pa.string()}
-_PARSED = pa.schema(
-    {**_PAGE, "host": pa.string(), "part": pa.int64(), "story": pa.int64()}
-    | {field.name: pa.list_(field.type) for field in _BLOCK}
-)
+_HOST = {"host": pa.string(), "parts": pa.int64()}
+_PLACED = {**_HOST, "part": pa.int64(), "key": pa.int64()}
+_STORIES = pa.schema({**_PLACED, "story": pa.int64()})
+_PARSED = pa.schema([*_PAGE.items(), *_STORIES, *[(n, pa.list_(t)) for n, t in _BLOCK.items()]])
+_FOUND = pa.schema({**_HOST, "substring": pa.int64()})
+# The row without a substring counts all pages.
+_COUNTED = _FOUND.append(pa.field("pages", pa.int64()))
 _EXTRACTED = pa.schema(
     {**_PAGE, "text": pa.string(), "n_blocks": pa.int64(), "n_repeated_blocks": pa.int64()}
 )
-_BYTES_PER_ROW = 256
 _OPENING_CHARACTERS = 60
 # A marked part of a page is trusted to be the article if it has this share of the unique text.
 _MARKED_SHARE = 0.25
@@ -45,7 +50,7 @@ _MARKED_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Template:
-    """What counts as a host's template."""
+    """What counts as a host's template, and how much of a host one task holds."""
 
     repeat_tokens: int = 8
     """The shortest run of tags and words that is a repeat."""
@@ -57,10 +62,11 @@ class Template:
     min_pages_in_article: int = 5
     min_share_in_article: float = 0.8
     """The same for text that the markup calls the article or the main part."""
-    part_bytes: int = 2**22
-    """A host with more HTML is dealt at random into parts, each with a suffix array of its own.
+    part_pages: int = 256
+    part_bytes: int = 2**23
+    """Parts change no result as long as each has more than ``1 / min_share`` distinct pages.
 
-    A template is on a share of the host's pages, so every part has it on about that share.
+    Where pages are too large for that, a repeat must also be on two pages of one part.
     """
 
 
@@ -75,29 +81,51 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     host count as one host. Repeated rows, and copies of a story under several URLs, count as one
     page and all keep their text. A null id is passed on. An empty table gives an empty result.
     """
+    parsed = map_pieces(_dealt_into_parts(pages, template), _parse, _PARSED, "html")
+    parts = parsed.groupBy("host", "part")
+
+    def in_each_part(step: Callable, told: DataFrame, layout: pa.Schema) -> DataFrame:
+        return parts.cogroup(told.groupBy("host", "part")).applyInArrow(
+            lambda own, facts: step(own, facts, template) if len(own) else layout.empty_table(),
+            from_arrow_schema(layout),
+        )
+
+    # One page of each story stands for it when pages are counted.
+    layout = from_arrow_schema(_STORIES)
+    stories = parts.applyInArrow(lambda own: own.select(layout.names), layout)
+    voters = stories.groupBy("host", "story").agg(F.min(F.struct("key", "part")).alias("first"))
+    voters = voters.select("host", "first.*")
+    found = in_each_part(_find_repeats, voters, _FOUND).distinct()
+    wanted = _for_every_part(found).unionByName(voters, allowMissingColumns=True)
+    counted = in_each_part(_count_pages, wanted, _COUNTED)
+    counted = counted.groupBy(*_FOUND.names).agg(F.sum("pages").alias("pages"))
+    extracted = in_each_part(_strip_template, _for_every_part(counted), _EXTRACTED)
+
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated_blocks")
+
+
+def _dealt_into_parts(pages: DataFrame, template: Template) -> DataFrame:
     pages = pages.select(
         F.col("page_id").cast("long"),
         valid_text("url").alias("url"),
         F.coalesce(valid_text("html"), F.lit("")).alias("html"),
     )
     host = F.coalesce(F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)), F.lit(""))
-    pages = pages.withColumn("host", host)
-    parts = F.ceil(F.sum(F.octet_length("html") + _BYTES_PER_ROW) / template.part_bytes)
-    large_hosts = pages.groupBy("host").agg(parts.alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
-    pages = attach(pages, large_hosts, "host", spread_by="page_id").withColumn("part", part)
-
-    parsed = map_pieces(pages, _parse, _PARSED, "html")
-    extracted = parsed.groupBy("host", "part").applyInArrow(
-        lambda group: _strip_template(group, template), from_arrow_schema(_EXTRACTED)
-    )
-    n_chars = F.length("text").cast("long").alias("n_chars")
-    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated_blocks")
+    pages = pages.withColumns({"host": host, "key": F.xxhash64("page_id", "url", "html")})
+    needed = F.count("*") / template.part_pages, F.sum(F.octet_length("html")) / template.part_bytes
+    sizes = pages.groupBy("host").agg(F.ceil(F.greatest(*needed)).alias("parts"))
+    pages = attach(pages, sizes.where(F.col("parts") > 1), "host", "key").fillna(1, "parts")
+    return pages.withColumn("part", F.pmod("key", "parts"))
+
+
+def _for_every_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
 
 def _parse(piece: pa.RecordBatch) -> dict:
     read = [read_page(page) for page in piece["html"].to_pylist()]
-    columns = {name: piece[name] for name in (*_PAGE, "host", "part")}
+    columns = {name: piece[name] for name in (*_PAGE, *_PLACED)}
     columns["story"] = [_story_key(title, blocks) for title, blocks in read]
     for at, name in enumerate(Block._fields):
         columns[name] = [[block[at] for block in blocks] for _, blocks in read]
@@ -105,60 +133,63 @@ def _parse(piece: pa.RecordBatch) -> dict:
 
 
 def _story_key(title: str, blocks: list[Block]) -> int:
-    """Pages tell the same story if they agree in their title and in how the longest block opens."""
-    longest = max((block.text for block in blocks if block.zone != FURNITURE), key=len, default="")
-    return xxhash.xxh3_64_intdigest(f"{title}\n{longest[:_OPENING_CHARACTERS]}".encode()) >> 1
+    """Pages tell the same story if their titles, headlines and longest blocks open alike.
+
+    A site may give all its pages one title, so without a headline every block has to.
+    """
+    visible = [block for block in blocks if block.zone != FURNITURE]
+    telling = [block for block in visible if block.headline and block.text in title]
+    telling = [*telling, max(visible, key=lambda block: len(block.text))] if telling else visible
+    openings = [block.text[:_OPENING_CHARACTERS] for block in telling]
+    return xxhash.xxh3_64_intdigest("\n".join([title, *openings]).encode()) >> 1
+
 
+def _voting(pages: pa.Table, told: pa.Table, template: Template) -> tuple[TokenStream, int]:
+    keys = told["key"].drop_null().combine_chunks()
+    voters = pages.filter(pc.is_in(pages["key"], keys))
+    return TokenStream(voters, template.repeat_tokens), len(keys)
 
-def _strip_template(pages: pa.Table, template: Template) -> pa.Table:
-    texts, tags, zones, headlines = (pc.list_flatten(pages[name]) for name in Block._fields)
+
+def _of_host(pages: pa.Table, layout: pa.Schema, *columns: list) -> pa.Table:
+    host = [pa.repeat(pages[name][0], len(columns[0])) for name in _HOST]
+    return pa.table([*host, *columns], schema=layout)
+
+
+def _find_repeats(pages: pa.Table, told: pa.Table, template: Template) -> pa.Table:
+    stream, voters = _voting(pages, told, template)
+    return _of_host(pages, _FOUND, stream.repeated(max(2, template.min_share * voters)))
+
+
+def _count_pages(pages: pa.Table, told: pa.Table, template: Template) -> pa.Table:
+    stream, voters = _voting(pages, told, template)
+    wanted = told["substring"].drop_null().to_numpy()
+    return _of_host(pages, _COUNTED, [*wanted, None], [*stream.pages_with(wanted), voters])
+
+
+def _strip_template(pages: pa.Table, told: pa.Table, template: Template) -> pa.Table:
+    texts, _, zones, headlines = (pc.list_flatten(pages[name]) for name in Block._fields)
     zones, headlines = np.asarray(zones), np.asarray(headlines, bool)
-    counts = np.asarray(pc.list_value_length(pages["text"]), np.int64)
-    stories = np.unique(pages["story"], return_inverse=True)[1]
-    repeated = _repeated_blocks(texts, tags, zones, counts, stories, template)
+    host_pages, counted = pc.max(told["pages"]).as_py(), told.drop_null()
+    needed = np.where(
+        zones > UNMARKED,
+        max(template.min_pages_in_article, template.min_share_in_article * host_pages),
+        max(template.min_pages, template.min_share * host_pages),
+    )
+    known = counted["substring"].to_numpy(), counted["pages"].to_numpy()
+    covered = TokenStream(pages, template.repeat_tokens).coverage(*known, needed)
+    repeated = covered >= template.covered_share
 
     unique_length = np.where(repeated | (zones == FURNITURE), 0, pc.utf8_length(texts))
+    n_blocks = np.asarray(pc.list_value_length(pages["text"]), np.int64)
     texts, articles, n_repeated = texts.to_numpy(), [], []
-    for start, end in pairwise(np.cumsum([0, *counts])):
+    for start, end in pairwise(np.cumsum([0, *n_blocks])):
         kept = _article(unique_length[start:end], zones[start:end], headlines[start:end])
         articles.append("\n\n".join(texts[start:end][kept]))
         n_repeated.append(repeated[start:end].sum())
-    columns = [pages["page_id"], pages["url"], articles, counts, n_repeated]
+    columns = [pages["page_id"], pages["url"], articles, n_blocks, n_repeated]
     return pa.table(columns, schema=_EXTRACTED)
 
 
-def _repeated_blocks(
-    texts: pa.ChunkedArray,
-    tags: pa.ChunkedArray,
-    zones: np.ndarray,
-    blocks_per_page: np.ndarray,
-    stories: np.ndarray,
-    template: Template,
-) -> np.ndarray:
-    """Whether each block of a host's pages is covered by substrings that enough of them share."""
-    if not len(texts):
-        return np.zeros(0, bool)
-    streams = pc.split_pattern(pc.binary_join_element_wise(tags, texts, " "), " ").combine_chunks()
-    lengths = streams.value_lengths().to_numpy()
-    ends = np.cumsum(lengths)
-    tokens = streams.flatten().dictionary_encode().indices.to_numpy()
-    story_of_token = np.repeat(np.repeat(stories, blocks_per_page), lengths)
-
-    page_ends = np.append(0, ends)[np.cumsum(blocks_per_page)]
-    stream = np.insert(tokens, page_ends, ~np.arange(len(page_ends)))
-    sharing = pages_sharing(stream, np.insert(story_of_token, page_ends, 0), template.repeat_tokens)
-
-    distinct = stories.max() + 1
-    needed = np.where(
-        zones > UNMARKED,
-        max(template.min_pages_in_article, template.min_share_in_article * distinct),
-        max(template.min_pages, template.min_share * distinct),
-    )
-    covered = np.append(0, np.cumsum(sharing[stream >= 0] >= np.repeat(needed, lengths)))
-    words = np.asarray(pc.count_substring(texts, " ")) + 1
-    return covered[ends] - covered[ends - words] >= template.covered_share * words
-
-
 def _article(unique_length: np.ndarray, zones: np.ndarray, headlines: np.ndarray) -> np.ndarray:
     """Which of a page's unique blocks stay: those of a credibly marked article, or else all."""
     unique = unique_length > 0

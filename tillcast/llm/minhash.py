@@ -8,10 +8,9 @@ ranks them. All coordinates of an element are then one contiguous run of a singl
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillcast.llm.texts import word_hashes
+from tillcast.llm.texts import fold_hashes, word_hashes
 
 UNIVERSE = 2**22
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_STEP = 1024
 
 
@@ -24,7 +23,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     if not len(words):
         return words.view(np.int64)
     width = min(width, len(words))
-    hashes = _fold([words[at : len(words) - width + 1 + at] for at in range(width)])
+    hashes = fold_hashes([words[at : len(words) - width + 1 + at] for at in range(width)])
     hashes.sort()
     return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
@@ -51,13 +50,4 @@ def band_keys(rows: np.ndarray, bands: int) -> np.ndarray:
     """For each signature, a 64-bit key of every band's number and coordinates."""
     coordinates = rows.astype(np.uint64).reshape(len(rows), bands, -1)
     numbers = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(rows), bands))
-    return _fold([numbers, *np.moveaxis(coordinates, 2, 0)])
-
-
-def _fold(parts: list[np.ndarray]) -> np.ndarray:
-    """Hash equally shaped arrays into one, as the coefficients of a polynomial."""
-    hashes = np.zeros(parts[0].shape, np.uint64)
-    for part in parts:
-        hashes += part
-        hashes *= _MULTIPLIER
-    return hashes.view(np.int64)
+    return fold_hashes([numbers, *np.moveaxis(coordinates, 2, 0)])

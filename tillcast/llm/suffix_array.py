@@ -10,12 +10,12 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     neighbours whose common prefix is ``depth`` tokens or more. Sorting deeper would add nothing,
     because a longer repeat is a chain of repeats of that length.
     """
-    keys, known = tokens.astype(np.int64), 1
+    keys, known = tokens, 1
     while True:
         order = np.argsort(keys)
-        intervals = np.cumsum(np.diff(keys[order], prepend=keys.min() - 1) != 0)
-        if known >= depth or intervals[-1] == len(keys):
-            return order, intervals
+        intervals = np.cumsum(_starts_a_run(keys[order]))
+        if known >= depth or intervals.max(initial=0) == len(keys):
+            return order, intervals - 1
         ranks = np.empty_like(intervals)
         ranks[order] = intervals
         step = min(known, depth - known)
@@ -24,19 +24,22 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         known += step
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct pages that share a run of ``length`` tokens around it.
+def repeats(tokens: np.ndarray, pages: np.ndarray, length: int, min_pages: float) -> np.ndarray:
+    """One start of each substring of ``length`` tokens that is on ``min_pages`` distinct pages.
 
     ``pages`` gives each token's page number. Every page must end in a token of its own, so that no
     repeat reaches into the next.
     """
     order, intervals = suffix_array(tokens, length)
-    base = int(pages.max()) + 1
-    visits = np.sort(intervals * base + pages[order])
-    distinct_pages = np.bincount(visits[np.diff(visits, prepend=-1) != 0] // base)
-    starting = np.empty(len(tokens), np.int32)
-    starting[order] = distinct_pages[intervals]
-    covering = starting.copy()
-    for shift in range(1, length):
-        np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
-    return covering
+    return order[_starts_a_run(intervals)][distinct_pages(intervals, pages[order]) >= min_pages]
+
+
+def distinct_pages(substrings: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """From pairs of a substring's number and a page's, the distinct pages of each substring."""
+    base = int(pages.max(initial=0)) + 1
+    visits = np.sort(substrings * base + pages)
+    return np.bincount(visits[_starts_a_run(visits)] // base)
+
+
+def _starts_a_run(ordered: np.ndarray) -> np.ndarray:
+    return np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]

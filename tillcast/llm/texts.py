@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def valid_text(name: str) -> Column:
     """A string column with each byte sequence that is not UTF-8 replaced by U+FFFD."""
@@ -30,3 +32,12 @@ def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word in order, with A to Z in lower case."""
     words = text.lower().split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def fold_hashes(parts: list[np.ndarray]) -> np.ndarray:
+    """Hash equally shaped arrays of hashes into one, as the coefficients of a polynomial."""
+    hashes = np.zeros(parts[0].shape, np.uint64)
+    for part in parts:
+        hashes += part
+        hashes *= _MULTIPLIER
+    return hashes.view(np.int64)
