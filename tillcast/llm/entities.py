@@ -25,12 +25,12 @@ _NUMBERS = re.compile(
       | \+[2-9](?:[ .-]?\(?\d\)?){7,13}(?<=\d)
       | (?:1-)?(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4}
       | 0\d(?:[ .]\d\d){4})
-    )(?!\w|[.,-]\d)""",
+    )(?![A-Za-z_]*+\d|[.,-]\d)""",
     re.VERBOSE | re.ASCII,
 )
 _IPV6 = re.compile(r"(?<![\w:])(?P<ipv6>(?:[\da-f]{0,4}:){2,7}[\da-f]{1,4})(?![\w:])", re.I)
 _EMAIL = re.compile(r"(?<![\w%+-])(?P<email>\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})")
-_KEY = re.compile(rf"(?<![\w-])(?P<secret>(?:{KEY_PREFIX})(?![a-z-]*+(?!\w))[\w-]{{16,}})", re.ASCII)
+_KEY = re.compile(rf"(?a)(?<![\w-])(?P<secret>(?:{KEY_PREFIX})(?![a-z-]*+(?!\w))[\w-]{{16,}})")
 _CREDENTIAL_WORDS = ("key", "passw", "pwd", "secret", "token")
 _ASSIGNED = re.compile(
     r"""(?:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?[ \t]*
@@ -40,7 +40,7 @@ _ASSIGNED = re.compile(
 )
 _KEY_HINT, _DIGIT = re.compile(KEY_PREFIX), re.compile("[0-9]")
 
-_CAPITAL, _SMALL = "A-ZÀ-ÖØ-ÞĆČŁŘŚŠŹŻŽΆ-ΩЁА-Я", "a-zß-öø-ž" + "ά-ώа-яё"
+_CAPITAL, _SMALL = "A-ZÀ-ÖØ-ÞĆČŁŘŚŠŹŻŽΆ-ΩЁА-Я", "a-zß-öø-žά-ώа-яё"
 _NAME = rf"(?:O'|Mc)?[{_CAPITAL}][{_SMALL}]++(?:-[{_CAPITAL}][{_SMALL}]++)?(?!\w)"
 _WORD_OF_NAME = re.compile(rf"(?<!\w){_NAME}")
 _NEXT_NAME = re.compile(rf" (?:[{_CAPITAL}]\. )?({_NAME})")
