@@ -34,7 +34,7 @@ class BlockMaxIndex:
         np.maximum.at(self.block_max.reshape(-1), cell, weight)
 
     def search(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``k`` entries that share a term, best first, and their scores; ties to the first."""
+        """The best ``k`` entries that share a term, and their scores; ties go to the first."""
         terms, weights = query
         bounds = weights @ self.block_max[terms] * (1 + 1e-12)
         entries, scores = np.zeros(0, int), np.zeros(0)

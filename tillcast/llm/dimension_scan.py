@@ -55,7 +55,8 @@ class Nearest:
         # To beat the k-th best score, a candidate's direction must lie within this of the query's.
         cosine = self.scores[asking, -1:] / self.queries.lengths[asking, None] / block.lengths
         reach = 2 - 2 * np.clip(cosine, -1e9, 1e9).astype(np.float32)
-        query, candidate = survivors(self.queries.rotated[:, asking], block.rotated, reach, reject_at)
+        rotated = self.queries.rotated[:, asking]
+        query, candidate = survivors(rotated, block.rotated, reach, reject_at)
         others = self.queries.ids[asking[query]] != block.ids[candidate]
         query, candidate = asking[query[others]], candidate[others]
         if len(query):

@@ -42,7 +42,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, features: np.ndarray, targets: np.ndarray, ridge: float) -> "Logistic":
-        """Minimise the log loss plus a ridge penalty, by Newton steps that halve until they help."""
+        """Minimise log loss plus a ridge penalty, by Newton steps that halve until they help."""
         design = np.column_stack([features, np.ones(len(features))])
         point = np.zeros(design.shape[1])
 

@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.llm.batches import list_array, map_pieces, matrix
 from tillcast.llm.dimension_scan import REJECT_AT, Nearest, Vectors, directions
-from tillcast.llm.joins import join_narrow
 from tillcast.llm.staging import bounded_sample, no_rows, stored
+from tillcast.operators.lookups import join_narrow
 from tillcast.operators.ranking import first_per_group
 
 NEIGHBOURS = 20
@@ -126,7 +126,8 @@ def search(
         blocks = blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)))
         requests, blocks = (t.drop("batches").groupBy("shard", "batch") for t in (requests, blocks))
         found = requests.cogroup(blocks).applyInArrow(
-            lambda asked, held: _scan(asked, held, rotation, k, reject_at), from_arrow_schema(_FOUND)
+            lambda asked, held: _scan(asked, held, rotation, k, reject_at),
+            from_arrow_schema(_FOUND),
         )
     best = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

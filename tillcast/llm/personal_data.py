@@ -55,10 +55,11 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     entity = F.concat_ws(":", "kind", "value").alias("entity")
     mentions = affected.select("row", F.inline("mentions"))
-    found = stored(mentions.groupBy("kind", "value").agg(F.min("gender").alias("gender")), "entities")
-    surrogates = assign_surrogates(found, key).select(entity, "surrogate")
+    found = mentions.groupBy("kind", "value").agg(F.min("gender").alias("gender"))
+    surrogates = assign_surrogates(stored(found, "entities"), key).select(entity, "surrogate")
     used = join_skewed(mentions.select("row", entity), surrogates, "entity", "row")
-    used = used.groupBy("row").agg(F.collect_set(F.array("entity", "surrogate")).alias("surrogates"))
+    pairs = F.collect_set(F.array("entity", "surrogate"))
+    used = used.groupBy("row").agg(pairs.alias("surrogates"))
 
     rewritten = map_pieces(affected.join(used, "row"), _rewrite, _REPLACED, "text")
     return map_pieces(texts, _without_mentions, _REPLACED, "text").unionByName(rewritten)
@@ -103,7 +104,7 @@ def _mentions_of(piece: pa.RecordBatch) -> list[list]:
 def _with_mentions(piece: pa.RecordBatch) -> dict:
     mentions = _mentions_of(piece)
     rows = piece.filter([bool(some) for some in mentions])
-    return {"doc_id": rows["doc_id"], "text": rows["text"], "mentions": list(filter(None, mentions))}
+    return {"doc_id": rows["doc_id"], "text": rows["text"], "mentions": [*filter(None, mentions)]}
 
 
 def _without_mentions(piece: pa.RecordBatch) -> dict:

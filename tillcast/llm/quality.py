@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.batches import map_pieces
-from tillcast.llm.joins import join_narrow
 from tillcast.llm.logistic import Logistic, known_labels, sigmoid
 from tillcast.llm.quality_views import content_view, metadata_view
 from tillcast.llm.staging import bounded_sample, stored
 from tillcast.llm.texts import id_and_text, valid_text
+from tillcast.operators.lookups import join_narrow
 
 VIEWS = ("content", "metadata")
 _RIDGE = 0.03
@@ -116,8 +116,8 @@ def describe(docs: DataFrame, categories: Sequence[str]) -> DataFrame:
 def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel | None:
     """Fit both views, letting each teach the other. None if no document has a label."""
     described = described.where(~F.col("blank") & F.col("doc_id").isNotNull())
-    labels = known_labels(labels, "quality").join(described, "doc_id", "left_semi")
-    sample = bounded_sample(stored(labels, "labels"), "doc_id", settings.max_labelled, settings.seed)
+    labels = stored(known_labels(labels, "quality").join(described, "doc_id", "semi"), "labels")
+    sample = bounded_sample(labels, "doc_id", settings.max_labelled, settings.seed)
     sample = F.broadcast(stored(sample, "labelled-sample"))
     labelled = _examples(described.join(sample, "doc_id"), settings.max_labelled)
     if not labelled.num_rows:
@@ -188,7 +188,8 @@ def _pseudo_labels(
         return votes.withColumn("label", (F.col("chance") >= 0.5).cast("int"))
 
     drawn, draw = F.lit(False), F.pmod(F.xxhash64("teacher", "doc_id"), F.lit(_DRAWS)) / _DRAWS
-    for teacher, label, count in confident(["doc_id"]).groupBy("teacher", "label").count().collect():
+    offered = confident(["doc_id"]).groupBy("teacher", "label").count()
+    for teacher, label, count in offered.collect():
         wanted = settings.labels_per_exchange * (good_share if label else 1 - good_share)
         drawn |= (F.col("teacher") == teacher) & (F.col("label") == label) & (draw < wanted / count)
     most = 2 * len(VIEWS) * settings.labels_per_exchange

@@ -36,7 +36,7 @@ def terms_of(text: str) -> list[str]:
 
 
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that toxic ``examples`` (``text``, ``label``) favour, by G-test, strongest first."""
+    """The terms that toxic ``examples`` (``text``, ``label``) favour by a G-test, best first."""
 
     def tally(piece: pa.RecordBatch) -> dict:
         holders = Counter(), Counter()

@@ -135,7 +135,7 @@ class Voters:
         return score, list(zip(ids, cosines.tolist(), toxic.tolist(), clean.tolist()))
 
     def _vote(self, cosines: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
-        """The log odds of the weighted votes. An equal text weighs 1, one at cosine 0.5 a fourth."""
+        """The log odds of the votes. An equal text weighs 1, and one at cosine 0.5 a quarter."""
         weights = cosines**2
         prior = (self.toxic[0] + 0.5) / (self.toxic[0] + self.clean[0] + 1)
         ayes = weights @ toxic + _PRIOR_WEIGHT * prior
