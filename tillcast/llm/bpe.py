@@ -17,11 +17,12 @@ import os
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import Broadcast, TaskContext
@@ -90,28 +91,27 @@ def encode(docs: DataFrame, tokenizer_file: str, block_words: int = BLOCK_WORDS)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Replace the ``ids`` of each row by their ``text``, special tokens included.
+    """Add the ``text`` of each row's ``ids``, special tokens included.
 
-    Every id is joined to its piece in the broadcast vocabulary. That join streams a task's rows
-    in order, so the pieces are put together again without a shuffle.
+    Each distinct id of a row is joined to its piece in the broadcast vocabulary. That join streams
+    a task's rows in order, so the pieces are put in place by position without a shuffle.
 
     Null or no ids give the empty text, and an unknown or null id is skipped. A row may have any
-    number of ids. Every row is returned, with its other columns; a column ``text`` is replaced.
+    number of ids. Every row is returned with its columns, of which one called ``text`` is replaced.
     """
     tokenizer = _load(Path(tokenizer_file).read_text("utf-8"))
     vocabulary = tokenizer.get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    others = [encoded[f"`{name}`"] for name in encoded.drop("ids", "text").columns]
-    rows = encoded.select(
-        F.coalesce("ids", F.array()).alias("id"),
-        F.array(F.struct(*others, F.lit(True).alias("ids"))).alias("head"),
+    rows = encoded.drop("text").select(
+        F.array_distinct(F.coalesce("ids", F.array())).alias("id"),
+        F.array(F.struct("*")).alias("row"),
     )
-    # Only a row's first token carries its other columns, which also marks where the row starts.
-    tokens = rows.select(F.inline(F.arrays_zip("id", "head")))
-    tokens = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    layout = StructType([tokens.schema["head"], StructField("text", StringType())])
-    texts = tokens.drop("id").mapInArrow(partial(_join_pieces, tokenizer.decoder), layout)
-    return texts.select("head.*", "text").drop("ids")
+    # Only the first id carries the row itself, which also marks where the row's pieces start.
+    wanted = rows.select(F.inline(F.arrays_zip("id", "row")))
+    joined = wanted.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
+    layout = StructType([joined.schema["row"], StructField("text", StringType())])
+    texts = joined.mapInArrow(partial(_spell_rows, tokenizer.decoder), layout)
+    return texts.select("row.*", "text")
 
 
 def _load(definition: str) -> Tokenizer:
@@ -204,24 +204,29 @@ def _place_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table([packed["doc_ids"], ids], schema=_ENCODED)
 
 
-def _join_pieces(
+def _spell_rows(
     decoder: Decoder | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn runs of pieces into texts. The last run of a batch waits for its end in a later one."""
-
-    def finished(tokens: pa.RecordBatch) -> pa.RecordBatch:
-        starts = np.flatnonzero(tokens["head"].is_valid())
-        pieces = tokens["piece"].to_numpy(zero_copy_only=False).tolist()
-        runs = (list(filter(None, pieces[a:b])) for a, b in pairwise([*starts, len(pieces)]))
-        texts = pa.array(map(decoder.decode if decoder else " ".join, runs), pa.string())
-        return pa.record_batch({"head": tokens["head"].take(starts), "text": texts})
-
+    """The last row of a batch waits for the rest of its pieces, which come in later ones."""
     waiting = []
     for batch in batches:
-        starts = np.flatnonzero(batch["head"].is_valid())
+        starts = np.flatnonzero(batch["row"].is_valid())
         if waiting and len(starts):
-            yield finished(pa.concat_batches([*waiting, batch.slice(0, starts[-1])]))
+            yield _spell(pa.concat_batches([*waiting, batch.slice(0, starts[-1])]), decoder)
             waiting, batch = [], batch.slice(starts[-1])
         waiting.append(batch)
     if waiting:
-        yield finished(pa.concat_batches(waiting))
+        yield _spell(pa.concat_batches(waiting), decoder)
+
+
+def _spell(joined: pa.RecordBatch, decoder: Decoder | None) -> pa.RecordBatch:
+    rows = joined["row"].drop_null()
+    ids = rows.field("ids")
+    pieces = joined["piece"].take(pc.index_in(ids.flatten(), joined["id"]))
+    known_before = np.append(0, np.cumsum(pieces.is_valid())).astype(np.int32)
+    runs = pa.ListArray.from_arrays(known_before[ids.offsets], pieces.drop_null())
+    if decoder is None:
+        texts = pc.binary_join(runs, " ")
+    else:
+        texts = pa.array(map(decoder.decode, runs.to_pylist()), pa.string())
+    return pa.record_batch({"row": rows, "text": texts})

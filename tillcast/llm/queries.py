@@ -57,20 +57,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    return round_trip_digests(corpus_table(spark, data_dir, "documents"))
+    return ids_with_digests(corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
-def round_trip_digests(
-    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
-) -> DataFrame:
+def ids_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode ``docs``. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     ids_as_text = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     encoded = bpe.encode(docs, tokenizer_file).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(ids_as_text, 256)}
     )
-    if with_ids:
-        encoded = encoded.withColumn("token_ids", F.col("ids"))
     decoded = bpe.decode(encoded, tokenizer_file)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
@@ -91,7 +87,7 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY).encode()
     replaced = replace_personal_data(corpus_table(spark, data_dir, "documents"), key)
     kinds = F.array_join(F.array_sort(F.array_distinct("spans.kind")), ",").alias("kinds")
-    return replaced.select("doc_id", "text", F.size("spans").cast("long").alias("n_replaced"), kinds)
+    return replaced.select("doc_id", "text", F.size("spans").alias("n_replaced"), kinds)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +115,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
     return judge_urls(corpus_table(spark, data_dir, "pages"), rules)
+
+
+QUERIES = (
+    main_texts,
+    near_copies,
+    source_mix,
+    token_digests,
+    nearest_vectors,
+    exact_copies,
+    surrogate_texts,
+    quality_scores,
+    toxicity_scores,
+    url_verdicts,
+)
