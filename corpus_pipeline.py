@@ -11,8 +11,9 @@ from tillcast.llm.exact_duplicates import drop_exact_duplicates
 from tillcast.llm.mixing import cycled_weights, mix_sources, mixed_documents
 from tillcast.llm.near_duplicates import drop_near_duplicates
 from tillcast.llm.quality import drop_low_quality
-from tillcast.llm.queries import SOURCE_WEIGHTS, corpus_table, round_trip_digests
+from tillcast.llm.queries import SOURCE_WEIGHTS, corpus_table, ids_with_digests
 from tillcast.llm.staging import stored
+from tillcast.sources.versions import current, publish
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix its ``token_ids``, with digests of them and of their decoding."""
-    return round_trip_digests(docs, with_ids=True)
+    """Give each row of the mix its token ``ids``, with digests of them and of their decoding."""
+    return ids_with_digests(docs)
 
 
 STAGES = [
@@ -49,9 +50,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return what the last one wrote."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, start_at: str = STAGES[0][0]
+) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return what the last one wrote.
+
+    Without ``output``, the stages' tables last as long as the application. With it, each is
+    published as ``rows`` under ``<output>/<stage>``, and ``start_at`` resumes from the one before.
+    """
+    first = [name for name, _ in STAGES].index(start_at)
+    if first:
+        docs = current(spark, f"{output}/{STAGES[first - 1][0]}").read("rows")
+    else:
+        docs = corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[first:]:
+        if output is None:
+            docs = stored(stage(spark, docs, sf_dir), name)
+        else:
+            with publish(spark, f"{output}/{name}") as version:
+                docs = version.write("rows", stage(spark, docs, sf_dir))
     return docs
