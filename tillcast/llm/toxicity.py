@@ -70,7 +70,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Voting = Voting
     labels = stored(known_labels(labels, "toxic").join(texts, "doc_id", "left_semi"), "labels")
     sample = bounded_sample(labels, "doc_id", settings.max_examples, settings.seed)
     sample = F.broadcast(stored(sample, "labelled-sample"))
-    vocabulary = telling_terms(texts.join(sample, "doc_id"), settings.max_terms)
+    distinct_examples = texts.join(sample, "doc_id").drop("doc_id").distinct()
+    vocabulary = telling_terms(distinct_examples, settings.max_terms)
 
     counted = stored(count_terms(texts, vocabulary), "term-counts")
     examples = counted.join(sample, "doc_id").groupBy("text_hash", "label", "terms", "counts")
