@@ -1,5 +1,6 @@
 """Connected components of a graph that is too large for any one machine."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,9 @@ def connected_components(
         stars = rows.mapInArrow(lambda b: _stars(b, max_links_in_memory), "node long, parent long")
         return stored(stars, "forest")
 
-    forest = contracted(links.toDF("node", "parent").hint("rebalance"))
+    links = stored(links.toDF("node", "parent"), "links")
+    # The fuller its tasks are, the more the first pass contracts.
+    forest = contracted(links.coalesce(max(1, math.ceil(links.count() / max_links_in_memory))))
     while True:
         as_child = forest.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
         ends = as_child.unionByName(forest.select("parent"), allowMissingColumns=True)
@@ -41,23 +44,24 @@ def connected_components(
             return forest.withColumnRenamed("parent", "component")
         skipped = join_skewed(forest, inner, "parent", "node", size="children")
         skipped = skipped.select("node", F.coalesce("above", "parent").alias("parent"))
-        forest = contracted(skipped.repartition("node"))
+        forest = contracted(skipped.repartition("node").sortWithinPartitions("node"))
 
 
 def _stars(batches: Iterator[pa.RecordBatch], max_links: int) -> Iterator[pa.RecordBatch]:
-    held, links = [], 0
+    held = np.zeros((2, 0), np.int64)
     for batch in batches:
-        held.append(np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]))
-        links += batch.num_rows
-        if links >= max_links:
-            yield _contract(np.hstack(held))
-            held, links = [], 0
-    if links:
-        yield _contract(np.hstack(held))
+        held = np.hstack([held, [batch["node"].to_numpy(), batch["parent"].to_numpy()]])
+        if held.shape[1] >= max_links:
+            stars = contract(held)
+            # The last node may have more parents to come, and these must meet its first.
+            last = stars["node"].to_numpy() == held[0, -1]
+            held = np.stack([column.to_numpy()[last] for column in stars.columns])
+            yield stars.filter(~last)
+    yield contract(held)
 
 
-def _contract(ends: np.ndarray) -> pa.RecordBatch:
-    """Link each id to the smallest one that it reaches through these links alone."""
+def contract(ends: np.ndarray) -> pa.RecordBatch:
+    """From two rows of linked ids, link each to the smallest that it reaches through these."""
     ids, places = np.unique(ends.astype(np.int64), return_inverse=True)
     places = places.reshape(ends.shape)
     root = np.arange(len(ids))

@@ -7,7 +7,7 @@ settles a bucket of two, and any bucket whose members end up connected, however
 The other buckets mostly hold documents that merely share a passage. Their members go through an
 exact filter that loses no link: with shingles ordered from rare to common, two similar sets must
 meet early enough in both to leave room for their overlap (Xiao et al., 2008). Pivots go first here
-too, and what still remains of pairs between different components is compared last.
+too, and whoever is then still outside a pivot's component is compared with the rest in tiles.
 """
 
 from dataclasses import dataclass
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from tillcast.llm import minhash
 from tillcast.llm.batches import list_array, map_pieces
 from tillcast.llm.components import connected_components
-from tillcast.llm.joins import join_narrow, join_skewed
+from tillcast.llm.joins import join_skewed
+from tillcast.llm.set_tiles import link_outsiders
 from tillcast.llm.staging import stored
 from tillcast.llm.texts import id_and_text
+from tillcast.operators.lookups import join_narrow
 
 _HASHES = pa.list_(pa.int64())
 _SKETCHES = pa.schema(
@@ -167,17 +169,15 @@ def _is_split() -> Column:
 def _link_exactly(sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """Merge all components that any pair of ``sets`` links."""
 
-    def merged(components: DataFrame, pairs: DataFrame) -> DataFrame:
-        room = F.least(F.col("room") - F.col("other.size"), F.col("other.room") - F.col("size"))
-        pairs = pairs.where((F.col("component") != F.col("other.component")) & (room >= 0))
-        links = stored(_confirm(pairs.select("node", "other.node"), sets, similarity), "links")
+    def merged(components: DataFrame, links: DataFrame) -> DataFrame:
+        links = stored(links, "new-links")
         return components if links.isEmpty() else connected_components(components.union(links))
 
     def beside_pivots(prefixes: DataFrame, components: DataFrame) -> DataFrame:
         holders = _with_component(prefixes.select("shingle", "node", "size", "room"), components)
         holders = stored(holders, "prefixes")
         pivots = holders.groupBy("shingle").agg(
-            F.max_by(holder, "room").alias("other"),
+            F.max_by(F.struct("node", "size", "room", "component"), "room").alias("other"),
             F.min("size").alias("smallest"),
             F.count("*").alias("holders"),
             _is_split(),
@@ -187,17 +187,20 @@ def _link_exactly(sets: DataFrame, components: DataFrame, similarity: Similarity
         hopeful = (F.col("room") >= F.col("smallest")) & (F.col("size") <= F.col("other.room"))
         return stored(holders.where(hopeful), "holders")
 
-    holder = F.struct("node", "size", "room", "component")
+    outsider = F.col("component") != F.col("other.component")
     holders = beside_pivots(_prefixes(sets, similarity.percent), components)
-    after_pivots = merged(components, holders)
+    fits_pivot = F.col("room") >= F.col("other.size")
+    pairs = holders.where(outsider & fits_pivot).select("node", "other.node")
+    after_pivots = merged(components, _confirm(pairs, sets, similarity))
     if after_pivots is not components:
         holders = beside_pivots(holders, after_pivots)
     # Of two holders in different components, one at least is outside the pivot's.
-    outsiders = holders.where(F.col("component") != F.col("other.component"))
-    if outsiders.isEmpty():
+    if holders.where(outsider).isEmpty():
         return after_pivots
-    outsiders = outsiders.select("shingle", holder.alias("other"))
-    return merged(after_pivots, join_skewed(holders.drop("other"), outsiders, "shingle", "node"))
+    group = F.col("other.node").alias("group")
+    members = holders.select(group, "node", "size", "component", outsider.alias("outsider"))
+    members = stored(members.distinct(), "last-groups")
+    return merged(after_pivots, link_outsiders(members, sets, similarity.percent))
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
