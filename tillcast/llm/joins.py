@@ -1,32 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""A join that stays balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.staging import shuffle_partitions
 
-# A million rows of a key and a number take some tens of megabytes on each executor.
-MAX_BROADCAST_ROWS = 1_000_000
 SHARES_PER_PARTITION = 4
+MAX_SHARES = 16_384
 MIN_SHARE_ROWS = 64
 
 
-def join_narrow(
-    rows: DataFrame,
-    narrow: DataFrame,
-    key: str,
-    how: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join wide rows, such as texts, to a table of ids or a few numbers per id.
-
-    The narrow table is counted. A small one is broadcast, so that the wide rows do not move;
-    otherwise both sides are shuffled.
-    """
-    small = narrow.count() <= max_broadcast_rows
-    return rows.join(F.broadcast(narrow) if small else narrow, key, how)
-
-
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,
@@ -38,27 +21,34 @@ def join_skewed(
 ) -> DataFrame:
     """Join ``lookup`` to ``rows``, dealing the rows of each hot key over many tasks.
 
-    A key is hot if it has more than a quarter of a shuffle partition's fair share of the rows. So
-    there are at most four hot keys per partition, whatever the data, and their list is broadcast.
-    Their rows are salted by ``spread_by`` and their lookup rows are copied once for each salt.
-
-    ``size`` names a column of ``lookup`` that already counts each key's rows; without it they are
-    counted here. ``strategy`` is a join hint. Both sides are read more than once.
+    The rows of a hot key are salted by ``spread_by``, and its lookup rows are copied once for each
+    salt. ``size`` names a column of ``lookup`` that already counts each key's rows; without it they
+    are counted here. ``strategy`` is a join hint. Both sides are read more than once.
     """
     if size is None:
         sizes = rows.groupBy(key).count()
     else:
         sizes = lookup.select(key, F.col(size).alias("count"))
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    share = max(MIN_SHARE_ROWS, (total or 0) / (SHARES_PER_PARTITION * shuffle_partitions(rows)))
-    keys = [key]
-    if (largest or 0) > share:
+    salts = _salts(sizes, key)
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(lookup.hint(strategy) if strategy else lookup, [key, "salt"], how).drop("salt")
+
+
+def _salts(sizes: DataFrame, key: str) -> Column:
+    """How many salts a key needs, as a power of two, for none to get more than a share of rows.
+
+    A share is a quarter of what a shuffle partition should get. Fewer keys can exceed one than
+    there are shares, whatever the data, so their hashes can be written into the expression.
+    """
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    shares = min(MAX_SHARES, SHARES_PER_PARTITION * shuffle_partitions(sizes))
+    share = max(MIN_SHARE_ROWS, total / shares)
+    salts = F.lit(1)
+    if largest > share:
         hot = sizes.where(F.col("count") > share)
-        hot = F.broadcast(hot.select(key, F.ceil(F.col("count") / share).alias("salts")))
-        salts = F.coalesce("salts", F.lit(1))
-        one_salt = F.pmod(F.xxhash64(spread_by), salts).alias("salt")
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-        rows = rows.join(hot, key, "left").select(*rows.columns, one_salt)
-        lookup = lookup.join(hot, key, "left").select(*lookup.columns, every_salt)
-        keys.append("salt")
-    return rows.join(lookup.hint(strategy) if strategy else lookup, keys, how).drop("salt")
+        hot = hot.select(F.ceil(F.log2(F.col("count") / share)), F.xxhash64(key)).collect()
+        for power in {power for power, _ in hot}:
+            hashes = ", ".join(f"{hashed}L" for own, hashed in hot if own == power)
+            salts = F.when(F.expr(f"xxhash64(`{key}`) IN ({hashes})"), 2**power).otherwise(salts)
+    return salts.cast("long")
