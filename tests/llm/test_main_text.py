@@ -52,9 +52,11 @@ def test_the_suffix_array_finds_what_a_search_of_every_window_finds(texts, lengt
         ("<header>no</header><article><header><h1>yes</h1></header><footer>no", ["yes"]),
         ("<div id=comments><article>no</article></div><h2 id=comments>yes</h2>", ["yes"]),
         ("<ul><li><a>no</a><li><a>no</ul><p>a <a>link</a> in prose</div></b>", ["a link in prose"]),
+        ("<form><div class=sidebar-left><nav>no</nav><h1>all</h1><p>of it", ["all", "of it"]),
+        (f"a&#{'9' * 5000};", ["a\ufffd"]),
         ("<div>" * 5000 + "deep" + '<a href="' * 5000, ["deep"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_blocks_of_odd_markup(page, expected):
     assert [block.text for block in read_page(page)[1] if block.zone != FURNITURE] == expected
@@ -100,6 +102,18 @@ def test_an_article_keeps_what_some_pages_quote_and_loses_what_all_have(spark):
     assert values(result, "page_id", "text") == [(n, "\n\n".join(article(n))) for n in range(10)]
 
 
+def test_unmarked_comments_go_but_the_later_sections_of_a_story_stay(spark):
+    def page(number):
+        title, first, _, second = story(number)
+        sections = f"<div class=a><p>{first}</div><p>{NOTICE}<div class=a><p>{second}</div>"
+        comment = f"<div class=b><p>{prose(f'reader {number}', 20)}</div>"
+        return f"<h1>{title}</h1>{sections}<p>{LEGAL}{comment}"
+
+    result = extract_main_text(pages(spark, [(n, "http://a.test/", page(n)) for n in range(3)]))
+    expected = [(n, "\n\n".join(story(n)[:2] + story(n)[3:])) for n in range(3)]
+    assert values(result, "page_id", "text") == expected
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows = [

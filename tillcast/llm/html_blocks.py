@@ -3,7 +3,9 @@
 import html
 import re
 from collections import Counter
+from itertools import count
 from typing import NamedTuple
+from zlib import crc32
 
 # What the markup says a block is, from the least to the most certainly main text.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
@@ -18,6 +20,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav select svg template video".split()
 )
+_BOX_TAGS = frozenset("article div form main section td".split())
 _CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
 # Words that sites commonly use in the class, id or role of an element.
 _FURNITURE_WORDS = frozenset(
@@ -38,6 +41,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_DIGITS = re.compile(r"\d+")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z\d]+|[A-Z\d]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-social" describe a page, not the part that bears them.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
@@ -46,52 +51,70 @@ _MENU_LINK_SHARE = 0.7
 
 
 class Block(NamedTuple):
-    """A run of visible text, and the tags that lead up to it."""
+    """A run of visible text, and the tags that lead up to it.
+
+    ``box`` numbers the layout element around it. Boxes at the same place in the page's structure,
+    such as the sections of one article, have the same ``box_kind``.
+    """
 
     text: str
     tags: str
     zone: int
     headline: bool
+    box: int
+    box_kind: int
 
 
-class _Element(NamedTuple):
-    tag: str
-    zone: int
-    block_tag: str
-    block_zone: int
+class _Element:
+    """An open element, with the innermost block and layout box that it is in or is itself."""
+
+    def __init__(self, tag: str, number: int, zone: int, parent: "_Element | None") -> None:
+        self.tag, self.number, self.zone, self.parent = tag, number, zone, parent
+        self.block = self if parent is None or tag in _BLOCK_TAGS else parent.block
+        self.box = self if parent is None or tag in _BOX_TAGS else parent.box
+        self.kind, self.characters, self.has_headline = 0, 0, tag == "h1"
 
 
 def read_page(page: str) -> tuple[str, list[Block]]:
-    """The title and the blocks of a page. Broken markup is read as far as it makes sense."""
-    reader, title, position = _Reader(), "", 0
-    for found in _MARKUP.finditer(page):
-        reader.add_text(page[position : found.start()])
-        position = found.end()
-        if found["end"]:
-            reader.close(found["tag"].lower())
-        elif found["tag"]:
-            reader.open(found["tag"].lower(), found["attributes"])
-        elif not title and (found["raw"] or "").lower() == "title":
-            title = " ".join(html.unescape(found["inside"]).split())
-    reader.add_text(page[position:])
-    reader.end_block()
-    return title, reader.blocks
+    """The title and the blocks of a page. Broken markup is read as far as it makes sense.
 
+    A box that holds a headline and most of the text is no furniture, whatever it is called.
+    """
+    reader = _Reader(page, set())
+    half = reader.inside.characters / 2
+    wrappers = {box.number for box in reader.furniture_with_headline if box.characters > half}
+    if wrappers:
+        reader = _Reader(page, wrappers)
+    return reader.title, reader.blocks
 
-class _Reader:
-    """The open elements of a page, and the block that is being gathered."""
 
-    def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self.path = [_Element("", UNMARKED, "", UNMARKED)]
-        self.depths = Counter()
-        self.texts, self.link_texts, self.tags = [], [], []
-        self.after_break = False
+class _Reader:
+    """Reads a page, keeping track of its open elements and of the block that is being gathered."""
+
+    def __init__(self, page: str, wrappers: set[int]) -> None:
+        self.title, self.blocks, self.furniture_with_headline = "", [], []
+        self.wrappers, self.numbers = wrappers, count(1)
+        self.inside, self.depths = _Element("", 0, UNMARKED, None), Counter()
+        self.texts, self.link_texts, self.tags, self.after_break = [], [], [], False
+        position = 0
+        for found in _MARKUP.finditer(page):
+            self.add_text(page[position : found.start()])
+            position = found.end()
+            if found["end"]:
+                self.close(found["tag"].lower())
+            elif found["tag"]:
+                self.open(found["tag"].lower(), found["attributes"])
+            elif not self.title and (found["raw"] or "").lower() == "title":
+                self.title = " ".join(_decoded(found["inside"]).split())
+        self.add_text(page[position:])
+        self.end_block()
+        while self.inside.parent:
+            self.leave()
 
     def add_text(self, raw: str) -> None:
-        inside = self.path[-1]
-        if raw and (inside.zone != FURNITURE or inside.block_zone == FURNITURE):
-            self.texts.append(html.unescape(raw))
+        if raw and (self.inside.zone != FURNITURE or self.inside.block.zone == FURNITURE):
+            self.texts.append(_decoded(raw))
+            self.inside.characters += len(raw.strip())
             self.after_break &= raw.isspace()
             if self.depths["a"]:
                 self.link_texts.append(self.texts[-1])
@@ -100,7 +123,7 @@ class _Reader:
         if tag == "br":
             self.break_line()
         elif tag in _BLOCK_TAGS:
-            around = self.path[-1].block_tag
+            around = self.inside.block.tag
             if around == "p" or (around == tag and tag in _CLOSED_BY_NEXT):
                 self.close(around)
             self.end_block()
@@ -109,22 +132,31 @@ class _Reader:
             self.close("a")
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
             return
-        parent = self.path[-1]
-        zone = _zone(tag, attributes, parent.zone)
-        block = (tag, zone) if tag in _BLOCK_TAGS else (parent.block_tag, parent.block_zone)
-        self.path.append(_Element(tag, zone, *block))
+        parent, number = self.inside, next(self.numbers)
+        zone = parent.zone if number in self.wrappers else _zone(tag, attributes, parent.zone)
+        self.inside = _Element(tag, number, zone, parent)
         self.depths[tag] += 1
+        if tag in _BOX_TAGS:
+            self.inside.kind = crc32(_DIGITS.sub("", tag + attributes).encode(), parent.box.kind)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
             self.tags.append(f"</{tag}>")
-        while self.depths[tag] and (tag in _BLOCK_TAGS or self.path[-1].tag not in _BLOCK_TAGS):
-            closed = self.path.pop().tag
-            self.depths[closed] -= 1
-            if closed == tag:
+        while self.depths[tag] and (tag in _BLOCK_TAGS or self.inside.tag not in _BLOCK_TAGS):
+            if self.leave() == tag:
                 break
 
+    def leave(self) -> str:
+        """Close the innermost element, and return its tag."""
+        closed, self.inside = self.inside, self.inside.parent
+        self.depths[closed.tag] -= 1
+        self.inside.characters += closed.characters
+        self.inside.has_headline |= closed.has_headline
+        if closed.has_headline and closed.zone == FURNITURE and closed.tag in _BOX_TAGS:
+            self.furniture_with_headline.append(closed)
+        return closed.tag
+
     def break_line(self) -> None:
         """One line break is white space; two in a row end a paragraph."""
         if self.after_break:
@@ -135,15 +167,22 @@ class _Reader:
     def end_block(self) -> None:
         words = "".join(self.texts).split()
         if words:
-            zone, headline = self.path[-1].block_zone, self.depths["h1"] > 0
+            block, headline = self.inside.block, self.depths["h1"] > 0
+            zone, box = block.zone, (block.parent or block).box
             linked = len("".join("".join(self.link_texts).split()))
             if zone != ARTICLE and not headline and linked > _MENU_LINK_SHARE * len("".join(words)):
                 zone = FURNITURE
-            self.blocks.append(Block(" ".join(words), " ".join(self.tags), zone, headline))
+            text, tags = " ".join(words), " ".join(self.tags)
+            self.blocks.append(Block(text, tags, zone, headline, box.number, box.kind >> 1))
             self.tags = []
         self.texts, self.link_texts = [], []
 
 
+def _decoded(raw: str) -> str:
+    """A reference with thousands of digits names no character, and Python refuses to convert it."""
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+
+
 def _zone(tag: str, attributes: str, around: int) -> int:
     """What an element's own markup makes of the zone around it."""
     words = frozenset()

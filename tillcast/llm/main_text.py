@@ -11,6 +11,7 @@ part. So the counts are those of the whole host. All steps read one shuffle of t
 Repetition cannot show a reader's comment or an advert that appears once, and it would take a
 paragraph that two articles both quote. So markup is heard too, where a page has any: what it calls
 furniture goes, and inside what it calls the article only text on nearly all pages is template.
+Where no article is marked, unique runs that follow it in other boxes of the layout go as well.
 """
 
 from collections.abc import Callable
@@ -31,7 +32,14 @@ from tillcast.llm.texts import valid_text
 from tillcast.llm.token_streams import TokenStream
 from tillcast.operators.lookups import attach
 
-_BLOCK = {"text": pa.string(), "tags": pa.string(), "zone": pa.int8(), "headline": pa.bool_()}
+_BLOCK = {
+    "text": pa.string(),
+    "tags": pa.string(),
+    "zone": pa.int8(),
+    "headline": pa.bool_(),
+    "box": pa.int32(),
+    "box_kind": pa.int32(),
+}
 _PAGE = {"page_id": pa.int64(), "url": pa.string()}
 _HOST = {"host": pa.string(), "parts": pa.int64()}
 _PLACED = {**_HOST, "part": pa.int64(), "key": pa.int64()}
@@ -167,11 +175,10 @@ def _count_pages(pages: pa.Table, told: pa.Table, template: Template) -> pa.Tabl
 
 
 def _strip_template(pages: pa.Table, told: pa.Table, template: Template) -> pa.Table:
-    texts, _, zones, headlines = (pc.list_flatten(pages[name]) for name in Block._fields)
-    zones, headlines = np.asarray(zones), np.asarray(headlines, bool)
+    blocks = Block(*[pc.list_flatten(pages[name]).to_numpy() for name in Block._fields])
     host_pages, counted = pc.max(told["pages"]).as_py(), told.drop_null()
     needed = np.where(
-        zones > UNMARKED,
+        blocks.zone > UNMARKED,
         max(template.min_pages_in_article, template.min_share_in_article * host_pages),
         max(template.min_pages, template.min_share * host_pages),
     )
@@ -179,23 +186,32 @@ def _strip_template(pages: pa.Table, told: pa.Table, template: Template) -> pa.T
     covered = TokenStream(pages, template.repeat_tokens).coverage(*known, needed)
     repeated = covered >= template.covered_share
 
-    unique_length = np.where(repeated | (zones == FURNITURE), 0, pc.utf8_length(texts))
+    lengths = np.where(repeated | (blocks.zone == FURNITURE), 0, list(map(len, blocks.text)))
     n_blocks = np.asarray(pc.list_value_length(pages["text"]), np.int64)
-    texts, articles, n_repeated = texts.to_numpy(), [], []
+    articles, n_repeated = [], []
     for start, end in pairwise(np.cumsum([0, *n_blocks])):
-        kept = _article(unique_length[start:end], zones[start:end], headlines[start:end])
-        articles.append("\n\n".join(texts[start:end][kept]))
+        own = Block(*[column[start:end] for column in blocks])
+        articles.append("\n\n".join(own.text[_article(own, lengths[start:end])]))
         n_repeated.append(repeated[start:end].sum())
     columns = [pages["page_id"], pages["url"], articles, n_blocks, n_repeated]
     return pa.table(columns, schema=_EXTRACTED)
 
 
-def _article(unique_length: np.ndarray, zones: np.ndarray, headlines: np.ndarray) -> np.ndarray:
-    """Which of a page's unique blocks stay: those of a credibly marked article, or else all."""
+def _article(blocks: Block, unique_length: np.ndarray) -> np.ndarray:
+    """Which of a page's unique blocks, given as arrays, stay."""
     unique = unique_length > 0
-    for zone in (ARTICLE, MAIN):
-        marked = unique & (zones >= zone)
-        has_headline = zone == ARTICLE and (marked & headlines).any()
-        if has_headline or unique_length[marked].sum() >= _MARKED_SHARE * unique_length.sum():
-            return marked if (marked & headlines).any() else marked | (unique & headlines)
-    return unique
+    enough = _MARKED_SHARE * unique_length.sum()
+    kept = unique & (blocks.zone == ARTICLE)
+    if not (kept & blocks.headline).any() and unique_length[kept].sum() < enough:
+        main = unique & (blocks.zone >= MAIN)
+        kept = main if unique_length[main].sum() >= enough else unique
+        kept = kept & _up_to_end_of_body(blocks, unique_length * kept)
+    return kept if (kept & blocks.headline).any() else kept | (unique & blocks.headline)
+
+
+def _up_to_end_of_body(blocks: Block, length: np.ndarray) -> np.ndarray:
+    """The blocks up to the end of the last run with a headline or a box like the fullest one."""
+    fullest = blocks.box == np.bincount(blocks.box, length).argmax()
+    in_body = (length > 0) & (blocks.headline | (blocks.box_kind == blocks.box_kind[fullest][0]))
+    runs = np.cumsum(length == 0)
+    return runs <= runs[in_body].max()
