@@ -6,14 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+BATCH_BYTES = 2**24
 PIECE_BYTES = 2**21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row is taken to cost besides its text, so that short rows also come in bounded numbers.
 _ROW_BYTES = 1024
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over texts in small batches, unless the user has chosen their size.
+
+    Results are lazy, so the setting stays in the session. It changes no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def cut(batch: pa.RecordBatch, costs: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into even runs of whole rows, each costing at most ``limit`` plus one row."""
     if not batch.num_rows:
@@ -33,9 +44,8 @@ def map_pieces(
 ) -> DataFrame:
     """Apply ``function``, which returns the columns of ``layout`` by name, to pieces of ``rows``.
 
-    Spark sizes batches by their number of rows. Cutting them by the bytes of the ``text`` column
-    keeps a task's working memory small also where texts are long. Pieces are smaller still if a row
-    may become ``fan_out`` rows.
+    Pieces are cut by the bytes of the ``text`` column, which keeps a task's working memory small
+    also where texts are long. They are smaller still if a row may become ``fan_out`` rows.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +56,7 @@ def map_pieces(
             for piece in cut(batch, costs, PIECE_BYTES):
                 yield pa.RecordBatch.from_pydict(function(piece), layout)
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, from_arrow_schema(layout))
 
 

@@ -32,8 +32,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
+from tokenizers.models import BPE
 
-from tillcast.llm.batches import cut
+from tillcast.llm.batches import cut, limit_batches
 from tillcast.llm.staging import shuffle_partitions
 from tillcast.llm.texts import SPACE, id_and_text
 
@@ -74,6 +75,7 @@ def encode(docs: DataFrame, tokenizer_file: str, block_words: int = BLOCK_WORDS)
     definition = Path(tokenizer_file).read_text("utf-8")
     boundary = _word_boundary(_load(definition))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
+    limit_batches(docs.sparkSession)
     # In a fixed order, a task that is run again cuts the same blocks.
     texts = id_and_text(docs).sortWithinPartitions("doc_id", "text")
     words = texts.select("doc_id", F.split("text", boundary).alias("words"))
@@ -118,6 +120,9 @@ def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if isinstance(tokenizer.model, BPE):
+        # No word is encoded twice, and the library never frees the cache of a dropped model.
+        tokenizer.model._resize_cache(0)
     return tokenizer
 
 
