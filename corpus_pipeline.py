@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
 tables. Its result is written as Parquet, and the next stage reads that. All stages but the last
-return whole rows of ``docs``.
+return whole rows of ``docs``, with any further columns, whatever these are called. Every stage
+reads texts whole, however long, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,45 @@ from tillcast.sources.versions import current, publish
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, co-trained from the folder's labels, accepts."""
+    """Keep the documents that a classifier, co-trained from the folder's labels, accepts.
+
+    Null and blank texts go. A score of exactly one half stays, and so do rows without an id and
+    all repeats of an accepted row.
+    """
     return drop_low_quality(docs, corpus_table(spark, sf_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each text."""
+    """Keep the smallest id of each text, and a repeated row once.
+
+    A null text equals the empty one. Rows without an id stay.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of similar texts."""
+    """Keep the smallest id of each group of similar texts; a pair at the threshold is similar.
+
+    Texts that are null or without words stay, and so do rows without an id and repeats of a kept
+    row.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its weight. Repeats keep their id."""
+    """Leave out or repeat documents until each source has its weight. Repeats keep their id.
+
+    Null is a source, and tied quotients go to the source that sorts first. Rows without words or
+    without an id are not taken. Repeated rows count as separate documents.
+    """
     return mixed_documents(docs, mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix its token ``ids``, with digests of them and of their decoding."""
+    """Give each row of the mix its token ``ids``, with digests of them and of their decoding.
+
+    A null or empty text has no ids. Repeated rows and rows without an id are each encoded.
+    """
     return ids_with_digests(docs)
 
 
