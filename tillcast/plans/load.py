@@ -12,7 +12,7 @@ from tillcast.operators.constraints import broken_rules
 from tillcast.plans.prepare import assessed
 from tillcast.schemas import DATASET_KEY, DAY_KEY
 from tillcast.sources.filing import Locations
-from tillcast.sources.inputs import read_calendar, read_deliveries
+from tillcast.sources.inputs import read_calendar, read_deliveries, read_raw_table
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import read_parquet
 from tillcast.sources.versions import Version, current, publish
@@ -71,7 +71,7 @@ def merge_deliveries(
     The copy at ``table`` starts as ``history`` on the first run. After that only delivered days are
     written. Publishes ``skipped_rows`` and ``rejected_datasets``.
     """
-    rows = read_parquet(spark, raw, schemas.RAW_DAILY_ORDERS)
+    rows = read_raw_table(spark, raw)
     stored = history_table(spark, table)
     with (
         assessed(rows, read_calendar(spark, calendar), carry=["merchant_id"]) as (days, rejected),

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillcast.operators import cleaning, raw_audits, splits
 from tillcast.plans.prepare import prepared_rows
 from tillcast.sources.csv_uploads import check_structure
-from tillcast.sources.inputs import read_uploads
+from tillcast.sources.inputs import read_raw_table, read_uploads
 from tillcast.sources.tables import load_table, table_paths
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "raw_daily_orders")
+    return read_raw_table(spark, table_paths(data_dir, "raw_daily_orders"))
 
 
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,20 +24,19 @@ SPLIT_BYTES = 128 * 2**20
 
 
 def read_uploads(spark: SparkSession, locations: Locations) -> DataFrame:
-    """One row per uploaded file, from a table of uploads or from CSV files.
-
-    Text compresses so well that a few input splits can hold a lot of parsing. An input with less
-    than a split per core is therefore dealt out to all cores first; a larger one is not shuffled.
-    """
+    """One row per uploaded file, from a table of uploads or from CSV files."""
     if _is_csv(spark, locations):
         uploads = read_upload_folder(spark, locations)
     else:
         uploads = _read_tables(spark, locations, schemas.ORDER_FILES)
-    cores = spark.sparkContext.defaultParallelism
-    size = sum(size_in_bytes(spark, source.path) for source in sources(locations))
-    if size < cores * SPLIT_BYTES:
-        return uploads.repartition(cores, "file_id")
-    return uploads
+    return _on_all_cores(uploads, locations, "file_id")
+
+
+def read_raw_table(
+    spark: SparkSession, locations: Locations, schema: StructType = schemas.RAW_DAILY_ORDERS
+) -> DataFrame:
+    """Raw rows from Parquet, ready to be parsed on all cores."""
+    return _on_all_cores(_read_tables(spark, locations, schema), locations, "shop_id")
 
 
 def read_deliveries(
@@ -49,7 +48,7 @@ def read_deliveries(
     no known shop and split refuses the input. The ``calendar`` may lie among them.
     """
     if not _is_csv(spark, locations):
-        return _read_tables(spark, locations, schemas.RAW_DATASETS)
+        return read_raw_table(spark, locations, schemas.RAW_DATASETS)
     files = read_upload_folder(spark, locations)
     if calendar is not None and holds_csv(spark, calendar):
         files = files.join(listed_files(spark.read.text(calendar)), "file_path", "left_anti")
@@ -106,3 +105,14 @@ def _is_csv(spark: SparkSession, locations: Locations) -> bool:
 def _read_tables(spark: SparkSession, locations: Locations, schema: StructType) -> DataFrame:
     tables = [read_parquet(spark, source.path, schema) for source in sources(locations)]
     return reduce(DataFrame.union, tables)
+
+
+def _on_all_cores(texts: DataFrame, locations: Locations, key: str) -> DataFrame:
+    """Deal an input with less than a split per core out to all cores; a larger one is not shuffled.
+
+    Text compresses so well that a few input splits can hold a lot of parsing.
+    """
+    spark = texts.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(size_in_bytes(spark, source.path) for source in sources(locations))
+    return texts.repartition(cores, key) if size < cores * SPLIT_BYTES else texts
