@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,8 +33,7 @@ from tillcast.llm.texts import valid_text
 from tillcast.llm.token_streams import TokenStream
 from tillcast.operators.lookups import attach
 
-_BLOCK = {
-    "text": pa.string(),
+_MARKS = {
     "tags": pa.string(),
     "zone": pa.int8(),
     "headline": pa.bool_(),
@@ -44,7 +44,10 @@ _PAGE = {"page_id": pa.int64(), "url": pa.string()}
 _HOST = {"host": pa.string(), "parts": pa.int64()}
 _PLACED = {**_HOST, "part": pa.int64(), "key": pa.int64()}
 _STORIES = pa.schema({**_PLACED, "story": pa.int64()})
-_PARSED = pa.schema([*_PAGE.items(), *_STORIES, *[(n, pa.list_(t)) for n, t in _BLOCK.items()]])
+_PARSED = pa.schema(
+    {**_PAGE, **_PLACED, "story": pa.int64(), "packed_text": pa.binary()}
+    | {name: pa.list_(kind) for name, kind in _MARKS.items()}
+)
 _FOUND = pa.schema({**_HOST, "substring": pa.int64()})
 # The row without a substring counts all pages.
 _COUNTED = _FOUND.append(pa.field("pages", pa.int64()))
@@ -93,10 +96,11 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     parts = parsed.groupBy("host", "part")
 
     def in_each_part(step: Callable, told: DataFrame, layout: pa.Schema) -> DataFrame:
-        return parts.cogroup(told.groupBy("host", "part")).applyInArrow(
-            lambda own, facts: step(own, facts, template) if len(own) else layout.empty_table(),
-            from_arrow_schema(layout),
-        )
+        def run(own: pa.Table, facts: pa.Table) -> pa.Table:
+            return step(_with_text(own), facts, template) if len(own) else layout.empty_table()
+
+        both = parts.cogroup(told.groupBy("host", "part"))
+        return both.applyInArrow(run, from_arrow_schema(layout))
 
     # One page of each story stands for it when pages are counted.
     layout = from_arrow_schema(_STORIES)
@@ -135,11 +139,20 @@ def _parse(piece: pa.RecordBatch) -> dict:
     read = [read_page(page) for page in piece["html"].to_pylist()]
     columns = {name: piece[name] for name in (*_PAGE, *_PLACED)}
     columns["story"] = [_story_key(title, blocks) for title, blocks in read]
-    for at, name in enumerate(Block._fields):
-        columns[name] = [[block[at] for block in blocks] for _, blocks in read]
+    for name in _MARKS:
+        columns[name] = [[getattr(block, name) for block in blocks] for _, blocks in read]
+    lines = ("".join(f"{block.text}\n" for block in blocks) for _, blocks in read)
+    columns["packed_text"] = [zstandard.compress(text.encode()) for text in lines]
     return columns
 
 
+def _with_text(pages: pa.Table) -> pa.Table:
+    """Unpack the blocks' texts, which travel better compressed than a shuffle would have them."""
+    packed = pages["packed_text"].to_pylist()
+    lines = [zstandard.decompress(text).split(b"\n")[:-1] for text in packed]
+    return pages.append_column("text", pa.array(lines, pa.list_(pa.string())))
+
+
 def _story_key(title: str, blocks: list[Block]) -> int:
     """Pages tell the same story if their titles, headlines and longest blocks open alike.
 
