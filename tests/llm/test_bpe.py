@@ -67,7 +67,8 @@ def test_null_and_unknown_ids_are_skipped(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert queries.ids_with_digests(documents(spark, [])).count() == 0
+    encoded = bpe.encode(documents(spark, []), tokenizer_file())
+    assert queries.with_digests(encoded, tokenizer_file()).count() == 0
 
 
 def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-BATCH_BYTES = 2**24
+BATCH_BYTES = 2**22
 PIECE_BYTES = 2**21
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row is taken to cost besides its text, so that short rows also come in bounded numbers.
@@ -25,6 +25,12 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def cut(batch: pa.RecordBatch, costs: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into even runs of whole rows, each costing at most ``limit`` plus one row."""
     if not batch.num_rows:
@@ -55,6 +61,7 @@ def map_pieces(
                 costs += pc.binary_length(batch[text]).fill_null(0).to_numpy()
             for piece in cut(batch, costs, PIECE_BYTES):
                 yield pa.RecordBatch.from_pydict(function(piece), layout)
+        release_memory()
 
     limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, from_arrow_schema(layout))

@@ -17,7 +17,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -34,11 +33,11 @@ from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 from tokenizers.models import BPE
 
-from tillcast.llm.batches import cut, limit_batches
+from tillcast.llm.batches import cut, limit_batches, release_memory
 from tillcast.llm.staging import shuffle_partitions
 from tillcast.llm.texts import SPACE, id_and_text
 
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_200_000
 BUCKETS_PER_PARTITION = 2
 # Where words end: at white space for tokenizers that drop it, and else before a word's own space.
 BOUNDARIES = (f"{SPACE}+", "(?= [!-~])")
@@ -145,10 +144,24 @@ def _word_boundary(tokenizer: Tokenizer) -> str:
 def _pack_blocks(
     block_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
+    first_number = TaskContext.get().partitionId() << 32
+    for number, docs in enumerate(_blocks(batches, block_words), first_number):
+        yield pa.RecordBatch.from_pylist(list(_pack(docs, number, buckets)), _PACKED)
+        release_memory()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
+    """Gather whole documents into blocks of a little over ``block_words`` words."""
+    held, words = [], 0
     for batch in batches:
-        for docs in cut(batch, batch["words"].value_lengths().to_numpy(), block_words):
-            yield pa.RecordBatch.from_pylist(list(_pack(docs, next(numbers), buckets)), _PACKED)
+        for piece in cut(batch, batch["words"].value_lengths().to_numpy(), 1 + block_words // 8):
+            held.append(piece)
+            words += len(piece["words"].flatten())
+            if words >= block_words:
+                block, held, words = pa.concat_batches(held), [], 0
+                yield block
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _pack(docs: pa.RecordBatch, block: int, buckets: int) -> Iterator[dict]:
@@ -195,6 +208,7 @@ def _answer_bucket(
 def _place_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
     if block["home"][0].as_py() < 0:
         return _ENCODED.empty_table()
+    release_memory()
     (packed,) = block.to_pylist()
     parts = answers.sort_by("bucket")["payload"].to_pylist()
     marked = np.frombuffer(b"".join(map(zstandard.decompress, parts)), "<i4")

@@ -57,17 +57,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    return ids_with_digests(corpus_table(spark, data_dir, "documents")).drop("ids")
+    encoded = bpe.encode(corpus_table(spark, data_dir, "documents"), tokenizer_file())
+    return with_digests(encoded, tokenizer_file()).drop("ids")
 
 
-def ids_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode ``docs``. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(folder: str | None = None) -> str:
+    """Where the production tokenizer is. The folder defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def with_digests(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """Add the number of ``ids``, their digest, and the digest of the text that they decode to."""
     ids_as_text = F.concat_ws(" ", F.col("ids").cast("array<string>"))
-    encoded = bpe.encode(docs, tokenizer_file).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(ids_as_text, 256)}
-    )
-    decoded = bpe.decode(encoded, tokenizer_file)
+    figures = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(ids_as_text, 256)}
+    decoded = bpe.decode(encoded.withColumns(figures), tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
