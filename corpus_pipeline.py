@@ -8,11 +8,12 @@ reads texts whole, however long, and gives no rows for an empty table.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.llm import bpe
 from tillcast.llm.exact_duplicates import drop_exact_duplicates
 from tillcast.llm.mixing import cycled_weights, mix_sources, mixed_documents
 from tillcast.llm.near_duplicates import drop_near_duplicates
 from tillcast.llm.quality import drop_low_quality
-from tillcast.llm.queries import SOURCE_WEIGHTS, corpus_table, ids_with_digests
+from tillcast.llm.queries import SOURCE_WEIGHTS, corpus_table, tokenizer_file, with_digests
 from tillcast.llm.staging import stored
 from tillcast.sources.versions import current, publish
 
@@ -57,7 +58,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids. Repeated rows and rows without an id are each encoded.
     """
-    return ids_with_digests(docs)
+    # With a table between the two, a task needs one Python worker instead of two.
+    encoded = stored(bpe.encode(docs, tokenizer_file()), "token-ids")
+    return with_digests(encoded, tokenizer_file())
 
 
 STAGES = [
