@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.batches import map_pieces
 from tillcast.llm.block_max import BlockMaxIndex, SparseVector
 from tillcast.llm.logistic import Logistic, known_labels, sigmoid
-from tillcast.llm.staging import bounded_sample, stored
+from tillcast.llm.staging import bounded_sample, shuffle_partitions, stored
 from tillcast.llm.texts import id_and_text
 from tillcast.llm.toxic_terms import count_terms, telling_terms
 
@@ -88,7 +88,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Voting = Voting
             "neighbours": [judged[bag][1] for bag in bags],
         }
 
-    return map_pieces(counted.drop("text_hash").hint("rebalance"), score, _SCORED)
+    # The rows are tiny for the work they cause, so by their size they would get too few tasks.
+    queries = counted.drop("text_hash").repartition(shuffle_partitions(counted))
+    return map_pieces(queries, score, _SCORED)
 
 
 def _inverse_frequencies(counted: DataFrame, terms: int) -> np.ndarray:
