@@ -66,6 +66,21 @@ def test_null_and_unknown_ids_are_skipped(spark):
     assert values(decoded, "n", "text") == [(1, ""), (2, ""), (3, '! " !')]
 
 
+def test_skipped_ids_do_not_shift_the_later_rows_of_a_batch(spark):
+    rows = [(1, [None, 0, 2**40]), (2, None), (3, [-1]), (4, [1, 0]), (5, [])]
+    encoded = frame(spark, rows, {"n": pa.int64(), "ids": pa.list_(pa.int64())}).coalesce(1)
+    decoded = bpe.decode(encoded, tokenizer_file())
+    assert values(decoded, "n", "text") == [(1, "!"), (2, ""), (3, ""), (4, '" !'), (5, "")]
+
+
+def test_texts_are_digested_in_the_worker_that_decodes_them(spark, capsys):
+    encoded = frame(spark, [(1, [0, 1])], {"n": pa.int64(), "ids": pa.list_(pa.int32())})
+    queries.with_digests(encoded, tokenizer_file()).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "sha256(spell(" in plan
+    assert "Exchange" not in plan
+
+
 def test_an_empty_table_gives_no_rows(spark):
     encoded = bpe.encode(documents(spark, []), tokenizer_file())
     assert queries.with_digests(encoded, tokenizer_file()).count() == 0

@@ -28,7 +28,6 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 from tokenizers.models import BPE
@@ -94,25 +93,23 @@ def encode(docs: DataFrame, tokenizer_file: str, block_words: int = BLOCK_WORDS)
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add the ``text`` of each row's ``ids``, special tokens included.
 
-    Each distinct id of a row is joined to its piece in the broadcast vocabulary. That join streams
-    a task's rows in order, so the pieces are put in place by position without a shuffle.
+    The distinct ids of each batch of rows are hash-joined to the broadcast id-to-piece table, and
+    the pieces are put in place by position. Nothing is shuffled, and only the ids leave the JVM.
 
     Null or no ids give the empty text, and an unknown or null id is skipped. A row may have any
     number of ids. Every row is returned with its columns, of which one called ``text`` is replaced.
     """
     tokenizer = _load(Path(tokenizer_file).read_text("utf-8"))
-    vocabulary = tokenizer.get_vocab()
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    rows = encoded.drop("text").select(
-        F.array_distinct(F.coalesce("ids", F.array())).alias("id"),
-        F.array(F.struct("*")).alias("row"),
-    )
-    # Only the first id carries the row itself, which also marks where the row's pieces start.
-    wanted = rows.select(F.inline(F.arrays_zip("id", "row")))
-    joined = wanted.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    layout = StructType([joined.schema["row"], StructField("text", StringType())])
-    texts = joined.mapInArrow(partial(_spell_rows, tokenizer.decoder), layout)
-    return texts.select("row.*", "text")
+    vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
+    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int64()), "piece": list(vocabulary)})
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+    limit_batches(encoded.sparkSession)
+
+    @F.arrow_udf("string")
+    def spell(ids: pa.Array) -> pa.Array:
+        return _spell(ids, shared.value, decoder)
+
+    return encoded.drop("text").withColumn("text", spell("ids"))
 
 
 def _load(definition: str) -> Tokenizer:
@@ -223,29 +220,14 @@ def _place_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table([packed["doc_ids"], ids], schema=_ENCODED)
 
 
-def _spell_rows(
-    decoder: Decoder | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The last row of a batch waits for the rest of its pieces, which come in later ones."""
-    waiting = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid())
-        if waiting and len(starts):
-            yield _spell(pa.concat_batches([*waiting, batch.slice(0, starts[-1])]), decoder)
-            waiting, batch = [], batch.slice(starts[-1])
-        waiting.append(batch)
-    if waiting:
-        yield _spell(pa.concat_batches(waiting), decoder)
-
-
-def _spell(joined: pa.RecordBatch, decoder: Decoder | None) -> pa.RecordBatch:
-    rows = joined["row"].drop_null()
-    ids = rows.field("ids")
-    pieces = joined["piece"].take(pc.index_in(ids.flatten(), joined["id"]))
-    known_before = np.append(0, np.cumsum(pieces.is_valid())).astype(np.int32)
-    runs = pa.ListArray.from_arrays(known_before[ids.offsets], pieces.drop_null())
-    if decoder is None:
-        texts = pc.binary_join(runs, " ")
-    else:
-        texts = pa.array(map(decoder.decode, runs.to_pylist()), pa.string())
-    return pa.record_batch({"row": rows, "text": texts})
+def _spell(rows: pa.ListArray, vocabulary: pa.Table, decoder: Decoder | None) -> pa.Array:
+    release_memory()
+    ids = rows.flatten()
+    wanted = pa.table({"id": ids.unique().cast(pa.int64())})
+    joined = vocabulary.join(wanted, "id", join_type="inner", use_threads=False)
+    pieces, places = joined["piece"].to_numpy(), pc.index_in(ids, joined["id"].cast(ids.type))
+    ends = np.cumsum(rows.value_lengths().fill_null(0))
+    ends -= np.searchsorted(np.flatnonzero(places.is_null()), ends)
+    runs = np.split(places.drop_null().to_numpy(), ends)[:-1]
+    glue = " ".join if decoder is None else decoder.decode
+    return pa.array([glue(pieces[run].tolist()) for run in runs], pa.string())

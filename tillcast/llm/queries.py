@@ -1,5 +1,6 @@
 """The corpus operators with production settings, over a folder of ``<name>.parquet`` tables."""
 
+import hashlib
 import os
 
 import pyarrow as pa
@@ -68,10 +69,18 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def with_digests(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add the number of ``ids``, their digest, and the digest of the text that they decode to."""
+
+    # Spark runs this in the worker that decodes, so the texts are not sent back while ids still
+    # arrive. A socket that is full in both directions can stall for good.
+    @F.arrow_udf("string")
+    def sha256(texts: pa.Array) -> pa.Array:
+        encoded_texts = texts.cast(pa.binary()).to_pylist()
+        return pa.array([hashlib.sha256(text).hexdigest() for text in encoded_texts], pa.string())
+
     ids_as_text = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     figures = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(ids_as_text, 256)}
     decoded = bpe.decode(encoded.withColumns(figures), tokenizer)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return decoded.withColumn("decoded_sha256", sha256("text")).drop("text")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
