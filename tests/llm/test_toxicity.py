@@ -81,6 +81,28 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert scored.where("doc_id >= 2000 AND score >= 0.5").count() <= 3
 
 
+def test_every_telling_term_is_kept_and_near_copies_count_once(spark):
+    insults = [f"grxx{n}" for n in range(4500)]
+    chance = np.random.default_rng(0)
+    toxic = [" ".join(chance.permutation(insults)) for _ in range(12)]
+    toxic += [f"{prose('copied', 400)} {insults[0]} {n}" for n in range(20)]
+    toxic += [" ".join(insults[n : n + 3]) for n in range(0, len(insults), 3)]
+    clean = [prose(n, 3000, vocabulary=2000) for n in range(100)]
+    known = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    docs = documents(spark, list(enumerate(toxic + clean)))
+    scored = score_toxicity(docs, labels(spark, known, "toxic"))
+    terms = dict(scored.select("doc_id", "terms").collect())
+    assert len(terms[0]) == len(insults) and set(terms[0]) == set(insults)
+    assert terms[12] == insults[:1]
+
+
+def test_the_index_grows_with_its_postings():
+    entries = [(np.array([term]), np.ones(1)) for term in range(5000)]
+    index = BlockMaxIndex(entries, len(entries), block_entries=16)
+    assert sum(np.asarray(part).nbytes for part in vars(index).values()) < 100 * len(entries)
+    assert index.search(entries[-1], 3)[0].tolist() == [4999]
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, known):
     scored = score_toxicity(documents(spark, [(1, "grxx")]), labels(spark, known, "toxic"))

@@ -1,8 +1,9 @@
 """Exact top-k cosine search over sparse unit vectors, with a block-max inverted index.
 
 Entries are numbered and cut into blocks. Beside its postings, each term keeps its largest weight in
-every block, which bounds what any entry of the block can score (Ding and Suel, 2011). Blocks are
-opened from the highest bound down, until no other can reach the k-th best score.
+every block that holds it, which bounds what any entry of the block can score (Ding and Suel, 2011).
+Blocks are opened from the highest bound down, until no other can reach the k-th best score. The
+index grows with its postings, not with the product of terms and blocks.
 """
 
 import math
@@ -29,14 +30,18 @@ class BlockMaxIndex:
         cell = term.astype(np.int64) * self.blocks + entry // block_entries
         order = np.argsort(cell, kind="stable")
         self.posted_entry, self.posted_weight = entry[order], weight[order]
-        self.cell_starts = np.searchsorted(cell[order], np.arange(terms * self.blocks + 1))
-        self.block_max = np.zeros((terms, self.blocks))
-        np.maximum.at(self.block_max.reshape(-1), cell, weight)
+        self.posted_cell = cell[order]
+        cells, starts = np.unique(self.posted_cell, return_index=True)
+        self.term_starts = np.searchsorted(cells, np.arange(terms + 1) * self.blocks)
+        self.cell_block = cells % self.blocks
+        self.cell_max = np.maximum.reduceat(self.posted_weight, starts)
 
     def search(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` entries that share a term, and their scores; ties go to the first."""
         terms, weights = query
-        bounds = weights @ self.block_max[terms] * (1 + 1e-12)
+        cells, lengths = _ranges(self.term_starts[terms], self.term_starts[terms + 1])
+        products = self.cell_max[cells] * weights.repeat(lengths)
+        bounds = np.bincount(self.cell_block[cells], products) * (1 + 1e-12)
         entries, scores = np.zeros(0, int), np.zeros(0)
         for block in np.argsort(-bounds)[: np.count_nonzero(bounds)]:
             if len(scores) == k and bounds[block] < scores[-1]:
@@ -51,9 +56,13 @@ class BlockMaxIndex:
 
     def _score_block(self, terms: np.ndarray, weights: np.ndarray, block: int) -> np.ndarray:
         cells = terms * self.blocks + block
-        ends = self.cell_starts[cells + 1]
-        lengths = ends - self.cell_starts[cells]
-        postings = (ends - lengths.cumsum()).repeat(lengths)
-        postings += np.arange(len(postings))
+        postings, lengths = _ranges(*self.posted_cell.searchsorted([cells, cells + 1]))
         products = self.posted_weight[postings] * weights.repeat(lengths)
         return np.bincount(self.posted_entry[postings] % self.block_entries, products)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of several ranges end to end, and the length of each range."""
+    lengths = ends - starts
+    positions = (ends - lengths.cumsum()).repeat(lengths)
+    return positions + np.arange(len(positions)), lengths

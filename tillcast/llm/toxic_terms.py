@@ -2,12 +2,13 @@
 
 An insult is a few words among hundreds, so over all words the nearest examples are those with the
 same topic, toxic or not. Only terms that the labels tie to toxicity are therefore kept.
+A group of near copies counts once, or every word of a much copied toxic text would look toxic.
 """
 
 import math
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.batches import map_pieces
+from tillcast.llm.near_duplicates import near_duplicates
 from tillcast.llm.staging import stored
 
 MIN_TOXIC_EXAMPLES = 2
@@ -24,7 +26,9 @@ CHANCE_TERMS = 2.0
 
 _TERM = re.compile(r"\w+")
 _NUMBERS = pa.list_(pa.int32())
-_TALLIES = pa.schema({"term": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
+_TALLIES = pa.schema(
+    {"term": pa.string(), "label": pa.int32(), "group": pa.int64(), "holders": pa.int64()}
+)
 _COUNTED = pa.schema(
     {"doc_id": pa.int64(), "text_hash": pa.int64(), "terms": _NUMBERS, "counts": _NUMBERS}
 )
@@ -35,22 +39,46 @@ def terms_of(text: str) -> list[str]:
     return _TERM.findall(unicodedata.normalize("NFKC", text).lower())
 
 
-def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that toxic ``examples`` (``text``, ``label``) favour by a G-test, best first."""
+def copy_groups(examples: DataFrame) -> DataFrame:
+    """Each ``doc_id`` once, with its ``group`` of exact and near copies, and if it is ``copied``.
+
+    Texts without words are one group.
+    """
+    link = F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("link")
+    linked = stored(near_duplicates(examples).select("doc_id", link), "example-links")
+    groups = linked.groupBy(F.col("link").alias("shared_link"))
+    groups = groups.agg(F.min("doc_id").alias("group"), (F.count("*") > 1).alias("copied"))
+    rows = linked.join(groups, F.col("link").eqNullSafe(F.col("shared_link"))).groupBy("doc_id")
+    return rows.agg(F.min("group").alias("group"), F.max("copied").alias("copied"))
+
+
+def telling_terms(examples: DataFrame) -> list[str]:
+    """All terms that toxic ``examples`` favour by a G-test, best first.
+
+    ``examples`` has ``text``, ``label`` and the columns of :func:`copy_groups`. Under each label, a
+    group counts once for every term that any of its members has.
+    """
 
     def tally(piece: pa.RecordBatch) -> dict:
-        holders = Counter(), Counter()
-        for text, label in zip(piece["text"].to_pylist(), piece["label"].to_pylist()):
-            holders[label].update(set(terms_of(text)))
-        clean, toxic = holders
+        holders = defaultdict(Counter)
+        for row in piece.to_pylist():
+            group = row["group"] if row["copied"] else None
+            holders[row["label"], group].update(set(terms_of(row["text"])))
         return {
-            "term": [*toxic, *clean],
-            "toxic": [*toxic.values(), *[0] * len(clean)],
-            "clean": [*[0] * len(toxic), *clean.values()],
+            "term": [term for terms in holders.values() for term in terms],
+            "label": [label for (label, _), terms in holders.items() for _ in terms],
+            "group": [group for (_, group), terms in holders.items() for _ in terms],
+            "holders": [count for terms in holders.values() for count in terms.values()],
         }
 
-    tallies = map_pieces(examples, tally, _TALLIES, "text").groupBy("term")
-    tallies = stored(tallies.agg(*[F.sum(c).alias(c) for c in ("toxic", "clean")]), "term-tallies")
+    held = map_pieces(examples, tally, _TALLIES, "text").groupBy("term", "label", "group")
+    once = F.when(F.col("group").isNull(), F.sum("holders")).otherwise(1)
+    tallies = held.agg(once.alias("holders")).groupBy("term")
+    tallies = tallies.agg(
+        F.sum(F.col("holders") * F.col("label")).alias("toxic"),
+        F.sum(F.col("holders") * (1 - F.col("label"))).alias("clean"),
+    )
+    tallies = stored(tallies, "term-tallies")
     toxic, clean = F.col("toxic"), F.col("clean")
     totals = F.sum(toxic), F.sum(clean), F.count_if(toxic + clean > MIN_TOXIC_EXAMPLES)
     all_toxic, all_clean, tested = tallies.agg(*totals).first()
@@ -60,7 +88,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     evidence = _surprise(toxic, expected) + _surprise(clean, toxic + clean - expected)
     needed = math.log(max(tested / CHANCE_TERMS, 1))
     chosen = tallies.where((toxic >= MIN_TOXIC_EXAMPLES) & (toxic > expected) & (evidence > needed))
-    return [row.term for row in chosen.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    return [row.term for row in chosen.orderBy(evidence.desc(), "term").collect()]
 
 
 def count_terms(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

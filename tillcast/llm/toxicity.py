@@ -19,7 +19,7 @@ from tillcast.llm.block_max import BlockMaxIndex, SparseVector
 from tillcast.llm.logistic import Logistic, known_labels, sigmoid
 from tillcast.llm.staging import bounded_sample, shuffle_partitions, stored
 from tillcast.llm.texts import id_and_text
-from tillcast.llm.toxic_terms import count_terms, telling_terms
+from tillcast.llm.toxic_terms import copy_groups, count_terms, telling_terms
 
 # A toxic example speaks only for its strongest terms. The other words of a text that is copied
 # with small changes would otherwise all look toxic.
@@ -45,11 +45,10 @@ Bag = tuple[tuple[int, int], ...]
 
 @dataclass(frozen=True)
 class Voting:
-    """The settings of :func:`score_toxicity`. The two maxima bound the index that tasks get."""
+    """The settings of :func:`score_toxicity`. The examples bound the index that tasks get."""
 
     neighbours: int = 10
     max_examples: int = 50_000
-    max_terms: int = 4096
     seed: int = 0
 
 
@@ -69,12 +68,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Voting = Voting
     texts = id_and_text(docs)
     labels = stored(known_labels(labels, "toxic").join(texts, "doc_id", "left_semi"), "labels")
     sample = bounded_sample(labels, "doc_id", settings.max_examples, settings.seed)
-    sample = F.broadcast(stored(sample, "labelled-sample"))
-    distinct_examples = texts.join(sample, "doc_id").drop("doc_id").distinct()
-    vocabulary = telling_terms(distinct_examples, settings.max_terms)
+    labelled = texts.join(F.broadcast(stored(sample, "labelled-sample")), "doc_id")
+    labelled = stored(labelled, "labelled-texts")
+    groups = F.broadcast(stored(copy_groups(labelled), "example-groups"))
+    labelled = labelled.join(groups, "doc_id")
+    vocabulary = telling_terms(labelled)
 
     counted = stored(count_terms(texts, vocabulary), "term-counts")
-    examples = counted.join(sample, "doc_id").groupBy("text_hash", "label", "terms", "counts")
+    examples = counted.join(F.broadcast(labelled.drop("text").distinct()), "doc_id")
+    examples = examples.groupBy("text_hash", "label", "terms", "counts")
     examples = examples.agg(F.min("doc_id").alias("doc_id")).limit(settings.max_examples).collect()
     voters = Voters(examples, _inverse_frequencies(counted, len(vocabulary)), settings.neighbours)
 
