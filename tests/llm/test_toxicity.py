@@ -96,6 +96,17 @@ def test_every_telling_term_is_kept_and_near_copies_count_once(spark):
     assert terms[12] == insults[:1]
 
 
+def test_a_term_counts_even_if_every_example_has_stronger_ones(spark):
+    insults = [f"grxx{n}" for n in range(6)]
+    known = [(n, int(n % 5 == 0)) for n in range(300)]
+    rows = [(n, " ".join([prose(n, 60, 200), *insults * toxic])) for n, toxic in known]
+    docs = documents(spark, [*rows, (1000, f"you {insults[-1]}"), (1001, "you")])
+    result = score_toxicity(docs, labels(spark, known, "toxic"))
+    scored = {row.doc_id: row for row in result.collect()}
+    assert scored[0].terms[:6] == insults and scored[1000].terms == insults[-1:]
+    assert scored[1000].score > 0.5 > scored[1001].score
+
+
 def test_the_index_grows_with_its_postings():
     entries = [(np.array([term]), np.ones(1)) for term in range(5000)]
     index = BlockMaxIndex(entries, len(entries), block_entries=16)

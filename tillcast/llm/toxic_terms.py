@@ -12,7 +12,6 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +28,7 @@ _NUMBERS = pa.list_(pa.int32())
 _TALLIES = pa.schema(
     {"term": pa.string(), "label": pa.int32(), "group": pa.int64(), "holders": pa.int64()}
 )
-_COUNTED = pa.schema(
-    {"doc_id": pa.int64(), "text_hash": pa.int64(), "terms": _NUMBERS, "counts": _NUMBERS}
-)
+_COUNTED = pa.schema({"doc_id": pa.int64(), "terms": _NUMBERS, "counts": _NUMBERS})
 
 
 def terms_of(text: str) -> list[str]:
@@ -101,7 +98,6 @@ def count_terms(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
         counted = [Counter(sorted(map(numbers.get, terms))) for terms in known]
         return {
             "doc_id": piece["doc_id"],
-            "text_hash": [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text in texts],
             "terms": [list(counts) for counts in counted],
             "counts": [list(counts.values()) for counts in counted],
         }

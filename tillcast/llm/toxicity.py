@@ -21,9 +21,6 @@ from tillcast.llm.staging import bounded_sample, shuffle_partitions, stored
 from tillcast.llm.texts import id_and_text
 from tillcast.llm.toxic_terms import copy_groups, count_terms, telling_terms
 
-# A toxic example speaks only for its strongest terms. The other words of a text that is copied
-# with small changes would otherwise all look toxic.
-_TERMS_PER_EXAMPLE = 4
 # The weight of the vote that every text gets from the rate among examples without any term.
 _PRIOR_WEIGHT = 0.25
 
@@ -62,8 +59,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Voting = Voting
 
     A null or empty text scores like any other without a term, and a long one is read whole. Of
     tied neighbours, those with stronger terms come first. Repeated rows and rows without an id
-    are scored, and copies of an example vote once. Labels that are null, contradict each other or
-    lack a document are ignored; without any, every score is 0. An empty table gives no rows.
+    are scored. Exact and near copies of an example count once when terms are chosen, and vote once
+    where they have the same terms and counts. Labels that are null, contradict each other or lack
+    a document are ignored; without any, every score is 0. An empty table gives no rows.
     """
     texts = id_and_text(docs)
     labels = stored(known_labels(labels, "toxic").join(texts, "doc_id", "left_semi"), "labels")
@@ -76,7 +74,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Voting = Voting
 
     counted = stored(count_terms(texts, vocabulary), "term-counts")
     examples = counted.join(F.broadcast(labelled.drop("text").distinct()), "doc_id")
-    examples = examples.groupBy("text_hash", "label", "terms", "counts")
+    examples = examples.groupBy("group", "label", "terms", "counts")
     examples = examples.agg(F.min("doc_id").alias("doc_id")).limit(settings.max_examples).collect()
     voters = Voters(examples, _inverse_frequencies(counted, len(vocabulary)), settings.neighbours)
 
@@ -91,7 +89,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Voting = Voting
         }
 
     # The rows are tiny for the work they cause, so by their size they would get too few tasks.
-    queries = counted.drop("text_hash").repartition(shuffle_partitions(counted))
+    queries = counted.repartition(shuffle_partitions(counted))
     return map_pieces(queries, score, _SCORED)
 
 
@@ -107,7 +105,6 @@ class Voters:
 
     def __init__(self, examples: list[Row], idf: np.ndarray, neighbours: int) -> None:
         self.idf, self.neighbours = idf, neighbours
-        self.terms = {t for row in examples if row.label for t in row.terms[:_TERMS_PER_EXAMPLE]}
         alike = defaultdict(list, {(): []})
         for row in examples:
             alike[self.bag(row.terms, row.counts)].append(row)
@@ -120,8 +117,8 @@ class Voters:
         self.curve = self._calibrate(bags) if examples else None
 
     def bag(self, terms: list[int], counts: list[int]) -> Bag:
-        """A text's terms and counts, as far as a toxic example speaks for them."""
-        return tuple(pair for pair in zip(terms, counts) if pair[0] in self.terms)
+        """All of a text's terms, each with its count."""
+        return tuple(zip(terms, counts))
 
     def vector(self, bag: Bag) -> SparseVector:
         """The unit TF-IDF vector of a bag, with logarithmic term frequencies."""
