@@ -89,6 +89,17 @@ def test_repetition_alone_removes_a_template_however_the_host_is_split(spark, pa
     assert values(result, "page_id", "text") == list(enumerate(texts))
 
 
+@pytest.mark.parametrize(
+    ("copies", "template"), [(5000, Template(part_pages=50)), (0, Template(part_bytes=20))]
+)
+def test_a_template_is_found_although_no_part_holds_two_stories(spark, copies, template):
+    numbers = [0, 3, 6, *[0] * copies]
+    rows = [(n, f"http://a.test/{n}", unmarked_page(number)) for n, number in enumerate(numbers)]
+    result = extract_main_text(pages(spark, rows), template)
+    texts = ["\n\n".join(story(number)) for number in numbers]
+    assert values(result, "page_id", "text") == list(enumerate(texts))
+
+
 def test_an_article_keeps_what_some_pages_quote_and_loses_what_all_have(spark):
     def article(number):
         return [*story(number), *[QUOTE] * (number < 4)]

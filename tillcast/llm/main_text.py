@@ -6,7 +6,9 @@ site's template and go; the unique runs between them stay.
 
 A large host is dealt into parts, each with a suffix array of its own. What is on a share of all its
 pages is on that share in one part at least, and whatever any part finds is then counted in every
-part. So the counts are those of the whole host. All steps read one shuffle of the parsed pages.
+part. Where copies or long pages leave a part so few distinct pages that one of them makes up that
+share, all substrings of the host are counted instead. Either way the counts are those of the whole
+host. All steps read one shuffle of the parsed pages.
 
 Repetition cannot show a reader's comment or an advert that appears once, and it would take a
 paragraph that two articles both quote. So markup is heard too, where a page has any: what it calls
@@ -23,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -50,7 +52,7 @@ _PARSED = pa.schema(
 )
 _FOUND = pa.schema({**_HOST, "substring": pa.int64()})
 # The row without a substring counts all pages.
-_COUNTED = _FOUND.append(pa.field("pages", pa.int64()))
+_COUNTED = pa.schema([*_FOUND, ("pages", pa.int64()), ("in_host", pa.float64())])
 _EXTRACTED = pa.schema(
     {**_PAGE, "text": pa.string(), "n_blocks": pa.int64(), "n_repeated_blocks": pa.int64()}
 )
@@ -75,10 +77,7 @@ class Template:
     """The same for text that the markup calls the article or the main part."""
     part_pages: int = 256
     part_bytes: int = 2**23
-    """Parts change no result as long as each has more than ``1 / min_share`` distinct pages.
-
-    Where pages are too large for that, a repeat must also be on two pages of one part.
-    """
+    """The size of the parts changes no result."""
 
 
 def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
@@ -107,10 +106,13 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     stories = parts.applyInArrow(lambda own: own.select(layout.names), layout)
     voters = stories.groupBy("host", "story").agg(F.min(F.struct("key", "part")).alias("first"))
     voters = voters.select("host", "first.*")
+    voters = voters.unionByName(_quotas(voters, template), allowMissingColumns=True)
     found = in_each_part(_find_repeats, voters, _FOUND).distinct()
     wanted = _for_every_part(found).unionByName(voters, allowMissingColumns=True)
     counted = in_each_part(_count_pages, wanted, _COUNTED)
-    counted = counted.groupBy(*_FOUND.names).agg(F.sum("pages").alias("pages"))
+    counted = counted.groupBy(*_FOUND.names, "in_host").agg(F.sum("pages").alias("pages"))
+    enough = F.col("substring").isNull() | (F.col("pages") >= F.col("in_host"))
+    counted = counted.where(enough).drop("in_host")
     extracted = in_each_part(_strip_template, _for_every_part(counted), _EXTRACTED)
 
     n_chars = F.length("text").cast("long").alias("n_chars")
@@ -131,6 +133,27 @@ def _dealt_into_parts(pages: DataFrame, template: Template) -> DataFrame:
     return pages.withColumn("part", F.pmod("key", "parts"))
 
 
+def _quotas(voters: DataFrame, template: Template) -> DataFrame:
+    """For each part with voters, the pages that a repeat needs ``in_host`` and ``in_part``.
+
+    The parts' quotas add up to the host's, so every repeat meets one of them. If a single page
+    would meet one, a search rules nothing out, and the whole host has to ``count_all``.
+    """
+    host, own = Window.partitionBy("host"), F.col("count")
+    total = F.sum(own).over(host)
+    outside = F.greatest(F.lit(template.min_pages), template.min_share * total)
+    inside = F.greatest(F.lit(template.min_pages_in_article), template.min_share_in_article * total)
+    needed = F.ceil(F.greatest(F.lit(2), F.least(outside, inside))).cast("double")
+    sizes = voters.groupBy("host", "part").agg(F.count("key").alias("count"))
+    return sizes.select(
+        "host",
+        "part",
+        needed.alias("in_host"),
+        (needed * own / total).alias("in_part"),
+        (needed * F.min(own).over(host) <= total).alias("count_all"),
+    )
+
+
 def _for_every_part(rows: DataFrame) -> DataFrame:
     return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
@@ -167,7 +190,7 @@ def _story_key(title: str, blocks: list[Block]) -> int:
 
 def _voting(pages: pa.Table, told: pa.Table, template: Template) -> tuple[TokenStream, int]:
     keys = told["key"].drop_null().combine_chunks()
-    voters = pages.filter(pc.is_in(pages["key"], keys))
+    voters = pages.take(pc.index_in(keys, pages["key"].combine_chunks()))
     return TokenStream(voters, template.repeat_tokens), len(keys)
 
 
@@ -176,15 +199,26 @@ def _of_host(pages: pa.Table, layout: pa.Schema, *columns: list) -> pa.Table:
     return pa.table([*host, *columns], schema=layout)
 
 
+def _quota(told: pa.Table, name: str) -> float | bool | None:
+    return pc.max(told[name]).as_py()
+
+
 def _find_repeats(pages: pa.Table, told: pa.Table, template: Template) -> pa.Table:
-    stream, voters = _voting(pages, told, template)
-    return _of_host(pages, _FOUND, stream.repeated(max(2, template.min_share * voters)))
+    if _quota(told, "in_part") is None or _quota(told, "count_all"):
+        return _FOUND.empty_table()
+    stream, _ = _voting(pages, told, template)
+    return _of_host(pages, _FOUND, stream.repeated(_quota(told, "in_part")))
 
 
 def _count_pages(pages: pa.Table, told: pa.Table, template: Template) -> pa.Table:
+    needed = _quota(told, "in_host")
+    if needed is None:
+        return _COUNTED.empty_table()
     stream, voters = _voting(pages, told, template)
-    wanted = told["substring"].drop_null().to_numpy()
-    return _of_host(pages, _COUNTED, [*wanted, None], [*stream.pages_with(wanted), voters])
+    found = told["substring"].drop_null().to_numpy()
+    wanted = stream.repeated(1) if _quota(told, "count_all") else found
+    counts = [*stream.pages_with(wanted).tolist(), voters]
+    return _of_host(pages, _COUNTED, [*wanted.tolist(), None], counts, [needed] * len(counts))
 
 
 def _strip_template(pages: pa.Table, told: pa.Table, template: Template) -> pa.Table:
