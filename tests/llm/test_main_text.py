@@ -100,6 +100,14 @@ def test_a_template_is_found_although_no_part_holds_two_stories(spark, copies, t
     assert values(result, "page_id", "text") == list(enumerate(texts))
 
 
+def test_pages_that_open_alike_are_told_apart_by_their_whole_text(spark):
+    bodies = [f"{prose('lead-in', 12)} {prose(number, 120)}" for number in range(4)]
+    bodies.append(f"{bodies[0]} updated")
+    site = [f"<title>News</title><h1>News</h1><p>{NOTICE}<p>{body}<p>{LEGAL}" for body in bodies]
+    result = extract_main_text(pages(spark, [(n, "http://a.test/", site[n]) for n in range(5)]))
+    assert values(result, "page_id", "text") == list(enumerate(bodies))
+
+
 def test_an_article_keeps_what_some_pages_quote_and_loses_what_all_have(spark):
     def article(number):
         return [*story(number), *[QUOTE] * (number < 4)]

@@ -18,6 +18,7 @@ Where no article is marked, unique runs that follow it in other boxes of the lay
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillcast.llm import minhash
 from tillcast.llm.batches import map_pieces
 from tillcast.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNMARKED, Block, read_page
 from tillcast.llm.texts import valid_text
@@ -45,9 +47,9 @@ _MARKS = {
 _PAGE = {"page_id": pa.int64(), "url": pa.string()}
 _HOST = {"host": pa.string(), "parts": pa.int64()}
 _PLACED = {**_HOST, "part": pa.int64(), "key": pa.int64()}
-_STORIES = pa.schema({**_PLACED, "story": pa.int64()})
+_STORIES = pa.schema({**_PLACED, "opening": pa.int64(), "sketch": pa.binary()})
 _PARSED = pa.schema(
-    {**_PAGE, **_PLACED, "story": pa.int64(), "packed_text": pa.binary()}
+    {**_PAGE, **_PLACED, "opening": pa.int64(), "packed_text": pa.binary()}
     | {name: pa.list_(kind) for name, kind in _MARKS.items()}
 )
 _FOUND = pa.schema({**_HOST, "substring": pa.int64()})
@@ -57,6 +59,10 @@ _EXTRACTED = pa.schema(
     {**_PAGE, "text": pa.string(), "n_blocks": pa.int64(), "n_repeated_blocks": pa.int64()}
 )
 _OPENING_CHARACTERS = 60
+# Copies of a story have this Jaccard similarity over the shingles of their whole visible texts.
+_COPY_SIMILARITY = 0.75
+_SHINGLE_WORDS = 3
+_SKETCH_BYTES = 128
 # A marked part of a page is trusted to be the article if it has this share of the unique text.
 _MARKED_SHARE = 0.25
 
@@ -102,10 +108,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
         return both.applyInArrow(run, from_arrow_schema(layout))
 
     # One page of each story stands for it when pages are counted.
-    layout = from_arrow_schema(_STORIES)
-    stories = parts.applyInArrow(lambda own: own.select(layout.names), layout)
-    voters = stories.groupBy("host", "story").agg(F.min(F.struct("key", "part")).alias("first"))
-    voters = voters.select("host", "first.*")
+    voters = _one_page_per_story(parsed)
     voters = voters.unionByName(_quotas(voters, template), allowMissingColumns=True)
     found = in_each_part(_find_repeats, voters, _FOUND).distinct()
     wanted = _for_every_part(found).unionByName(voters, allowMissingColumns=True)
@@ -161,7 +164,7 @@ def _for_every_part(rows: DataFrame) -> DataFrame:
 def _parse(piece: pa.RecordBatch) -> dict:
     read = [read_page(page) for page in piece["html"].to_pylist()]
     columns = {name: piece[name] for name in (*_PAGE, *_PLACED)}
-    columns["story"] = [_story_key(title, blocks) for title, blocks in read]
+    columns["opening"] = [_opening_key(title, blocks) for title, blocks in read]
     for name in _MARKS:
         columns[name] = [[getattr(block, name) for block in blocks] for _, blocks in read]
     lines = ("".join(f"{block.text}\n" for block in blocks) for _, blocks in read)
@@ -176,8 +179,8 @@ def _with_text(pages: pa.Table) -> pa.Table:
     return pages.append_column("text", pa.array(lines, pa.list_(pa.string())))
 
 
-def _story_key(title: str, blocks: list[Block]) -> int:
-    """Pages tell the same story if their titles, headlines and longest blocks open alike.
+def _opening_key(title: str, blocks: list[Block]) -> int:
+    """Pages may tell the same story if their titles, headlines and longest blocks open alike.
 
     A site may give all its pages one title, so without a headline every block has to.
     """
@@ -188,6 +191,46 @@ def _story_key(title: str, blocks: list[Block]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join([title, *openings]).encode()) >> 1
 
 
+@cache
+def _permutations() -> tuple[np.ndarray, np.ndarray]:
+    """Each worker draws the same tables, which as a broadcast would take disk on every executor."""
+    return minhash.draw_permutations(_SKETCH_BYTES, seed=0)
+
+
+def _one_page_per_story(parsed: DataFrame) -> DataFrame:
+    """Pages that open alike are one story only if their whole visible texts are similar too."""
+    layout = from_arrow_schema(_STORIES)
+
+    def sketch(own: pa.Table) -> pa.Table:
+        sets = []
+        for page in _with_text(own).select(["text", "zone"]).to_pylist():
+            visible = (text for text, zone in zip(page["text"], page["zone"]) if zone != FURNITURE)
+            sets.append(minhash.shingle_set(" ".join(visible).encode(), _SHINGLE_WORDS))
+        # The lowest byte of each MinHash coordinate is enough to estimate how many agree.
+        rows = minhash.signatures(sets, *_permutations()).astype(np.uint8)
+        return own.append_column("sketch", [[row.tobytes() for row in rows]]).select(layout.names)
+
+    sketched = parsed.groupBy("host", "part").applyInArrow(sketch, layout)
+    first = F.min(F.struct("key", "part")).alias("first")
+    versions = sketched.groupBy(*_HOST, "opening", "sketch").agg(first)
+    pile = F.pmod("opening", "parts").alias("pile")
+    piles = versions.select("host", pile, "opening", "sketch", "first.*").groupBy("host", "pile")
+    return piles.applyInArrow(lambda own: _unlike_earlier(own), "host string, key long, part long")
+
+
+def _unlike_earlier(pages: pa.Table) -> pa.Table:
+    """In the order of their keys, the pages that resemble no kept page with the same opening."""
+    pages = pages.sort_by("key")
+    sketches = np.frombuffer(b"".join(pages["sketch"].to_pylist()), np.uint8)
+    sketches, kept = sketches.reshape(len(pages), _SKETCH_BYTES), {}
+    for row, opening in enumerate(pages["opening"].to_pylist()):
+        earlier = kept.setdefault(opening, [])
+        if not np.any((sketches[earlier] == sketches[row]).mean(axis=1) >= _COPY_SIMILARITY):
+            earlier.append(row)
+    rows = [row for alike in kept.values() for row in alike]
+    return pages.select(["host", "key", "part"]).take(rows)
+
+
 def _voting(pages: pa.Table, told: pa.Table, template: Template) -> tuple[TokenStream, int]:
     keys = told["key"].drop_null().combine_chunks()
     voters = pages.take(pc.index_in(keys, pages["key"].combine_chunks()))
