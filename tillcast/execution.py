@@ -1,5 +1,6 @@
 """Helpers for jobs that run several Spark actions."""
 
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,9 +11,14 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 6
+# Grouping or sorting this many daily rows takes a few hundred megabytes.
+ROWS_PER_TASK = 250_000
+# The driver keeps track of every task, so beyond this many the tasks grow instead.
+MAX_TASKS = 200_000
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -43,6 +49,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to hold ``rows`` rows, rounded up to keep all cores busy."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * max(1, math.ceil(rows / (cores * ROWS_PER_TASK))), MAX_TASKS)
+
+
+def in_small_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Deal stored rows out to tasks whose number, and not whose size, grows with the table.
+
+    The rows are counted first, since file sizes say little about text that compresses well. The
+    rows of a ``key`` stay together, so that grouping within it needs no further shuffle. If one key
+    would overfill a task, rows are dealt evenly instead and grouping combines before its shuffle.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("rows"))
+    total, largest = sizes.agg(F.sum("rows"), F.max("rows")).first()
+    tasks = task_count(rows.sparkSession, total or 0)
+    if (largest or 0) > ROWS_PER_TASK:
+        return rows.repartition(tasks)
+    return rows.repartition(tasks, key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side and return their results in order.
 

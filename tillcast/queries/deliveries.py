@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.operators import cleaning, raw_audits, splits
 from tillcast.plans.prepare import prepared_rows
 from tillcast.sources.csv_uploads import check_structure
-from tillcast.sources.inputs import read_raw_table, read_uploads
+from tillcast.sources.inputs import read_raw_for_cleaning, read_raw_table, read_uploads
 from tillcast.sources.tables import load_table, table_paths
 
 
@@ -14,6 +14,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_table(spark, table_paths(data_dir, "raw_daily_orders"))
 
 
+def _raw_for_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw_for_cleaning(spark, table_paths(data_dir, "raw_daily_orders"))
+
+
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "calendar_days")
 
@@ -47,7 +51,7 @@ def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days for which a dataset holds contradicting rows."""
-    return raw_audits.conflicting_days(_raw(spark, data_dir))
+    return raw_audits.conflicting_days(_raw_for_cleaning(spark, data_dir))
 
 
 def fatal_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:

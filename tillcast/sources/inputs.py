@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillcast import schemas
 from tillcast.errors import InputError
+from tillcast.execution import in_small_tasks
 from tillcast.operators.calendar_editions import typed_calendar
 from tillcast.operators.calendar_joins import require_sound_calendar
 from tillcast.operators.ranking import EXAMPLES
@@ -39,6 +40,13 @@ def read_raw_table(
     return _on_all_cores(_read_tables(spark, locations, schema), locations, "shop_id")
 
 
+def read_raw_for_cleaning(
+    spark: SparkSession, locations: Locations, schema: StructType = schemas.RAW_DAILY_ORDERS
+) -> DataFrame:
+    """Raw rows from Parquet, in tasks small enough to hold a group for each of their rows."""
+    return in_small_tasks(_read_tables(spark, locations, schema), "shop_id")
+
+
 def read_deliveries(
     spark: SparkSession, locations: Locations, calendar: str | None = None
 ) -> DataFrame:
