@@ -83,3 +83,7 @@ def test_an_empty_delivery_can_be_dealt_out(spark, tmp_path):
 
 def test_conflicts_are_found_in_small_tasks(rows_per_task):
     assert rows_per_task("key_conflicts") <= ROWS_PER_TASK
+
+
+def test_datasets_are_judged_in_small_tasks(rows_per_task):
+    assert rows_per_task("dataset_verdicts") <= ROWS_PER_TASK

@@ -30,7 +30,8 @@ def table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dataset passes validation and, if not, which fault stops it first."""
-    return cleaning.dataset_verdicts(_raw(spark, data_dir), _calendar(spark, data_dir))
+    raw = _raw_for_cleaning(spark, data_dir)
+    return cleaning.dataset_verdicts(raw, _calendar(spark, data_dir))
 
 
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
