@@ -87,3 +87,7 @@ def test_conflicts_are_found_in_small_tasks(rows_per_task):
 
 def test_datasets_are_judged_in_small_tasks(rows_per_task):
     assert rows_per_task("dataset_verdicts") <= ROWS_PER_TASK
+
+
+def test_duplicates_are_collapsed_in_small_tasks(rows_per_task):
+    assert rows_per_task("dedup_exact") <= ROWS_PER_TASK

@@ -47,7 +47,7 @@ def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows without duplicates, and how often each was sent."""
-    return raw_audits.distinct_rows(_raw(spark, data_dir))
+    return raw_audits.distinct_rows(_raw_for_cleaning(spark, data_dir))
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
