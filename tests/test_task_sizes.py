@@ -91,3 +91,7 @@ def test_datasets_are_judged_in_small_tasks(rows_per_task):
 
 def test_duplicates_are_collapsed_in_small_tasks(rows_per_task):
     assert rows_per_task("dedup_exact") <= ROWS_PER_TASK
+
+
+def test_defects_are_listed_in_small_tasks(rows_per_task):
+    assert rows_per_task("defect_listing") <= ROWS_PER_TASK

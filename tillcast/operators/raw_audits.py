@@ -89,13 +89,13 @@ def repairable_defects(raw: DataFrame) -> DataFrame:
         "negative_orders": F.when(F.col("order_count") < 0, copies),
         "text_promo": F.when(cells.is_yes(cleaning.sent("promo")), copies),
     }
-    place = [*DATASET_KEY, "order_date"]
+    # Unlike unpivot, a generator lets Spark see that a shop's rows are still together.
+    defects = rows_of({"defect": defect, "hits": rows} for defect, rows in hits.items())
     return (
         cleaning.drop_duplicates(cleaning.read_cells(raw))
-        .withColumns({"order_date": cleaning.sent("order_date"), **hits})
-        .unpivot(place, list(hits), "defect", "hits")
+        .select(*DATASET_KEY, cleaning.sent("order_date").alias("order_date"), defects)
         .where(F.col("hits") > 0)
-        .groupBy(*place, "defect")
+        .groupBy(*DATASET_KEY, "order_date", "defect")
         .agg(*sums("hits"))
     )
 

@@ -67,7 +67,7 @@ def repaired_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defect_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the five repairable defects occur."""
-    return raw_audits.repairable_defects(_raw(spark, data_dir))
+    return raw_audits.repairable_defects(_raw_for_cleaning(spark, data_dir))
 
 
 def null_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
