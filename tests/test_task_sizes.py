@@ -1,15 +1,19 @@
 """A larger delivery makes more tasks, not larger ones, and gives the same results."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, run_expected
-from tests.support.rows import calendar_rows, raw_row, write_table
+from tests.support.rows import calendar_rows, raw_row, stored_day, values, write_table
+from tillcast.plans import load
 from tillcast.queries.catalog import find_query
 from tillcast.schemas import INPUT_TABLES
 from tillcast.sources.inputs import read_raw_for_cleaning
+from tillcast.sources.keyed_table import KeyedTable
 
 ROWS_PER_TASK = 50
 # Hashing fills tasks unevenly when each holds only a few shops.
@@ -70,6 +74,10 @@ def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def largest_file(folder):
+    return max(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def test_a_row_sent_over_and_over_does_not_fill_one_task(spark, tmp_path, inputs):
     raw = write_table(tmp_path, "raw_daily_orders", [raw_row(shop=0)] * 10 * MOST_ROWS)
     assert largest_task(read_raw_for_cleaning(spark, raw)) <= MOST_ROWS
@@ -95,3 +103,28 @@ def test_duplicates_are_collapsed_in_small_tasks(rows_per_task):
 
 def test_defects_are_listed_in_small_tasks(rows_per_task):
     assert rows_per_task("defect_listing") <= ROWS_PER_TASK
+
+
+def test_deliveries_are_merged_in_small_tasks(spark, tmp_path, inputs, shops, monkeypatch):
+    monkeypatch.setattr("tillcast.sources.keyed_table.SMALL_CHANGE_BYTES", 0)
+    days = [stored_day(day, shop=shop) for shop in shops for day in ("2024-01-01", "2024-02-01")]
+    history, table = write_table(tmp_path, "daily_orders", days), str(tmp_path / "table")
+    load.merge_deliveries(spark, *inputs, history, table, str(tmp_path / "reports"))
+    merged = load.history_table(spark, table).read().drop("merchant_id")
+    assert_same_rows(merged.toArrow(), run_expected("daily_orders_merge", tmp_path))
+    assert largest_file(max(Path(table).glob("version=*"))) <= MOST_ROWS
+    assert largest_task(merged.where("outcome = 'kept'")) <= MOST_ROWS
+
+
+def test_large_changes_replace_null_and_repeated_keys(spark, tmp_path, monkeypatch):
+    def rows(*given):
+        return spark.createDataFrame(list(given), "shop_id long, split string, value long")
+
+    monkeypatch.setattr("tillcast.sources.keyed_table.SMALL_CHANGE_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), rows().schema, ("shop_id", "split"))
+    table.replace(rows((None, None, 1), (None, "a", 1), (None, "a", 2), (0, "a", 1), (0, "a", 1)))
+    table.upsert(rows((None, "a", 3), (0, None, 3)))
+    kept = [(0, "a", 1)] * 2
+    assert values(table.read()) == [(None, None, 1), (None, "a", 3), (0, None, 3), *kept]
+    table.upsert(rows((None, None, 4), (0, None, 4)))
+    assert values(table.read()) == [(None, None, 4), (None, "a", 3), (0, None, 4), *kept]

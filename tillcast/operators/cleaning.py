@@ -178,9 +178,11 @@ def assess_days(
 ) -> DataFrame:
     """The day summaries of raw rows, with ``accepted``: no day of the same dataset has a fault."""
     days = summarise_days(raw, calendar, keys, rules, carry)
-    accepted = F.count("fault").over(Window.partitionBy(*keys)) == 0
-    # Keeping a sender's datasets together lets the checks across its splits reuse this shuffle.
-    return days.repartition(keys[0]).withColumn("accepted", accepted)
+    # Keeping a sender's datasets together spares the checks across its splits a shuffle, and rows
+    # that were dealt out by sender stay in their tasks. A row's peers in the order are its dataset.
+    sender = Window.partitionBy(keys[0]).orderBy(*keys)
+    dataset = sender.rangeBetween(Window.currentRow, Window.currentRow)
+    return days.withColumn("accepted", F.count("fault").over(dataset) == 0)
 
 
 def accepted_days(

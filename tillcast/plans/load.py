@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast import schemas
-from tillcast.execution import cached, run_together
+from tillcast.execution import cached, run_together, task_count
 from tillcast.functions.shaping import first_that_applies
 from tillcast.operators import cleaning
 from tillcast.operators.calendar_editions import typed_calendar
@@ -12,7 +12,7 @@ from tillcast.operators.constraints import broken_rules
 from tillcast.plans.prepare import assessed
 from tillcast.schemas import DATASET_KEY, DAY_KEY
 from tillcast.sources.filing import Locations
-from tillcast.sources.inputs import read_calendar, read_deliveries, read_raw_table
+from tillcast.sources.inputs import read_calendar, read_deliveries, read_raw_for_cleaning
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import read_parquet
 from tillcast.sources.versions import Version, current, publish
@@ -71,7 +71,7 @@ def merge_deliveries(
     The copy at ``table`` starts as ``history`` on the first run. After that only delivered days are
     written. Publishes ``skipped_rows`` and ``rejected_datasets``.
     """
-    rows = read_raw_table(spark, raw)
+    rows = read_raw_for_cleaning(spark, raw)
     stored = history_table(spark, table)
     with (
         assessed(rows, read_calendar(spark, calendar), carry=["merchant_id"]) as (days, rejected),
@@ -84,7 +84,8 @@ def merge_deliveries(
             if not stored.exists():
                 original = read_parquet(spark, history, schemas.DAILY_ORDERS)
                 stored.replace(original.withColumn("outcome", F.lit("kept")))
-            stored.upsert(_against_stored(delivered.where(~skipped), stored.read()))
+            tasks = task_count(spark, days.count() + stored.rows_on_disk())
+            stored.upsert(_against_stored(delivered.where(~skipped), stored.read(), tasks))
 
         run_together(
             spark,
@@ -112,20 +113,21 @@ def _with_skip_reason(days: DataFrame) -> DataFrame:
     return days.withColumn("reason", first_that_applies(reasons))
 
 
-def _against_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+def _against_stored(delivered: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
     """The delivered days that no merge has stored with these values, each with its ``outcome``.
 
     A restated day stays with its stored merchant.
     """
     values = F.struct(*[name for name in schemas.CLEAN_DAYS.names if name not in DAY_KEY])
-    known = stored.select(
+    known = stored.repartition(tasks, *DAY_KEY).select(
         *DAY_KEY,
         F.col("merchant_id").alias("stored_merchant"),
         F.when(F.col("outcome") != "kept", values).alias("merged_values"),
     )
     outcome = F.when(F.col("stored_merchant").isNull(), "inserted").otherwise("updated")
     return (
-        delivered.join(known.hint("merge"), list(DAY_KEY), "left")
+        delivered.repartition(tasks, *DAY_KEY)
+        .join(known.hint("merge"), list(DAY_KEY), "left")
         .where(~values.eqNullSafe(F.col("merged_values")))
         .withColumn("merchant_id", F.coalesce("stored_merchant", "merchant_id"))
         .select(*schemas.DAILY_ORDERS.names, outcome.alias("outcome"))

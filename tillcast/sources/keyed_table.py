@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.execution import small_table
+from tillcast.execution import small_table, task_count
 from tillcast.schemas import DATE
 from tillcast.sources.files import size_in_bytes
 from tillcast.sources.versions import Version, current, find_current, publish
 
+# Changes up to this size are left to Spark, which can broadcast their keys.
+SMALL_CHANGE_BYTES = 8 * 2**20
 _ROWS = "rows"
 
 
@@ -48,6 +50,11 @@ class KeyedTable:
         """The rows as of now; later writes do not affect them. A new table has none."""
         return self._merged(self._versions())
 
+    def rows_on_disk(self) -> int:
+        """How many rows a read goes through, including those that newer rows have replaced."""
+        versions = self._versions()
+        return self._stacked(versions).count() if versions else 0
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows with the non-null keys of ``wanted``.
 
@@ -101,9 +108,22 @@ class KeyedTable:
         if not changes:
             return rows
         changed = self._stacked(changes)
-        same_key = [rows[name].eqNullSafe(changed[name]) for name in self.key]
+        if sum(size_in_bytes(self.spark, part.folder) for part in changes) <= SMALL_CHANGE_BYTES:
+            same_key = [rows[name].eqNullSafe(changed[name]) for name in self.key]
+            kept = rows.join(changed, same_key, "left_anti")
+        else:
+            tasks = task_count(self.spark, self._stacked(versions).count())
+            kept = self._unchanged(rows, changed, tasks)
+            changed = changed.repartition(tasks, *self.key) if len(changes) > 1 else changed
         newest = self._newest(changed) if len(changes) > 1 else changed.drop("version")
-        return rows.join(changed, same_key, "left_anti").unionByName(newest)
+        return kept.unionByName(newest)
+
+    def _unchanged(self, rows: DataFrame, changed: DataFrame, tasks: int) -> DataFrame:
+        """The rows whose key is not in ``changed``. Keys are compared as structs: nulls match."""
+        key = F.struct(*self.key).alias("_key")
+        keyed = rows.select("*", key).repartition(tasks, "_key")
+        replaced = changed.select(key).repartition(tasks, "_key")
+        return keyed.join(replaced.hint("merge"), "_key", "left_anti").drop("_key")
 
     def _stacked(self, versions: Sequence[Version]) -> DataFrame:
         tagged = [part.read(_ROWS).withColumn("version", F.lit(part.number)) for part in versions]
