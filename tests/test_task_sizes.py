@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, run_expected
 from tests.support.rows import calendar_rows, raw_row, stored_day, values, write_table
-from tillcast.plans import load
+from tillcast.plans import load, prepare
 from tillcast.queries.catalog import find_query
 from tillcast.schemas import INPUT_TABLES
 from tillcast.sources.inputs import read_raw_for_cleaning
@@ -128,3 +128,10 @@ def test_large_changes_replace_null_and_repeated_keys(spark, tmp_path, monkeypat
     assert values(table.read()) == [(None, None, 1), (None, "a", 3), (0, None, 3), *kept]
     table.upsert(rows((None, None, 4), (0, None, 4)))
     assert values(table.read()) == [(None, None, 4), (None, "a", 3), (0, None, 4), *kept]
+
+
+def test_datasets_are_prepared_in_small_tasks(spark, tmp_path, inputs):
+    run = prepare.prepare_datasets(spark, *inputs, str(tmp_path / "output"))
+    prepared = run.read("prepared").drop("splits_in_order")
+    assert_same_rows(prepared.toArrow(), run_expected("prepare_datasets", tmp_path))
+    assert largest_file(run.path("prepared")) <= MOST_ROWS

@@ -102,5 +102,5 @@ def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's prepared splits, checked against the expected numbers of days."""
-    raw = _raw(spark, data_dir)
-    return splits.profile_splits(prepared_rows(raw, _calendar(spark, data_dir)), raw)
+    prepared = prepared_rows(_raw_for_cleaning(spark, data_dir), _calendar(spark, data_dir))
+    return splits.profile_splits(prepared, _raw(spark, data_dir))

@@ -56,7 +56,7 @@ def read_deliveries(
     no known shop and split refuses the input. The ``calendar`` may lie among them.
     """
     if not _is_csv(spark, locations):
-        return read_raw_table(spark, locations, schemas.RAW_DATASETS)
+        return read_raw_for_cleaning(spark, locations, schemas.RAW_DATASETS)
     files = read_upload_folder(spark, locations)
     if calendar is not None and holds_csv(spark, calendar):
         files = files.join(listed_files(spark.read.text(calendar)), "file_path", "left_anti")
