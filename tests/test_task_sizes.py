@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, run_expected
 from tests.support.rows import calendar_rows, raw_row, stored_day, values, write_table
-from tillcast.plans import load, prepare
+from tillcast.plans import full_run, load, prepare
 from tillcast.queries.catalog import find_query
 from tillcast.schemas import INPUT_TABLES
 from tillcast.sources.inputs import read_raw_for_cleaning
@@ -135,3 +135,11 @@ def test_datasets_are_prepared_in_small_tasks(spark, tmp_path, inputs):
     prepared = run.read("prepared").drop("splits_in_order")
     assert_same_rows(prepared.toArrow(), run_expected("prepare_datasets", tmp_path))
     assert largest_file(run.path("prepared")) <= MOST_ROWS
+
+
+def test_the_full_run_scores_all_days_that_small_tasks_prepared(spark, tmp_path, inputs, shops):
+    ledger = full_run.run_all_stages(spark, *inputs, str(tmp_path / "run"))
+    scores = values(ledger.where("split = 'test'"), "model", "evaluated_days", "mae")
+    assert scores == [("baseline", len(shops), 5.0), ("tree", len(shops), 5.0)]
+    (prepared,) = (tmp_path / "run" / "data").glob("version=*/prepared")
+    assert largest_file(prepared) <= MOST_ROWS
