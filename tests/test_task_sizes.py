@@ -143,3 +143,7 @@ def test_the_full_run_scores_all_days_that_small_tasks_prepared(spark, tmp_path,
     assert scores == [("baseline", len(shops), 5.0), ("tree", len(shops), 5.0)]
     (prepared,) = (tmp_path / "run" / "data").glob("version=*/prepared")
     assert largest_file(prepared) <= MOST_ROWS
+
+
+def test_repairs_are_counted_in_small_tasks(rows_per_task):
+    assert rows_per_task("cleaning_stats") <= ROWS_PER_TASK

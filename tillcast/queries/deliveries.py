@@ -36,7 +36,7 @@ def dataset_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning rule changed in every dataset that passes cleaning."""
-    return cleaning.cleaning_counts(cleaning.summarise_days(_raw(spark, data_dir)))
+    return cleaning.cleaning_counts(cleaning.summarise_days(_raw_for_cleaning(spark, data_dir)))
 
 
 def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
