@@ -147,3 +147,7 @@ def test_the_full_run_scores_all_days_that_small_tasks_prepared(spark, tmp_path,
 
 def test_repairs_are_counted_in_small_tasks(rows_per_task):
     assert rows_per_task("cleaning_stats") <= ROWS_PER_TASK
+
+
+def test_quality_is_compared_in_small_tasks(rows_per_task):
+    assert rows_per_task("before_after") <= ROWS_PER_TASK

@@ -41,7 +41,7 @@ def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of the accepted datasets before and after cleaning."""
-    days = cleaning.summarise_days(_raw(spark, data_dir), _calendar(spark, data_dir))
+    days = cleaning.summarise_days(_raw_for_cleaning(spark, data_dir), _calendar(spark, data_dir))
     return raw_audits.before_and_after(days)
 
 
