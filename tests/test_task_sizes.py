@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, run_expected
 from tests.support.rows import calendar_rows, raw_row, stored_day, values, write_table
+from tillcast.execution import cached
 from tillcast.plans import full_run, load, prepare
 from tillcast.queries.catalog import find_query
 from tillcast.schemas import INPUT_TABLES
@@ -78,6 +79,39 @@ def largest_file(folder):
     return max(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
 
 
+def scan_tasks(rows, group):
+    """The number of tasks in the first stage that it takes to cache ``rows``."""
+    context = rows.sparkSession.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with cached(rows) as kept:
+            kept.count()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group)))
+    return tracker.getStageInfo(min(first_job.stageIds)).numTasks
+
+
+@pytest.mark.parametrize("one_sender", [False, True])
+def test_a_compact_file_is_scanned_in_small_tasks(spark, tmp_path, shops, settings, one_sender):
+    settings("spark.sql.files.openCostInBytes", "1")
+    sent = [row for shop in shops for row in delivery(0 if one_sender else shop)]
+    table = pq.read_table(write_table(tmp_path, "raw_daily_orders", sent))
+    raw = str(tmp_path / "compact.parquet")
+    pq.write_table(table, raw, row_group_size=ROWS_PER_TASK)
+    rows = read_raw_for_cleaning(spark, raw)
+    assert len(sent) / scan_tasks(rows, raw) <= MOST_ROWS
+    assert_same_rows(rows.toArrow(), spark.read.parquet(raw).toArrow())
+
+
+def test_small_scans_leave_the_callers_session_as_it_was(spark, inputs):
+    before = spark.conf.getAll
+    rows = read_raw_for_cleaning(spark, inputs[0])
+    assert rows.sparkSession is spark
+    assert spark.conf.getAll == before
+
+
 def test_a_row_sent_over_and_over_does_not_fill_one_task(spark, tmp_path, inputs):
     raw = write_table(tmp_path, "raw_daily_orders", [raw_row(shop=0)] * 10 * MOST_ROWS)
     assert largest_task(read_raw_for_cleaning(spark, raw)) <= MOST_ROWS

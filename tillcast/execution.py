@@ -17,9 +17,12 @@ from pyspark.sql.types import StructType
 MAX_CONCURRENT_ACTIONS = 6
 # Grouping or sorting this many daily rows takes a few hundred megabytes.
 ROWS_PER_TASK = 250_000
+# A scan only buffers rows for its shuffle, so the same memory holds those of several tasks.
+TASKS_PER_SCAN = 4
 # The driver keeps track of every task, so beyond this many the tasks grow instead.
 MAX_TASKS = 200_000
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 @contextmanager
@@ -55,16 +58,27 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return min(cores * max(1, math.ceil(rows / (cores * ROWS_PER_TASK))), MAX_TASKS)
 
 
-def in_small_tasks(rows: DataFrame, key: str) -> DataFrame:
+def in_small_tasks(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], key: str
+) -> DataFrame:
     """Deal stored rows out to tasks whose number, and not whose size, grows with the table.
 
     The rows are counted first, since file sizes say little about text that compresses well. The
     rows of a ``key`` stay together, so that grouping within it needs no further shuffle. If one key
     would overfill a task, rows are dealt evenly instead and grouping combines before its shuffle.
+
+    A scan task buffers all its rows for the shuffle, so the count also decides how finely the files
+    that ``read`` opens are split. No split is smaller than a Parquet row group.
     """
+    rows = read(spark)
     sizes = rows.groupBy(key).agg(F.count("*").alias("rows"))
     total, largest = sizes.agg(F.sum("rows"), F.max("rows")).first()
-    tasks = task_count(rows.sparkSession, total or 0)
+    tasks = task_count(spark, total or 0)
+    scans = task_count(spark, (total or 0) // TASKS_PER_SCAN)
+    if scans > int(spark.conf.get(_MIN_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism):
+        # Files are split when the plan runs, by the settings of the session that opened them. The
+        # union hands the rows back to the caller's session, whose other scans stay as they are.
+        rows = rows.limit(0).union(read(_session_with(spark, _MIN_SCAN_TASKS, str(scans))))
     if (largest or 0) > ROWS_PER_TASK:
         return rows.repartition(tasks)
     return rows.repartition(tasks, key)
@@ -94,3 +108,12 @@ def timed(action: Callable[[], Any]) -> Callable[[], tuple[Any, float]]:
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: StructType) -> DataFrame:
     """Turn a few computed figures, such as model metrics, into a DataFrame."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def _session_with(spark: SparkSession, name: str, value: str) -> SparkSession:
+    """A session of the same application whose settings differ from those of ``spark`` in one."""
+    session = spark.newSession()
+    wanted = spark.conf.getAll | {name: value}
+    for setting in wanted.items() - session.conf.getAll.items():
+        session.conf.set(*setting)
+    return session

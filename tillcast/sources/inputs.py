@@ -44,7 +44,7 @@ def read_raw_for_cleaning(
     spark: SparkSession, locations: Locations, schema: StructType = schemas.RAW_DAILY_ORDERS
 ) -> DataFrame:
     """Raw rows from Parquet, in tasks small enough to hold a group for each of their rows."""
-    return in_small_tasks(_read_tables(spark, locations, schema), "shop_id")
+    return in_small_tasks(spark, lambda reader: _read_tables(reader, locations, schema), "shop_id")
 
 
 def read_deliveries(
